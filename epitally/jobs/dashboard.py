@@ -1,0 +1,105 @@
+"""The whole report for one selection, from delivered files to stored panels and an extract."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epitally.functions.text import region_caption
+from epitally.jobs.extracts import empty_slice, export_name, write_extract, writer_for
+from epitally.jobs.loading import write_ledger
+from epitally.operators.choices import distinct_regions, distinct_years
+from epitally.operators.cleaning import condense
+from epitally.operators.intake import case_rows
+from epitally.operators.reports import insight_cards, report_panels
+from epitally.operators.slicing import Regions, filter_slice
+from epitally.scaling.scratch import checkpoint
+from epitally.scaling.tasks import side_by_side
+from epitally.schema import DIMENSIONS
+from epitally.sources.deliveries import read_folder
+from epitally.sources.store import Store
+
+
+@dataclass(frozen=True)
+class Report:
+    """The stored parts of a report, and the folder of its extract."""
+
+    year: int
+    years: DataFrame
+    regions: DataFrame
+    panels: DataFrame
+    caption: DataFrame
+    cards: DataFrame
+    extract: str
+
+
+def build_report(
+    spark: SparkSession,
+    input_dir: str,
+    out_dir: str,
+    year: int | None = None,
+    regions: Regions = None,
+    fmt: str = "csv",
+    prefix: str = "cases",
+    run_date: date | None = None,
+) -> Report:
+    """Report on the CSV deliveries in ``input_dir``; by default on the newest year and all regions.
+
+    ``<out_dir>/choices`` gets the years and regions on offer and the ledger of files. If the
+    selection has no rows, the job then stops with :class:`~epitally.errors.EmptySliceError`.
+    Otherwise ``<out_dir>/report`` gets the panels, the caption, the cards and the extract.
+
+    The lines are parsed once for all figures, which come from their cells, and once for the extract.
+    """
+    writer_for(fmt)
+    deliveries = read_folder(spark, input_dir)
+    cells = checkpoint(condense(case_rows(deliveries, keep_extras=False), *DIMENSIONS))
+    with Store(spark, f"{out_dir}/choices").commit(replace=True) as choices:
+        side_by_side(
+            spark,
+            lambda: write_ledger(choices, deliveries),
+            lambda: choices.write("years", distinct_years(cells)),
+            lambda: choices.write("regions", distinct_regions(cells)),
+        )
+
+    if year is None:
+        year = cells.agg(F.max("year")).first()[0]
+    if year is None or filter_slice(cells, year, regions).isEmpty():
+        raise empty_slice(year, regions)
+
+    offered, name = choices.read("regions"), export_name(prefix, year, run_date)
+    with Store(spark, f"{out_dir}/report").commit(replace=True) as report:
+
+        def export() -> None:
+            rows = filter_slice(case_rows(deliveries), year, regions).drop("file_id")
+            write_extract(rows, report.path("extract"), name, fmt)
+
+        side_by_side(
+            spark,
+            export,
+            lambda: report.write("panels", report_panels(cells, year, regions)),
+            lambda: report.write("cards", insight_cards(cells, year, regions)),
+            lambda: report.write("caption", _selection_caption(offered, regions)),
+        )
+    return Report(
+        year,
+        choices.read("years"),
+        offered,
+        report.read("panels"),
+        report.read("caption"),
+        report.read("cards"),
+        f"{report.path('extract')}/{name}",
+    )
+
+
+def _selection_caption(offered: DataFrame, regions: Regions) -> DataFrame:
+    """One row that describes the chosen regions that are on offer, in the order picked."""
+    picked = F.lit(list(regions or ())).cast("array<string>")
+    found = F.collect_list(F.when(F.array_contains(picked, F.col("region")), F.col("region")))
+    counted = offered.agg(F.count("region").alias("n_all"), F.array_intersect(picked, found).alias("names"))
+    n_regions = F.col("n_all") if regions is None else F.size("names").cast("bigint")
+    return counted.select(
+        n_regions.alias("n_regions"),
+        region_caption("names", n_regions, F.col("n_all")).alias("caption"),
+    )
