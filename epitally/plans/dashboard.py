@@ -1,0 +1,172 @@
+"""The dashboard's queries: cleaning, choices, slices, figures, charts and findings."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epitally.operators import aggregates, choices, cleaning, insights, reports, slicing
+from epitally.operators.slicing import Regions, selectable
+from epitally.plans import inputs
+from epitally.plans.inputs import FOCUS_REGIONS, FOCUS_YEAR
+from epitally.scaling.joins import shuffle_partitions
+from epitally.scaling.scratch import checkpoint
+from epitally.schema import DIMENSIONS
+from epitally.sources.tables import read_table, read_table_as_stored
+
+_SLICE = ("year", "region")
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reports under their analysis column names, with no value changed."""
+    return cleaning.rename_columns(read_table_as_stored(spark, data_dir, "case_reports"))
+
+
+def normalize_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each raw age label is repaired to, by which rule, and how much it carries."""
+    return cleaning.age_label_audit(read_table(spark, data_dir, "case_reports"))
+
+
+def filter_year(spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR) -> DataFrame:
+    """The clean rows of one year."""
+    return slicing.filter_year(inputs.full_reports(spark, data_dir), year)
+
+
+def filter_regions(
+    spark: SparkSession, data_dir: str, regions: Regions = FOCUS_REGIONS
+) -> DataFrame:
+    """The clean rows of some regions, over all years."""
+    return slicing.filter_regions(inputs.full_reports(spark, data_dir), regions)
+
+
+def filter_slice(
+    spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR, regions: Regions = FOCUS_REGIONS
+) -> DataFrame:
+    """The clean rows of one year in some regions."""
+    return slicing.filter_slice(inputs.full_reports(spark, data_dir), year, regions)
+
+
+def latest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of the default selection: the newest year and all regions."""
+    return slicing.latest_slice(inputs.full_reports(spark, data_dir))
+
+
+def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years to choose from, newest first."""
+    return choices.distinct_years(inputs.reports(spark, data_dir))
+
+
+def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region spellings to choose from, in ascending order."""
+    return choices.distinct_regions(inputs.reports(spark, data_dir))
+
+
+def slice_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and cases for every year and region on offer, flagging the choices without data."""
+    return choices.slice_row_counts(inputs.reports(spark, data_dir))
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each year has over all regions."""
+    return aggregates.row_count(selectable(inputs.reports(spark, data_dir)), ["year"])
+
+
+def total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline total of every year and region."""
+    return aggregates.total_cases(selectable(inputs.reports(spark, data_dir)), _SLICE)
+
+
+def region_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of regions that have rows in each year."""
+    return aggregates.region_count(selectable(inputs.reports(spark, data_dir)), ["year"])
+
+
+def cases_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age distribution of every year and region, with the bands in age order."""
+    cells = selectable(inputs.cells(spark, data_dir, *_SLICE, "age_band")).repartition(*_SLICE)
+    return insights.order_age_bands(aggregates.breakdown(cells, "age_band", _SLICE), by=_SLICE)
+
+
+def order_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of each year's age chart over all regions, in their order of display."""
+    totals = aggregates.cases_by_age(selectable(inputs.reports(spark, data_dir)), ["year"])
+    return insights.order_age_bands(totals, by=["year"])
+
+
+def cases_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per sex and their share, for every year and region."""
+    return insights.share_of_total(selectable(inputs.reports(spark, data_dir)), "sex", _SLICE)
+
+
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each age band's share of its year's cases over all regions."""
+    rows = selectable(inputs.reports(spark, data_dir))
+    return insights.share_of_total(rows, "age_band", ["year"])
+
+
+def yearly_trend(spark: SparkSession, data_dir: str, regions: Regions = FOCUS_REGIONS) -> DataFrame:
+    """The yearly series of cases in some regions, one series per age band."""
+    return aggregates.yearly_trend(inputs.reports(spark, data_dir), regions, ["age_band"])
+
+
+def _region_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.breakdown(selectable(inputs.reports(spark, data_dir)), "year", ["region"])
+
+
+def change_vs_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly total and its change from the previous year that has rows."""
+    return insights.change_vs_previous(_region_trends(spark, data_dir), ["region"])
+
+
+def peak_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's year with the most cases, and the rise that led to it."""
+    return insights.peak_year(_region_trends(spark, data_dir), ["region"])
+
+
+def dominant_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age band with the most cases, and its share, for every year and region."""
+    cells = selectable(inputs.cells(spark, data_dir, *_SLICE, "age_band"))
+    return insights.dominant_age(cells.repartition(*_SLICE), _SLICE)
+
+
+def dominant_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sex with the most cases, and its share, for every year, region and age band."""
+    cells = selectable(inputs.cells(spark, data_dir, *DIMENSIONS))
+    return insights.dominant_sex(cells.repartition(*_SLICE), [*_SLICE, "age_band"])
+
+
+def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many official regions have rows in each year and age band, with a caption."""
+    cells = inputs.cells(spark, data_dir, *_SLICE, "age_band")
+    official = checkpoint(cells.join(inputs.register(spark, data_dir).select("region"), "region"))
+    n_all = aggregates.region_count(official).scalar()
+    return reports.region_coverage(official, n_all, ["year", "age_band"])
+
+
+def slice_summary(
+    spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR, regions: Regions = FOCUS_REGIONS
+) -> DataFrame:
+    """One row with the headline figures and dominant groups of a selection."""
+    return reports.slice_summary(inputs.cells(spark, data_dir, *DIMENSIONS), year, regions)
+
+
+def insight_cards(
+    spark: SparkSession, data_dir: str, year: int = FOCUS_YEAR, regions: Regions = FOCUS_REGIONS
+) -> DataFrame:
+    """The worded findings of a selection: dominant age band, dominant sex and peak year."""
+    return reports.insight_cards(inputs.cells(spark, data_dir, *DIMENSIONS), year, regions)
+
+
+def opening_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report before any choice is made: figures for the newest year and all regions."""
+    return reports.opening_summary(checkpoint(inputs.cells(spark, data_dir, *DIMENSIONS)))
+
+
+def summary_by_year(spark: SparkSession, data_dir: str, regions: Regions = None) -> DataFrame:
+    """The summary of every year at once, with the change on the year before and the peak."""
+    return reports.summary_by_year(inputs.cells(spark, data_dir, *DIMENSIONS), regions)
+
+
+def facility_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly summary, trend and peak of every facility that reports."""
+    cells = inputs.cells(spark, data_dir, "facility_id", *DIMENSIONS).dropna(subset="facility_id")
+    # Condensed, even the busiest facility is small. This one shuffle serves all later steps.
+    by_facility = cells.repartition(shuffle_partitions(cells), "facility_id")
+    return reports.summary_by_year(by_facility, by=["facility_id"])
