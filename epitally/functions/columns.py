@@ -1,4 +1,6 @@
-"""Ways to name a column."""
+"""Naming columns and values in expressions."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +16,18 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """Quote a column name that came from a file, so that dots and spaces mean nothing."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def sql_texts(values: Iterable[str]) -> str:
+    """Strings as SQL literals with commas between them."""
+    return ", ".join(map(sql_text, values))
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"CAST(array({sql_texts(values)}) AS ARRAY<STRING>)")

@@ -33,11 +33,6 @@ def has_broken_quoting(line: ColumnOrName) -> Column:
     return line.contains('"') & ~line.rlike(_STRICT_LINE)
 
 
-def field_at(fields: ColumnOrName, index: ColumnOrName) -> Column:
-    """The field at an index from 0. Null if it is empty or the line has no such field."""
-    return F.nullif(F.get(fields, index), F.lit(""))
-
-
 def parse_integer(text: ColumnOrName, data_type: str) -> Column:
     """ASCII digits with optional sign and outer spaces, if they fit ``data_type``; else null."""
     text = as_column(text)

@@ -1,37 +1,39 @@
 """Repairing, ordering and ranking category labels."""
 
 from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import ColumnOrName, as_column
+from epitally.functions.columns import ColumnOrName, as_column, quoted, sql_text, sql_texts
 from epitally.schema import AGE_ORDER, AGE_RULES, LabelRules
 
 
-def _first_match(text: Column, branches: Iterable[tuple[str, object]], default: Column) -> Column:
-    return F.coalesce(*(F.when(text.rlike(regex), result) for regex, result in branches), default)
+def _branches(column: str, rules: LabelRules, results: Iterable[object]) -> str:
+    return " ".join(
+        f"WHEN trim({quoted(column)}) RLIKE {sql_text(regex)} THEN {result}"
+        for (regex, _), result in zip(rules, results)
+    )
 
 
-def repair_age(label: ColumnOrName, rules: LabelRules = AGE_RULES) -> Column:
+def repair_age(column: str, rules: LabelRules = AGE_RULES) -> Column:
     """Strip outer spaces, then relabel by the first rule that matches. Other labels stay.
 
     The default rules match anywhere in a label, so they also take ``40-44`` for ``0-4``. Data with
     other bands than the official six needs rules of its own.
     """
-    stripped = F.trim(label)
-    repaired = _first_match(stripped, rules, stripped)
-    if rules != AGE_RULES:
-        return repaired
+    label = quoted(column)
     # The default rules leave official labels as they are, so most rows need no regex at all.
-    label = as_column(label)
-    return F.when(label.isin(*AGE_ORDER), label).otherwise(repaired)
+    is_intact = f"{label} IN ({sql_texts(AGE_ORDER)})" if rules == AGE_RULES else "false"
+    repairs = _branches(column, rules, (sql_text(band) for _, band in rules))
+    return F.expr(f"CASE WHEN {is_intact} THEN {label} {repairs} ELSE trim({label}) END")
 
 
-def age_rule_number(label: ColumnOrName, rules: LabelRules = AGE_RULES) -> Column:
+def age_rule_number(column: str, rules: LabelRules = AGE_RULES) -> Column:
     """Which rule :func:`repair_age` applies, counted from 1. Null if none matches."""
-    numbered = ((regex, number) for number, (regex, _) in enumerate(rules, 1))
-    return _first_match(F.trim(label), numbered, F.lit(None).cast("int"))
+    numbers = _branches(column, rules, count(1))
+    return F.expr(f"CASE WHEN {quoted(column)} IS NULL THEN CAST(NULL AS INT) {numbers} END")
 
 
 def tidy_region_name(name: ColumnOrName) -> Column:
@@ -40,21 +42,28 @@ def tidy_region_name(name: ColumnOrName) -> Column:
     return F.regexp_replace(spaced, r"^KAB\.", "KABUPATEN")
 
 
-def label_rank(label: ColumnOrName, order: Sequence[str] = ()) -> Column:
+def label_index(column: str, labels: Sequence[str]) -> Column:
+    """The index from 0 of a label among ``labels``; null for any other."""
+    pairs = ", ".join(f"{sql_text(label)}, {i}" for i, label in enumerate(labels))
+    return F.expr(f"decode({quoted(column)}, {pairs})")
+
+
+def label_rank(column: str, order: Sequence[str] = ()) -> Column:
     """Sorting by this and then by the label gives ``order``, then other labels, then null."""
-    place = F.array_position(F.lit(list(order)).cast("array<string>"), as_column(label))
-    return F.coalesce(F.nullifzero(place), place + (len(order) + 1), F.lit(len(order) + 2))
+    rest = F.expr(f"IF({quoted(column)} IS NULL, {len(order) + 1}, {len(order)})")
+    return F.coalesce(label_index(column, order), rest) if order else rest
 
 
-def leader(label: ColumnOrName, total: ColumnOrName, order: Sequence[str] = ()) -> Column:
+def leader(column: str, total: ColumnOrName, order: Sequence[str] = ()) -> Column:
     """Aggregate: a struct with the ``label`` and ``total`` of the row with the largest total.
 
     Null totals don't compete, null labels do. Ties go to the first label by :func:`label_rank`.
     """
+    total = as_column(total)
     candidate = F.struct(
         F.bitwise_not(total).alias("largest_first"),
-        label_rank(label, order).alias("rank"),
-        as_column(label).alias("label"),
-        as_column(total).alias("total"),
+        label_rank(column, order).alias("rank"),
+        F.expr(f"{quoted(column)} AS label"),
+        total.alias("total"),
     )
     return F.min(F.when(F.isnotnull(total), candidate))

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import text_array
+from epitally.functions.labels import label_index
 from epitally.functions.measures import zero_if_null
 from epitally.scaling.tasks import task_function
 from epitally.schema import AGE_ORDER, SEXES
@@ -22,12 +24,8 @@ def allocate_unknown_cases(df: DataFrame, by: Sequence[str] = (), passes: int =
     cells that its labels fit, in proportion to their estimates so far. Only positive counts are
     used, and the estimates of a group add up to them.
     """
-    bands, sexes = F.lit(list(AGE_ORDER)), F.lit(list(SEXES))
-
-    def place(labels: Column, name: str) -> Column:
-        return zero_if_null(F.array_position(labels, F.col(name))).cast("int")
-
-    slot = place(bands, "age_band") * _GRID[1] + place(sexes, "sex")
+    band = zero_if_null(label_index("age_band", AGE_ORDER) + 1)
+    slot = band * _GRID[1] + zero_if_null(label_index("sex", SEXES) + 1)
     dense = f"transform(sequence(0, {_GRID[0] * _GRID[1] - 1}), i -> coalesce(sums[i], 0))"
     estimate = F.pandas_udf(lambda counts: _estimate(counts, passes), "array<double>")
     return (
@@ -38,8 +36,8 @@ def allocate_unknown_cases(df: DataFrame, by: Sequence[str] = (), passes: int =
         .agg(F.expr("map_from_entries(collect_list(struct(slot, cases))) AS sums"))
         .withColumn("counts", F.expr(dense))
         .withColumn("estimates", estimate("counts"))
-        .withColumn("age_band", F.explode(bands))
-        .withColumn("sex", F.explode(sexes))
+        .withColumn("age_band", F.explode(text_array(AGE_ORDER)))
+        .withColumn("sex", F.explode(text_array(SEXES)))
         .select(
             *by,
             "age_band",

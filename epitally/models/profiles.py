@@ -1,5 +1,6 @@
 """Grouping facilities by the age and sex mix of their cases."""
 
+from functools import partial
 from itertools import product
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -7,7 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import text_array
+from epitally.functions.labels import label_index
 from epitally.scaling.scratch import checkpoint
+from epitally.scaling.tasks import side_by_side
 from epitally.schema import AGE_ORDER, SEXES
 
 _CELLS = list(product(AGE_ORDER, SEXES))
@@ -19,15 +23,14 @@ def facility_profiles(df: DataFrame, min_cases: int = 20) -> DataFrame:
 
     Only positive counts with official labels are used, and facilities with ``min_cases`` of them.
     """
-    band = F.array_position(F.lit(list(AGE_ORDER)), F.col("age_band"))
-    sex = F.array_position(F.lit(list(SEXES)), F.col("sex"))
-    fractions = (f"sum(IF(cell = {i}, cases, 0)) / sum(cases)" for i in range(len(_CELLS)))
+    cell = label_index("age_band", AGE_ORDER) * len(SEXES) + label_index("sex", SEXES)
+    total = "sum(IF(cell IS NULL, NULL, cases))"
+    fractions = ", ".join(f"sum(IF(cell = {i}, cases, 0)) / {total}" for i in range(len(_CELLS)))
     return (
         df.where("facility_id IS NOT NULL AND cases > 0")
-        .withColumn("cell", (F.nullifzero(band) - 1) * len(SEXES) + F.nullifzero(sex) - 1)
-        .where("cell >= 0")
+        .withColumn("cell", cell)
         .groupBy("facility_id")
-        .agg(F.sum("cases").alias("total_cases"), F.array(*map(F.expr, fractions)).alias("profile"))
+        .agg(F.expr(f"{total} AS total_cases"), F.expr(f"array({fractions}) AS profile"))
         .where(F.col("total_cases") >= min_cases)
     )
 
@@ -45,9 +48,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3, seed: int
         .sortWithinPartitions("facility_id")
         .withColumn("features", array_to_vector("profile"))
     )
-    kmeans = KMeans(k=k, initSteps=k - 1, maxIter=100, predictionCol="cluster_no")
-    models = (kmeans.setSeed(seed + start).fit(points) for start in range(starts))
-    return min(models, key=_misfit).transform(points).drop("features")
+    settings = {"k": k, "initSteps": k - 1, "maxIter": 100, "predictionCol": "cluster_no"}
+    runs = (partial(KMeans(seed=seed + i, **settings).fit, points) for i in range(starts))
+    best = min(side_by_side(points.sparkSession, *runs), key=_misfit)
+    return best.transform(points).drop("features")
 
 
 def _misfit(model: KMeansModel) -> float:
@@ -57,7 +61,7 @@ def _misfit(model: KMeansModel) -> float:
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's ``n_facilities`` and mean ``fraction`` of cases per age band and sex."""
-    bands, sexes = (F.lit(list(labels)) for labels in zip(*_CELLS))
+    bands, sexes = map(text_array, zip(*_CELLS))
     return (
         clustered.selectExpr("cluster_no", "posexplode(profile) AS (cell, fraction)")
         .groupBy(

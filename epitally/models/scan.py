@@ -206,14 +206,22 @@ def _simulate(
         return np.concatenate([so_far[n:] - so_far[:-n] for n in range(1, max_months + 1)]).ravel()
 
     due = runs(shares * clumps)
+    variance = due * (1 - due / total)
+    per_deviation = 1 / np.sqrt(np.where(variance > 1e-12, variance, np.inf))
+
+    def scores(drawn: np.ndarray, which: np.ndarray) -> np.ndarray:
+        inside, outside = drawn[which], total - drawn[which]
+        rest = outside * np.log(np.maximum(outside, 1) / (total - due[which]))
+        return inside * np.log(inside / due[which]) + rest
 
     def highest_score(replicate: int) -> float:
         drawn = runs(np.random.default_rng([seed, replicate]).multinomial(clumps.ravel(), shares))
-        above = np.flatnonzero(drawn > due)
-        inside, outside = drawn[above], total - drawn[above]
-        scores = inside * np.log(inside / due[above])
-        scores += outside * np.log(np.maximum(outside, 1) / (total - due[above]))
-        return scores.max(initial=0.0)
+        excess = (drawn - due) * per_deviation
+        if excess.max() <= 0:
+            return 0.0
+        # No score exceeds its squared standardised excess, so few runs can beat the likeliest one.
+        to_beat = max(scores(drawn, excess.argmax()), 0.0)
+        return scores(drawn, np.flatnonzero(excess > np.sqrt(to_beat))).max(initial=to_beat)
 
     for batch in batches:
         yield pd.DataFrame({"score": [highest_score(replicate) for replicate in batch["id"]]})

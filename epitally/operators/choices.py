@@ -1,6 +1,6 @@
 """What a user can choose from, and which choices have data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.cleaning import condense
@@ -11,11 +11,9 @@ from epitally.scaling.scratch import checkpoint
 
 def distinct_years(df: DataFrame) -> DataFrame:
     """Each ``year`` that occurs and its ``position`` in the list: newest first, null last."""
-    years = checkpoint(df.select("year").distinct()).selectExpr(
-        "year", "year IS NULL AS is_unknown", "~year AS newest_first"
-    )
-    listed = in_sequence(years, [], ["is_unknown", "newest_first"])
-    return listed.selectExpr("year", "CAST(position AS INT) AS position").orderBy("position")
+    newest_first = Window.orderBy(F.desc_nulls_last("year"))
+    years = df.select("year").distinct()
+    return years.withColumn("position", F.row_number().over(newest_first)).orderBy("position")
 
 
 def distinct_regions(df: DataFrame) -> DataFrame:

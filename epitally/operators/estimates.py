@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from epitally.functions.months import Period, clock_seconds
 from epitally.operators.slicing import filter_regions, selectable
+from epitally.scaling.joins import lookup
+from epitally.scaling.scratch import checkpoint
 
 _DELAY_PERCENTILES = (50, 90, 99)
 
@@ -12,17 +14,30 @@ _DELAY_PERCENTILES = (50, 90, 99)
 def audit_sample(df: DataFrame, register: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``size`` reports from each year and official region, each with its ``weight``.
 
-    The reports with the smallest hashes of their ids are drawn, so the sample depends on ``seed``
-    but not on row order or copies. Spark keeps only each task's best before it shuffles.
+    Every report holds a ticket, a hash of its id, and the lowest tickets are drawn. So the sample
+    depends on ``seed`` but not on row order or copies. Counting each stratum's tickets by their
+    number of bits shows how long a winning one can be, and only those few are sorted.
     """
     stratum = ["year", "region"]
-    reports = selectable(df).select("report_id", *stratum, "cases").distinct()
-    sizes = reports.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "report_id"), "report_id")
+    reports = (
+        selectable(df)
+        .withColumn("ticket", F.expr(f"shiftrightunsigned(xxhash64({seed:d}, report_id), 1)"))
+        .selectExpr("report_id", *stratum, "cases", "ticket", "int(log2(ticket + 1D)) AS bits")
+    )
+    whole = Window.partitionBy(*stratum)
+    shorter = F.sum("n").over(whole.orderBy("bits")) - F.col("n")
+    winning_lengths = (
+        reports.groupBy(*stratum, "bits")
+        .agg(F.count_distinct("report_id").alias("n"))
+        .withColumns({"stratum_size": F.sum("n").over(whole), "n_shorter": shorter})
+        .where(F.col("n_shorter") < size)
+        .join(register.select("region"), "region")
+    )
     return (
-        reports.withColumn("draw", F.row_number().over(lottery))
+        lookup(reports, checkpoint(winning_lengths), [*stratum, "bits"])
+        .distinct()
+        .withColumn("draw", F.row_number().over(whole.orderBy("ticket", "report_id")))
         .where(F.col("draw") <= size)
-        .join(sizes.join(register.select("region"), "region"), stratum)
         .select(
             "report_id",
             *stratum,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.rates import with_cases
-from epitally.scaling.joins import salted_join
+from epitally.scaling.joins import lookup
 from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint, shared_folder
 from epitally.sources.files import FileSystem
@@ -47,12 +47,6 @@ def network_totals(df: DataFrame, facilities: DataFrame) -> DataFrame:
             state = _double(state, is_small)
 
 
-def _attach(state: DataFrame, table: DataFrame, key: str, is_small: bool) -> DataFrame:
-    if is_small:
-        return state.join(F.broadcast(table), key, "left")
-    return salted_join(state, table, [key], "left")
-
-
 def _double(state: DataFrame, is_small: bool) -> DataFrame:
     """Go from a reach of d levels to 2d.
 
@@ -70,7 +64,7 @@ def _double(state: DataFrame, is_small: bool) -> DataFrame:
         "facility_id AS ancestor", "ancestor AS next_ancestor", "lowest_id AS next_lowest_id"
     )
     return (
-        _attach(state, above, "ancestor", is_small)
+        lookup(state, above, ["ancestor"], "left", is_small)
         .join(inflow, "facility_id", "left")
         .selectExpr(
             "facility_id",
@@ -95,7 +89,7 @@ def _close_circles(state: DataFrame, is_small: bool) -> DataFrame:
         .groupBy("lowest_id")
         .agg(F.sum("size").alias("circle_size"), F.sum("cases").alias("circle_cases"))
     )
-    return _attach(state, totals, "lowest_id", is_small).selectExpr(
+    return lookup(state, totals, ["lowest_id"], "left", is_small).selectExpr(
         "facility_id",
         "IF(is_open, circle_size, n_facilities) AS n_facilities",
         "own_cases",

@@ -1,86 +1,67 @@
-"""From the lines of CSV deliveries to case rows: header checks, typing and validation."""
+"""From the lines of CSV deliveries to case rows: binding columns, typing and validation."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import quoted, sql_texts
 from epitally.functions.csv_text import (
-    field_at,
     has_broken_quoting,
     is_decimal_number,
     parse_integer,
     split_fields,
 )
-from epitally.functions.labels import repair_age
+from epitally.operators.cleaning import prepare
 from epitally.scaling.joins import lookup
-from epitally.schema import CASE_TYPES, SOURCE_COLUMNS
+from epitally.schema import CASE_COLUMNS, SOURCE_COLUMNS
 from epitally.sources.deliveries import Deliveries
 
 MAX_EXTRA_COLUMNS = 50
 
 # Names that the library's own tables use, which a delivered column must not take over.
-_RESERVED = (*CASE_TYPES, "file_id", "line_no", "other_columns", "commit", "")
+_RESERVED = (*CASE_COLUMNS, "file_id", "other_columns", "commit", "")
 
 # Column types from narrowest to widest.
 _TYPES = ("int", "bigint", "double", "string")
 
 
 def check_headers(deliveries: Deliveries) -> DataFrame:
-    """Each file's ``status``, ``loaded`` or ``rejected``, and the ``problem`` of a rejected one.
-
-    A header must name each source column exactly once, in any order and any case.
-    """
-    return _layouts(deliveries).selectExpr(
+    """Each file's ``status``, ``loaded`` or ``rejected``, and the ``problem`` of a rejected one."""
+    return deliveries.headers.selectExpr(
         "file_id", "IF(problem IS NULL, 'loaded', 'rejected') AS status", "problem"
     )
 
 
-def _sql_list(names: Sequence[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
-
-
 def _layouts(deliveries: Deliveries) -> DataFrame:
-    """Per file, what is wrong with its header and a distinct lower-case name for each column."""
-
-    def listed(text: str, times: str) -> str:
-        columns = f"""filter(
-            array({_sql_list(SOURCE_COLUMNS)}),
-            source -> size(filter(names, name -> name = source)) {times})"""
-        return f"'{text}: ' || nullif(array_join({columns}, ', '), '')"
-
-    problem = f"concat_ws('; ', {listed('missing', '= 0')}, {listed('repeated', '> 1')})"
+    """The headers with lower-case names. One that is taken gets its position added: ``note_c7``."""
     distinct_names = f"""transform(names, (name, i) -> IF(
-        name IN ({_sql_list(_RESERVED)}) OR array_position(names, name) <= i,
+        name IN ({sql_texts(_RESERVED)}) OR array_position(names, name) <= i,
         name || '_c' || (i + 1),
         name))"""
     return deliveries.headers.selectExpr(
-        "file_id", "transform(coalesce(names, array()), name -> lower(name)) AS names"
-    ).selectExpr("file_id", f"nullif({problem}, '') AS problem", f"{distinct_names} AS names")
+        "file_id", "problem", "transform(names, name -> lower(name)) AS names"
+    ).withColumn("names", F.expr(distinct_names))
 
 
-def _bind(deliveries: Deliveries, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The lines of the files in ``layouts``, split into ``fields``, with the ``index`` of each of
-    ``columns`` among them."""
-    index = F.transform(
-        F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int")
-    )
-    bound = lookup(deliveries.lines, layouts.withColumn("index", index), ["file_id"])
-    # Coming from a generator, the split is done once instead of being copied into every filter.
-    return bound.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+def _bind(
+    deliveries: Deliveries, layouts: DataFrame, columns: Sequence[str], *others: str
+) -> DataFrame:
+    """The text of ``columns`` in each line of the files in ``layouts``, after any ``others``.
 
-
-def _texts(names: Sequence[str]) -> dict[str, Column]:
-    return {name: field_at("fields", F.expr(f"index[{i}]")) for i, name in enumerate(names)}
-
-
-def _case_columns(texts: dict[str, Column]) -> dict[str, Column]:
-    columns = {target: texts[source] for source, target in SOURCE_COLUMNS.items()}
-    return columns | {
-        "year": parse_integer(columns["year"], CASE_TYPES["year"]),
-        "age_band": repair_age(columns["age_band"]),
-        "cases": parse_integer(columns["cases"], CASE_TYPES["cases"]),
-    }
+    Those are SQL over the line, its layout and its array of ``fields``.
+    """
+    index = f"transform(array({sql_texts(columns)}), name -> int(array_position(names, name)) - 1)"
+    layouts = layouts.selectExpr("*", f"{index} AS index", "size(names) AS width")
+    texts = (
+        f"nullif(get(fields, index[{i}]), '') AS {quoted(name)}" for i, name in enumerate(columns)
+    )
+    return (
+        lookup(deliveries.lines, layouts, ["file_id"], is_small=deliveries.few_headers)
+        # Coming from a generator, the split is done once instead of being copied into each filter.
+        .withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+        .selectExpr(*others, *texts)
+    )
 
 
 def case_rows(deliveries: Deliveries, keep_extras: bool = True) -> DataFrame:
@@ -92,23 +73,19 @@ def case_rows(deliveries: Deliveries, keep_extras: bool = True) -> DataFrame:
     """
     layouts = _layouts(deliveries).where("problem IS NULL")
     extras = _extra_names(layouts) if keep_extras else []
-    named = [*SOURCE_COLUMNS, *extras[:MAX_EXTRA_COLUMNS]]
-    texts = _texts(named)
-    columns = _case_columns(texts) | {name: texts[name] for name in extras[:MAX_EXTRA_COLUMNS]}
+    columns, others = [*SOURCE_COLUMNS, *extras[:MAX_EXTRA_COLUMNS]], ["file_id"]
     if len(extras) > MAX_EXTRA_COLUMNS:
-        values = F.transform("names", lambda _, i: field_at("fields", i))
-        others = F.map_filter(F.map_from_arrays("names", values), lambda name, _: ~name.isin(named))
-        columns["other_columns"] = F.to_json(others)
-    return _bind(deliveries, layouts, named).select(
-        "file_id", *(column.alias(name) for name, column in columns.items())
-    )
+        by_name = "map_from_arrays(names, transform(names, (name, i) -> nullif(get(fields, i), '')))"
+        rest = f"map_filter({by_name}, (name, text) -> name NOT IN ({sql_texts(columns)}))"
+        others.append(f"to_json({rest}) AS other_columns")
+    return prepare(_bind(deliveries, layouts, columns, *others))
 
 
 def _extra_names(layouts: DataFrame) -> list[str]:
     """The commonest other column names: one more than get a column, if there are that many."""
     commonest = (
         layouts.selectExpr("posexplode(names) AS (place, name)")
-        .where(f"name NOT IN ({_sql_list(SOURCE_COLUMNS)})")
+        .where(f"name NOT IN ({sql_texts(SOURCE_COLUMNS)})")
         .groupBy("name")
         .agg(F.count("*").alias("n_files"), F.min("place").alias("place"))
         .orderBy(F.desc("n_files"), "place", "name")
@@ -122,20 +99,21 @@ def validate_lines(deliveries: Deliveries) -> DataFrame:
     The reasons are ``bad_header``, ``bad_quoting``, ``field_count``, ``bad_year``, ``bad_cases``
     (neither empty nor a whole number from 0 up) and ``no_region``.
     """
-    texts = _texts(SOURCE_COLUMNS)
-    typed = _bind(deliveries, _layouts(deliveries), SOURCE_COLUMNS).withColumns(
-        _case_columns(texts)
-        | {"has_count": texts["jumlah_kasus"].isNotNull(), "broken": has_broken_quoting("line_text")}
+    line = deliveries.lines.columns
+    fits = "size(fields) = width AS fits_header"
+    texts = _bind(deliveries, _layouts(deliveries), list(SOURCE_COLUMNS), *line, "problem", fits)
+    judged = texts.withColumns(
+        {"has_count": F.isnotnull("jumlah_kasus"), "is_broken": has_broken_quoting("line_text")}
     )
     reason = """CASE
         WHEN problem IS NOT NULL THEN 'bad_header'
-        WHEN broken THEN 'bad_quoting'
-        WHEN size(fields) != size(names) THEN 'field_count'
+        WHEN is_broken THEN 'bad_quoting'
+        WHEN NOT fits_header THEN 'field_count'
         WHEN year IS NULL THEN 'bad_year'
         WHEN has_count AND (cases IS NULL OR cases < 0) THEN 'bad_cases'
         WHEN region IS NULL OR trim(region) = '' THEN 'no_region'
     END AS reason"""
-    return typed.selectExpr(*deliveries.lines.columns, reason, *CASE_TYPES)
+    return prepare(judged).selectExpr(*line, reason, *CASE_COLUMNS)
 
 
 def infer_column_types(deliveries: Deliveries) -> DataFrame:
@@ -150,10 +128,9 @@ def infer_column_types(deliveries: Deliveries) -> DataFrame:
         .when(is_decimal_number("value"), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )
+    values = F.posexplode(split_fields("line_text")).alias("index", "value")
     found = (
-        deliveries.lines.select(
-            "file_id", F.posexplode_outer(split_fields("line_text")).alias("index", "value")
-        )
+        deliveries.lines.select("file_id", values)
         .where("value != ''")
         .withColumn("whole", parse_integer("value", "bigint"))
         .groupBy("file_id", "index")
@@ -164,6 +141,6 @@ def infer_column_types(deliveries: Deliveries) -> DataFrame:
         "file_id",
         "index + 1 AS position",
         "column_name",
-        f"coalesce(get(array({_sql_list(_TYPES)}), widest), 'string') AS data_type",
+        f"coalesce(get(array({sql_texts(_TYPES)}), widest), 'string') AS data_type",
         "coalesce(n_values, 0) AS n_values",
     )

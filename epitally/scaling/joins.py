@@ -19,14 +19,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    is_small: bool | None = None,
+) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` that has few rows per key.
 
-    The table is measured, so it should be stored or checkpointed. A small one is broadcast; a
-    large one is joined with its hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
+    A small table is broadcast; a large one is joined with its hot keys salted. Unless ``is_small``
+    gives the outcome of an earlier measurement, the table is measured, so it should be stored or
+    checkpointed. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 

@@ -9,7 +9,7 @@ from epitally.scaling.joins import broadcast_if_small
 
 _BLOCK_BITS = 16
 _MAX_BLOCKS = 100_000
-_MAX_RANGES = 64
+_MAX_RANGES = 16
 
 
 def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -26,10 +26,9 @@ def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(broadcast_if_small(batch.select(key)), key, "left_semi")
 
 
-def covering_ranges(spans: list[tuple[int, int]], most: int = _MAX_RANGES) -> list[tuple[int, int]]:
-    """Join sorted, disjoint spans into at most ``most`` ranges, leaving the widest gaps open."""
-    if not spans:
-        return []
-    by_gap = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])
-    cuts = [0, *sorted(by_gap[: most - 1]), len(spans)]
+def covering_ranges(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted, disjoint spans into a few ranges, leaving only the widest gaps open."""
+    gaps = {i: spans[i][0] - spans[i - 1][1] for i in range(1, len(spans))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: _MAX_RANGES - 1]
+    cuts = sorted({0, len(spans), *(i for i in widest if gaps[i] >> _BLOCK_BITS)})
     return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(cuts)]

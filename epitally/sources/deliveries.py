@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import sql_texts
 from epitally.functions.csv_text import split_fields
 from epitally.scaling.joins import lookup
+from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import BYTE_ORDER_MARK, SOURCE_COLUMNS
 from epitally.sources.files import require_input
@@ -27,38 +29,37 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 class Deliveries:
     """CSV files taken apart into headers and data lines.
 
-    ``headers`` has one row per file: its ``file_id`` and the ``names`` in its header, null if it has
-    none. ``lines`` has the ``file_id`` and ``line_text`` of every later line that is not empty.
+    ``headers`` has one row per file: its ``file_id``, the ``names`` in its header, and a
+    ``problem`` unless they hold each source column exactly once, in any order and any case.
+    ``few_headers`` tells whether that table is small enough to broadcast. ``lines`` has the
+    ``file_id`` and ``line_text`` of every later line that is not empty.
     """
 
     headers: DataFrame
+    few_headers: bool
     lines: DataFrame
 
 
-def _header_names(line: str) -> Column:
-    return split_fields(F.nullif(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", ""), F.lit("")))
-
-
 def from_numbered_lines(lines: DataFrame) -> Deliveries:
-    """Deliveries from a table of ``file_id``, ``line_no`` and ``line_text``, keeping the numbers."""
-    headers = (
+    """Deliveries from a table of ``file_id``, ``line_no`` and ``line_text``. The numbers stay."""
+    headers = _checked_headers(
         lines.selectExpr("file_id", "IF(line_no = 1, line_text, NULL) AS header")
         .distinct()
         .groupBy("file_id")
         .agg(F.max("header").alias("header"))
-        .select("file_id", _header_names("header").alias("names"))
     )
-    return Deliveries(checkpoint(headers), lines.where("line_no > 1 AND line_text != ''"))
+    data_lines = lines.where("line_no > 1 AND line_text != ''")
+    return Deliveries(headers, fits_broadcast(headers), data_lines)
 
 
 def read_folder(spark: SparkSession, folder: str) -> Deliveries:
     """Deliveries from all files in and below ``folder``. A file's ``file_id`` is its URI."""
-    return _take_apart(_text_lines(_folder_reader(spark, folder).text(folder)))
+    return _take_apart(_folder_lines(spark, folder))
 
 
-def read_files(spark: SparkSession, file_ids: Sequence[str]) -> Deliveries:
+def read_files(spark: SparkSession, uris: Sequence[str]) -> Deliveries:
     """Deliveries from the files with these URIs, as :func:`file_ids` gives them."""
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file_id)) for file_id in file_ids]
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
     return _take_apart(_text_lines(spark.read.text(paths)))
 
 
@@ -77,9 +78,9 @@ def number_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of every line in a folder of deliveries.
 
     A task knows only its own block of a file, so the lines are checkpointed and each block's lines
-    are counted on from those of the blocks before. No line is shuffled.
+    are counted on from those of the blocks before.
     """
-    lines = _text_lines(_folder_reader(spark, folder).text(folder))
+    lines = _folder_lines(spark, folder)
     lines = checkpoint(lines.withColumn("serial", F.monotonically_increasing_id()))
     so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block"))
     blocks = (
@@ -91,43 +92,63 @@ def number_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("file_id", "serial + shift AS line_no", "line_text")
 
 
-def _folder_reader(spark: SparkSession, folder: str):
-    if list_folder(spark, folder).isEmpty():
+def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    require_input(spark, folder)
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    if text.isEmpty():
         raise FileNotFoundError(f"Input not found: there are no files in {folder}")
-    return spark.read.option("recursiveFileLookup", True)
+    return _text_lines(text)
 
 
 def _text_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path AS file_id", "_metadata.file_block_start AS block", "value AS line_text"
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        "value AS line_text",
     )
 
 
+def _checked_headers(first_lines: DataFrame) -> DataFrame:
+    """Add to each file's ``header`` line its ``names`` and any ``problem``, and checkpoint them."""
+
+    def listed(fault: str, times: str) -> str:
+        columns = f"""filter(
+            array({sql_texts(SOURCE_COLUMNS)}),
+            source -> size(filter(names, name -> lower(name) = source)) {times})"""
+        return f"'{fault}: ' || nullif(array_join({columns}, ', '), '')"
+
+    header = F.expr(f"nullif(regexp_replace(header, '^{BYTE_ORDER_MARK}', ''), '')")
+    faults = f"concat_ws('; ', {listed('missing', '= 0')}, {listed('repeated', '> 1')})"
+    named = first_lines.withColumn("names", F.coalesce(split_fields(header), F.array()))
+    return checkpoint(named.withColumn("problem", F.expr(f"nullif({faults}, '')")))
+
+
 def _take_apart(lines: DataFrame) -> Deliveries:
     """Find each file's header in one pass, without numbering or copying the lines.
 
-    Only lines that name a source column can be a usable header. Those are counted by their text,
-    all others together, and a file's header is the group that holds its first line. The header is
-    then told from data by its text; later lines with that same text are data and are put back.
+    Only a line that names a source column can be a usable header. Such lines are counted by their
+    text, all others together, and a file's header is the group that holds its first line. From then
+    on the header is told from data by its text; later lines with the same text are put back as data.
     """
     telltale = "(?i)" + "|".join(name for name in SOURCE_COLUMNS if "_" in name)
-    text = F.col("line_text")
-    candidate = F.when(text.contains("_") & text.rlike(telltale), text)
-    first_lines = checkpoint(
+    candidate = f"IF(contains(line_text, '_') AND line_text RLIKE '{telltale}', line_text, NULL)"
+    headers = _checked_headers(
         lines.withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("file_id", candidate.alias("header"))
+        .groupBy("file_id", F.expr(f"{candidate} AS header"))
         .agg(F.expr("min(IF(block = 0, serial, NULL)) AS serial"), F.count("*").alias("copies"))
         .groupBy("file_id")
         .agg(F.expr("min_by(struct(header, copies), serial) AS first"))
         .select("file_id", "first.*")
     )
-    echoes = first_lines.where("header IS NOT NULL AND copies > 1").selectExpr(
-        "file_id", "header AS line_text", "explode(sequence(2, copies))"
-    )
-    others = lookup(lines, first_lines, ["file_id"]).where(
-        "line_text != '' AND line_text IS DISTINCT FROM header"
+    few_headers = fits_broadcast(headers)
+    data_lines = (
+        lookup(lines, headers.select("file_id", "header"), ["file_id"], is_small=few_headers)
+        .where("line_text != '' AND line_text IS DISTINCT FROM header")
+        .select("file_id", "line_text")
     )
-    return Deliveries(
-        first_lines.select("file_id", _header_names("header").alias("names")),
-        others.select("file_id", "line_text").union(echoes.select("file_id", "line_text")),
+    repeated_headers = (
+        headers.where("header IS NOT NULL AND copies > 1")
+        .selectExpr("file_id", "header AS line_text", "explode(sequence(2, copies)) AS copy_no")
+        .drop("copy_no")
     )
+    return Deliveries(headers, few_headers, data_lines.union(repeated_headers))

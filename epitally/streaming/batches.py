@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from epitally.operators.cleaning import prepare
 from epitally.sources.files import require_input
-from epitally.sources.store import Store
+from epitally.sources.store import Commit, Store
 from epitally.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
@@ -46,10 +46,14 @@ def start(
     )
 
 
-def upserted(store: Store, table: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A stored table with ``changed`` in place of its rows of the same key. Nulls match."""
-    if not store.commits():
-        return changed
-    whole_key = F.struct(*key).alias("_key")
-    kept = store.read(table).select("*", whole_key).join(changed.select(whole_key), "_key", "anti")
-    return changed.unionByName(kept.drop("_key"))
+def upsert(commit: Commit, table: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Write a small table anew with ``changed`` in place of its rows of the same key; return it.
+
+    Rows carry the ``batch_no`` that last changed them, and the later one stands. Nulls match.
+    """
+    rows = changed
+    if commit.store.commits():
+        latest = (F.max_by(name, "batch_no").alias(name) for name in rows.columns if name not in key)
+        rows = changed.unionByName(commit.store.read(table)).groupBy(*key).agg(*latest)
+    commit.write(table, rows)
+    return commit.read(table)

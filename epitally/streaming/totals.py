@@ -12,11 +12,10 @@ from epitally.operators.cleaning import condense
 from epitally.operators.intake import case_rows
 from epitally.operators.slicing import filter_regions, selectable
 from epitally.scaling.joins import broadcast_if_small
-from epitally.scaling.scratch import checkpoint
 from epitally.schema import AGE_ORDER, UNMATCHED
 from epitally.sources.deliveries import LISTING_SCHEMA, file_ids, read_files
 from epitally.sources.store import Store
-from epitally.streaming.batches import FILES_PER_BATCH, start, upserted, watch_folder
+from epitally.streaming.batches import FILES_PER_BATCH, start, upsert, watch_folder
 
 TOTALS = "totals"
 SUMMARIES = "summaries"
@@ -60,24 +59,24 @@ def keep_summaries(reports: DataFrame, store: Store, interval: str | None = None
     """
     key = ["year", "region"]
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        changed = checkpoint(changed)
+    def update(changed: DataFrame, batch_no: int) -> None:
+        changed = changed.withColumn("batch_no", F.lit(batch_no))
         with store.commit(replace=True) as commit:
-            commit.write("bands", upserted(store, "bands", changed, [*key, "age_band"]))
             summaries = (
-                commit.read("bands")
-                .join(changed, key, "left_semi")
+                upsert(commit, "bands", changed, [*key, "age_band"])
                 .groupBy(*key)
                 .agg(
+                    F.max("batch_no").alias("batch_no"),
                     sum_or_zero("total").alias("total_cases"),
                     leader("age_band", "total", AGE_ORDER).alias("top"),
                 )
-                .selectExpr("* EXCEPT (top)", "top.label AS top_age_band", "top.total AS top_age_total")
+                .where(F.col("batch_no") == batch_no)
+                .selectExpr("*", "top.label AS top_age_band", "top.total AS top_age_total")
                 .withColumn("top_age_pct", percent("top_age_total", "total_cases"))
             )
-            commit.write(SUMMARIES, upserted(store, SUMMARIES, summaries, key))
+            upsert(commit, SUMMARIES, summaries.drop("top"), key)
 
-    return start(breakdown(selectable(reports), "age_band", key), store, upsert, interval)
+    return start(breakdown(selectable(reports), "age_band", key), store, update, interval)
 
 
 def keep_intake_windows(
@@ -100,15 +99,15 @@ def keep_intake_windows(
     )
     window_starts = F.sequence(F.date_sub("day", days - 1), "day")
 
-    def upsert(changed: DataFrame, _: int) -> None:
+    def update(changed: DataFrame, batch_no: int) -> None:
+        changed = changed.withColumn("batch_no", F.lit(batch_no))
         with store.commit(replace=True) as commit:
-            commit.write("days", upserted(store, "days", checkpoint(changed), ["day", "province"]))
             windows = (
-                commit.read("days")
+                upsert(commit, "days", changed, ["day", "province"])
                 .withColumn("window_start", F.explode(window_starts))
                 .groupBy("window_start", "province")
                 .agg(F.sum("n_rows").alias("n_rows"), sum_or_zero("cases").alias("total_cases"))
             )
             commit.write(WINDOWS, windows)
 
-    return start(condense(dated, "day", "province"), store, upsert, interval)
+    return start(condense(dated, "day", "province"), store, update, interval)
