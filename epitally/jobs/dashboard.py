@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.text import region_caption
-from epitally.jobs.extracts import empty_slice, export_name, write_extract, writer_for
+from epitally.jobs.extracts import checked_year, export_name, write_extract, writer_for
 from epitally.jobs.loading import write_ledger
 from epitally.operators.choices import distinct_regions, distinct_years
 from epitally.operators.cleaning import condense
@@ -63,11 +63,7 @@ def build_report(
             lambda: choices.write("regions", distinct_regions(cells)),
         )
 
-    if year is None:
-        year = cells.agg(F.max("year")).first()[0]
-    if year is None or filter_slice(cells, year, regions).isEmpty():
-        raise empty_slice(year, regions)
-
+    year = checked_year(cells, year, regions)
     offered, name = choices.read("regions"), export_name(prefix, year, run_date)
     with Store(spark, f"{out_dir}/report").commit(replace=True) as report:
 

@@ -6,7 +6,6 @@ from epitally.operators import aggregates, choices, cleaning, insights, reports,
 from epitally.operators.slicing import Regions, selectable
 from epitally.plans import inputs
 from epitally.plans.inputs import FOCUS_REGIONS, FOCUS_YEAR
-from epitally.scaling.joins import shuffle_partitions
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import DIMENSIONS
 from epitally.sources.tables import read_table, read_table_as_stored
@@ -166,7 +165,5 @@ def summary_by_year(spark: SparkSession, data_dir: str, regions: Regions = None)
 
 def facility_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly summary, trend and peak of every facility that reports."""
-    cells = inputs.cells(spark, data_dir, "facility_id", *DIMENSIONS).dropna(subset="facility_id")
-    # Condensed, even the busiest facility is small. This one shuffle serves all later steps.
-    by_facility = cells.repartition(shuffle_partitions(cells), "facility_id")
-    return reports.summary_by_year(by_facility, by=["facility_id"])
+    rows = inputs.reports(spark, data_dir).where("facility_id IS NOT NULL")
+    return reports.summary_by_year(rows, by=["facility_id"])

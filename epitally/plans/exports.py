@@ -55,8 +55,6 @@ def export_slice(
 ) -> DataFrame:
     """Export a selection under a dated name; by default the newest year and all regions as CSV."""
     rows = inputs.full_reports(spark, data_dir)
-    if year is None:
-        year = rows.agg(F.max("year")).first()[0]
     out_dir = out_dir or new_folder(spark, "extract")
     path = extracts.export_slice(rows, year, regions, out_dir, prefix, fmt, run_date)
     name = F.lit(path.rsplit("/", 1)[1]).alias("export_name")
