@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -12,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from epitally.operators.cleaning import prepare
+from epitally.scaling.limits import BROADCAST_BYTES, GROUP_ROWS
 from epitally.schema import SOURCE_COLUMNS
+from epitally.sources.files import FileSystem
 from epitally.sources.tables import TABLE_SCHEMAS, small_table
 
 MALE, FEMALE = "LAKI-LAKI", "PEREMPUAN"
 
+AS_IF_HUGE = {BROADCAST_BYTES: -1, GROUP_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _USUAL_VALUES = {
     "facility_id": 1,
     "region": "A",
@@ -36,6 +42,23 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def check_all(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run a check for each name, several at a time, as one small query leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def raw_table(spark: SparkSession, name: str, records: Iterable[dict]) -> DataFrame:
     """Raw reports or corrections from records that give, by clean name, only what is unusual."""
     names = [SOURCE_COLUMNS.get(n, n) for n in StructType.fromDDL(TABLE_SCHEMAS[name]).names]
@@ -107,13 +130,38 @@ def arrow_rows(result: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as DuckDB gives."""
+def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
+    """The same column names, types and rows as DuckDB gives. Returns the number of rows."""
     actual, expected = df.toArrow(), run_sql(sql, folder)
     got, wanted = ([(f.name, str(f.type)) for f in t.schema] for t in (actual, expected))
     assert got == wanted, f"got {got}, expected {wanted}"
     assert_rows(arrow_rows(actual), arrow_rows(expected))
+    return len(actual)
 
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def fail_once_before_commit(monkeypatch) -> None:
+    """Stop the next commit when all its tables are written but don't count yet."""
+    _fail_once(monkeypatch, after_marker=False)
+
+
+def fail_once_after_commit(monkeypatch) -> None:
+    """Stop right after the next commit, before its writer has learnt that it went through."""
+    _fail_once(monkeypatch, after_marker=True)
+
+
+def _fail_once(monkeypatch, after_marker: bool) -> None:
+    write_text = FileSystem.write_text
+
+    def failing(files: FileSystem, path: str, text: str) -> None:
+        is_marker = "/_commits/" in path
+        if after_marker or not is_marker:
+            write_text(files, path, text)
+        if is_marker:
+            monkeypatch.setattr(FileSystem, "write_text", write_text)
+            raise OSError("stopped by the test")
+
+    monkeypatch.setattr(FileSystem, "write_text", failing)
