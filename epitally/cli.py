@@ -16,6 +16,7 @@ from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.dashboard import build_report
 from epitally.jobs.publishing import publish_table
 from epitally.operators.cleaning import prepare
+from epitally.session import session_builder
 from epitally.sources.deliveries import from_numbered_lines, number_lines
 from epitally.sources.files import require_input
 from epitally.sources.store import Store
@@ -137,15 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _new_session() -> SparkSession:
-    return (
-        SparkSession.builder.appName("epitally")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command in the active session, or in a new one, and return the exit status."""
     args = _parser().parse_args(argv)
@@ -155,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s: %(message)s")
     try:
-        args.run(SparkSession.getActiveSession() or _new_session(), args)
+        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
     except (EpitallyError, FileNotFoundError, FileExistsError) as error:
         print(f"epitally: {error}", file=sys.stderr)
         return 1

@@ -31,10 +31,13 @@ class CorrectedTable:
     stored, and totals moved by just those, so a merge never rewrites or adds up the whole table.
     Deletes are kept as versions too. Hence neither repeats, nor order, nor batching change the
     outcome, and as a merge is one commit, a stop leaves the old table or the new one.
+
+    Without ``keep_totals`` only the reports are kept, until :meth:`compact` is called with it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_totals: bool = True):
         self.store = Store(spark, root)
+        self.keep_totals = keep_totals
 
     def add_reports(self, reports: DataFrame) -> None:
         """Insert the clean reports that are not known yet."""
@@ -64,9 +67,7 @@ class CorrectedTable:
 
     def compact(self) -> None:
         """Fold all merges into a new base, which makes reading cheap again after many of them."""
-        with self.store.commit(replace=True) as commit:
-            self._write_versions(commit, self._current_versions())
-            commit.write(_TOTALS, self.store.read(_TOTALS))
+        self._write_base(self._current_versions())
 
     def _current_versions(self) -> DataFrame:
         base, *merges = self.store.live_commits()
@@ -77,35 +78,38 @@ class CorrectedTable:
         untouched = base.read(_VERSIONS).join(changed, "report_id", "left_anti")
         return untouched.unionByName(latest_versions(newer))
 
+    def _write_base(self, versions: DataFrame) -> None:
+        with self.store.commit(replace=True) as commit:
+            written = _write_versions(commit, versions)
+            if self.keep_totals:
+                _write_totals(commit, cell_changes(written))
+
     def _merge(self, incoming: DataFrame) -> None:
         """Commit those of the versions, one per report, that outrank the stored ones."""
         if not self.store.commits():
-            with self.store.commit(replace=True) as commit:
-                self._write_versions(commit, incoming)
-                self._write_totals(commit, cell_changes(commit.read(_VERSIONS)))
+            self._write_base(incoming)
             return
-
         incoming = checkpoint(incoming)
-        held = (
-            rows_with_ids(self.store.read_all(_VERSIONS), incoming, "report_id")
-            .groupBy("report_id")
-            .agg(F.max(as_version()).alias("held"))
-        )
+        stored = rows_with_ids(self.store.read_all(_VERSIONS), incoming, "report_id")
+        held = stored.groupBy("report_id").agg(F.max(as_version()).alias("held"))
+        held = broadcast_if_small(checkpoint(held))
         outranks = F.struct(*PRECEDENCE) > F.struct(*(f"held.{name}" for name in PRECEDENCE))
-        changes = incoming.join(held, "report_id", "left").where(F.isnull("held") | outranks)
-        changes = checkpoint(changes)
-        if changes.isEmpty():
+        winners = incoming.join(held, "report_id", "left").where(F.isnull("held") | outranks)
+        if winners.isEmpty():
             return
-        moves = cell_changes(changes).unionByName(cell_changes(changes.select("held.*"), sign=-1))
         with self.store.commit() as commit:
-            self._write_versions(commit, changes.drop("held"))
-            self._write_totals(commit, self.store.read(_TOTALS).unionByName(moves))
+            written = _write_versions(commit, winners.drop("held"))
+            if self.keep_totals:
+                losers = written.join(held, "report_id").select("held.*")
+                moves = cell_changes(written).unionByName(cell_changes(losers, sign=-1))
+                _write_totals(commit, self.store.read(_TOTALS).unionByName(moves))
+
+
+def _write_versions(commit: Commit, versions: DataFrame) -> DataFrame:
+    commit.write(_VERSIONS, versions.sortWithinPartitions("report_id"))
+    return commit.read(_VERSIONS)
 
-    @staticmethod
-    def _write_versions(commit: Commit, versions: DataFrame) -> None:
-        commit.write(_VERSIONS, versions.sortWithinPartitions("report_id"))
 
-    @staticmethod
-    def _write_totals(commit: Commit, parts: DataFrame) -> None:
-        totals = parts.groupBy(*DIMENSIONS).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-        commit.write(_TOTALS, totals.where("n_reports > 0"))
+def _write_totals(commit: Commit, parts: DataFrame) -> None:
+    totals = parts.groupBy(*DIMENSIONS).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    commit.write(_TOTALS, totals.where("n_reports > 0"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.operators.cleaning import prepare
 from epitally.operators.intake import case_rows, check_headers, validate_lines
 from epitally.scaling.scratch import checkpoint
+from epitally.scaling.tasks import side_by_side
 from epitally.schema import CASE_COLUMNS
 from epitally.sources.deliveries import Deliveries, list_folder, read_files, read_folder
 from epitally.sources.store import Commit, Store
@@ -68,9 +69,22 @@ def load_new_files(
     return store
 
 
+def compact_cases(store: Store) -> None:
+    """Rewrite a ``cases`` table that many small commits have added to, and its ledger, as one."""
+    cases = store.read_all(CASES)
+    order = [name for name in ("year", "report_id") if name in cases.columns]
+    with store.commit(replace=True) as commit:
+        commit.write(CASES, cases.sortWithinPartitions(*order), partition_by=["year"])
+        if store.newest().holds(LEDGER):
+            commit.write(LEDGER, store.read_all(LEDGER))
+
+
 def _write_deliveries(commit: Commit, deliveries: Deliveries) -> None:
-    write_ledger(commit, deliveries)
-    commit.write(CASES, case_rows(deliveries), partition_by=["year"])
+    side_by_side(
+        commit.store.spark,
+        lambda: write_ledger(commit, deliveries),
+        lambda: commit.write(CASES, case_rows(deliveries), partition_by=["year"]),
+    )
 
 
 def write_ledger(commit: Commit, deliveries: Deliveries) -> None:

@@ -14,15 +14,10 @@ from epitally.plans.inputs import STUDY_PERIOD
 from epitally.scaling.scratch import new_folder
 
 
-def _table_of_reports(spark: SparkSession, data_dir: str, out_dir: str | None) -> CorrectedTable:
-    table = CorrectedTable(spark, out_dir or new_folder(spark, "corrected"))
-    table.add_reports(inputs.reports(spark, data_dir))
-    return table
-
-
 def merge_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the reports, merge the corrections into them and return the table as it then stands."""
-    table = _table_of_reports(spark, data_dir, out_dir)
+    table = CorrectedTable(spark, out_dir or new_folder(spark, "corrected"), keep_totals=False)
+    table.add_reports(inputs.reports(spark, data_dir))
     table.add_corrections(inputs.corrections(spark, data_dir))
     return table.reports()
 
@@ -33,8 +28,12 @@ def refresh_cell_totals(
     year: int = STUDY_PERIOD.last_year,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store the reports' totals; move them by the corrections made before ``year``, then the rest."""
-    table = _table_of_reports(spark, data_dir, out_dir)
+    """Store the reports' totals and keep them current through two batches of corrections.
+
+    The first batch is the corrections made before ``year``, the second all others.
+    """
+    table = CorrectedTable(spark, out_dir or new_folder(spark, "corrected"))
+    table.add_reports(inputs.reports(spark, data_dir))
     corrections, is_early = inputs.corrections(spark, data_dir), F.year("corrected_at") < year
     table.add_corrections(corrections.where(is_early))
     table.add_corrections(corrections.where(~is_early))

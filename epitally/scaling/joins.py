@@ -19,6 +19,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match some row of the stored or checkpointed ``keys``, which may repeat."""
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

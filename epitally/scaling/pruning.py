@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.scaling.joins import broadcast_if_small
+from epitally.scaling.joins import semi_join
 
 _BLOCK_BITS = 16
 _MAX_BLOCKS = 100_000
@@ -23,7 +23,7 @@ def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if len(spans) <= _MAX_BLOCKS:
         tests = [f"{key} BETWEEN {low}L AND {high}L" for low, high in covering_ranges(spans)]
         table = table.where(" OR ".join(tests) or "false")
-    return table.join(broadcast_if_small(batch.select(key)), key, "left_semi")
+    return semi_join(table, batch.select(key))
 
 
 def covering_ranges(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

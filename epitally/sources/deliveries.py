@@ -19,6 +19,7 @@ from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import BYTE_ORDER_MARK, SOURCE_COLUMNS
 from epitally.sources.files import require_input
+from epitally.sources.tables import small_table
 
 # The columns of Spark's "binaryFile" source, which lists files without opening them as long as
 # their content is not selected.
@@ -54,13 +55,17 @@ def from_numbered_lines(lines: DataFrame) -> Deliveries:
 
 def read_folder(spark: SparkSession, folder: str) -> Deliveries:
     """Deliveries from all files in and below ``folder``. A file's ``file_id`` is its URI."""
-    return _take_apart(_folder_lines(spark, folder))
+    lines = _folder_lines(spark, folder)
+    return _without_headers(lines, _find_headers(lines))
 
 
 def read_files(spark: SparkSession, uris: Sequence[str]) -> Deliveries:
     """Deliveries from the files with these URIs, as :func:`file_ids` gives them."""
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
-    return _take_apart(_text_lines(spark.read.text(paths)))
+    lines = _text_lines(spark.read.text(paths))
+    # An empty line for each file, outside its first block, so that one without lines is seen too.
+    blanks = small_table(spark, [(uri, -1, "") for uri in uris], lines.schema.toDDL())
+    return _without_headers(lines, _find_headers(lines.union(blanks.coalesce(1))))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,16 +128,15 @@ def _checked_headers(first_lines: DataFrame) -> DataFrame:
     return checkpoint(named.withColumn("problem", F.expr(f"nullif({faults}, '')")))
 
 
-def _take_apart(lines: DataFrame) -> Deliveries:
-    """Find each file's header in one pass, without numbering or copying the lines.
+def _find_headers(lines: DataFrame) -> DataFrame:
+    """Each file's header and its number of ``copies``, in one pass that numbers no lines.
 
     Only a line that names a source column can be a usable header. Such lines are counted by their
-    text, all others together, and a file's header is the group that holds its first line. From then
-    on the header is told from data by its text; later lines with the same text are put back as data.
+    text, all others together, and a file's header is the group that holds its first line.
     """
     telltale = "(?i)" + "|".join(name for name in SOURCE_COLUMNS if "_" in name)
     candidate = f"IF(contains(line_text, '_') AND line_text RLIKE '{telltale}', line_text, NULL)"
-    headers = _checked_headers(
+    return _checked_headers(
         lines.withColumn("serial", F.monotonically_increasing_id())
         .groupBy("file_id", F.expr(f"{candidate} AS header"))
         .agg(F.expr("min(IF(block = 0, serial, NULL)) AS serial"), F.count("*").alias("copies"))
@@ -140,6 +144,10 @@ def _take_apart(lines: DataFrame) -> Deliveries:
         .agg(F.expr("min_by(struct(header, copies), serial) AS first"))
         .select("file_id", "first.*")
     )
+
+
+def _without_headers(lines: DataFrame, headers: DataFrame) -> Deliveries:
+    """Tell headers from data by their text. Later lines with the same text are put back as data."""
     few_headers = fits_broadcast(headers)
     data_lines = (
         lookup(lines, headers.select("file_id", "header"), ["file_id"], is_small=few_headers)

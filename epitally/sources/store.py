@@ -8,14 +8,14 @@ empty marker file names it::
     <root>/_commits/<id>               written last
 
 A store has one writer at a time. Nothing in it is ever removed by the library:
-:meth:`Store.unused_folders` lists what a retention policy may expire.
+:meth:`Store.unused_paths` lists what a retention policy may expire.
 """
 
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ class Store:
 
     def has(self, label: str) -> bool:
         """Whether a commit has this label, which makes a repeated batch easy to skip."""
-        return any(commit.label == _path_safe(label) for commit in self.commits())
+        return _path_safe(label) in {commit.label for commit in self.commits()}
 
     @contextmanager
     def commit(self, label: str = "", replace: bool = False) -> Iterator["Commit"]:
@@ -50,14 +50,15 @@ class Store:
 
         With ``replace``, the commit takes the place of all earlier ones.
         """
-        n_earlier = len(self.commits())
-        kind = "replace" if replace else "add"
-        parts = (f"{n_earlier + 1:09d}", kind, uuid.uuid4().hex[:12], _path_safe(label))
-        commit = Commit(self, "-".join(filter(None, parts)))
+        last = self.commits()[-1:]
+        number, kind = last[0].number + 1 if last else 1, "replace" if replace else "add"
+        parts = (f"{number:09d}", kind, uuid.uuid4().hex[:12], _path_safe(label))
+        builds_on = last[0] if last and not replace else None
+        commit = Commit(self, "-".join(filter(None, parts)), builds_on)
         yield commit
-        if len(self.commits()) != n_earlier:
+        if self.commits()[-1:] != last:
             raise ConcurrentCommitError(f"Another writer has changed {self.root}")
-        self.files.write_text(f"{self.root}/_commits/{commit.id}", "")
+        self.files.write_text(commit.marker, "")
 
     def newest(self) -> "Commit":
         """The last finished commit."""
@@ -81,23 +82,24 @@ class Store:
         A column that only some commits have is null in the rows of the others.
         """
         commits = commits or self.live_commits()
-        fields = {field.name: field for commit in commits for field in commit.schema(table)}
+        schema = commits[-1].schema(table)
         return (
-            self.spark.read.schema(StructType(list(fields.values())))
+            self.spark.read.schema(schema)
             .option("basePath", f"{self.root}/{table}")
             .parquet(*(commit.path(table) for commit in commits))
-            .selectExpr(*map(quoted, fields))
+            .selectExpr(*map(quoted, schema.names))
         )
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and unfinished commits. Ask only while nothing is being written."""
-        live = {f"commit={commit.id}" for commit in self.live_commits()}
-        return [
+    def unused_paths(self) -> list[str]:
+        """What replaced and unfinished commits have left. Ask only while nobody is writing."""
+        live = {commit.id for commit in self.live_commits()}
+        folders = [
             f"{self.root}/{table}/{name}"
             for table in self.files.names(self.root)
             for name in self.files.names(f"{self.root}/{table}")
-            if name.startswith("commit=") and name not in live
+            if name.startswith("commit=") and name.removeprefix("commit=") not in live
         ]
+        return folders + [commit.marker for commit in self.commits() if commit.id not in live]
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,11 @@ class Commit:
 
     store: Store
     id: str
+    builds_on: "Commit | None" = field(default=None, compare=False)
+
+    @property
+    def number(self) -> int:
+        return int(self.id.split("-")[0])
 
     @property
     def replaces(self) -> bool:
@@ -115,14 +122,28 @@ class Commit:
     def label(self) -> str:
         return "-".join(self.id.split("-")[3:])
 
+    @property
+    def marker(self) -> str:
+        return f"{self.store.root}/_commits/{self.id}"
+
+    def holds(self, table: str) -> bool:
+        return self.store.files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
+
     def path(self, table: str) -> str:
         """The folder for this commit's part of a table."""
         return f"{self.store.root}/{table}/commit={self.id}"
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write Parquet with its schema, which empty tables and partition columns would lose."""
+        """Write Parquet, and beside it the table's schema: all columns since it was last replaced.
+
+        The files alone would lose that of an empty table and the types of partition columns.
+        """
         df.write.partitionBy(*partition_by).parquet(self.path(table))
-        self.store.files.write_text(f"{self.path(table)}/{_SCHEMA_FILE}", df.schema.json())
+        base = self.builds_on
+        earlier = base.schema(table).fields if base and base.holds(table) else []
+        columns = {column.name: column for column in earlier + df.schema.fields}
+        schema = StructType(list(columns.values()))
+        self.store.files.write_text(f"{self.path(table)}/{_SCHEMA_FILE}", schema.json())
 
     def schema(self, table: str) -> StructType:
         text = self.store.files.read_text(f"{self.path(table)}/{_SCHEMA_FILE}")

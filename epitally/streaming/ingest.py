@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.loading import CASES
 from epitally.operators.versions import corrected_versions, original_versions
+from epitally.scaling.joins import broadcast_if_small
 from epitally.scaling.pruning import rows_with_ids
 from epitally.scaling.scratch import checkpoint
 from epitally.sources.store import Store
@@ -22,9 +23,9 @@ def keep_reports(reports: DataFrame, store: Store, interval: str | None = None)
     def append(batch: DataFrame, _: int) -> None:
         new = batch.distinct()
         if store.commits():
-            new = checkpoint(new)
-            seen = rows_with_ids(store.read_all(CASES).select("report_id"), new, "report_id")
-            new = new.join(seen, "report_id", "left_anti")
+            ids = checkpoint(batch.select("report_id"))
+            seen = rows_with_ids(store.read_all(CASES).select("report_id"), ids, "report_id")
+            new = new.join(broadcast_if_small(checkpoint(seen)), "report_id", "left_anti")
         with store.commit() as commit:
             commit.write(CASES, new.sortWithinPartitions("year", "report_id"), ["year"])
 

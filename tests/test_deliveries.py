@@ -138,11 +138,17 @@ def test_each_file_is_loaded_once_across_runs_and_a_stop(spark, inbox, tmp_path)
     assert Store(spark, root).read_all(loading.LEDGER).count() == 1
 
     deliver(inbox, "c.csv", "no header", "2022,A,0-4,L,9")
+    deliver(inbox, "only a byte order mark.csv", encoding="utf-8-sig")
     store = loading.load_new_files(spark, str(inbox), root)
     totals = loading.ledger_with_totals(store).select("status", "n_rows", "total_cases")
-    assert rows(totals) == [("loaded", 1, 5), ("loaded", 2, 2), ("rejected", 0, 0)]
+    assert rows(totals) == [("loaded", 1, 5), ("loaded", 2, 2), *[("rejected", 0, 0)] * 2]
     assert rows(store.read_all(loading.CASES).select("note")) == [(None,), (None,), ("hello",)]
 
+    whole_ledger = rows(loading.ledger_with_totals(store))
+    loading.compact_cases(store)
+    assert len(store.live_commits()) == 1
+    assert rows(loading.ledger_with_totals(store)) == whole_ledger
+
     before = sorted(tmp_path.rglob("*"))
     loading.load_new_files(spark, str(inbox), root)
     assert sorted(tmp_path.rglob("*")) == before

@@ -33,7 +33,7 @@ def test_commits_add_until_one_replaces_them(store):
     add(store, 3, replace=True)
     add(store)
     assert (rows(store.read_all("t")), rows(store.read("t"))) == ([(3,)], [])
-    assert store.unused_folders() == [first.path("t"), second.path("t")]
+    assert store.unused_paths() == [first.path("t"), second.path("t"), first.marker, second.marker]
     assert rows(first.read("t")) == [(1,)]
 
 
@@ -45,7 +45,7 @@ def test_a_stopped_commit_is_never_seen(store):
     add(store, 2)
     assert rows(store.read_all("t")) == [(1,), (2,)]
     assert not store.has("lost")
-    assert store.unused_folders() == [commit.path("t")]
+    assert store.unused_paths() == [commit.path("t")]
 
 
 def test_labels_may_hold_any_text(store):
