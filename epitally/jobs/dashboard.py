@@ -50,7 +50,7 @@ def build_report(
     selection has no rows, the job then stops with :class:`~epitally.errors.EmptySliceError`.
     Otherwise ``<out_dir>/report`` gets the panels, the caption, the cards and the extract.
 
-    The lines are parsed once for all figures, which come from their cells, and once for the extract.
+    The lines are parsed once for the cells behind all figures, and once for the extract.
     """
     writer_for(fmt)
     deliveries = read_folder(spark, input_dir)
@@ -93,7 +93,8 @@ def _selection_caption(offered: DataFrame, regions: Regions) -> DataFrame:
     """One row that describes the chosen regions that are on offer, in the order picked."""
     picked = F.lit(list(regions or ())).cast("array<string>")
     found = F.collect_list(F.when(F.array_contains(picked, F.col("region")), F.col("region")))
-    counted = offered.agg(F.count("region").alias("n_all"), F.array_intersect(picked, found).alias("names"))
+    names = F.array_intersect(picked, found)
+    counted = offered.agg(F.count("region").alias("n_all"), names.alias("names"))
     n_regions = F.col("n_all") if regions is None else F.size("names").cast("bigint")
     return counted.select(
         n_regions.alias("n_regions"),

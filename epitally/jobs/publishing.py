@@ -11,7 +11,7 @@ from epitally.sources.store import Store
 def publish_table(
     df: DataFrame, root: str, table: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store a result as Parquet in place of the store's earlier content, and return it as stored."""
+    """Store a result as Parquet in place of the store's content, and return it as stored."""
     with Store(df.sparkSession, root).commit(replace=True) as commit:
         commit.write(table, df, partition_by)
     return commit.read(table)

@@ -23,6 +23,7 @@ FLAWS = {
     "no_date": "year IS NULL OR report_month IS NULL OR report_month NOT BETWEEN 1 AND 12",
 }
 _TERMS = (*FLAWS, "facility_effect")
+_EFFECTS = "facility_id bigint, facility_effect double"
 
 # A facility's record is blended with this many average reports, so a short one counts for little.
 _PRIOR_REPORTS = 40
@@ -95,8 +96,9 @@ def train(reports: DataFrame, corrections: DataFrame, until: date) -> RiskModel:
     )
     overall = patterns.selectExpr("sum(n * label) / sum(n)").first()[0]
     if not overall or overall == 1:
-        weights = dict.fromkeys(("intercept", *_TERMS), 0.0)
-        return RiskModel(weights, patterns.selectExpr("facility_id", "0D AS facility_effect").limit(0))
+        # With only one outcome on record there is nothing to learn, and all risks are even.
+        no_effects = small_table(reports.sparkSession, [], _EFFECTS)
+        return RiskModel(dict.fromkeys(("intercept", *_TERMS), 0.0), no_effects)
 
     def effect(corrected: str, sent: str) -> Column:
         return F.expr(

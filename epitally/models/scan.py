@@ -97,7 +97,8 @@ def _expected_cells(df: DataFrame, population: DataFrame) -> DataFrame:
         .join(reported, keys, "left")
         .fillna(0, ["cases", "squares"])
         .withColumn("expected", rate * F.col("residents"))
-        .selectExpr("region", "year * 12 + report_month - 1 AS month", "cases", "squares", "expected")
+        .withColumn("month", F.expr("year * 12 + report_month - 1"))
+        .select("region", "month", "cases", "squares", "expected")
     )
 
 
@@ -134,23 +135,21 @@ def _best_runs(
     ) / {dispersion}D"""
     so_far = Window.partitionBy(*zone).orderBy("month")
     # A run is the difference between the running sums at its end and just before its start.
-    start = F.expr("struct(month, cases_so_far - cases AS cases, due_so_far - expected AS expected)")
+    start = F.expr("struct(month, sum_cases - cases AS cases, sum_expected - expected AS expected)")
     return (
         zones.select(*zone, F.explode("regions").alias("region"))
         .join(cells, "region")
         .groupBy(*zone, "month")
         .agg(F.sum("cases").alias("cases"), F.sum("expected").alias("expected"))
-        .withColumns(
-            {"cases_so_far": F.sum("cases").over(so_far), "due_so_far": F.sum("expected").over(so_far)}
-        )
+        .withColumns({f"sum_{name}": F.sum(name).over(so_far) for name in ("cases", "expected")})
         .withColumn("starts", F.collect_list(start).over(so_far.rangeBetween(1 - max_months, 0)))
         .withColumn("start", F.explode("starts"))
         .selectExpr(
             *zone,
             "start.month AS first",
             "month AS last",
-            "cases_so_far - start.cases AS observed",
-            "due_so_far - start.expected AS expected",
+            "sum_cases - start.cases AS observed",
+            "sum_expected - start.expected AS expected",
         )
         .where("observed > expected * (1 + 1e-9) AND expected > 0")
         .withColumn("score", F.expr(score))
@@ -174,7 +173,7 @@ def _without_overlap(candidates: list[Row], zones: list[Row]) -> list[Row]:
 def _null_map(
     grid: list[Row], zones: list[Row], dispersion: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected clumps of cases by month and region, the zones' regions, and where each zone starts."""
+    """Expected clumps of cases by month and region; all zones' regions; where each zone starts."""
     column = {name: i for i, name in enumerate(sorted({cell.region for cell in grid}))}
     months = [cell.month for cell in grid]
     first = min(months)

@@ -56,7 +56,7 @@ def _double(state: DataFrame, is_small: bool) -> DataFrame:
     """
     inflow = state.groupBy(F.col("ancestor").alias("facility_id")).agg(
         F.expr("true AS has_inflow"),
-        # Totals go round and round on a circle. They are not used there and may overflow.
+        # On a circle these totals never stop growing. They are not used there and may overflow.
         F.expr("try_sum(n_facilities) AS more_facilities"),
         F.expr("try_sum(network_cases) AS more_cases"),
     )

@@ -75,7 +75,7 @@ def case_rows(deliveries: Deliveries, keep_extras: bool = True) -> DataFrame:
     extras = _extra_names(layouts) if keep_extras else []
     columns, others = [*SOURCE_COLUMNS, *extras[:MAX_EXTRA_COLUMNS]], ["file_id"]
     if len(extras) > MAX_EXTRA_COLUMNS:
-        by_name = "map_from_arrays(names, transform(names, (name, i) -> nullif(get(fields, i), '')))"
+        by_name = "map_from_arrays(names, transform(names, (_, i) -> nullif(get(fields, i), '')))"
         rest = f"map_filter({by_name}, (name, text) -> name NOT IN ({sql_texts(columns)}))"
         others.append(f"to_json({rest}) AS other_columns")
     return prepare(_bind(deliveries, layouts, columns, *others))

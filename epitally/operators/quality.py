@@ -40,7 +40,9 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = tuple(SOURCE_COLUMNS
             F.expr("count(value) AS n_distinct"),
             leader("value", F.expr("IF(value IS NULL, NULL, n)")).alias("top"),
         )
-        .selectExpr("* EXCEPT (top)", "top.label AS top_value", "coalesce(top.total, 0) AS top_rows")
+        .selectExpr(
+            "* EXCEPT (top)", "top.label AS top_value", "coalesce(top.total, 0) AS top_rows"
+        )
     )
 
 
@@ -126,7 +128,7 @@ def count_outliers(df: DataFrame, min_reports: int = 10, factor: float = 10) ->
 
 
 def _with_median(histogram: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add each facility's median of ``value``, where a row stands for ``n`` of its ``n_reports``."""
+    """Add each facility's median of ``value``, where a row is ``n`` of its ``n_reports``."""
     facility = Window.partitionBy("facility_id")
     so_far = facility.orderBy(value, "cases").rowsBetween(Window.unboundedPreceding, 0)
     touches_middle = F.expr("2 * reached >= n_reports AND 2 * (reached - n) <= n_reports")

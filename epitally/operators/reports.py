@@ -68,7 +68,8 @@ def summary_by_year(df: DataFrame, regions: Regions = None, by: Sequence[str] =
 
 
 def _summary_with_peak(df: DataFrame, year: int | Column, regions: Regions) -> DataFrame:
-    peak = F.expr("max(IF(is_peak, struct(year, total_cases, change_pct, prev_total), NULL)) OVER ()")
+    if_peak = F.expr("IF(is_peak, struct(year, total_cases, change_pct, prev_total), NULL)")
+    peak = F.max(if_peak).over(Window.partitionBy())
     return filter_year(summary_by_year(df, regions).withColumn("peak", peak), year)
 
 

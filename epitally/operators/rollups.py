@@ -35,7 +35,7 @@ def case_cube(cells: DataFrame) -> DataFrame:
 
 
 def province_rollup(df: DataFrame, register: DataFrame) -> DataFrame:
-    """Each year's cases by ``tier`` (region, province, all) with each line's share of its parent."""
+    """Each year's cases by ``tier`` (region, province, all) and their share of the tier above."""
     lines = (
         condense(selectable(df), "year", "region")
         .join(register.select("region", "province"), "region", "left")

@@ -112,6 +112,6 @@ def small_cell_release(
 def complementary_suppression(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish that table with subtotals, hiding the fewest more so that subtraction reveals none."""
+    """Publish the yearly table with subtotals, so that not even subtraction finds a small count."""
     release = disclosure.suppress_with_subtotals(_official_cells(spark, data_dir, period))
     return publish_csv(release, out_dir or new_folder(spark, "release"), "release")

@@ -15,7 +15,7 @@ from epitally.scaling.scratch import new_folder
 
 
 def allocate_unknown_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's and region's cases by age and sex, with those of unknown kind spread over them."""
+    """Each year's and region's cases by age and sex, with the unknown ones spread over them."""
     rows = selectable(inputs.reports(spark, data_dir))
     return allocation.allocate_unknown_cases(rows, ["year", "region"])
 

@@ -7,5 +7,6 @@ WITH RECURSIVE own AS (
     SELECT head, f.facility_id FROM beneath JOIN facilities f ON f.parent_id = beneath.facility_id
 )
 SELECT head AS facility_id, count(*) AS n_facilities,
-       max(cases) FILTER (beneath.facility_id = head) AS own_cases, sum(cases)::BIGINT AS network_cases
+       max(cases) FILTER (beneath.facility_id = head) AS own_cases,
+       sum(cases)::BIGINT AS network_cases
 FROM beneath JOIN own USING (facility_id) GROUP BY head

@@ -7,6 +7,6 @@ WITH lines AS (
     )
     GROUP BY ALL HAVING n_months >= 6
 )
-SELECT facility_id, n_months, IF(abs(b) < 1e-9, 0, b) AS slope, IF(abs(a) < 1e-9, 0, a) AS intercept,
-       IF(r < 1e-9, 0, r) AS r_squared
+SELECT facility_id, n_months, IF(abs(b) < 1e-9, 0, b) AS slope,
+       IF(abs(a) < 1e-9, 0, a) AS intercept, IF(r < 1e-9, 0, r) AS r_squared
 FROM lines

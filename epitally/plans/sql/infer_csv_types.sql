@@ -5,7 +5,8 @@ WITH cells AS (
     SELECT file_id, position, count(*) AS n,
            bool_and(text SIMILAR TO ' *[+-]?[0-9]+ *') AS all_digits,
            count(try_cast(text AS INT)) AS n_int, count(try_cast(text AS BIGINT)) AS n_bigint,
-           bool_and(text SIMILAR TO ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AS numeric
+           bool_and(text SIMILAR TO ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+               AS numeric
     FROM cells WHERE line_no > 1 AND text != '' GROUP BY ALL
 )
 SELECT file_id, position, text AS column_name,

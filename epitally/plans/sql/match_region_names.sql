@@ -5,7 +5,8 @@ WITH spellings AS (
     FROM clean_reports WHERE region IS NOT NULL GROUP BY ALL
 ), tidied AS (
     SELECT name, regexp_replace(
-        trim(regexp_replace(upper(name), '[ \t\x{A0}]+', ' ', 'g'), ' '), '^KAB\.', 'KABUPATEN') AS tidy
+        trim(regexp_replace(upper(name), '[ \t\x{A0}]+', ' ', 'g'), ' '), '^KAB\.', 'KABUPATEN'
+    ) AS tidy
     FROM (SELECT raw_name AS name FROM spellings UNION SELECT region FROM region_register)
 ), distances AS (
     SELECT a.name AS raw_name, b.name AS region,

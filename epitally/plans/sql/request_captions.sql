@@ -3,7 +3,7 @@ WITH lists AS (
     FROM dashboard_requests
 ), kept AS (
     SELECT request_id, region, min(place) AS place
-    FROM (SELECT request_id, unnest(picks) AS region, generate_subscripts(picks, 1) AS place FROM lists)
+    FROM lists, unnest(picks) WITH ORDINALITY picked(region, place)
     JOIN region_register USING (region)
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH slices AS (
     GROUP BY ALL
 )
 SELECT request_id,
-       format('cases_{}_filtered_{}.{}', year, strftime(requested_at, '%Y%m%d'), ending) AS file_name,
+       format('cases_{}_filtered_{}.{}', year, strftime(requested_at, '%Y%m%d'), ending)
+           AS file_name,
        n_rows, min(request_id) OVER (PARTITION BY ending, year, regions) AS same_as
 FROM dated_requests JOIN slices USING (request_id)
 JOIN (VALUES ('csv', 'csv'), ('excel', 'xlsx'), ('json', 'json')) formats(name, ending)

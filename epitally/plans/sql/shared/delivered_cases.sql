@@ -8,7 +8,8 @@ WITH texts AS (
     FROM delivered_fields JOIN delivered_files USING (file_id) WHERE line_no > 1
 ), labels AS (
     SELECT age_text, coalesce(band, age_text) AS age_band, age_rank
-    FROM (SELECT DISTINCT age_text FROM texts) LEFT JOIN age_rules ON regexp_matches(age_text, pattern)
+    FROM (SELECT DISTINCT age_text FROM texts)
+    LEFT JOIN age_rules ON regexp_matches(age_text, pattern)
     QUALIFY row_number() OVER (PARTITION BY age_text ORDER BY rule_no) = 1
 )
 SELECT *,

@@ -3,5 +3,6 @@ FROM clean_reports WHERE report_id NOT IN (SELECT report_id FROM case_correction
 UNION ALL
 SELECT report_id, year, region, age_band, sex, cases, true
 FROM clean_corrections
-QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY corrected_at DESC, correction_id DESC) = 1
-    AND NOT is_delete
+QUALIFY NOT is_delete
+    AND row_number() OVER (
+        PARTITION BY report_id ORDER BY corrected_at DESC, correction_id DESC) = 1

@@ -53,7 +53,8 @@ def upsert(commit: Commit, table: str, changed: DataFrame, key: Sequence[str]) -
     """
     rows = changed
     if commit.store.commits():
-        latest = (F.max_by(name, "batch_no").alias(name) for name in rows.columns if name not in key)
+        values = [name for name in changed.columns if name not in key]
+        latest = (F.max_by(name, "batch_no").alias(name) for name in values)
         rows = changed.unionByName(commit.store.read(table)).groupBy(*key).agg(*latest)
     commit.write(table, rows)
     return commit.read(table)

@@ -104,7 +104,9 @@ def _changes(pieces: DataFrame, gap_minutes: int) -> DataFrame:
         pieces.withColumn("starts", starts)
         .withColumn("session_no", F.count_if("starts").over(in_time))
         .groupBy("facility_id", "session_no")
-        .agg(F.expr(grown), F.expr(f"collect_list({stored}) AS replaced"), F.expr("max(sign) AS new"))
+        .agg(
+            F.expr(grown), F.expr(f"collect_list({stored}) AS replaced"), F.expr("max(sign) AS new")
+        )
         .where("new = 1")
         .selectExpr("facility_id", "inline(array_append(replaced, grown))")
     )

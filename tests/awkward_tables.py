@@ -39,7 +39,8 @@ HEADERS = [
     "",
     None,
 ]
-NUMBERS = ["", "-", "n/a", "1,204", "3.0", " 7 ", "007", "+4", "-2", "9" * 20, "\t5", "٣", "1e3", " "]
+NUMBERS = [" 7 ", "007", "+4", "-2", "3000000000"]
+NO_NUMBERS = ["", " ", "-", "n/a", "1,204", "3.0", "9" * 20, "\t5", "٣", "1e3"]
 
 
 def _moment(draw: random.Random, year: int, month: int) -> datetime:
@@ -73,22 +74,25 @@ def _corrections(draw: random.Random) -> list[tuple]:
     return rows + draw.choices(rows, k=20)
 
 
+def _field(draw: random.Random, text: str) -> str:
+    if set(text) & set(',"') or draw.random() < 0.1:
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
 def _line(draw: random.Random, header: str) -> str:
     pools = {
         "nama_kabupaten_kota": [*REGIONS, 'say "so"'],
         "kelompok_umur": AGES[:-1],
         "jenis_kelamin": GENDERS,
-        "jumlah_kasus": NUMBERS + ["1", "2", "3000000000"] * 5,
+        "jumlah_kasus": NO_NUMBERS + NUMBERS * 2 + ["1", "2"] * 5,
         "tahun": ["2022"] * 8 + ["2021", " 2019", "999", "", "2021/2022", "3000000000"],
         "id": ["1", "-2147483648", ""],
     }
     names = header.lstrip(BYTE_ORDER_MARK).replace('"', "").lower().split(",")
     fields = [draw.choice(pools.get(name, ["", ".5", "1."])) or "" for name in names]
     fields = draw.choice([fields] * 8 + [fields[:-2], [*fields, "surplus"]])
-    line = ",".join(
-        '"' + field.replace('"', '""') + '"' if set(field) & set(',"') or draw.random() < 0.1 else field
-        for field in fields
-    )
+    line = ",".join(_field(draw, text) for text in fields)
     return draw.choice([line] * 20 + ["", "  ", ",", header])
 
 
@@ -113,7 +117,8 @@ def _requests(draw: random.Random) -> list[tuple]:
 
 
 def _facilities(draw: random.Random) -> list[tuple]:
-    parents = {1: None, 2: 1, 3: 3, 4: 5, 5: 6, 6: 4, 7: 4, 8: 77} | {i: i - 1 for i in range(9, 16)}
+    parents = {1: None, 2: 1, 3: 3, 4: 5, 5: 6, 6: 4, 7: 4, 8: 77}
+    parents |= {i: i - 1 for i in range(9, 16)}
     days = [None, None, date(2021, 3, 1), date(2021, 3, 2), date(2022, 7, 30), date(2022, 7, 31)]
     homes = [None, *OFFICIAL[:3]]
     return [

@@ -21,7 +21,9 @@ def run(spark, capsys):
 def inbox(tmp_path):
     (tmp_path / "inbox").mkdir()
     header = "tahun,nama_kabupaten_kota,kelompok_umur,jenis_kelamin,jumlah_kasus"
-    (tmp_path / "inbox/a.csv").write_text(f"{header}\n2021,A,04,L,4\n2022,A,04,L,5\n2022,B,04,L,x\n")
+    (tmp_path / "inbox/a.csv").write_text(
+        f"{header}\n2021,A,04,L,4\n2022,A,04,L,5\n2022,B,04,L,x\n"
+    )
     return tmp_path / "inbox"
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from epitally.jobs.corrections import CorrectedTable
 from epitally.schema import CASE_COLUMNS
-from tests.support import assert_rows, corrections, fail_once_before_commit, reports, rows
+from tests.support import assert_rows, corrections, fail_once_before_commit, reports
 
 
 def random_history(seed):

@@ -37,7 +37,8 @@ def cases(spark):
 
 
 def test_choice_lists_come_in_order(cases):
-    assert ordered(et.distinct_years(cases)) == list(zip([2023, 2022, 2020, 2019, None], range(1, 6)))
+    years = [2023, 2022, 2020, 2019, None]
+    assert ordered(et.distinct_years(cases)) == list(zip(years, range(1, 6)))
     assert ordered(et.distinct_regions(cases)) == list(zip([None, *"ABCDEG"], range(1, 8)))
 
 
@@ -73,7 +74,8 @@ def test_an_empty_slice_has_zero_figures_and_no_findings(cases, year, regions):
 
 def test_age_bands_go_by_age_then_other_labels_then_null(cases):
     by_label = et.cases_by_age(et.filter_slice(cases, 2022))
-    assert [band for band, _ in ordered(by_label)] == [None, "0-4", "15-19", "5-14", "UNKNOWN", "≥50"]
+    labels = [band for band, _ in ordered(by_label)]
+    assert labels == [None, "0-4", "15-19", "5-14", "UNKNOWN", "≥50"]
     assert ordered(et.order_age_bands(by_label).orderBy("position")) == [
         ("0-4", None, 1),
         ("5-14", 10, 2),
@@ -179,7 +181,10 @@ def test_opening_summary(cases):
 def test_every_year_of_the_summary_agrees_with_its_own_slice(cases):
     summaries = rows(et.summary_by_year(cases.repartition(5)))
     assert [row[-1] for row in summaries] == [False, False, True, False]
-    assert_rows([row[:9] for row in summaries], [rows(et.slice_summary(cases, row[0]))[0] for row in summaries])
+    assert_rows(
+        [row[:9] for row in summaries],
+        [rows(et.slice_summary(cases, row[0]))[0] for row in summaries],
+    )
 
 
 @pytest.mark.parametrize("column, label", [("region", "B"), ("sex", "F"), ("age_band", "25-49")])

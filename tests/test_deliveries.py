@@ -65,11 +65,14 @@ def test_broken_quoting_is_found_and_does_not_raise(spark):
 def test_only_plain_digits_that_fit_are_integers(spark):
     good = {" 7 ": 7, "007": 7, "+4": 4, "-2147483648": -(2**31), "0" * 30 + "1": 1}
     bad = ["", "-", "1,204", "3.0", "\t5", "5\n", "+ 4", "٣", "1e3", "2147483648", None]
-    assert evaluate(spark, [*good, *bad], parse_integer("text", "int")) == [*good.values()] + [None] * len(bad)
+    parsed = evaluate(spark, [*good, *bad], parse_integer("text", "int"))
+    assert parsed == [*good.values()] + [None] * len(bad)
 
 
 def test_each_file_is_read_by_its_own_header(spark, inbox, tmp_path, either_size, caplog):
-    deliver(inbox, "a.csv", HEADER + ",id", '2022,"A, B",14-May,L, 7 ,x', "", "x,", encoding="utf-8-sig")
+    deliver(
+        inbox, "a.csv", HEADER + ",id", '2022,"A, B",14-May,L, 7 ,x', "", "x,", encoding="utf-8-sig"
+    )
     reverse = ",".join(f'"{name}"' for name in HEADER.upper().split(",")[::-1])
     deliver(inbox, "below/b.csv", reverse, '3,"",04, C ,2021,surplus', end="\r\n")
     deliver(inbox, "semicolons.csv", HEADER.replace(",", ";"), "2022;A;0-4;L;1")
@@ -85,7 +88,8 @@ def test_each_file_is_read_by_its_own_header(spark, inbox, tmp_path, either_size
         (2022, "A, B", "5-14", "L", 7, "x"),
     ]
     ledger = by_file_name(store.read(loading.LEDGER))
-    assert [name for name in ledger if ledger[name][0] == "loaded"] == ["a.csv", "bare.csv", "b.csv"]
+    loaded = [name for name, (status, _) in ledger.items() if status == "loaded"]
+    assert loaded == ["a.csv", "bare.csv", "b.csv"]
     assert ledger["twice.csv"] == ("rejected", "repeated: tahun")
     assert all(name in caplog.text for name in ("semicolons.csv", "twice.csv", "late.csv"))
 
@@ -111,7 +115,8 @@ def test_extra_columns_are_kept_under_distinct_names(spark, inbox, tmp_path):
 def test_extra_columns_beyond_the_limit_are_kept_as_json(spark, inbox):
     names = [f"x{i}" for i in range(intake.MAX_EXTRA_COLUMNS + 2)]
     deliver(inbox, "a.csv", ",".join([HEADER, *names]), ",".join(["2022,A,0-4,L,1", *names]))
-    row = intake.case_rows(read_folder(spark, str(inbox))).drop("file_id", *CASE_COLUMNS).first().asDict()
+    loaded = intake.case_rows(read_folder(spark, str(inbox)))
+    row = loaded.drop("file_id", *CASE_COLUMNS).first().asDict()
     assert json.loads(row.pop("other_columns")) | row == dict(zip(names, names))
 
 
@@ -165,24 +170,34 @@ def test_every_line_is_either_accepted_or_in_quarantine(spark, inbox, tmp_path):
     deliver(inbox, "a.csv", HEADER, *faults, "", '2022,A,04,L,""', "2022,A,,,-0")
     deliveries = from_numbered_lines(number_lines(spark, str(inbox)))
     accepted, quarantined = loading.quarantine_lines(deliveries, f"{tmp_path}/out")
-    assert rows(quarantined.drop("file_id")) == [(no, faults[line], line) for no, line in enumerate(faults, 2)]
-    assert rows(accepted.drop("file_id")) == [(8, 2022, "A", "0-4", "L", None), (9, 2022, "A", None, None, 0)]
+    assert rows(quarantined.drop("file_id")) == [
+        (no, faults[line], line) for no, line in enumerate(faults, 2)
+    ]
+    assert rows(accepted.drop("file_id")) == [
+        (8, 2022, "A", "0-4", "L", None), (9, 2022, "A", None, None, 0)
+    ]
 
 
 @pytest.fixture
 def five_regions(inbox):
     lines = [f"2022,{region},14-May,L,{i},orang" for i, region in enumerate("ABCDE", 1)]
-    deliver(inbox, "a.csv", HEADER + ",satuan", *lines, "2021,A,0-4,P,5,orang", "2022,,0-4,P,9,orang")
+    deliver(
+        inbox, "a.csv", HEADER + ",satuan", *lines, "2021,A,0-4,P,5,orang", "2022,,0-4,P,9,orang"
+    )
     return str(inbox)
 
 
 def test_the_report_for_a_selection(spark, five_regions, tmp_path):
     picked = ["D", "nowhere", "A", "D", "C", "B"]
-    report = build_report(spark, five_regions, f"{tmp_path}/out", 2022, picked, run_date=date(2024, 1, 31))
+    report = build_report(
+        spark, five_regions, f"{tmp_path}/out", 2022, picked, run_date=date(2024, 1, 31)
+    )
     assert rows(report.years) == [(2021, 2), (2022, 1)]
     assert rows(report.regions) == list(zip([None, *"ABCDE"], range(1, 7)))
     assert rows(report.caption) == [(4, "D, A, C and 1 others")]
-    assert rows(report.panels.where("is_top").select("label", "total")) == [("2022", 10), ("5-14", 10), ("L", 10)]
+    assert rows(report.panels.where("is_top").select("label", "total")) == [
+        ("2022", 10), ("5-14", 10), ("L", 10)
+    ]
     assert rows(report.cards)[-1][-1] == "10 cases — 100.0% up from 5"
     assert report.extract.endswith("/cases_2022_filtered_20240131")
     extract = [(2022, region, "5-14", "L", i, "orang") for i, region in enumerate("ABCD", 1)]

@@ -34,7 +34,9 @@ def recoverable(hidden):
 def tables(spark):
     """Per region, the true values of all entries and what was published for them."""
     draw = random.Random(0)
-    pools = ([1, 3] + [5, 8, 20, 60] * 3, [0, 0, 0, 0, 2, 9], [0, 1, 4, 7, 7, 30], [0], [-3, 0, 3, 8])
+    pools = (
+        [1, 3] + [5, 8, 20, 60] * 3, [0, 0, 0, 0, 2, 9], [0, 1, 4, 7, 7, 30], [0], [-3, 0, 3, 8]
+    )
     counts = {f"R{i}": np.reshape(draw.choices(pools[i % 5], k=12), (6, 2)) for i in range(60)}
     records = [
         {"region": region, "age_band": AGE_ORDER[a], "sex": SEXES[s], "cases": int(n)}
@@ -48,7 +50,10 @@ def tables(spark):
         shown[row.region][row.age_band, row.sex] = row.cases
     lines = {region: np.c_[cells, cells.sum(axis=1)] for region, cells in counts.items()}
     return [
-        (np.r_[lines[region].ravel(), lines[region].sum(axis=0)], [shown[region][e] for e in ENTRIES])
+        (
+            np.r_[lines[region].ravel(), lines[region].sum(axis=0)],
+            [shown[region][e] for e in ENTRIES],
+        )
         for region in counts
     ]
 

@@ -21,8 +21,12 @@ def request_log(spark, selections):
 
 def test_the_audit_sample_is_even_and_ignores_order_and_copies(spark):
     sizes = {f"R{i}": 150 for i in range(15)} | {"EXACT": 20, "FEW": 3}
-    regions = [region for region, n in (sizes | {"UNOFFICIAL": 5, None: 5}).items() for _ in range(n)]
-    cases = reports(spark, [{"region": region} for region in regions] + [{"year": None, "region": "FEW"}])
+    regions = [
+        region for region, n in (sizes | {"UNOFFICIAL": 5, None: 5}).items() for _ in range(n)
+    ]
+    cases = reports(
+        spark, [{"region": region} for region in regions] + [{"year": None, "region": "FEW"}]
+    )
     official = register(spark, *sizes)
     sample = rows(estimates.audit_sample(cases, official))
 
@@ -47,13 +51,17 @@ def test_the_preview_is_within_sampling_error(spark):
     n_rows = sum(map(len, counts.values()))
     assert sum(row[2] for row in preview) == pytest.approx(n_rows / 10, abs=2 * math.sqrt(n_rows))
     assert {key for key in counts if len(counts[key]) >= 200} <= {row[:2] for row in preview}
-    close = [abs(row[3] - sum(counts[row[:2]])) <= 12 * math.hypot(*counts[row[:2]]) for row in preview]
+    close = [
+        abs(row[3] - sum(counts[row[:2]])) <= 12 * math.hypot(*counts[row[:2]]) for row in preview
+    ]
     assert sum(close) >= 0.95 * len(close)
 
 
 def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark):
     draw, month_end = random.Random(0), datetime(2022, 3, 1)
-    delays = {"A": [draw.expovariate(1e-6) - 1e5 for _ in range(6000)], "B": [-0.25], "C": [1e6, 2e6]}
+    delays = {
+        "A": [draw.expovariate(1e-6) - 1e5 for _ in range(6000)], "B": [-0.25], "C": [1e6, 2e6]
+    }
     records = [
         {"region": region, "report_month": 2, "submitted_at": month_end + timedelta(seconds=delay)}
         for region in delays
@@ -65,12 +73,14 @@ def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark):
         whole, slack = sorted(map(math.floor, delays[region])), 0.002 * n + 1
         for share, value in zip((0.5, 0.9, 0.99), values):
             assert value in whole
-            assert bisect_left(whole, value) - slack <= share * n <= bisect_right(whole, value) + slack
+            assert bisect_left(whole, value) <= share * n + slack
+            assert bisect_right(whole, value) >= share * n - slack
 
 
 def test_popular_selections_stand_out_of_a_long_tail(spark):
     popular = [(None, None)] * 3000 + [(2022, ["b:", None, "a", "a"]), (2022, ["a", "b:"])] * 100
-    tail = [(2022, [f"R{i}"]) for i in range(16_500)] + [(-1, []), (-1, [None])] * 100 + [(1, ["x"])] * 99
+    popular += [(-1, []), (-1, [None])] * 100
+    tail = [(2022, [f"R{i}"]) for i in range(16_500)] + [(1, ["x"])] * 99
     log = request_log(spark, random.Random(0).sample(popular + tail, len(popular + tail)))
     found = {row[:2]: row[2] for row in rows(requests.popular_selections(log))}
     expected = {(None, "*"): 3000, (2022, "a|b:"): 200, (-1, ""): 200}
@@ -78,7 +88,9 @@ def test_popular_selections_stand_out_of_a_long_tail(spark):
 
 
 def test_facilities_behind_a_request_count_once(spark, either_size):
-    senders = {"A": range(9000), "B": range(6000, 14_000), "C": [1, 2, 2, None], "D": [None], None: [-1]}
+    senders = {
+        "A": range(9000), "B": range(6000, 14_000), "C": [1, 2, 2, None], "D": [None], None: [-1]
+    }
     records = [{"region": region, "facility_id": i} for region in senders for i in senders[region]]
     expected = [
         ((None, None), 14_000),
@@ -101,7 +113,9 @@ def test_facilities_behind_a_request_count_once(spark, either_size):
 def test_captions_are_the_same_for_a_register_of_any_size(spark, n_regions):
     names = [f"O'R{i}" for i in range(n_regions)]
     picks = [None, [], ["x", None], [names[i] for i in (4, 1, 4, 3, 0)], names[::-1], names[2:0:-1]]
-    captions = requests.request_captions(request_log(spark, [(1, p) for p in picks]), register(spark, *names))
+    captions = requests.request_captions(
+        request_log(spark, [(1, p) for p in picks]), register(spark, *names)
+    )
     assert [row[1:] for row in rows(captions)] == [
         (n_regions, "All regions"),
         (0, ""),

@@ -22,13 +22,18 @@ from epitally.schema import AGE_ORDER, SEXES
 from tests.support import FEMALE, MALE, assert_rows, corrections, data_dir, reports, rows, table
 
 CELLS = list(product(AGE_ORDER, SEXES))
+RESIDENTS = [1000, 3000, 1000, 2000, 1000, 2000, 5000, 1000, 1000, 3000]
 
 
 def test_unknown_cases_are_allocated_as_by_splitting_each_row(spark):
     draw = random.Random(0)
     groups = {
         "MIXED": [
-            (draw.choice([*AGE_ORDER[1:], "?", None]), draw.choice([*SEXES, "L", None]), draw.randint(-1, 9))
+            (
+                draw.choice([*AGE_ORDER[1:], "?", None]),
+                draw.choice([*SEXES, "L", None]),
+                draw.randint(-1, 9),
+            )
             for _ in range(25)
         ],
         "ALL UNKNOWN": [(None, None, 6)],
@@ -63,7 +68,10 @@ def test_the_rate_model_reproduces_the_total_of_every_label(spark):
     residents = {key: draw.choice([0, None, 800, 5000, 90_000]) for key in keys}
     cases = {key: draw.randrange(-2, 30) for key in keys}
     fitted = fit_rate_model(
-        reports(spark, [dict(zip(("region", "year", "age_band", "sex"), k), cases=cases[k]) for k in keys]),
+        reports(
+            spark,
+            [dict(zip(("region", "year", "age_band", "sex"), k), cases=cases[k]) for k in keys],
+        ),
         table(spark, "region_population", [(*key, n) for key, n in residents.items()]),
         table(spark, "region_register", [(*pair, "city") for pair in provinces.items()]),
     )
@@ -81,7 +89,8 @@ def test_the_rate_model_reproduces_the_total_of_every_label(spark):
                 predicted[term] += residents[key] * math.prod(multiplier[t] for t in terms)
     assert dict(predicted) == pytest.approx(dict(observed), rel=1e-9)
     assert multiplier.keys() == observed.keys()
-    assert {label for (_, label), value in multiplier.items() if value == 1} == {"2021", "0-4", MALE, "P"}
+    first_labels = {label for (_, label), value in multiplier.items() if value == 1}
+    assert first_labels == {"2021", "0-4", MALE, "P"}
 
 
 def test_a_rate_model_of_one_stratum_is_its_rate(spark):
@@ -100,7 +109,9 @@ def test_forecasts_beat_last_years_totals_and_never_look_ahead(spark):
     naive = sum(abs(actual - totals[r, day.replace(2022)]) for r, day, actual, _ in forecasts)
     assert error < 0.85 * naive
 
-    changed = monthly.withColumn("total", F.expr("IF(month_start < '2023-06-01', total, -month_no)"))
+    changed = monthly.withColumn(
+        "total", F.expr("IF(month_start < '2023-06-01', total, -month_no)")
+    )
     for before, after in zip(forecasts, rows(forecast_months(changed, 2023))):
         assert after[3] == before[3] if before[1] <= date(2023, 6, 1) else after[3] >= 0
 
@@ -126,8 +137,14 @@ def test_facility_clusters_are_tight_stored_and_repeatable(spark, tmp_path):
 def test_rare_profiles_get_clusters_of_their_own(spark, n_kinds):
     bands = [AGE_ORDER[0]] * 200 + list(AGE_ORDER[1:n_kinds])
     records = [{"facility_id": i, "age_band": band, "cases": 20} for i, band in enumerate(bands)]
-    unused = [{"facility_id": 0, "sex": "L"}, {"facility_id": 1, "cases": -9}, {"facility_id": -1, "cases": 19}]
-    clustered = profiles.cluster_profiles(profiles.facility_profiles(reports(spark, records + unused)))
+    unused = [
+        {"facility_id": 0, "sex": "L"},
+        {"facility_id": 1, "cases": -9},
+        {"facility_id": -1, "cases": 19},
+    ]
+    clustered = profiles.cluster_profiles(
+        profiles.facility_profiles(reports(spark, records + unused))
+    )
     sizes = Counter(rows(clustered.select("cluster_no", "total_cases")))
     assert sorted(sizes.values()) == [1] * (n_kinds - 1) + [200]
 
@@ -163,15 +180,12 @@ def scan(spark, cases, **options):
         for (region, month), n in np.ndenumerate(cases)
         for _ in range(n)
     ]
-    return space_time_scan(
-        reports(spark, records + [{"region": "R0", "cases": -9}, {"region": "R0", "report_month": 13}]),
-        table(spark, "region_population", [(r, 2022, "0-4", MALE, n) for r, n in zip(names, RESIDENTS)]),
-        table(spark, "region_borders", list(zip(names, names[1:]))),
-        **options,
-    ).orderBy("cluster_rank").collect()
-
-
-RESIDENTS = [1000, 3000, 1000, 2000, 1000, 2000, 5000, 1000, 1000, 3000]
+    unused = [{"region": "R0", "cases": -9}, {"region": "R0", "report_month": 13}]
+    strata = [(name, 2022, "0-4", MALE, n) for name, n in zip(names, RESIDENTS)]
+    population = table(spark, "region_population", strata)
+    borders = table(spark, "region_borders", list(zip(names, names[1:])))
+    found = space_time_scan(reports(spark, records + unused), population, borders, **options)
+    return found.orderBy("cluster_rank").collect()
 
 
 def chance_map(seed):
@@ -182,8 +196,9 @@ def test_the_scan_finds_a_planted_cluster_with_the_best_score_of_all(spark):
     cases = chance_map(0)
     cases[3:6, 4:7] *= 3
     first, *others = found = scan(spark, cases, replicates=99)
-    assert (first.regions, first.first_month, first.last_month) == ("R3|R4|R5", date(2022, 5, 1), date(2022, 7, 1))
-    assert (first.observed, first.p_value, first.is_significant) == (cases[3:6, 4:7].sum(), 0.01, True)
+    assert (first.regions, first.observed) == ("R3|R4|R5", cases[3:6, 4:7].sum())
+    assert (first.first_month, first.last_month) == (date(2022, 5, 1), date(2022, 7, 1))
+    assert first.p_value == 0.01 and first.is_significant
     assert not any(row.is_significant for row in others)
     regions = [region for row in found for region in row.regions.split("|")]
     assert len(regions) == len(set(regions))

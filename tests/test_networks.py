@@ -32,7 +32,9 @@ def assert_network_totals(spark, parents):
             beneath[above].append(own[facility])
             above = parents[above]
     facilities = [(key, None, None, None, parent, None, None) for key, parent in parents.items()]
-    records = [{"facility_id": key, "cases": n or None} for key, n in (own | {None: 9, -5: 9}).items()]
+    records = [
+        {"facility_id": key, "cases": n or None} for key, n in (own | {None: 9, -5: 9}).items()
+    ]
     totals = network_totals(reports(spark, records), table(spark, "facilities", facilities))
     assert_rows(totals, [(key, len(below), own[key], sum(below)) for key, below in beneath.items()])
 
@@ -81,7 +83,8 @@ def test_smoothed_rates_solve_their_equations(spark, sizes):
     names = [f"R{i:02}" for i in range(30)]
     residents = np.array(draw.choices(sizes, k=30))
     cases = np.array([draw.randrange(-3, 20) for _ in names])
-    pairs = {(draw.randrange(27), draw.randrange(27)) for _ in range(45)} | {(0, 1), (1, 0), (29, 29)}
+    pairs = {(draw.randrange(27), draw.randrange(27)) for _ in range(45)}
+    pairs |= {(0, 1), (1, 0), (29, 29)}
     borders = [(names[a], names[b]) for a, b in pairs] + [(names[28], "NO RESIDENTS")]
 
     touches = np.zeros((30, 30))
@@ -97,4 +100,6 @@ def test_smoothed_rates_solve_their_equations(spark, sizes):
         population(spark, dict(zip(names, residents.tolist())) | {"NO RESIDENTS": 0}),
         table(spark, "region_borders", borders),
     )
-    assert np.array([row[2:] for row in rows(found)]) == pytest.approx(np.c_[raw, expected], rel=1e-8)
+    assert np.array([row[2:] for row in rows(found)]) == pytest.approx(
+        np.c_[raw, expected], rel=1e-8
+    )

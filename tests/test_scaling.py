@@ -73,7 +73,9 @@ def test_id_ranges_are_few_and_cover_every_span():
 def test_id_ranges_reach_the_parquet_scan(spark, tmp_path):
     spark.range(0, 10**7, 10**4).write.parquet(f"{tmp_path}/t")
     wanted = [(-(2**63),), (0,), (1,), (5_000_000,), (2**63 - 1,)]
-    found = rows_with_ids(spark.read.parquet(f"{tmp_path}/t"), small_table(spark, wanted, "id bigint"), "id")
+    found = rows_with_ids(
+        spark.read.parquet(f"{tmp_path}/t"), small_table(spark, wanted, "id bigint"), "id"
+    )
     assert "PushedFilters: [Or(" in physical_plan(found)
     assert rows(found) == [(0,), (5_000_000,)]
 

@@ -74,12 +74,18 @@ def test_delivery_totals(store, tmp_path, run_with_stops):
     os.utime(folder / "old file.csv", (1e9, 1e9))
     run_with_stops(lambda: totals.keep_delivery_totals(str(folder), store))
 
-    assert rows(store.read(totals.TOTALS)) == [(None, None, None, 1, None), (2022, "0-4", "L", 3, 8)]
-    assert rows(store.read_all(LEDGER).select("status")) == [("loaded",), ("loaded",), ("rejected",)]
+    assert rows(store.read(totals.TOTALS)) == [
+        (None, None, None, 1, None), (2022, "0-4", "L", 3, 8)
+    ]
+    assert rows(store.read_all(LEDGER).select("status")) == [
+        ("loaded",), ("loaded",), ("rejected",)
+    ]
 
 
 def test_each_report_is_stored_once(inbox, store, run_with_stops):
-    first, late = {"report_id": 1}, {"report_id": -7, "year": None, "submitted_at": datetime(2001, 1, 1)}
+    first, late = {"report_id": 1}, {
+        "report_id": -7, "year": None, "submitted_at": datetime(2001, 1, 1)
+    }
     inbox.deliver(first, first)
     ingest.keep_reports(inbox.stream, store).awaitTermination()
     inbox.deliver(late, {"report_id": 2**62, "age_band": "14-May"})
@@ -91,7 +97,11 @@ def test_each_report_is_stored_once(inbox, store, run_with_stops):
 
 
 def test_only_changed_summaries_are_upserted(inbox, store, run_with_stops):
-    inbox.deliver({"age_band": "0-4", "cases": 5}, {"age_band": None, "cases": 2}, {"region": "B", "cases": None})
+    inbox.deliver(
+        {"age_band": "0-4", "cases": 5},
+        {"age_band": None, "cases": 2},
+        {"region": "B", "cases": None},
+    )
     totals.keep_summaries(inbox.stream, store).awaitTermination()
     assert store.read(totals.SUMMARIES).where("region = 'A'").first().top_age_band == "0-4"
 
@@ -124,7 +134,9 @@ def test_a_late_row_joins_two_sessions(inbox, store, run_with_stops):
     def at(minutes, micros=0):
         return NIGHT + timedelta(minutes=minutes, microseconds=micros)
 
-    inbox.deliver(*({"submitted_at": time} for time in (at(0), at(60), at(90, 1))), {"facility_id": None})
+    inbox.deliver(
+        *({"submitted_at": time} for time in (at(0), at(60), at(90, 1))), {"facility_id": None}
+    )
     sessions.keep_sessions(inbox.stream, store).awaitTermination()
     assert sessions.read_sessions(store).count() == 3
 
@@ -136,16 +148,20 @@ def test_a_late_row_joins_two_sessions(inbox, store, run_with_stops):
 
 def test_sessions_match_a_pass_over_the_sorted_rows(inbox, store):
     draw = random.Random(0)
-    arrivals = [(draw.randrange(3), NIGHT + timedelta(minutes=10 * draw.randrange(130))) for _ in range(120)]
+    arrivals = [
+        (draw.randrange(3), NIGHT + timedelta(minutes=10 * draw.randrange(130))) for _ in range(120)
+    ]
     for start in (0, 40, 80):
-        inbox.deliver(*({"facility_id": f, "submitted_at": t} for f, t in arrivals[start : start + 40]))
+        inbox.deliver(
+            *({"facility_id": f, "submitted_at": t} for f, t in arrivals[start : start + 40])
+        )
         sessions.keep_sessions(inbox.stream, store).awaitTermination()
         if start == 40:
             sessions.compact_sessions(store)
 
-    expected = []
+    expected, gap = [], timedelta(minutes=30)
     for facility, time in sorted(arrivals):
-        if not expected or expected[-1][0] != facility or time - expected[-1][2] > timedelta(minutes=30):
+        if not expected or expected[-1][0] != facility or time - expected[-1][2] > gap:
             expected.append((facility, time, time, 0, 0))
         _, first, _, n, _ = expected[-1]
         expected[-1] = (facility, first, time, n + 1, n + 1)
