@@ -35,8 +35,9 @@ def space_time_scan(
     by ``log_likelihood_ratio`` and share no region. The ``p_value`` allows for having searched all
     zones and months, and ``is_significant`` compares it with ``alpha``.
 
-    Cases arrive several to a report, which makes totals vary more than Poisson counts do. Scores
-    and simulations are scaled by that dispersion. Only positive counts are used.
+    Cases arrive several to a report, which makes totals vary more than Poisson counts do. So the
+    simulated maps place clumps of ``dispersion`` cases. Only positive counts are used. A grossly
+    mistyped one can still make a cluster of its own, so look at the count outliers first.
     """
     spark = df.sparkSession
     cells = checkpoint(_expected_cells(df, population))
@@ -45,7 +46,7 @@ def space_time_scan(
     dispersion = sum(sorted(cell.squares for cell in grid)) / all_cases if all_cases else 1.0
 
     zones = checkpoint(_zones(cells.select("region").distinct(), borders, max_radius))
-    candidates = checkpoint(_best_runs(cells, zones, max_months, all_cases, dispersion))
+    candidates = checkpoint(_best_runs(cells, zones, max_months, all_cases))
     zone_rows = collect_small(zones, "scan zones")
     clusters = _without_overlap(collect_small(candidates, "scan zones"), zone_rows)
 
@@ -55,7 +56,7 @@ def space_time_scan(
         simulated = spark.range(replicates).mapInPandas(
             lambda batches: _simulate(batches, *null_map.value, max_months, seed), "score double"
         )
-        maxima = [row.score for row in collect_small(simulated, "replicates")]
+        maxima = [row.score * dispersion for row in collect_small(simulated, "replicates")]
     tests = [
         (row.centre, row.radius, rank, (1 + sum(m >= row.score for m in maxima)) / (1 + replicates))
         for rank, row in enumerate(clusters, 1)
@@ -76,6 +77,7 @@ def space_time_scan(
             "expected",
             "observed / expected AS ratio",
             "score AS log_likelihood_ratio",
+            f"{dispersion}D AS dispersion",
             "p_value",
         )
         .withColumn("is_significant", F.col("p_value") <= alpha)
@@ -123,16 +125,12 @@ def _zones(regions: DataFrame, borders: DataFrame, max_radius: int) -> DataFrame
     )
 
 
-def _best_runs(
-    cells: DataFrame, zones: DataFrame, max_months: int, all_cases: int, dispersion: float
-) -> DataFrame:
+def _best_runs(cells: DataFrame, zones: DataFrame, max_months: int, all_cases: int) -> DataFrame:
     """Each zone's run of months with the highest ``score``, if any has more cases than expected."""
     zone = ["centre", "radius"]
     outside = f"{all_cases}L - observed"
-    score = f"""(
-        observed * ln(observed / expected)
-        + coalesce(({outside}) * ln(try_divide({outside}, {all_cases}L - expected)), 0)
-    ) / {dispersion}D"""
+    score = f"""observed * ln(observed / expected)
+        + coalesce(({outside}) * ln(try_divide({outside}, {all_cases}L - expected)), 0)"""
     so_far = Window.partitionBy(*zone).orderBy("month")
     # A run is the difference between the running sums at its end and just before its start.
     start = F.expr("struct(month, sum_cases - cases AS cases, sum_expected - expected AS expected)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.months import Period
 from epitally.operators.rates import with_cases
-from epitally.scaling.joins import shuffle_partitions
+from epitally.scaling.limits import shuffle_partitions
 from epitally.scaling.tasks import task_function
 from epitally.schema import AGE_ORDER, DIMENSIONS, SEXES
 

@@ -5,13 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.scaling.hot_keys import SALT, HotKeys
 from epitally.scaling.limits import fits_broadcast
-from epitally.scaling.scratch import checkpoint
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -48,24 +43,7 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over as many tasks as its share needs.
 
-    Only the ``table`` rows of hot keys are copied. The salt comes from a row's input partition,
-    so it separates identical rows too and stays the same when a lost task runs again.
+    Only the ``table`` rows of hot keys are copied.
     """
-    hot = F.broadcast(_hot_keys(rows, on))
-
-    def with_salts(df: DataFrame) -> DataFrame:
-        return df.join(hot, F.xxhash64(*on) == F.col("_key"), "left").drop("_key")
-
-    own_salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    salted_rows = with_salts(rows).withColumn("_salt", own_salt).drop("_salts")
-    salted_table = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys with more than one task's share of the rows, of which there are fewer than tasks."""
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key")).agg(F.count("*").alias("_rows"))
-    task_share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows)
-    salts = F.ceil(F.col("_rows") / task_share).cast("int")
-    return checkpoint(counts.select("_key", salts.alias("_salts")).where("_salts > 1"))
+    hot = HotKeys(rows, on)
+    return hot.with_one_salt(rows).join(hot.with_every_salt(table), [*on, SALT], how).drop(SALT)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import zero_if_null
-from epitally.scaling.joins import shuffle_partitions
-from epitally.scaling.limits import GROUP_ROWS, limit
+from epitally.scaling.limits import GROUP_ROWS, limit, shuffle_partitions
 from epitally.scaling.scratch import checkpoint
 
 

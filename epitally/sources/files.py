@@ -18,6 +18,15 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths that match a pattern."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(match.getPath().toString() for match in matches)
+
+    def make_folder(self, path: str) -> str:
+        self._fs.mkdirs(self._path(path))
+        return path
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -50,8 +59,7 @@ class FileSystem:
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent``. Whatever is still in it afterwards is removed."""
-        folder = f"{parent}/_work-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder = self.make_folder(f"{parent}/_work-{uuid.uuid4().hex}")
         try:
             yield folder
         finally:
@@ -59,6 +67,7 @@ class FileSystem:
 
 
 def require_input(spark: SparkSession, path: str) -> None:
-    """Fail with a plain message, before any work is done, if an input path is missing."""
-    if not FileSystem(spark, path).exists(path):
+    """Fail with a plain message, before any work is done, if a path or pattern finds nothing."""
+    files = FileSystem(spark, path)
+    if not (files.exists(path) or files.glob(path)):
         raise FileNotFoundError(f"Input not found: {path}")

@@ -1,6 +1,8 @@
 """What the streaming jobs share: their sources and how a batch reaches a store."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from epitally.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
+_STATE_PARTITIONS = 8
+_STARTING = threading.Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
     """A reader for the files that turn up in a folder."""
@@ -46,6 +51,23 @@ def start(
     )
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in a few partitions.
+
+    A query copies the session's shuffle width when it starts. That suits a shuffle of all reports,
+    but would give a few thousand sums thousands of state stores to commit in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), _STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def upsert(commit: Commit, table: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Write a small table anew with ``changed`` in place of its rows of the same key; return it.
 

@@ -15,7 +15,7 @@ from epitally.scaling.joins import broadcast_if_small
 from epitally.schema import AGE_ORDER, UNMATCHED
 from epitally.sources.deliveries import LISTING_SCHEMA, file_ids, read_files
 from epitally.sources.store import Store
-from epitally.streaming.batches import FILES_PER_BATCH, start, upsert, watch_folder
+from epitally.streaming.batches import FILES_PER_BATCH, small_state, start, upsert, watch_folder
 
 TOTALS = "totals"
 SUMMARIES = "summaries"
@@ -76,7 +76,8 @@ def keep_summaries(reports: DataFrame, store: Store, interval: str | None = None
             )
             upsert(commit, SUMMARIES, summaries.drop("top"), key)
 
-    return start(breakdown(selectable(reports), "age_band", key), store, update, interval)
+    with small_state(reports.sparkSession):
+        return start(breakdown(selectable(reports), "age_band", key), store, update, interval)
 
 
 def keep_intake_windows(
@@ -110,4 +111,5 @@ def keep_intake_windows(
             )
             commit.write(WINDOWS, windows)
 
-    return start(condense(dated, "day", "province"), store, update, interval)
+    with small_state(reports.sparkSession):
+        return start(condense(dated, "day", "province"), store, update, interval)

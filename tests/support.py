@@ -44,13 +44,17 @@ def data_dir(scale: str) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def check_all(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:

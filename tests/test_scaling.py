@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.errors import EpitallyError, SizeLimitError
 from epitally.scaling import limits
+from epitally.scaling.hot_keys import gather
 from epitally.scaling.joins import lookup, salted_join
 from epitally.scaling.ordering import in_sequence
 from epitally.scaling.pruning import covering_ranges, rows_with_ids
@@ -44,6 +45,14 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, skewed):
         assert busiest_share(joined) < 0.45 < 0.7 < busiest_share(skewed.join(table, "key", "left"))
 
 
+def test_gathering_splits_only_the_hot_key(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows(gather(skewed, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == rows(skewed)
+    assert len({task for key, _, task in placed if key is None}) == 1
+    assert len({task for key, _, task in placed if key == 7}) > 2
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_a_sequence_cut_into_ranges_equals_one_window(spark, skewed, group):
     df = skewed.selectExpr("*", "nullif(pmod(id, 7), 0) AS a", "IF(id < 900, NULL, id - 950) AS v")

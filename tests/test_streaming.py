@@ -20,6 +20,7 @@ from tests.support import (
     raw_table,
     register,
     rows,
+    settings,
     write_parquet,
 )
 
@@ -113,6 +114,15 @@ def test_only_changed_summaries_are_upserted(inbox, store, run_with_stops):
     ]
 
 
+def test_small_state_is_not_spread_as_wide_as_the_sessions_shuffles(spark, inbox, store):
+    inbox.deliver({})
+    with settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        query = totals.keep_summaries(inbox.stream, store)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+
+
 def test_a_row_falls_into_seven_windows_however_late(spark, inbox, store, run_with_stops):
     midnight, official = datetime(2022, 3, 13), register(spark, "A")
     inbox.deliver({"submitted_at": midnight, "cases": 2})
