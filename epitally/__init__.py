@@ -1,7 +1,7 @@
 """Case counts by year, region, age band and sex, on Spark: from raw deliveries to findings."""
 
-from epitally.jobs.dashboard import build_report
 from epitally.jobs.extracts import export_slice
+from epitally.jobs.report import build_report
 from epitally.operators.aggregates import (
     cases_by_age,
     cases_by_sex,

@@ -13,8 +13,8 @@ from epitally import plans
 from epitally.errors import EpitallyError
 from epitally.jobs import extracts, loading
 from epitally.jobs.corrections import CorrectedTable
-from epitally.jobs.dashboard import build_report
 from epitally.jobs.publishing import publish_table
+from epitally.jobs.report import build_report
 from epitally.operators.cleaning import prepare
 from epitally.session import session_builder
 from epitally.sources.deliveries import from_numbered_lines, number_lines

@@ -4,71 +4,77 @@ Spark adds up the reports and scores every zone over every run of months. The sa
 repeated on simulated maps, spread over tasks, to see how high chance alone would score.
 """
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from epitally.models.scan_significance import chance_scores
 from epitally.operators.geography import border_links, region_months
 from epitally.scaling.limits import collect_small
 from epitally.scaling.scratch import checkpoint
-from epitally.scaling.tasks import task_function
+from epitally.scaling.tasks import side_by_side
 from epitally.sources.tables import small_table
 
+_ZONE = ["centre", "radius"]
+_RANKED = "cluster_rank int, centre string, radius int, regions array<string>, p_value double"
+
+Zone = tuple[str, int]
+
 
 def space_time_scan(
     df: DataFrame,
     population: DataFrame,
     borders: DataFrame,
     max_radius: int = 2,
-    max_months: int = 12,
+    max_months: int | None = None,
     replicates: int = 999,
     alpha: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
     """Neighbouring regions and runs of months with more cases than their population predicts.
 
-    A zone is a ``centre`` and the regions up to ``radius`` borders away. It is expected to have its
-    residents' share of each month's cases, so a rise everywhere is no cluster. Clusters come ranked
-    by ``log_likelihood_ratio`` and share no region. The ``p_value`` allows for having searched all
-    zones and months, and ``is_significant`` compares it with ``alpha``.
+    A zone is a ``centre`` and the regions up to ``radius`` borders away. A run lasts up to
+    ``max_months``, by default half of all months. A zone is expected to have its residents' share
+    of each month's cases, so a rise everywhere is no cluster. Clusters are ranked by
+    ``log_likelihood_ratio`` and share no region. The ``p_value`` allows for having searched all
+    zones and runs, and ``is_significant`` compares it with ``alpha``.
 
     Cases arrive several to a report, which makes totals vary more than Poisson counts do. So the
     simulated maps place clumps of ``dispersion`` cases. Only positive counts are used. A grossly
     mistyped one can still make a cluster of its own, so look at the count outliers first.
     """
     spark = df.sparkSession
-    cells = checkpoint(_expected_cells(df, population))
+    regions = region_months(population).select("region").distinct()
+    cells, members = side_by_side(
+        spark,
+        lambda: checkpoint(_expected_cells(df, population)),
+        lambda: checkpoint(_zone_members(regions, borders, max_radius)),
+    )
     grid = collect_small(cells, "region months")
     all_cases = sum(cell.cases for cell in grid)
-    dispersion = sum(sorted(cell.squares for cell in grid)) / all_cases if all_cases else 1.0
-
-    zones = checkpoint(_zones(cells.select("region").distinct(), borders, max_radius))
-    candidates = checkpoint(_best_runs(cells, zones, max_months, all_cases))
-    zone_rows = collect_small(zones, "scan zones")
-    clusters = _without_overlap(collect_small(candidates, "scan zones"), zone_rows)
-
-    maxima = []
-    if clusters:
-        null_map = spark.sparkContext.broadcast(_null_map(grid, zone_rows, dispersion))
-        simulated = spark.range(replicates).mapInPandas(
-            lambda batches: _simulate(batches, *null_map.value, max_months, seed), "score double"
-        )
-        maxima = [row.score * dispersion for row in collect_small(simulated, "replicates")]
-    tests = [
-        (row.centre, row.radius, rank, (1 + sum(m >= row.score for m in maxima)) / (1 + replicates))
-        for rank, row in enumerate(clusters, 1)
+    dispersion = math.fsum(cell.squares for cell in grid) / all_cases if all_cases else 1.0
+    max_months = max_months or max(len({cell.month for cell in grid}) // 2, 1)
+    zones = defaultdict(list)
+    for centre, radius, region in sorted(collect_small(members, "regions in scan zones")):
+        zones[centre, radius].append(region)
+
+    candidates = checkpoint(_best_runs(cells, members, max_months, all_cases))
+    clusters = _without_overlap(collect_small(candidates, "scan zones"), zones)
+    trial = (list(zones.values()), dispersion, max_months, replicates, seed)
+    maxima = chance_scores(spark, grid, *trial) if clusters else []
+    ranked = [
+        (rank, *zone, zones[zone], (1 + sum(high >= score for high in maxima)) / (1 + replicates))
+        for rank, (zone, score) in enumerate(clusters, 1)
     ]
     return (
-        small_table(spark, tests, "centre string, radius int, cluster_rank int, p_value double")
-        .join(candidates, ["centre", "radius"])
-        .join(zones, ["centre", "radius"])
+        small_table(spark, ranked, _RANKED)
+        .join(candidates, _ZONE)
         .selectExpr(
             "cluster_rank",
-            "centre",
-            "radius",
+            *_ZONE,
             "size(regions) AS n_regions",
             "array_join(regions, '|') AS regions",
             "make_date(first div 12, pmod(first, 12) + 1, 1) AS first_month",
@@ -81,6 +87,7 @@ def space_time_scan(
             "p_value",
         )
         .withColumn("is_significant", F.col("p_value") <= alpha)
+        .orderBy("cluster_rank")
     )
 
 
@@ -104,8 +111,8 @@ def _expected_cells(df: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def _zones(regions: DataFrame, borders: DataFrame, max_radius: int) -> DataFrame:
-    """Each distinct set of ``regions`` that lies within some ``radius`` of a ``centre``."""
+def _zone_members(regions: DataFrame, borders: DataFrame, max_radius: int) -> DataFrame:
+    """Each ``region`` that lies within a ``radius`` of a ``centre``, for every radius."""
     links = border_links(borders).join(regions.toDF("neighbour"), "neighbour")
     layers = [regions.selectExpr("region AS centre", "0 AS radius", "region")]
     for _ in range(max_radius):
@@ -113,37 +120,26 @@ def _zones(regions: DataFrame, borders: DataFrame, max_radius: int) -> DataFrame
             "centre", "radius + 1 AS radius", "explode(array(region, neighbour)) AS region"
         )
         layers.append(wider.dropna().distinct())
-    members, *outer = layers
-    for layer in outer:
-        members = members.union(layer)
-    return (
-        members.groupBy("centre", "radius")
-        .agg(F.expr("sort_array(collect_list(region)) AS regions"))
-        .groupBy("regions")
-        .agg(F.expr("min(struct(radius, centre)) AS zone"))
-        .select("zone.centre", "zone.radius", "regions")
-    )
+    return reduce(lambda inner, outer: inner.union(outer), layers)
 
 
-def _best_runs(cells: DataFrame, zones: DataFrame, max_months: int, all_cases: int) -> DataFrame:
+def _best_runs(cells: DataFrame, members: DataFrame, max_months: int, all_cases: int) -> DataFrame:
     """Each zone's run of months with the highest ``score``, if any has more cases than expected."""
-    zone = ["centre", "radius"]
     outside = f"{all_cases}L - observed"
     score = f"""observed * ln(observed / expected)
         + coalesce(({outside}) * ln(try_divide({outside}, {all_cases}L - expected)), 0)"""
-    so_far = Window.partitionBy(*zone).orderBy("month")
+    so_far = Window.partitionBy(*_ZONE).orderBy("month")
     # A run is the difference between the running sums at its end and just before its start.
     start = F.expr("struct(month, sum_cases - cases AS cases, sum_expected - expected AS expected)")
     return (
-        zones.select(*zone, F.explode("regions").alias("region"))
-        .join(cells, "region")
-        .groupBy(*zone, "month")
+        members.join(cells, "region")
+        .groupBy(*_ZONE, "month")
         .agg(F.sum("cases").alias("cases"), F.sum("expected").alias("expected"))
         .withColumns({f"sum_{name}": F.sum(name).over(so_far) for name in ("cases", "expected")})
         .withColumn("starts", F.collect_list(start).over(so_far.rangeBetween(1 - max_months, 0)))
         .withColumn("start", F.explode("starts"))
         .selectExpr(
-            *zone,
+            *_ZONE,
             "start.month AS first",
             "month AS last",
             "sum_cases - start.cases AS observed",
@@ -151,74 +147,19 @@ def _best_runs(cells: DataFrame, zones: DataFrame, max_months: int, all_cases: i
         )
         .where("observed > expected * (1 + 1e-9) AND expected > 0")
         .withColumn("score", F.expr(score))
-        .groupBy(*zone)
+        .groupBy(*_ZONE)
         .agg(F.expr("max(struct(score, first, last, observed, expected)) AS run"))
-        .select(*zone, "run.*")
+        .select(*_ZONE, "run.*")
     )
 
 
-def _without_overlap(candidates: list[Row], zones: list[Row]) -> list[Row]:
-    """Candidates from the highest score down, less those that share a region with one before."""
-    regions = {(zone.centre, zone.radius): zone.regions for zone in zones}
+def _without_overlap(runs: list[Row], zones: dict[Zone, list[str]]) -> list[tuple[Zone, float]]:
+    """Zones and scores from the highest down, less those that share a region with one before."""
     taken, clusters = set(), []
-    for row in sorted(candidates, key=lambda row: (-row.score, row.radius, row.centre)):
-        if taken.isdisjoint(regions[row.centre, row.radius]):
-            taken.update(regions[row.centre, row.radius])
-            clusters.append(row)
+    # Of zones with the same regions, the smallest radius stands, whatever the order of summing.
+    for run in sorted(runs, key=lambda run: (-float(f"{run.score:.9e}"), run.radius, run.centre)):
+        zone = (run.centre, run.radius)
+        if taken.isdisjoint(zones[zone]):
+            taken.update(zones[zone])
+            clusters.append((zone, run.score))
     return clusters
-
-
-def _null_map(
-    grid: list[Row], zones: list[Row], dispersion: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected clumps of cases by month and region; all zones' regions; where each zone starts."""
-    column = {name: i for i, name in enumerate(sorted({cell.region for cell in grid}))}
-    months = [cell.month for cell in grid]
-    first = min(months)
-    expected = np.zeros((max(months) - first + 1, len(column)))
-    for cell in grid:
-        expected[cell.month - first, column[cell.region]] = cell.expected / dispersion
-    members = np.array([column[name] for zone in zones for name in zone.regions])
-    return expected, members, np.cumsum([0] + [len(zone.regions) for zone in zones[:-1]])
-
-
-@task_function
-def _simulate(
-    batches: Iterator[pd.DataFrame],
-    expected: np.ndarray,
-    members: np.ndarray,
-    zone_starts: np.ndarray,
-    max_months: int,
-    seed: int,
-) -> Iterator[pd.DataFrame]:
-    """The highest score on each of some maps whose monthly cases fall by population alone."""
-    monthly = expected.sum(axis=1, keepdims=True)
-    shares = expected / np.where(monthly > 0, monthly, 1)
-    clumps = np.ceil(monthly.round(6)).astype(np.int64)
-    total = clumps.sum()
-
-    def runs(by_region: np.ndarray) -> np.ndarray:
-        by_zone = np.add.reduceat(by_region[:, members], zone_starts, axis=1)
-        so_far = np.pad(by_zone.cumsum(axis=0), ((1, 0), (0, 0)))
-        return np.concatenate([so_far[n:] - so_far[:-n] for n in range(1, max_months + 1)]).ravel()
-
-    due = runs(shares * clumps)
-    variance = due * (1 - due / total)
-    per_deviation = 1 / np.sqrt(np.where(variance > 1e-12, variance, np.inf))
-
-    def scores(drawn: np.ndarray, which: np.ndarray) -> np.ndarray:
-        inside, outside = drawn[which], total - drawn[which]
-        rest = outside * np.log(np.maximum(outside, 1) / (total - due[which]))
-        return inside * np.log(inside / due[which]) + rest
-
-    def highest_score(replicate: int) -> float:
-        drawn = runs(np.random.default_rng([seed, replicate]).multinomial(clumps.ravel(), shares))
-        excess = (drawn - due) * per_deviation
-        if excess.max() <= 0:
-            return 0.0
-        # No score exceeds its squared standardised excess, so few runs can beat the likeliest one.
-        to_beat = max(scores(drawn, excess.argmax()), 0.0)
-        return scores(drawn, np.flatnonzero(excess > np.sqrt(to_beat))).max(initial=to_beat)
-
-    for batch in batches:
-        yield pd.DataFrame({"score": [highest_score(replicate) for replicate in batch["id"]]})

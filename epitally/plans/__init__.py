@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from epitally.plans import analysis, corrections, dashboard, exports, models, quality, requests
+from epitally.plans import analysis, corrections, exports, models, quality, reporting, requests
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name."""
     return {
         name: function
-        for module in (dashboard, exports, requests, analysis, quality, corrections, models)
+        for module in (reporting, exports, requests, analysis, quality, corrections, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,4 +1,4 @@
-"""The dashboard's queries: cleaning, choices, slices, figures, charts and findings."""
+"""The report's queries: cleaning, choices, slices, figures, charts and findings."""
 
 from pyspark.sql import DataFrame, SparkSession
 

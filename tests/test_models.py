@@ -204,7 +204,7 @@ def test_the_scan_finds_a_planted_cluster_with_the_best_score_of_all(spark):
     assert len(regions) == len(set(regions))
 
     due, total, scores = np.outer(RESIDENTS, cases.sum(axis=0)) / sum(RESIDENTS), cases.sum(), []
-    for centre, radius, start, length in product(range(10), range(3), range(12), range(1, 13)):
+    for centre, radius, start, length in product(range(10), range(3), range(12), range(1, 7)):
         window = np.s_[max(centre - radius, 0) : centre + radius + 1, start : start + length]
         if (o := cases[window].sum()) > (e := due[window].sum()):
             scores.append(o * math.log(o / e) + (total - o) * math.log((total - o) / (total - e)))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 import epitally as et
-from epitally.plans import catalogue, dashboard, inputs
+from epitally.plans import catalogue, inputs, reporting
 from tests.support import AS_IF_HUGE, data_dir, physical_plan, settings
 
 SINGLE_SCAN = [
@@ -45,12 +45,12 @@ def test_reports_are_scanned_once_and_added_up_before_any_shuffle(spark, name):
 
 
 def test_a_selection_reaches_the_scan(spark):
-    plan = physical_plan(dashboard.slice_summary(spark, data_dir("sf0.001"), 2021, ["A", "B"]))
+    plan = physical_plan(reporting.slice_summary(spark, data_dir("sf0.001"), 2021, ["A", "B"]))
     assert "EqualTo(tahun,2021)" in plan and "In(nama_kabupaten_kota, [A,B])" in plan
 
 
 def test_unused_columns_are_neither_read_nor_repaired(spark):
-    plan = physical_plan(dashboard.total_cases(spark, data_dir("sf0.001")))
+    plan = physical_plan(reporting.total_cases(spark, data_dir("sf0.001")))
     assert "struct<nama_kabupaten_kota:string,jumlah_kasus:bigint,tahun:int>" in plan
     assert "RLIKE" not in plan
 
