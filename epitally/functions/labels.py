@@ -44,8 +44,8 @@ def tidy_region_name(name: ColumnOrName) -> Column:
 
 def label_index(column: str, labels: Sequence[str]) -> Column:
     """The index from 0 of a label among ``labels``; null for any other."""
-    pairs = ", ".join(f"{sql_text(label)}, {i}" for i, label in enumerate(labels))
-    return F.expr(f"decode({quoted(column)}, {pairs})")
+    branches = " ".join(f"WHEN {sql_text(label)} THEN {i}" for i, label in enumerate(labels))
+    return F.expr(f"CASE {quoted(column)} {branches} END")
 
 
 def label_rank(column: str, order: Sequence[str] = ()) -> Column:

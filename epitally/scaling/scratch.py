@@ -33,4 +33,5 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, for use by several later steps."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Naming the columns anew lets Spark tell them from those of ``df`` when the two are joined.
+    return df.toDF(*df.columns).checkpoint()

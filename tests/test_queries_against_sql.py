@@ -44,10 +44,10 @@ def on_awkward_data(spark, tmp_path_factory):
     return run_all(spark, write_awkward_tables(spark, tmp_path_factory.mktemp("awkward")), QUERIES)
 
 
-@pytest.fixture(scope="module")
-def as_if_huge(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["adaptive", "fixed"])
+def as_if_huge(request, spark, tmp_path_factory):
     folder = write_awkward_tables(spark, tmp_path_factory.mktemp("awkward"), seed=1)
-    with settings(spark, AS_IF_HUGE):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": request.param == "adaptive"}):
         return run_all(spark, folder, SIZE_DEPENDENT)
 
 

@@ -5,7 +5,7 @@ import pytest
 import epitally as et
 from epitally.functions.text import one_decimal
 from epitally.sources.tables import small_table
-from tests.support import assert_rows, ordered, rows
+from tests.support import assert_rows, ordered, rows, settings
 
 # Made up for the tests, damaged labels included.
 EDGE_CASES = [
@@ -173,6 +173,14 @@ def test_report_panels(cases):
     ]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_trend_years_are_ordered_as_numbers(spark, cases, ansi):
+    earlier = cases.union(small_table(spark, [(19, "C", "0-4", "M", 1, 999)], SCHEMA))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        trend = et.report_panels(earlier, 2022, ["C"]).where("panel = 'trend'")
+        assert rows(trend.select("position", "label")) == [(1, "999"), (2, "2022")]
+
+
 def test_opening_summary(cases):
     expected = (2023, 32, 3, "25-49", 100.0, "M", 100.0, 2022, 32, 60.0)
     assert rows(et.opening_summary(cases)) == [expected]

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epitally.errors import EpitallyError, SizeLimitError
@@ -11,7 +12,7 @@ from epitally.scaling.hot_keys import gather
 from epitally.scaling.joins import lookup, salted_join
 from epitally.scaling.ordering import in_sequence
 from epitally.scaling.pruning import covering_ranges, rows_with_ids
-from epitally.scaling.scratch import new_folder, shared_folder
+from epitally.scaling.scratch import checkpoint, new_folder, shared_folder
 from epitally.sources.tables import small_table
 from tests.support import AS_IF_HUGE, physical_plan, rows, settings
 
@@ -64,6 +65,13 @@ def test_a_sequence_cut_into_ranges_equals_one_window(spark, skewed, group):
         assert rows(cut) == whole
 
 
+def test_a_checkpoint_can_be_joined_to_its_own_source(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        in_order = Window.partitionBy("key").orderBy("id")
+        firsts = checkpoint(skewed.withColumn("n", F.row_number().over(in_order)).where("n = 1"))
+        assert lookup(skewed, firsts, ["key", "id"]).count() == 401
+
+
 def test_an_oversized_table_is_not_collected(spark):
     with settings(spark, {limits.LOCAL_ROWS: 3}):
         assert len(limits.collect_small(spark.range(3), "numbers")) == 3
