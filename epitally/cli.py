@@ -107,6 +107,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitally", description="Case counts on Spark.")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark; default: ERROR")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
 
@@ -146,8 +147,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s: %(message)s")
+    builder = session_builder().config("spark.log.level", args.log_level)
     try:
-        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+        args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     except (EpitallyError, FileNotFoundError, FileExistsError) as error:
         print(f"epitally: {error}", file=sys.stderr)
         return 1
