@@ -12,7 +12,13 @@ from epitally.operators.intake import case_rows, check_headers, validate_lines
 from epitally.scaling.scratch import checkpoint
 from epitally.scaling.tasks import side_by_side
 from epitally.schema import CASE_COLUMNS
-from epitally.sources.deliveries import Deliveries, list_folder, read_files, read_folder
+from epitally.sources.deliveries import (
+    Deliveries,
+    evenly_packed,
+    list_folder,
+    read_files,
+    read_folder,
+)
 from epitally.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
@@ -80,11 +86,13 @@ def compact_cases(store: Store) -> None:
 
 
 def _write_deliveries(commit: Commit, deliveries: Deliveries) -> None:
-    side_by_side(
-        commit.store.spark,
-        lambda: write_ledger(commit, deliveries),
-        lambda: commit.write(CASES, case_rows(deliveries), partition_by=["year"]),
-    )
+    spark = commit.store.spark
+    with evenly_packed(spark):
+        side_by_side(
+            spark,
+            lambda: write_ledger(commit, deliveries),
+            lambda: commit.write(CASES, case_rows(deliveries), partition_by=["year"]),
+        )
 
 
 def write_ledger(commit: Commit, deliveries: Deliveries) -> None:

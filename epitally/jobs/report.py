@@ -17,7 +17,7 @@ from epitally.operators.slicing import Regions, filter_slice
 from epitally.scaling.scratch import checkpoint
 from epitally.scaling.tasks import side_by_side
 from epitally.schema import DIMENSIONS
-from epitally.sources.deliveries import read_folder
+from epitally.sources.deliveries import evenly_packed, read_folder
 from epitally.sources.store import Store
 
 
@@ -54,7 +54,8 @@ def build_report(
     """
     writer_for(fmt)
     deliveries = read_folder(spark, input_dir)
-    cells = checkpoint(condense(case_rows(deliveries, keep_extras=False), *DIMENSIONS))
+    with evenly_packed(spark):
+        cells = checkpoint(condense(case_rows(deliveries, keep_extras=False), *DIMENSIONS))
     with Store(spark, f"{out_dir}/choices").commit(replace=True) as choices:
         side_by_side(
             spark,
@@ -65,7 +66,7 @@ def build_report(
 
     year = checked_year(cells, year, regions)
     offered, name = choices.read("regions"), export_name(prefix, year, run_date)
-    with Store(spark, f"{out_dir}/report").commit(replace=True) as report:
+    with evenly_packed(spark), Store(spark, f"{out_dir}/report").commit(replace=True) as report:
 
         def export() -> None:
             rows = filter_slice(case_rows(deliveries), year, regions).drop("file_id")

@@ -8,18 +8,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import sql_texts
 from epitally.scaling.joins import lookup
 from epitally.scaling.scratch import checkpoint
+from epitally.schema import AGE_ORDER, SEXES
 from epitally.sources.store import Store
 from epitally.sources.tables import small_table
 
 # What can be seen to be wrong with a clean report. "TIDAK DIKETAHUI" means unknown.
+_ODD_AGE = f"age_band NOT IN ({sql_texts(AGE_ORDER)})"
+_ODD_SEX = f"sex NOT IN ({sql_texts(SEXES)})"
 FLAWS = {
     "no_count": "cases IS NULL OR cases < 0",
     "huge_count": "cases > 30",
     "no_region": "region IS NULL OR trim(region) = ''",
-    "no_age": "age_band IS NULL OR age_band NOT RLIKE '[0-9]'",
-    "no_sex": "sex IS NULL OR upper(trim(sex)) IN ('', 'TIDAK DIKETAHUI')",
+    "no_age": f"age_band IS NULL OR {_ODD_AGE} AND age_band NOT RLIKE '[0-9]'",
+    "no_sex": f"sex IS NULL OR {_ODD_SEX} AND upper(trim(sex)) IN ('', 'TIDAK DIKETAHUI')",
     "no_date": "year IS NULL OR report_month IS NULL OR report_month NOT BETWEEN 1 AND 12",
 }
 _TERMS = (*FLAWS, "facility_effect")

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epitally.functions.months import Period
 from epitally.jobs.publishing import publish_table
@@ -76,5 +75,5 @@ def predict_corrections(
     out_dir = out_dir or new_folder(spark, "risk-model")
     correction_risk.train(reports, corrections, until=date(year, 1, 1)).save(out_dir)
     model = correction_risk.RiskModel.load(spark, out_dir)
-    scored = model.score(reports.where(F.year("submitted_at") >= year))
+    scored = model.score(reports.where(f"submitted_at >= TIMESTAMP_NTZ '{year:04d}-01-01'"))
     return correction_risk.mark_corrected(scored.select("report_id", "risk"), corrections)

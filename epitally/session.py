@@ -1,5 +1,9 @@
 """A session with settings that suit these jobs. The library works in any other session too."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,7 +18,31 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+# Per session and setting: its usual value, then those of the blocks that are changing it.
+_values: dict[tuple[SparkSession, str], list] = {}
+
 
 def session_builder(name: str = "epitally") -> SparkSession.Builder:
     """A builder with :data:`SETTINGS`. Master, memory and shuffle width are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for a block. Blocks may nest, or overlap in different threads."""
+    with _lock:
+        values = _values.setdefault((spark, name), [spark.conf.get(name, None)])
+        spark.conf.set(name, value)
+        values.append(value)
+    try:
+        yield
+    finally:
+        with _lock:
+            del values[values.index(value, 1)]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _values[spark, name]

@@ -6,6 +6,7 @@ bound to the header of its file. Records don't span lines.
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ from epitally.scaling.joins import lookup
 from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import BYTE_ORDER_MARK, SOURCE_COLUMNS
+from epitally.session import setting
 from epitally.sources.files import require_input
 from epitally.sources.tables import small_table
 
@@ -41,6 +43,15 @@ class Deliveries:
     lines: DataFrame
 
 
+def evenly_packed(spark: SparkSession) -> AbstractContextManager:
+    """Jobs in this block share out large and small deliveries evenly among their tasks.
+
+    Spark reckons that opening a file takes as long as reading 4 MB. Parsing is far slower than
+    reading, so by that measure small files would leave most tasks idle and large ones crowd a few.
+    """
+    return setting(spark, "spark.sql.files.openCostInBytes", 256 << 10)
+
+
 def from_numbered_lines(lines: DataFrame) -> Deliveries:
     """Deliveries from a table of ``file_id``, ``line_no`` and ``line_text``. The numbers stay."""
     headers = _checked_headers(
@@ -136,7 +147,7 @@ def _find_headers(lines: DataFrame) -> DataFrame:
     """
     telltale = "(?i)" + "|".join(name for name in SOURCE_COLUMNS if "_" in name)
     candidate = f"IF(contains(line_text, '_') AND line_text RLIKE '{telltale}', line_text, NULL)"
-    return _checked_headers(
+    first_lines = (
         lines.withColumn("serial", F.monotonically_increasing_id())
         .groupBy("file_id", F.expr(f"{candidate} AS header"))
         .agg(F.expr("min(IF(block = 0, serial, NULL)) AS serial"), F.count("*").alias("copies"))
@@ -144,6 +155,8 @@ def _find_headers(lines: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(struct(header, copies), serial) AS first"))
         .select("file_id", "first.*")
     )
+    with evenly_packed(lines.sparkSession):
+        return _checked_headers(first_lines)
 
 
 def _without_headers(lines: DataFrame, headers: DataFrame) -> Deliveries:

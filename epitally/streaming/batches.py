@@ -1,22 +1,21 @@
 """What the streaming jobs share: their sources and how a batch reaches a store."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from epitally.operators.cleaning import prepare
+from epitally.session import setting
 from epitally.sources.files import require_input
 from epitally.sources.store import Commit, Store
 from epitally.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
-_STATE_PARTITIONS = 8
-_STARTING = threading.Lock()
+_STATE_PARTITIONS = 4
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
@@ -51,21 +50,13 @@ def start(
     )
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
+def small_state(spark: SparkSession) -> AbstractContextManager:
     """Queries started in this block keep their state in a few partitions.
 
     A query copies the session's shuffle width when it starts. That suits a shuffle of all reports,
     but would give a few thousand sums thousands of state stores to commit in every batch.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), _STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+    return setting(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS)
 
 
 def upsert(commit: Commit, table: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,8 +12,9 @@ from epitally.operators.cleaning import condense
 from epitally.operators.intake import case_rows
 from epitally.operators.slicing import filter_regions, selectable
 from epitally.scaling.joins import broadcast_if_small
+from epitally.scaling.tasks import side_by_side
 from epitally.schema import AGE_ORDER, UNMATCHED
-from epitally.sources.deliveries import LISTING_SCHEMA, file_ids, read_files
+from epitally.sources.deliveries import LISTING_SCHEMA, evenly_packed, file_ids, read_files
 from epitally.sources.store import Store
 from epitally.streaming.batches import FILES_PER_BATCH, small_state, start, upsert, watch_folder
 
@@ -42,9 +43,12 @@ def keep_delivery_totals(
         if store.commits():
             parts = parts.unionByName(store.read(TOTALS))
         sums = (F.sum(name).alias(name) for name in ("n_rows", "total"))
-        with store.commit(label) as commit:
-            write_ledger(commit, deliveries)
-            commit.write(TOTALS, parts.groupBy(*keys).agg(*sums))
+        with evenly_packed(spark), store.commit(label) as commit:
+            side_by_side(
+                spark,
+                lambda: write_ledger(commit, deliveries),
+                lambda: commit.write(TOTALS, parts.groupBy(*keys).agg(*sums)),
+            )
 
     reader = watch_folder(spark, folder, files_per_batch)
     listing = reader.load(folder, "binaryFile", LISTING_SCHEMA, recursiveFileLookup=True)

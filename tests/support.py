@@ -4,7 +4,7 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 import duckdb
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from epitally.operators.cleaning import prepare
 from epitally.scaling.limits import BROADCAST_BYTES, GROUP_ROWS
 from epitally.schema import SOURCE_COLUMNS
+from epitally.session import setting
 from epitally.sources.files import FileSystem
 from epitally.sources.tables import TABLE_SCHEMAS, small_table
 
@@ -44,17 +45,10 @@ def data_dir(scale: str) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+    with ExitStack() as stack:
+        for name, value in values.items():
+            stack.enter_context(setting(spark, name, value))
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def check_all(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:

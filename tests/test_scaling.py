@@ -13,6 +13,7 @@ from epitally.scaling.joins import lookup, salted_join
 from epitally.scaling.ordering import in_sequence
 from epitally.scaling.pruning import covering_ranges, rows_with_ids
 from epitally.scaling.scratch import checkpoint, new_folder, shared_folder
+from epitally.session import setting
 from epitally.sources.tables import small_table
 from tests.support import AS_IF_HUGE, physical_plan, rows, settings
 
@@ -97,6 +98,15 @@ def test_id_ranges_reach_the_parquet_scan(spark, tmp_path):
     assert rows(found) == [(0,), (5_000_000,)]
 
 
+def test_overlapping_changes_to_a_setting_leave_it_as_it_was(spark):
+    first, second = setting(spark, "spark.x", 1), setting(spark, "spark.x", 2)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.x") == "2"
+    assert spark.conf.get("spark.x", None) is None
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "x").startswith(shared_folder(spark).rstrip("/") + "/x-")
     assert shared_folder(spark) == (

@@ -120,7 +120,7 @@ def test_small_state_is_not_spread_as_wide_as_the_sessions_shuffles(spark, inbox
         query = totals.keep_summaries(inbox.stream, store)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
         query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
 
 
 def test_a_row_falls_into_seven_windows_however_late(spark, inbox, store, run_with_stops):
