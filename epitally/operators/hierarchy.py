@@ -1,5 +1,6 @@
 """Rolling cases up the supervision hierarchy of facilities."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint, shared_folder
 from epitally.sources.files import FileSystem
 
+_RESULT = ("facility_id", "n_facilities", "own_cases", "network_cases")
+
 
 def network_totals(df: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each facility's own cases, and the size and cases of its network: itself and all beneath it.
@@ -18,8 +21,9 @@ def network_totals(df: DataFrame, facilities: DataFrame) -> DataFrame:
     A null or unknown ``parent_id`` ends a chain. Facilities that supervise each other in a circle
     share one network.
 
-    This is pointer doubling. The working table has one row per facility throughout, and each pass
+    This is pointer doubling. The working table has at most one row per facility, and each pass
     doubles the depth that the totals reach, so a chain of a million takes about twenty passes.
+    Facilities with nothing left to send or receive drop out, so later passes are small.
     """
     spark = df.sparkSession
     nodes = with_cases(facilities.select("facility_id", "parent_id"), df, ["facility_id"])
@@ -33,17 +37,19 @@ def network_totals(df: DataFrame, facilities: DataFrame) -> DataFrame:
         "true AS is_open",
         "true AS has_changed",
     )
-    scratch = shared_folder(spark)
+    scratch, finished, is_small = shared_folder(spark), [], False
     with FileSystem(spark, scratch).work_folder(scratch) as folder:
         for step in count():
             # Unlike a checkpoint, a written table resets the size estimates, which would
             # otherwise be multiplied up by every pass.
             state.write.parquet(f"{folder}/{step}")
-            state = spark.read.schema(state.schema).parquet(f"{folder}/{step}")
-            if step == 0:
-                is_small = fits_broadcast(state)
-            elif state.where("has_changed").isEmpty():
-                return checkpoint(_close_circles(state, is_small))
+            written = spark.read.schema(state.schema).parquet(f"{folder}/{step}")
+            finished.append(written.where("NOT is_open AND ancestor IS NULL").select(*_RESULT))
+            state = written.where("is_open OR ancestor IS NOT NULL")
+            is_small = is_small or fits_broadcast(state)
+            if step > 0 and written.where("has_changed").isEmpty():
+                on_circles = _close_circles(state, is_small)
+                return checkpoint(reduce(lambda a, b: a.unionByName(b), finished, on_circles))
             state = _double(state, is_small)
 
 
