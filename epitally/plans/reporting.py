@@ -77,9 +77,14 @@ def region_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.region_count(selectable(inputs.reports(spark, data_dir)), ["year"])
 
 
+def _slice_cells(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """Cells with each year and region in one partition, so that later steps share one shuffle."""
+    return selectable(inputs.cells(spark, data_dir, *_SLICE, *labels)).repartition(*_SLICE)
+
+
 def cases_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age distribution of every year and region, with the bands in age order."""
-    cells = selectable(inputs.cells(spark, data_dir, *_SLICE, "age_band")).repartition(*_SLICE)
+    cells = _slice_cells(spark, data_dir, "age_band")
     return insights.order_age_bands(aggregates.breakdown(cells, "age_band", _SLICE), by=_SLICE)
 
 
@@ -121,14 +126,13 @@ def peak_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age band with the most cases, and its share, for every year and region."""
-    cells = selectable(inputs.cells(spark, data_dir, *_SLICE, "age_band"))
-    return insights.dominant_age(cells.repartition(*_SLICE), _SLICE)
+    return insights.dominant_age(_slice_cells(spark, data_dir, "age_band"), _SLICE)
 
 
 def dominant_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sex with the most cases, and its share, for every year, region and age band."""
-    cells = selectable(inputs.cells(spark, data_dir, *DIMENSIONS))
-    return insights.dominant_sex(cells.repartition(*_SLICE), [*_SLICE, "age_band"])
+    cells = _slice_cells(spark, data_dir, "age_band", "sex")
+    return insights.dominant_sex(cells, [*_SLICE, "age_band"])
 
 
 def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

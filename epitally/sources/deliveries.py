@@ -74,8 +74,8 @@ def read_files(spark: SparkSession, uris: Sequence[str]) -> Deliveries:
     """Deliveries from the files with these URIs, as :func:`file_ids` gives them."""
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
     lines = _text_lines(spark.read.text(paths))
-    # An empty line for each file, outside its first block, so that one without lines is seen too.
-    blanks = small_table(spark, [(uri, -1, "") for uri in uris], lines.schema.toDDL())
+    # An empty line after each file's own, so that a file without any is seen and rejected too.
+    blanks = small_table(spark, [(uri, 0, "") for uri in uris], lines.schema.toDDL())
     return _without_headers(lines, _find_headers(lines.union(blanks.coalesce(1))))
 
 
@@ -140,7 +140,7 @@ def _checked_headers(first_lines: DataFrame) -> DataFrame:
 
 
 def _find_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header and its number of ``copies``, in one pass that numbers no lines.
+    """Each file's header and its ``copies`` in the file's first block, without numbering lines.
 
     Only a line that names a source column can be a usable header. Such lines are counted by their
     text, all others together, and a file's header is the group that holds its first line.
@@ -148,9 +148,10 @@ def _find_headers(lines: DataFrame) -> DataFrame:
     telltale = "(?i)" + "|".join(name for name in SOURCE_COLUMNS if "_" in name)
     candidate = f"IF(contains(line_text, '_') AND line_text RLIKE '{telltale}', line_text, NULL)"
     first_lines = (
-        lines.withColumn("serial", F.monotonically_increasing_id())
+        lines.where("block = 0")
+        .withColumn("serial", F.monotonically_increasing_id())
         .groupBy("file_id", F.expr(f"{candidate} AS header"))
-        .agg(F.expr("min(IF(block = 0, serial, NULL)) AS serial"), F.count("*").alias("copies"))
+        .agg(F.min("serial").alias("serial"), F.count("*").alias("copies"))
         .groupBy("file_id")
         .agg(F.expr("min_by(struct(header, copies), serial) AS first"))
         .select("file_id", "first.*")
@@ -160,11 +161,11 @@ def _find_headers(lines: DataFrame) -> DataFrame:
 
 
 def _without_headers(lines: DataFrame, headers: DataFrame) -> Deliveries:
-    """Tell headers from data by their text. Later lines with the same text are put back as data."""
+    """Drop the header's text from each first block, and put all but one copy back as data."""
     few_headers = fits_broadcast(headers)
     data_lines = (
         lookup(lines, headers.select("file_id", "header"), ["file_id"], is_small=few_headers)
-        .where("line_text != '' AND line_text IS DISTINCT FROM header")
+        .where("line_text != '' AND (block > 0 OR line_text IS DISTINCT FROM header)")
         .select("file_id", "line_text")
     )
     repeated_headers = (
