@@ -5,6 +5,7 @@ bound to the header of its file. Records don't span lines.
 """
 
 import re
+import sys
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import BYTE_ORDER_MARK, SOURCE_COLUMNS
 from epitally.session import setting
-from epitally.sources.files import require_input
+from epitally.sources.files import listing_in_batches, require_input
 from epitally.sources.tables import small_table
 
 # The columns of Spark's "binaryFile" source, which lists files without opening them as long as
@@ -67,16 +68,18 @@ def from_numbered_lines(lines: DataFrame) -> Deliveries:
 def read_folder(spark: SparkSession, folder: str) -> Deliveries:
     """Deliveries from all files in and below ``folder``. A file's ``file_id`` is its URI."""
     lines = _folder_lines(spark, folder)
-    return _without_headers(lines, _find_headers(lines))
+    return _without_headers(lines, _find_headers(_with_serial(lines)))
 
 
 def read_files(spark: SparkSession, uris: Sequence[str]) -> Deliveries:
     """Deliveries from the files with these URIs, as :func:`file_ids` gives them."""
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
-    lines = _text_lines(spark.read.text(paths))
+    with listing_in_batches(spark):
+        lines = _text_lines(spark.read.text(paths))
     # An empty line after each file's own, so that a file without any is seen and rejected too.
-    blanks = small_table(spark, [(uri, 0, "") for uri in uris], lines.schema.toDDL())
-    return _without_headers(lines, _find_headers(lines.union(blanks.coalesce(1))))
+    blanks = [(uri, "", sys.maxsize) for uri in uris]
+    ends = small_table(spark, blanks, "file_id string, line_text string, serial bigint").coalesce(1)
+    return _without_headers(lines, _find_headers(_with_serial(lines).union(ends)))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +142,14 @@ def _checked_headers(first_lines: DataFrame) -> DataFrame:
     return checkpoint(named.withColumn("problem", F.expr(f"nullif({faults}, '')")))
 
 
+def _with_serial(lines: DataFrame) -> DataFrame:
+    """Give the lines of each file's first block, which one task reads, a rising ``serial``."""
+    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
+    return numbered.selectExpr("file_id", "line_text", "IF(block = 0, serial, NULL) AS serial")
+
+
 def _find_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header and its ``copies`` in the file's first block, without numbering lines.
+    """Each file's header and its number of ``copies``, in one pass that shuffles no data lines.
 
     Only a line that names a source column can be a usable header. Such lines are counted by their
     text, all others together, and a file's header is the group that holds its first line.
@@ -148,9 +157,7 @@ def _find_headers(lines: DataFrame) -> DataFrame:
     telltale = "(?i)" + "|".join(name for name in SOURCE_COLUMNS if "_" in name)
     candidate = f"IF(contains(line_text, '_') AND line_text RLIKE '{telltale}', line_text, NULL)"
     first_lines = (
-        lines.where("block = 0")
-        .withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("file_id", F.expr(f"{candidate} AS header"))
+        lines.groupBy("file_id", F.expr(f"{candidate} AS header"))
         .agg(F.min("serial").alias("serial"), F.count("*").alias("copies"))
         .groupBy("file_id")
         .agg(F.expr("min_by(struct(header, copies), serial) AS first"))
@@ -161,16 +168,22 @@ def _find_headers(lines: DataFrame) -> DataFrame:
 
 
 def _without_headers(lines: DataFrame, headers: DataFrame) -> Deliveries:
-    """Drop the header's text from each first block, and put all but one copy back as data."""
+    """Drop every line that has its header's text, and put all but one back as data.
+
+    Unlike a line's place in its task, its text doesn't change if the files are split differently
+    the next time that they are read.
+    """
     few_headers = fits_broadcast(headers)
     data_lines = (
         lookup(lines, headers.select("file_id", "header"), ["file_id"], is_small=few_headers)
-        .where("line_text != '' AND (block > 0 OR line_text IS DISTINCT FROM header)")
+        .where("line_text != '' AND line_text IS DISTINCT FROM header")
         .select("file_id", "line_text")
     )
+    # Counted out by thousands, to keep the arrays short.
     repeated_headers = (
         headers.where("header IS NOT NULL AND copies > 1")
-        .selectExpr("file_id", "header AS line_text", "explode(sequence(2, copies)) AS copy_no")
-        .drop("copy_no")
+        .withColumn("start", F.expr("explode(sequence(2, copies, 1000))"))
+        .withColumn("copy_no", F.expr("explode(sequence(start, least(start + 999, copies)))"))
+        .select("file_id", "header")
     )
     return Deliveries(headers, few_headers, data_lines.union(repeated_headers))

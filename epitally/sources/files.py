@@ -2,10 +2,12 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from epitally.session import setting
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
@@ -71,3 +73,9 @@ def require_input(spark: SparkSession, path: str) -> None:
     files = FileSystem(spark, path)
     if not (files.exists(path) or files.glob(path)):
         raise FileNotFoundError(f"Input not found: {path}")
+
+
+def listing_in_batches(spark: SparkSession) -> AbstractContextManager:
+    """Readers opened in this block list their paths in one task per core, not one per path."""
+    tasks = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

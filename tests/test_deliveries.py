@@ -105,6 +105,16 @@ def test_a_file_split_over_tasks_loses_only_its_first_line(spark, inbox):
     assert rows(numbered.drop("file_id")) == list(enumerate(lines, 1))
 
 
+def test_a_file_may_be_split_differently_after_its_header_was_found(spark, inbox):
+    deliver(inbox, "a.csv", *[HEADER, "2022,A,0-4,L,1"] * 20)
+    with settings(spark, TINY_BLOCKS):
+        found_in_pieces = read_folder(spark, str(inbox))
+    found_whole = read_folder(spark, str(inbox))
+    assert found_in_pieces.lines.count() == 39
+    with settings(spark, TINY_BLOCKS):
+        assert found_whole.lines.count() == 39
+
+
 def test_extra_columns_are_kept_under_distinct_names(spark, inbox, tmp_path):
     deliver(inbox, "a.csv", HEADER + ",Year,n.b `x`,ID,id,", "2022,A,0-4,L,1,a,b,c,d,e")
     stored = loading.load_folder(spark, str(inbox), f"{tmp_path}/out").read(loading.CASES)
