@@ -51,7 +51,8 @@ class Store:
         With ``replace``, the commit takes the place of all earlier ones.
         """
         last = self.commits()[-1:]
-        number, kind = last[0].number + 1 if last else 1, "replace" if replace else "add"
+        number = last[0].number + 1 if last else 1
+        kind = "replace" if replace else "add"
         parts = (f"{number:09d}", kind, uuid.uuid4().hex[:12], _path_safe(label))
         builds_on = last[0] if last and not replace else None
         commit = Commit(self, "-".join(filter(None, parts)), builds_on)
@@ -91,15 +92,20 @@ class Store:
         )
 
     def unused_paths(self) -> list[str]:
-        """What replaced and unfinished commits have left. Ask only while nobody is writing."""
-        live = {commit.id for commit in self.live_commits()}
-        folders = [
-            f"{self.root}/{table}/{name}"
-            for table in self.files.names(self.root)
-            for name in self.files.names(f"{self.root}/{table}")
-            if name.startswith("commit=") and name.removeprefix("commit=") not in live
-        ]
-        return folders + [commit.marker for commit in self.commits() if commit.id not in live]
+        """What replaced and failed commits have left, but nothing that may still be in writing."""
+        live = self.live_commits()
+        paths = {commit.marker: commit for commit in self.commits()}
+        for table in self.files.names(self.root):
+            for name in self.files.names(f"{self.root}/{table}"):
+                if name.startswith("commit="):
+                    commit = Commit(self, name.removeprefix("commit="))
+                    paths[commit.path(table)] = commit
+        in_use = set(live)
+        return sorted(
+            path
+            for path, commit in paths.items()
+            if commit not in in_use and commit.number <= live[-1].number
+        )
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ def test_commits_add_until_one_replaces_them(store):
     add(store, 3, replace=True)
     add(store)
     assert (rows(store.read_all("t")), rows(store.read("t"))) == ([(3,)], [])
-    assert store.unused_paths() == [first.path("t"), second.path("t"), first.marker, second.marker]
+    assert store.unused_paths() == [first.marker, second.marker, first.path("t"), second.path("t")]
     assert rows(first.read("t")) == [(1,)]
 
 
@@ -41,6 +41,7 @@ def test_a_stopped_commit_is_never_seen(store):
     add(store, 1)
     with pytest.raises(KeyboardInterrupt), store.commit("lost", replace=True) as commit:
         commit.write("t", store.spark.range(5))
+        assert store.unused_paths() == []
         raise KeyboardInterrupt
     add(store, 2)
     assert rows(store.read_all("t")) == [(1,), (2,)]
