@@ -15,9 +15,11 @@ from epitally.schema import AGE_ORDER, SEXES
 from epitally.sources.store import Store
 from epitally.sources.tables import small_table
 
-# What can be seen to be wrong with a clean report. "TIDAK DIKETAHUI" means unknown.
+# Tested first, these spare most rows the slower checks on their text.
 _ODD_AGE = f"age_band NOT IN ({sql_texts(AGE_ORDER)})"
 _ODD_SEX = f"sex NOT IN ({sql_texts(SEXES)})"
+
+# What can be seen to be wrong with a clean report. "TIDAK DIKETAHUI" means unknown.
 FLAWS = {
     "no_count": "cases IS NULL OR cases < 0",
     "huge_count": "cases > 30",
@@ -57,10 +59,10 @@ class RiskModel:
         """Add a ``risk`` from 0 to 1 to clean reports."""
         known = lookup(reports, self.facility_effects, ["facility_id"], "left")
         terms = [*map(_flag, FLAWS.values()), F.expr("coalesce(facility_effect, 0)")]
-        odds = F.lit(self.weights["intercept"])
+        log_odds = F.lit(self.weights["intercept"])
         for name, value in zip(_TERMS, terms, strict=True):
-            odds += value * self.weights[name]
-        return known.withColumn("risk", 1 / (1 + F.exp(-odds))).drop("facility_effect")
+            log_odds += value * self.weights[name]
+        return known.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("facility_effect")
 
 
 def _flag(condition: str) -> Column:
@@ -70,9 +72,10 @@ def _flag(condition: str) -> Column:
 def mark_corrected(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row per report, with ``was_corrected``. One aggregate drops copies and does the join."""
     others = [name for name in reports.columns if name != "report_id"]
+    corrected = corrections.selectExpr("report_id", "false AS is_report")
     return (
         reports.withColumn("is_report", F.lit(True))
-        .unionByName(corrections.selectExpr("report_id", "false AS is_report"), True)
+        .unionByName(corrected, allowMissingColumns=True)
         .groupBy("report_id")
         .agg(
             *(F.max(name).alias(name) for name in [*others, "is_report"]),

@@ -140,7 +140,8 @@ def report_panels(df: DataFrame, year: int, regions: Regions = None) -> DataFram
     with their shares, and ``trend`` all years. ``position`` is the order of display and ``is_top``
     marks a chart's largest entry.
     """
-    # Each margin feeds one or more panels; a region's row adds 1 to the number of regions.
+    # The table below says which margins each panel adds up. A region's margin counts as one
+    # region, and the margins of any one dimension add up to the total of their year.
     entries = (
         margins(filter_regions(df, regions), ["year"])
         .withColumn("in_slice", F.col("year").eqNullSafe(year))
@@ -169,9 +170,8 @@ def report_panels(df: DataFrame, year: int, regions: Regions = None) -> DataFram
     has_share = F.expr("panel IN ('age', 'sex')")
     competes = F.isnotnull("total") & (has_share | F.isnotnull("year"))
     place = F.row_number().over(panel.orderBy(competes.desc(), F.desc("total"), "position"))
-    return entries.withColumn(
-        "position", F.row_number().over(panel.orderBy(display_rank, "label"))
-    ).select(
+    position = F.row_number().over(panel.orderBy(display_rank, "label"))
+    return entries.withColumn("position", position).select(
         "panel",
         "position",
         "label",

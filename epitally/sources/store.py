@@ -38,7 +38,8 @@ class Store:
 
     def commits(self) -> list["Commit"]:
         """All finished commits, oldest first."""
-        return [Commit(self, name) for name in self.files.names(f"{self.root}/_commits")]
+        markers = self.files.names(f"{self.root}/_commits")
+        return [Commit(self, name) for name in markers if name[0].isdigit()]
 
     def has(self, label: str) -> bool:
         """Whether a commit has this label, which makes a repeated batch easy to skip."""

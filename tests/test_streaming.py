@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from epitally import Store
 from epitally.jobs.corrections import CorrectedTable
-from epitally.jobs.loading import CASES, LEDGER
+from epitally.jobs.loading import CASES, LEDGER, compact_cases
 from epitally.streaming import ingest, sessions, totals
 from epitally.streaming.batches import stream_table
 from tests.support import (
@@ -35,8 +35,9 @@ class Inbox:
         self.stream = stream_table(spark, str(self.folder), name, files_per_batch=1)
 
     def deliver(self, *records):
-        path = self.folder / f"{next(self.numbers)}.parquet"
-        write_parquet(raw_table(self.spark, self.name, records), path)
+        draft = self.folder / "_draft"
+        write_parquet(raw_table(self.spark, self.name, records), draft)
+        draft.rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture
@@ -97,6 +98,19 @@ def test_each_report_is_stored_once(inbox, store, run_with_stops):
     assert rows(stored) == [(-7, None, "25-49"), (1, 2022, "25-49"), (2**62, 2022, "5-14")]
 
 
+def test_a_query_with_an_interval_keeps_running_and_survives_compaction(inbox, store):
+    query = ingest.keep_reports(inbox.stream, store, interval="100 milliseconds")
+    try:
+        for ids in ([1, 2], [2, 3]):
+            inbox.deliver(*({"report_id": i} for i in ids))
+            query.processAllAvailable()
+            compact_cases(store)
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows(store.read(CASES).select("report_id")) == [(1,), (2,), (3,)]
+
+
 def test_only_changed_summaries_are_upserted(inbox, store, run_with_stops):
     inbox.deliver(
         {"age_band": "0-4", "cases": 5},
