@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.errors import SourceColumnError
@@ -31,15 +31,22 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = SOURCE_COLUMNS) -
 def typed_cases(raw: DataFrame) -> DataFrame:
     """Rename the five source columns and give them their types. What doesn't fit becomes null."""
     df = rename_columns(raw)
-    casts = {}
-    for name, found in df.dtypes:
-        wanted = CASE_TYPES.get(name, found)
-        if found != wanted:
-            is_text = found == "string"
-            casts[name] = parse_integer(name, wanted) if is_text else df[name].try_cast(wanted)
+    casts = {
+        name: _converted(name, found, CASE_TYPES[name])
+        for name, found in df.dtypes
+        if found != CASE_TYPES.get(name, found)
+    }
     return df.withColumns(casts) if casts else df
 
 
+def _converted(name: str, found: str, wanted: str) -> Column:
+    if found == "string":
+        return parse_integer(name, wanted)
+    value = F.col(name).try_cast(wanted)
+    has_fractions = found.startswith(("float", "double", "decimal")) and wanted != "string"
+    return F.when(value == F.col(name), value) if has_fractions else value
+
+
 def normalize_age_band(
     df: DataFrame, column: str = "age_band", rules: LabelRules = AGE_RULES
 ) -> DataFrame:

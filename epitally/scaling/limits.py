@@ -10,7 +10,7 @@ BROADCAST_BYTES = "spark.epitally.maxBroadcastBytes"
 GROUP_ROWS = "spark.epitally.maxGroupRows"
 LOCAL_ROWS = "spark.epitally.maxLocalRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 1_000_000, LOCAL_ROWS: 1_000_000}
+_DEFAULTS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 1_000_000, LOCAL_ROWS: 1_000_000}
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
