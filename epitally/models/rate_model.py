@@ -1,46 +1,75 @@
 """A Poisson model of the case rate."""
 
+import logging
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epitally.operators.rates import population_strata
 from epitally.scaling.limits import collect_small
-from epitally.scaling.scratch import checkpoint
 from epitally.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 FACTORS = ("year", "age_band", "sex", "province")
-_SCHEMA = "factor string, label string, multiplier double"
+_MAX_SWEEPS = 10_000
 
 
 def fit_rate_model(df: DataFrame, population: DataFrame, register: DataFrame) -> DataFrame:
     """How year, age band, sex and province each multiply the rate when the others are held equal.
 
     Each factor's first label has the multiplier 1, and the row ``base`` is the cases per resident
-    when all four have theirs. Strata that share all four labels are added up before the fit, which
-    leaves its maximum likelihood unchanged. Only positive counts are used.
+    when all four have theirs. A factor whose first label has no cases has null multipliers. Only
+    positive counts are used.
+
+    Spark adds up cases and residents per combination of the four labels. Those few hundred sums
+    decide the maximum likelihood, however many reports there are.
     """
-    cells = checkpoint(
+    sums = (
         population_strata(df.where("cases > 0"), population)
         .join(register.select("region", "province"), "region")
         .groupBy(*(F.expr(f"CAST({factor} AS STRING) AS {factor}") for factor in FACTORS))
-        .agg(F.expr("sum(total_cases) AS label"), F.expr("ln(sum(residents)) AS exposure"))
+        .agg(F.expr("sum(total_cases) AS cases"), F.expr("sum(residents) AS residents"))
     )
-    observed = collect_small(cells.select(*FACTORS), "combinations of model factors")
-    if not observed:
-        return small_table(df.sparkSession, [], _SCHEMA)
-    labels = {factor: sorted({row[factor] for row in observed}) for factor in FACTORS}
-    terms = [(factor, label) for factor in FACTORS for label in labels[factor][1:]]
-
-    indicators = F.array(*(F.col(factor) == label for factor, label in terms))
-    features = array_to_vector(indicators.cast("array<double>"))
-    poisson = GeneralizedLinearRegression(family="poisson", offsetCol="exposure", tol=1e-8)
-    model = poisson.fit(cells.withColumn("features", features))
-
-    rows = [("base", "base", float(np.exp(model.intercept)))]
-    rows += [(factor, labels[factor][0], 1.0) for factor in FACTORS]
-    multipliers = np.exp(model.coefficients.toArray()).tolist()
-    rows += [(*term, multiplier) for term, multiplier in zip(terms, multipliers, strict=True)]
-    return small_table(df.sparkSession, sorted(rows), _SCHEMA)
+    cells = sorted(collect_small(sums, "combinations of model factors"))
+    rows = _multipliers(cells) if cells else []
+    return small_table(df.sparkSession, rows, "factor string, label string, multiplier double")
+
+
+def _multipliers(cells: list[Row]) -> list[tuple[str, str, float | None]]:
+    labels = [sorted({cell[factor] for cell in cells}) for factor in FACTORS]
+    codes = [
+        np.array([own.index(cell[factor]) for cell in cells])
+        for factor, own in zip(FACTORS, labels)
+    ]
+    cases, residents = np.array([(cell.cases, cell.residents) for cell in cells], dtype=float).T
+    effects = _fit_proportionally(cases, residents, codes)
+    return [("base", "base", float(np.prod([effect[0] for effect in effects])))] + [
+        (factor, label, float(value / effect[0]) if effect[0] else None)
+        for factor, own, effect in zip(FACTORS, labels, effects)
+        for label, value in zip(own, effect)
+    ]
+
+
+def _fit_proportionally(
+    cases: np.ndarray, residents: np.ndarray, codes: list[np.ndarray]
+) -> list[np.ndarray]:
+    """Scale the labels of one factor after another until all reproduce their observed totals.
+
+    Every step raises the likelihood. The Newton steps of Spark's generalised linear regression
+    don't, and diverge when one mistyped count outweighs all others.
+    """
+    observed = [np.bincount(code, cases) for code in codes]
+    effects, fitted = [np.ones_like(totals) for totals in observed], residents.copy()
+    for _ in range(_MAX_SWEEPS):
+        before = fitted.copy()
+        for code, totals, effect in zip(codes, observed, effects):
+            step = totals / np.where(totals > 0, np.bincount(code, fitted), 1)
+            effect *= step
+            fitted *= step[code]
+        if np.allclose(fitted, before, rtol=1e-13, atol=0):
+            break
+    else:
+        log.warning("The rate model has not settled; the data may have no finite fit")
+    return effects

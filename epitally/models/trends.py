@@ -43,18 +43,22 @@ def forecast_months(monthly: DataFrame, year: int, memory: int = 6) -> DataFrame
     """One-month-ahead forecasts for each region and month of ``year``, beside the ``actual`` total.
 
     ``monthly`` comes from :func:`~epitally.operators.series.monthly_totals`. A forecast is the
-    region's level times the month's season. The seasons are learned from all regions in the years
-    before. The level is the mean of the last ``memory`` months with their seasons taken out and
-    without the highest and lowest, so that one mistyped count doesn't carry over.
+    region's level times the month's season. The season is the median, over the years before, of
+    how all regions' total in that month stood to the year's usual one. The level is the mean of the
+    last ``memory`` months with their seasons taken out and without the highest and lowest. So one
+    mistyped count upsets neither.
     """
-    in_earlier_years = F.expr(f"IF(year(month_start) < {year:d}, greatest(total, 0), 0)")
-    pooled = F.sum(in_earlier_years).over(Window.partitionBy(F.month("month_start")))
-    season = F.try_divide("pooled", F.avg("pooled").over(Window.partitionBy("region")))
+    pooled = F.sum("total").over(Window.partitionBy("month_no"))
+    usual = F.median("pooled").over(Window.partitionBy("region", F.year("month_start")))
+    earlier = F.expr(f"IF(year(month_start) < {year:d} AND usual > 0, pooled / usual, NULL)")
+    season = F.median(earlier).over(Window.partitionBy("region", F.month("month_start")))
     recent = F.collect_list(F.expr("total / season")).over(by_month().rowsBetween(-memory, -1))
     trimmed = "IF(size(recent) > 2, slice(sort_array(recent), 2, size(recent) - 2), recent)"
     level = "try_divide(aggregate(kept, 0D, (sum, value) -> sum + value), size(kept))"
     return (
         monthly.withColumn("pooled", pooled)
+        .repartition("region")
+        .withColumn("usual", usual)
         .withColumn("season", F.greatest(F.coalesce(season, F.lit(1.0)), F.lit(_LOWEST_SEASON)))
         .withColumn("recent", recent)
         .where(F.year("month_start") == year)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import text_array
 from epitally.functions.labels import leader, tidy_region_name
 from epitally.functions.measures import percent_change, sum_or_zero
 from epitally.operators.cleaning import condense
@@ -28,7 +29,7 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = tuple(SOURCE_COLUMNS
     )
     # An empty table has no frequencies, yet each of its columns has a profile.
     blanks = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)
+        F.explode(text_array(columns)), F.lit(None), F.lit(0)
     )
     return (
         frequencies.union(blanks)

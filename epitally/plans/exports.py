@@ -101,12 +101,18 @@ def _official_cells(spark: SparkSession, data_dir: str, period: Period) -> DataF
     return disclosure.official_cells(cells, inputs.register(spark, data_dir), period)
 
 
+def _publish_release(release: DataFrame, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or new_folder(release.sparkSession, "release")
+    # No official region is null, so an empty field can only have been an empty name.
+    return publish_csv(release, out_dir, "release").fillna({"region": ""})
+
+
 def small_cell_release(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the yearly table by region, age band and sex as CSV, hiding counts from 1 to 4."""
     release = disclosure.suppress_small_cells(_official_cells(spark, data_dir, period))
-    return publish_csv(release, out_dir or new_folder(spark, "release"), "release")
+    return _publish_release(release, out_dir)
 
 
 def complementary_suppression(
@@ -114,4 +120,4 @@ def complementary_suppression(
 ) -> DataFrame:
     """Publish the yearly table with subtotals, so that not even subtraction finds a small count."""
     release = disclosure.suppress_with_subtotals(_official_cells(spark, data_dir, period))
-    return publish_csv(release, out_dir or new_folder(spark, "release"), "release")
+    return _publish_release(release, out_dir)

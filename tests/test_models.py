@@ -62,16 +62,16 @@ def test_unknown_cases_are_allocated_as_by_splitting_each_row(spark):
     assert_rows(allocate_unknown_cases(reports(spark, records), ["region"]), expected)
 
 
-def test_the_rate_model_reproduces_the_total_of_every_label(spark):
+@pytest.mark.parametrize("largest", [29, 10**6, 10**12])
+def test_the_rate_model_reproduces_the_total_of_every_label(spark, largest):
     draw, provinces = random.Random(0), {"A": "P", "B": "P", "C": "Q"}
     keys = list(product([*provinces, "UNOFFICIAL"], (2021, 2022), AGE_ORDER, SEXES))
     residents = {key: draw.choice([0, None, 800, 5000, 90_000]) for key in keys}
     cases = {key: draw.randrange(-2, 30) for key in keys}
+    cases[next(key for key in keys[20:] if residents[key])] = largest
+    records = [dict(zip(("region", "year", "age_band", "sex"), k), cases=cases[k]) for k in keys]
     fitted = fit_rate_model(
-        reports(
-            spark,
-            [dict(zip(("region", "year", "age_band", "sex"), k), cases=cases[k]) for k in keys],
-        ),
+        reports(spark, records),
         table(spark, "region_population", [(*key, n) for key, n in residents.items()]),
         table(spark, "region_register", [(*pair, "city") for pair in provinces.items()]),
     )
@@ -100,8 +100,19 @@ def test_a_rate_model_of_one_stratum_is_its_rate(spark):
     assert fitted.where("factor = 'base'").first().multiplier == pytest.approx(0.025)
 
 
-def test_forecasts_beat_last_years_totals_and_never_look_ahead(spark):
+@pytest.mark.parametrize("later_cases", [0, 7])
+def test_a_rate_model_without_a_unique_or_finite_fit_still_has_all_its_rows(spark, later_cases):
+    strata = [("A", 2021, "25-49", MALE, 200), ("B", 2022, "25-49", MALE, 100)]
+    official = table(spark, "region_register", [("A", "P", "city"), ("B", "Q", "city")])
+    cases = reports(spark, [{"year": 2021, "cases": 5}, {"region": "B", "cases": later_cases}])
+    fitted = fit_rate_model(cases, table(spark, "region_population", strata), official)
+    assert {row[1] for row in rows(fitted)} == {"base", "2021", "2022", "25-49", MALE, "P", "Q"}
+
+
+@pytest.mark.parametrize("mistyped", [0, 10**6])
+def test_forecasts_beat_last_years_totals_and_never_look_ahead(spark, mistyped):
     monthly = inputs.monthly(spark, data_dir("sf0.01"), inputs.STUDY_PERIOD)
+    monthly = monthly.withColumn("total", F.expr(f"total + IF(month_no = 14, {mistyped}, 0)"))
     totals = {(region, day): total for region, _, day, total in rows(monthly)}
     forecasts = rows(forecast_months(monthly, 2023))
     assert len(forecasts) == len(totals) / 5 and all(row[3] >= 0 for row in forecasts)
