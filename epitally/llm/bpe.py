@@ -6,20 +6,19 @@ chunks that are pre-tokenised side by side, stitched at such boundaries, and the
 """
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import values
 from epitally.llm.documents import document_key, spread, whole_text
+from epitally.llm.pretokens import Splitter
 
 # The pre-tokenisation pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,11 +65,12 @@ def encode(
         raise ValueError("The overlap must be positive and no longer than a chunk")
     texts = spread(docs).select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") > chunk_chars + overlap_chars
-    token_ids = _piece_encoder(vocabulary)
+    splitter = Splitter(vocabulary.pattern)
+    token_ids = _piece_encoder(vocabulary, splitter)
     short = texts.where(~is_long).select("doc_id", token_ids("text", F.lit(0)).alias("token_ids"))
 
     chunks = _chunks(texts.where(is_long), chunk_chars, overlap_chars)
-    segments = _stitched(chunks, vocabulary.pattern, chunk_chars, overlap_chars)
+    segments = _stitched(chunks, splitter, chunk_chars, overlap_chars)
     in_order = F.sort_array(F.collect_list(F.struct("segment", "ids")))
     long = (
         segments.repartition("key", "segment")
@@ -137,14 +137,14 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     return chunks.groupBy("key", "number", "chunk").agg(F.count("*").alias("copies"))
 
 
-def _stitched(chunks: DataFrame, pattern: str, size: int, overlap: int) -> DataFrame:
+def _stitched(chunks: DataFrame, splitter: Splitter, size: int, overlap: int) -> DataFrame:
     """Segments of ``text`` from seam to seam, each followed by ``lookahead`` more characters."""
 
     @F.arrow_udf("struct<head: array<int>, tail: array<int>>")
     def boundaries(batch: pa.Array) -> pa.Array:
         heads, tails = [], []
         for chunk in values(batch):
-            ends = np.cumsum([0, *map(len, regex.findall(pattern, chunk))])
+            ends = np.cumsum([0, *map(len, splitter.pieces(chunk))])
             heads.append(ends[ends < overlap])
             tails.append(ends[(ends >= size) & (ends < len(chunk) - _UNSURE_CHARS)] - size)
         sides = [pa.array(side, pa.list_(pa.int32())) for side in (heads, tails)]
@@ -186,15 +186,8 @@ class _EncodedPieces(dict):
         return ids
 
 
-def _piece_encoder(vocabulary: Vocabulary):
+def _piece_encoder(vocabulary: Vocabulary, splitter: Splitter) -> Callable[..., Column]:
     """A function from texts, and how many of their last characters are only context, to ids."""
-    splitter = regex.compile(vocabulary.pattern)
-
-    def pieces(text: str, lookahead: int) -> Iterable[str]:
-        if not lookahead:
-            return splitter.findall(text)
-        end = len(text) - lookahead
-        return (m[0] for m in takewhile(lambda m: m.end() <= end, splitter.finditer(text)))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -202,7 +195,7 @@ def _piece_encoder(vocabulary: Vocabulary):
         for texts, lookaheads in batches:
             ids, offsets = bytearray(), [0]
             for text, lookahead in zip(values(texts), values(lookaheads)):
-                ids += b"".join(map(ids_of, pieces(text, lookahead)))
+                ids += b"".join(map(ids_of, splitter.pieces(text, lookahead)))
                 offsets.append(len(ids) // 4)
             yield pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
