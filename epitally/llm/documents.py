@@ -12,9 +12,9 @@ from epitally.scaling.scratch import checkpoint
 _SMALLEST_SPLIT = 4 << 20
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text, empty for null, with any bytes that are not UTF-8 replaced by U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def document_key() -> Column:

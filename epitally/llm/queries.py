@@ -1,13 +1,27 @@
 """Ready-made queries that apply each operator to a whole table of a data folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm import bpe, decontamination, licenses, simhash, substrings
+from epitally.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    neighbours,
+    pii,
+    simhash,
+    substrings,
+    toxicity,
+)
 from epitally.sources.tables import read_table_as_stored
 
+SURROGATE_SECRET = "spark.epitally.surrogateSecret"
+
+_PUBLIC_KEY = "public key for trials"
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The licence phrases whose places are reported one by one.
 _BASE_PHRASES = ("mit-phrase", "apache-2-phrase", "cc-by-nc-phrase")
@@ -19,6 +33,14 @@ def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(os.path.join(folder, _RANK_FILE))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret for surrogates, or else a public one that is good for trials only."""
+    key = spark.conf.get(SURROGATE_SECRET, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is unset: using a public key", SURROGATE_SECRET)
+    return key or _PUBLIC_KEY
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +73,27 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that has not seen the labels of a fifth of them."""
+    docs, labels = _documents(spark, data_dir), read_table_as_stored(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", _held_out(), "score", predicted)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that have not seen a fifth of the documents."""
+    docs = _documents(spark, data_dir)
+    found = language.identify_language(docs, language.fit_languages(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out(), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    replaced = pii.replace_personal_data(_documents(spark, data_dir), surrogate_key(spark))
+    return replaced.select("doc_id", "text", _count("entities").alias("n_entities"), "entities")
+
+
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where it names MIT, Apache 2 or CC BY-NC."""
     base = F.filter("matches", lambda match: match["name"].isin(*_BASE_PHRASES))
@@ -66,6 +109,12 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine for every row whose id is divisible by 50."""
+    vectors = read_table_as_stored(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     single_spaced = F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")
@@ -78,6 +127,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_as_stored(spark, data_dir, "documents")
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("bigint")
 
