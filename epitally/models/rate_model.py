@@ -1,7 +1,5 @@
 """A Poisson model of the case rate."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,10 +8,10 @@ from epitally.operators.rates import population_strata
 from epitally.scaling.limits import collect_small
 from epitally.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 FACTORS = ("year", "age_band", "sex", "province")
-_MAX_SWEEPS = 10_000
+
+# The fit ends once every label's fitted total is this close and rounding stops further progress.
+_TOLERANCE = 1e-10
 
 
 def fit_rate_model(df: DataFrame, population: DataFrame, register: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def _multipliers(cells: list[Row]) -> list[tuple[str, str, float | None]]:
         for factor, own in zip(FACTORS, labels)
     ]
     cases, residents = np.array([(cell.cases, cell.residents) for cell in cells], dtype=float).T
-    effects = _fit_proportionally(cases, residents, codes)
+    effects = _maximum_likelihood(cases, residents, codes)
     return [("base", "base", float(np.prod([effect[0] for effect in effects])))] + [
         (factor, label, float(value / effect[0]) if effect[0] else None)
         for factor, own, effect in zip(FACTORS, labels, effects)
@@ -52,24 +50,40 @@ def _multipliers(cells: list[Row]) -> list[tuple[str, str, float | None]]:
     ]
 
 
-def _fit_proportionally(
+def _maximum_likelihood(
     cases: np.ndarray, residents: np.ndarray, codes: list[np.ndarray]
 ) -> list[np.ndarray]:
-    """Scale the labels of one factor after another until all reproduce their observed totals.
+    """The effects of each factor's labels under which every label has its observed total.
 
-    Every step raises the likelihood. The Newton steps of Spark's generalised linear regression
-    don't, and diverge when one mistyped count outweighs all others.
+    Newton steps settle factors that are nearly confounded, where scaling one factor at a time would
+    creep. The scaling in between keeps small labels exact beside a huge, mistyped count.
     """
     observed = [np.bincount(code, cases) for code in codes]
     effects, fitted = [np.ones_like(totals) for totals in observed], residents.copy()
-    for _ in range(_MAX_SWEEPS):
-        before = fitted.copy()
+    design = np.hstack([np.eye(len(totals))[code] for code, totals in zip(codes, observed)])
+    bounds = np.cumsum([len(totals) for totals in observed])[:-1]
+    previous = np.inf
+    while True:
         for code, totals, effect in zip(codes, observed, effects):
-            step = totals / np.where(totals > 0, np.bincount(code, fitted), 1)
-            effect *= step
-            fitted *= step[code]
-        if np.allclose(fitted, before, rtol=1e-13, atol=0):
-            break
-    else:
-        log.warning("The rate model has not settled; the data may have no finite fit")
-    return effects
+            ratio = totals / np.where(totals > 0, np.bincount(code, fitted), 1)
+            effect *= ratio
+            fitted *= ratio[code]
+        error = np.max(np.abs((cases - fitted) @ design) / np.maximum(cases @ design, 1))
+        if not error > _TOLERANCE and not error < previous / 2:
+            return effects
+        previous, step = error, _newton_step(cases, fitted, design)
+        fitted *= np.exp(design @ step)
+        for effect, part in zip(effects, np.split(step, bounds)):
+            effect *= np.exp(part)
+
+
+def _newton_step(cases: np.ndarray, fitted: np.ndarray, design: np.ndarray) -> np.ndarray:
+    """A step in the logarithms of the effects, halved until it does not lower the likelihood."""
+    weights = np.sqrt(fitted)
+    scales = np.sqrt(np.maximum(fitted @ design, 1))
+    residuals = (cases - fitted) / np.where(weights > 0, weights, 1)
+    step = np.linalg.lstsq(weights[:, None] * design / scales, residuals, rcond=1e-12)[0] / scales
+    step /= max(1, np.abs(step).max())
+    while cases @ (design @ step) < fitted @ np.expm1(design @ step):
+        step /= 2
+    return step

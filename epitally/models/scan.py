@@ -4,22 +4,21 @@ Spark adds up the reports and scores every zone over every run of months. The sa
 repeated on simulated maps, spread over tasks, to see how high chance alone would score.
 """
 
-import math
 from collections import defaultdict
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from epitally.models.scan_significance import chance_scores
 from epitally.operators.geography import border_links, region_months
-from epitally.scaling.limits import collect_small
+from epitally.scaling.joins import broadcast_if_small
+from epitally.scaling.limits import collect_small, shuffle_partitions
 from epitally.scaling.scratch import checkpoint
-from epitally.scaling.tasks import side_by_side
 from epitally.sources.tables import small_table
 
 _ZONE = ["centre", "radius"]
-_RANKED = "cluster_rank int, centre string, radius int, regions array<string>, p_value double"
+_ZONES = "centre string, radius int, regions array<string>"
+_RANKED = f"cluster_rank int, {_ZONES}, p_value double"
 
 Zone = tuple[str, int]
 
@@ -28,7 +27,7 @@ def space_time_scan(
     df: DataFrame,
     population: DataFrame,
     borders: DataFrame,
-    max_radius: int = 2,
+    max_radius: int | None = None,
     max_months: int | None = None,
     replicates: int = 999,
     alpha: float = 0.05,
@@ -36,37 +35,41 @@ def space_time_scan(
 ) -> DataFrame:
     """Neighbouring regions and runs of months with more cases than their population predicts.
 
-    A zone is a ``centre`` and the regions up to ``radius`` borders away. A run lasts up to
-    ``max_months``, by default half of all months. A zone is expected to have its residents' share
-    of each month's cases, so a rise everywhere is no cluster. Clusters are ranked by
-    ``log_likelihood_ratio`` and share no region. The ``p_value`` allows for having searched all
-    zones and runs, and ``is_significant`` compares it with ``alpha``.
+    A zone is a ``centre`` and the regions up to ``radius`` borders away. Every zone of the map is
+    searched over every run of months, unless ``max_radius`` or ``max_months`` narrow that. A zone
+    is expected to have its residents' share of each month's cases, so a rise everywhere is no
+    cluster. Clusters are ranked by ``log_likelihood_ratio`` and share no region. The ``p_value``
+    allows for having searched all zones and runs, and ``is_significant`` compares it with ``alpha``.
 
-    Cases arrive several to a report, which makes totals vary more than Poisson counts do. So the
-    simulated maps place clumps of ``dispersion`` cases. Only positive counts are used. A grossly
-    mistyped one can still make a cluster of its own, so look at the count outliers first.
+    Cases arrive several to a report, at times thousands, which makes totals vary far more than
+    Poisson counts do. So the simulated maps place whole reports, with the counts they really have.
+    Only positive counts are used.
     """
     spark = df.sparkSession
-    regions = region_months(population).select("region").distinct()
-    cells, members = side_by_side(
-        spark,
-        lambda: checkpoint(_expected_cells(df, population)),
-        lambda: checkpoint(_zone_members(regions, borders, max_radius)),
-    )
+    places = region_months(population).withColumn("month", F.expr("year * 12 + report_month - 1"))
+    keys = ["region", "year", "report_month"]
+    reported = df.where("cases > 0").groupBy(*keys, "cases").agg(F.count("*").alias("n_reports"))
+    sizes = checkpoint(places.join(reported, keys, "left"))
+    cells = checkpoint(_expected_cells(sizes))
     grid = collect_small(cells, "region months")
-    all_cases = sum(cell.cases for cell in grid)
-    dispersion = math.fsum(cell.squares for cell in grid) / all_cases if all_cases else 1.0
-    max_months = max_months or max(len({cell.month for cell in grid}) // 2, 1)
-    zones = defaultdict(list)
-    for centre, radius, region in sorted(collect_small(members, "regions in scan zones")):
-        zones[centre, radius].append(region)
-
-    candidates = checkpoint(_best_runs(cells, members, max_months, all_cases))
+    links = collect_small(border_links(borders), "borders")
+    zones = _zones({cell.region for cell in grid}, links, max_radius)
+    members = small_table(spark, [(*zone, zones[zone]) for zone in zones], _ZONES)
+    members = members.repartition(shuffle_partitions(df), *_ZONE)
+
+    candidates = checkpoint(_best_runs(cells, members, max_months))
     clusters = _without_overlap(collect_small(candidates, "scan zones"), zones)
-    trial = (list(zones.values()), dispersion, max_months, replicates, seed)
-    maxima = chance_scores(spark, grid, *trial) if clusters else []
+    histogram = sizes.dropna().groupBy("month", "cases").agg(F.sum("n_reports"))
+    histogram = sorted(collect_small(histogram, "different counts in a month"))
+    trial = (grid, histogram, list(zones.values()), max_months, replicates, seed)
+    maxima = chance_scores(spark, *trial) if clusters else []
+
+    def p_value(score: float) -> float:
+        # A map that scores the same counts against the cluster, however the sums were rounded.
+        return (1 + sum(high >= score * (1 - 1e-9) for high in maxima)) / (1 + replicates)
+
     ranked = [
-        (rank, *zone, zones[zone], (1 + sum(high >= score for high in maxima)) / (1 + replicates))
+        (rank, *zone, zones[zone], p_value(score))
         for rank, (zone, score) in enumerate(clusters, 1)
     ]
     return (
@@ -83,7 +86,6 @@ def space_time_scan(
             "expected",
             "observed / expected AS ratio",
             "score AS log_likelihood_ratio",
-            f"{dispersion}D AS dispersion",
             "p_value",
         )
         .withColumn("is_significant", F.col("p_value") <= alpha)
@@ -91,59 +93,60 @@ def space_time_scan(
     )
 
 
-def _expected_cells(df: DataFrame, population: DataFrame) -> DataFrame:
-    """``cases``, their sum of ``squares`` and the ``expected`` cases per region and month."""
-    keys = ["region", "year", "report_month"]
-    reported = (
-        df.where("cases > 0")
-        .groupBy(*keys)
-        .agg(F.expr("sum(cases) AS cases"), F.expr("sum(double(cases) * cases) AS squares"))
-    )
-    month = Window.partitionBy("year", "report_month")
+def _expected_cells(sizes: DataFrame) -> DataFrame:
+    """The ``cases`` and ``expected`` cases per region and month, and the month's ``total``."""
+    month = Window.partitionBy("month")
     rate = F.sum("cases").over(month) / F.sum("residents").over(month)
     return (
-        region_months(population)
-        .join(reported, keys, "left")
-        .fillna(0, ["cases", "squares"])
-        .withColumn("expected", rate * F.col("residents"))
-        .withColumn("month", F.expr("year * 12 + report_month - 1"))
-        .select("region", "month", "cases", "squares", "expected")
+        sizes.groupBy("region", "month", "residents")
+        .agg(F.expr("coalesce(sum(cases * n_reports), 0) AS cases"))
+        .withColumns({"expected": rate * F.col("residents"), "total": F.sum("cases").over(month)})
     )
 
 
-def _zone_members(regions: DataFrame, borders: DataFrame, max_radius: int) -> DataFrame:
-    """Each ``region`` that lies within a ``radius`` of a ``centre``, for every radius."""
-    links = border_links(borders).join(regions.toDF("neighbour"), "neighbour")
-    layers = [regions.selectExpr("region AS centre", "0 AS radius", "region")]
-    for _ in range(max_radius):
-        wider = layers[-1].join(links, "region", "left").selectExpr(
-            "centre", "radius + 1 AS radius", "explode(array(region, neighbour)) AS region"
-        )
-        layers.append(wider.dropna().distinct())
-    return reduce(lambda inner, outer: inner.union(outer), layers)
+def _zones(regions: set[str], links: list[Row], max_radius: int | None) -> dict[Zone, list[str]]:
+    """The regions of each zone. Of zones with the same regions, the smallest radius stands."""
+    neighbours = defaultdict(set)
+    for link in links:
+        neighbours[link.region] |= {link.neighbour} & regions
+    zones, radius = {}, 0
+    growing = {centre: frozenset([centre]) for centre in sorted(regions)}
+    while growing and (max_radius is None or radius <= max_radius):
+        wider = {}
+        for centre, inside in growing.items():
+            zones.setdefault(inside, (centre, radius))
+            if (grown := inside.union(*(neighbours[region] for region in inside))) != inside:
+                wider[centre] = grown
+        growing, radius = wider, radius + 1
+    return {zone: sorted(inside) for inside, zone in zones.items()}
 
 
-def _best_runs(cells: DataFrame, members: DataFrame, max_months: int, all_cases: int) -> DataFrame:
-    """Each zone's run of months with the highest ``score``, if any has more cases than expected."""
-    outside = f"{all_cases}L - observed"
-    score = f"""observed * ln(observed / expected)
-        + coalesce(({outside}) * ln(try_divide({outside}, {all_cases}L - expected)), 0)"""
+def _best_runs(cells: DataFrame, members: DataFrame, max_months: int | None) -> DataFrame:
+    """Each zone's run of months with the highest ``score``, if any has more cases than expected.
+
+    Monthly totals are taken as given, so a zone is set against the rest of the map in those months.
+    """
+    score = """observed * ln(observed / expected)
+        + coalesce((total - observed) * ln(try_divide(total - observed, total - expected)), 0)"""
+    measures = ("observed", "expected", "total")
     so_far = Window.partitionBy(*_ZONE).orderBy("month")
     # A run is the difference between the running sums at its end and just before its start.
-    start = F.expr("struct(month, sum_cases - cases AS cases, sum_expected - expected AS expected)")
+    start = F.struct("month", *(F.expr(f"sum_{name} - {name} AS {name}") for name in measures))
+    reach = so_far.rangeBetween(1 - max_months, 0) if max_months else so_far
     return (
-        members.join(cells, "region")
+        members.withColumn("region", F.explode("regions"))
+        .join(broadcast_if_small(cells), "region")
         .groupBy(*_ZONE, "month")
-        .agg(F.sum("cases").alias("cases"), F.sum("expected").alias("expected"))
-        .withColumns({f"sum_{name}": F.sum(name).over(so_far) for name in ("cases", "expected")})
-        .withColumn("starts", F.collect_list(start).over(so_far.rangeBetween(1 - max_months, 0)))
+        .agg(F.sum("cases"), F.sum("expected"), F.max("total"))
+        .toDF(*_ZONE, "month", *measures)
+        .withColumns({f"sum_{name}": F.sum(name).over(so_far) for name in measures})
+        .withColumn("starts", F.collect_list(start).over(reach))
         .withColumn("start", F.explode("starts"))
         .selectExpr(
             *_ZONE,
             "start.month AS first",
             "month AS last",
-            "sum_cases - start.cases AS observed",
-            "sum_expected - start.expected AS expected",
+            *(f"sum_{name} - start.{name} AS {name}" for name in measures),
         )
         .where("observed > expected * (1 + 1e-9) AND expected > 0")
         .withColumn("score", F.expr(score))
@@ -156,7 +159,7 @@ def _best_runs(cells: DataFrame, members: DataFrame, max_months: int, all_cases:
 def _without_overlap(runs: list[Row], zones: dict[Zone, list[str]]) -> list[tuple[Zone, float]]:
     """Zones and scores from the highest down, less those that share a region with one before."""
     taken, clusters = set(), []
-    # Of zones with the same regions, the smallest radius stands, whatever the order of summing.
+    # Of zones with the same score, the smallest radius stands, whatever the order of summing.
     for run in sorted(runs, key=lambda run: (-float(f"{run.score:.9e}"), run.radius, run.centre)):
         zone = (run.centre, run.radius)
         if taken.isdisjoint(zones[zone]):

@@ -1,6 +1,6 @@
 """How high the space-time scan scores by chance: Monte Carlo replicates, spread over tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -13,71 +13,99 @@ from epitally.scaling.tasks import task_function
 def chance_scores(
     spark: SparkSession,
     cells: list[Row],
+    histogram: list[tuple[int, int, int]],
     zones: list[list[str]],
-    dispersion: float,
-    max_months: int,
+    max_months: int | None,
     replicates: int,
     seed: int,
 ) -> list[float]:
-    """The highest score on each of ``replicates`` maps whose cases fall by population alone.
+    """The highest score on each of ``replicates`` maps whose reports fall by population alone.
 
-    ``cells`` give the ``expected`` cases per ``region`` and ``month``. Each month's cases are
-    placed in clumps of ``dispersion``. A replicate has its own seed, whichever task draws it.
+    ``cells`` give the ``expected`` cases per ``region`` and ``month``, and ``histogram`` the number
+    of reports for each month and count. A replicate has its own seed, whichever task draws it.
     """
     column = {region: i for i, region in enumerate(sorted({cell.region for cell in cells}))}
-    members = np.array([column[region] for zone in zones for region in zone])
-    zone_starts = np.cumsum([0, *map(len, zones[:-1])])
-    # A gap in the calendar need not be longer than the longest run.
+    in_zone = np.zeros((len(column), len(zones)), bool)
+    for i, zone in enumerate(zones):
+        in_zone[[column[region] for region in zone], i] = True
+    # A gap in the calendar matters only if runs are limited, and need not be longer than they are.
     months = sorted({cell.month for cell in cells})
-    steps = (min(later - earlier, max_months) for earlier, later in pairwise(months))
+    steps = (min(later - earlier, max_months or 1) for earlier, later in pairwise(months))
     row = dict(zip(months, accumulate(steps, initial=0)))
     expected = np.zeros((row[months[-1]] + 1, len(column)))
     for cell in cells:
-        expected[row[cell.month], column[cell.region]] = cell.expected / dispersion
+        expected[row[cell.month], column[cell.region]] = cell.expected
+    reports = np.array([(row[month], count, n) for month, count, n in histogram])
 
-    layout = spark.sparkContext.broadcast((expected, members, zone_starts))
+    layout = spark.sparkContext.broadcast((expected, reports, in_zone))
     simulated = spark.range(replicates).mapInPandas(
         lambda batches: _simulate(batches, *layout.value, max_months, seed), "score double"
     )
-    return [score * dispersion for (score,) in simulated.collect()]
+    return [score for (score,) in simulated.collect()]
 
 
 @task_function
 def _simulate(
     batches: Iterator[pd.DataFrame],
     expected: np.ndarray,
-    members: np.ndarray,
-    zone_starts: np.ndarray,
-    max_months: int,
+    reports: np.ndarray,
+    in_zone: np.ndarray,
+    max_months: int | None,
     seed: int,
 ) -> Iterator[pd.DataFrame]:
+    draw_map = _map_drawer(expected, reports)
+    highest_score = _searcher(expected, in_zone.astype(float), max_months or len(expected))
+    for batch in batches:
+        maps = (draw_map(np.random.default_rng([seed, replicate])) for replicate in batch["id"])
+        yield pd.DataFrame({"score": [highest_score(cases) for cases in maps]})
+
+
+def _map_drawer(expected: np.ndarray, reports: np.ndarray) -> Callable:
+    """A function that puts each report into a region of its month and adds up the cases.
+
+    Reports with a common count are dealt out together, so the work does not grow with their number.
+    """
     monthly = expected.sum(axis=1, keepdims=True)
     shares = expected / np.where(monthly > 0, monthly, 1)
-    clumps = np.ceil(monthly - 1e-6).astype(np.int64)
-    total = clumps.sum()
-
-    def runs(by_region: np.ndarray) -> np.ndarray:
-        by_zone = np.add.reduceat(by_region[:, members], zone_starts, axis=1)
-        so_far = np.pad(by_zone.cumsum(axis=0, dtype=float), ((1, 0), (0, 0)))
-        return np.concatenate([so_far[n:] - so_far[:-n] for n in range(1, max_months + 1)]).ravel()
-
-    due = runs(shares * clumps)
-    variance = due * (1 - due / total)
-    per_deviation = 1 / np.sqrt(np.where(variance > 1e-12, variance, np.inf))
-
-    def scores(drawn: np.ndarray, which: np.ndarray) -> np.ndarray:
-        inside, outside = drawn[which], total - drawn[which]
-        rest = outside * np.log(np.maximum(outside, 1) / (total - due[which]))
-        return inside * np.log(inside / due[which]) + rest
-
-    def highest_score(replicate: int) -> float:
-        drawn = runs(np.random.default_rng([seed, replicate]).multinomial(clumps.ravel(), shares))
-        excess = (drawn - due) * per_deviation
-        if excess.max() <= 0:
-            return 0.0
-        # No score exceeds its squared standardised excess, so few runs can beat the likeliest one.
-        to_beat = max(scores(drawn, excess.argmax()), 0.0)
-        return scores(drawn, np.flatnonzero(excess > np.sqrt(to_beat))).max(initial=to_beat)
+    is_common = reports[:, 2] > expected.shape[1]
+    months, counts, sizes = reports[is_common].T
+    rare_months, rare_counts = np.repeat(reports[~is_common, :2], reports[~is_common, 2], axis=0).T
+    # The cells of all months laid end to end, each month taking a stretch of length 1.
+    edges = (np.minimum(shares.cumsum(axis=1), 1) + np.arange(len(shares))[:, None]).ravel()[:-1]
 
-    for batch in batches:
-        yield pd.DataFrame({"score": [highest_score(replicate) for replicate in batch["id"]]})
+    def draw(random: np.random.Generator) -> np.ndarray:
+        cells = np.searchsorted(edges, rare_months + random.random(len(rare_months)), "right")
+        cases = np.bincount(cells, rare_counts, expected.size).reshape(expected.shape)
+        np.add.at(cases, months, counts[:, None] * random.multinomial(sizes, shares[months]))
+        return cases
+
+    return draw
+
+
+def _searcher(expected: np.ndarray, in_zone: np.ndarray, max_months: int) -> Callable:
+    """A function from a map of cases to the highest score of any zone and run."""
+    lengths = range(1, min(max_months, len(expected)) + 1)
+
+    def runs(by_region: np.ndarray, zones: np.ndarray = in_zone) -> Iterator[np.ndarray]:
+        so_far = np.pad(np.einsum("mr,rz->mz", by_region.cumsum(axis=0), zones), ((1, 0), (0, 0)))
+        return (so_far[n:] - so_far[:-n] for n in lengths)
+
+    # Per length of run: the cases expected in each zone and outside it, and their deviation.
+    layers = []
+    for inside, total in zip(runs(expected), runs(expected, np.ones((len(in_zone), 1)))):
+        variance = inside * (total - inside) / np.maximum(total, 1)
+        deviation = np.sqrt(np.where(variance > 1e-9 * total, variance, np.inf))
+        layers.append((inside, total - inside, deviation))
+
+    def highest_score(cases: np.ndarray) -> float:
+        best = 1e-12
+        for excess, (inside, outside, deviation) in zip(runs(cases - expected), layers):
+            # No score exceeds its squared standardised excess, so few runs can beat the best yet.
+            hopeful = excess > np.sqrt(best) * deviation
+            if hopeful.any():
+                due = np.array([inside[hopeful], outside[hopeful]])
+                seen = np.round(due + [excess[hopeful], -excess[hopeful]])
+                best = max(best, (seen * np.log(np.maximum(seen, 1) / due)).sum(axis=0).max())
+        return best
+
+    return highest_score

@@ -19,7 +19,17 @@ from epitally.models.scan import space_time_scan
 from epitally.models.trends import forecast_months
 from epitally.plans import inputs, models
 from epitally.schema import AGE_ORDER, SEXES
-from tests.support import FEMALE, MALE, assert_rows, corrections, data_dir, reports, rows, table
+from tests.support import (
+    FEMALE,
+    MALE,
+    assert_rows,
+    check_all,
+    corrections,
+    data_dir,
+    reports,
+    rows,
+    table,
+)
 
 CELLS = list(product(AGE_ORDER, SEXES))
 RESIDENTS = [1000, 3000, 1000, 2000, 1000, 2000, 5000, 1000, 1000, 3000]
@@ -93,6 +103,19 @@ def test_the_rate_model_reproduces_the_total_of_every_label(spark, largest):
     assert first_labels == {"2021", "0-4", MALE, "P"}
 
 
+@pytest.mark.parametrize("few", [10, 100])
+def test_nearly_confounded_factors_are_fitted_exactly(spark, few):
+    strata = [("A", 2021, 10**6, 1), ("A", 2022, few, 2), ("B", 2021, few, 3), ("B", 2022, 10**6, 6)]
+    records = [{"region": r, "year": y, "cases": n * tenths // 10} for r, y, n, tenths in strata]
+    fitted = fit_rate_model(
+        reports(spark, records),
+        table(spark, "region_population", [(r, y, "25-49", MALE, n) for r, y, n, _ in strata]),
+        table(spark, "region_register", [("A", "P", "city"), ("B", "Q", "city")]),
+    )
+    multiplier = {label: value for _, label, value in rows(fitted)}
+    assert [multiplier[label] for label in ("base", "2022", "Q")] == pytest.approx([0.1, 2, 3], 1e-9)
+
+
 def test_a_rate_model_of_one_stratum_is_its_rate(spark):
     population = table(spark, "region_population", [("A", 2022, "25-49", MALE, 200)])
     official = table(spark, "region_register", [("A", "P", "city")])
@@ -184,23 +207,24 @@ def test_training_sees_neither_later_corrections_nor_copies(spark):
 
 
 def scan(spark, cases, **options):
-    """Scan twelve months of ten regions in a row; ``cases`` is by region and month."""
+    """Scan ten regions in a row; ``cases`` is the reports by region and by month from 2022 on."""
     names = [f"R{i}" for i in range(10)]
     records = [
-        {"region": names[region], "report_month": month + 1}
+        {"region": names[region], "year": 2022 + month // 12, "report_month": month % 12 + 1}
         for (region, month), n in np.ndenumerate(cases)
         for _ in range(n)
     ]
     unused = [{"region": "R0", "cases": -9}, {"region": "R0", "report_month": 13}]
-    strata = [(name, 2022, "0-4", MALE, n) for name, n in zip(names, RESIDENTS)]
+    years = range(2022, 2022 + cases.shape[1] // 12)
+    strata = [(name, year, "0-4", MALE, n) for name, n in zip(names, RESIDENTS) for year in years]
     population = table(spark, "region_population", strata)
     borders = table(spark, "region_borders", list(zip(names, names[1:])))
     found = space_time_scan(reports(spark, records + unused), population, borders, **options)
     return found.orderBy("cluster_rank").collect()
 
 
-def chance_map(seed):
-    return np.random.default_rng(seed).poisson(np.outer(RESIDENTS, np.linspace(1, 3, 12)) / 200)
+def chance_map(seed, months=12):
+    return np.random.default_rng(seed).poisson(np.outer(RESIDENTS, np.linspace(1, 3, months)) / 200)
 
 
 def test_the_scan_finds_a_planted_cluster_with_the_best_score_of_all(spark):
@@ -214,10 +238,11 @@ def test_the_scan_finds_a_planted_cluster_with_the_best_score_of_all(spark):
     regions = [region for row in found for region in row.regions.split("|")]
     assert len(regions) == len(set(regions))
 
-    due, total, scores = np.outer(RESIDENTS, cases.sum(axis=0)) / sum(RESIDENTS), cases.sum(), []
-    for centre, radius, start, length in product(range(10), range(3), range(12), range(1, 7)):
+    due, scores = np.outer(RESIDENTS, cases.sum(axis=0)) / sum(RESIDENTS), []
+    for centre, radius, start, length in product(range(10), range(10), range(12), range(1, 13)):
         window = np.s_[max(centre - radius, 0) : centre + radius + 1, start : start + length]
-        if (o := cases[window].sum()) > (e := due[window].sum()):
+        total = cases[:, start : start + length].sum()
+        if (o := cases[window].sum()) > (e := due[window].sum()) + 1e-6:
             scores.append(o * math.log(o / e) + (total - o) * math.log((total - o) / (total - e)))
     assert first.log_likelihood_ratio == pytest.approx(max(scores))
 
@@ -225,3 +250,27 @@ def test_the_scan_finds_a_planted_cluster_with_the_best_score_of_all(spark):
 def test_the_scan_is_not_fooled_by_chance_or_a_rise_everywhere(spark):
     p_values = [scan(spark, chance_map(seed), replicates=99)[0].p_value for seed in (1, 2, 3, 3)]
     assert min(p_values) > 0.05 and p_values[2] == p_values[3]
+
+
+def test_the_scan_finds_a_long_and_wide_cluster_whole(spark):
+    cases = chance_map(4, months=48)
+    cases[1:8, 3:43] *= 3
+    first = scan(spark, cases, replicates=19)[0]
+    assert (first.centre, first.radius, first.observed) == ("R4", 3, cases[1:8, 3:43].sum())
+    assert (first.first_month, first.last_month) == (date(2022, 4, 1), date(2025, 7, 1))
+
+
+def test_real_counts_scattered_by_population_make_no_clusters(spark):
+    folder = data_dir("sf0.01")
+    real = inputs.reports(spark, folder).where("year = 2022").select("year", "report_month", "cases")
+    real, borders = real.toArrow(), inputs.borders(spark, folder)
+    population = inputs.population(spark, folder).where("estimate_year = 2022 AND residents > 0")
+    names, residents = zip(*rows(population.groupBy("region").sum("residents")))
+
+    def raises_alarm(seed):
+        regions = random.Random(seed).choices(names, residents, k=len(real))
+        scattered = spark.createDataFrame(real.append_column("region", [regions]))
+        found = space_time_scan(scattered, population, borders, replicates=59, seed=seed)
+        return any(row.is_significant for row in found.collect())
+
+    assert sum(alarm.result() for alarm in check_all(raises_alarm, range(20)).values()) <= 3
