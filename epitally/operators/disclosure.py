@@ -39,13 +39,16 @@ def suppress_small_cells(cells: DataFrame, min_shown: int = 5) -> DataFrame:
     return _blank_out(_mark_small(cells, min_shown))
 
 
-def suppress_with_subtotals(cells: DataFrame, min_shown: int = 5) -> DataFrame:
+def suppress_with_subtotals(
+    cells: DataFrame, min_shown: int = 5, spare_zeros: bool = False
+) -> DataFrame:
     """:func:`official_cells` and their subtotals, with no small count left to find by subtraction.
 
     Each year and region is an age-by-sex table with subtotals labelled ``ALL``. Beyond the small
-    entries, the fewest possible are hidden; among equally few, the fewest subtotals and then the
-    smallest counts. A zero, which gives little cover, is hidden only where nothing else will do.
-    The result doesn't say why an entry is hidden.
+    entries, the fewest possible are hidden; among equally few, the fewest zeros, then the fewest
+    subtotals and then the smallest counts. A zero gives little cover, so ``spare_zeros`` hides one
+    only where nothing else will do, even if that hides more. The result doesn't say why an entry is
+    hidden.
 
     Totals over several regions or years are not protected and must not be published alongside.
     """
@@ -58,11 +61,15 @@ def suppress_with_subtotals(cells: DataFrame, min_shown: int = 5) -> DataFrame:
         .agg(F.sum("total_cases").alias("total_cases"))
     )
     marked = _mark_small(entries, min_shown)
-    return _blank_out(marked.groupBy(*table).applyInPandas(_add_cover, marked.schema))
+
+    def covered(entries: pd.DataFrame) -> pd.DataFrame:
+        return _add_cover(entries, spare_zeros)
+
+    return _blank_out(marked.groupBy(*table).applyInPandas(covered, marked.schema))
 
 
 @task_function
-def _add_cover(table: pd.DataFrame) -> pd.DataFrame:
+def _add_cover(table: pd.DataFrame, spare_zeros: bool) -> pd.DataFrame:
     """Hide the cheapest further entries of one table, by dynamic programming over its lines.
 
     In a table three entries wide, none can be worked out exactly when no line and no column has
@@ -73,9 +80,9 @@ def _add_cover(table: pd.DataFrame) -> pd.DataFrame:
         return table
     table = table.sort_values(["age_band", "sex"])
     entries = list(table.itertuples())
-    cheapest = {(0, 0, 0): ((0, 0, 0, 0), ())}
+    cheapest = {(0, 0, 0): ((0, 0, 0, 0, 0), ())}
     for start in range(0, len(entries), 3):
-        options = list(_line_options(entries[start : start + 3]))
+        options = list(_line_options(entries[start : start + 3], spare_zeros))
         reached = {}
         for hidden, (cost, flags) in cheapest.items():
             for pattern, price in options:
@@ -87,12 +94,12 @@ def _add_cover(table: pd.DataFrame) -> pd.DataFrame:
     return table.assign(is_suppressed=[bool(flag) for flag in flags])
 
 
-def _line_options(line: list):
-    """Patterns that cover a line's small entries, priced as (zeros, entries, subtotals, cases)."""
+def _line_options(line: list, spare_zeros: bool):
+    """Patterns that cover a line's small entries, with their costs in order of importance."""
     for pattern in _LINE_PATTERNS:
         if all(flag >= entry.is_suppressed for flag, entry in zip(pattern, line)):
             added = [entry for flag, entry in zip(pattern, line) if flag > entry.is_suppressed]
             zeros = sum(entry.total_cases == 0 for entry in added)
             subtotals = sum(SUBTOTAL in (entry.age_band, entry.sex) for entry in added)
             cases = sum(abs(entry.total_cases) for entry in added)
-            yield pattern, (zeros, len(added), subtotals, cases)
+            yield pattern, (zeros * spare_zeros, len(added), zeros, subtotals, cases)

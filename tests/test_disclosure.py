@@ -71,12 +71,21 @@ def test_no_hidden_entry_follows_from_the_sums(tables):
 def test_fewer_entries_would_not_do(tables):
     for truth, shown in tables:
         small = [i for i, value in enumerate(truth) if 1 <= value <= 4]
-        others = [i for i, value in enumerate(truth) if value and i not in small]
+        others = [i for i in range(len(truth)) if i not in small]
         for size in range(shown.count(None) - len(small)):
             for cover in combinations(others, size):
                 assert recoverable([*small, *cover]) & set(small)
 
 
+@pytest.mark.parametrize("spare_zeros, n_hidden, n_zeros_shown", [(False, 6, 10), (True, 7, 11)])
+def test_sparing_zeros_may_hide_more(spark, spare_zeros, n_hidden, n_zeros_shown):
+    counts = [(0, 1, 9), (1, 0, 4), (2, 0, 1), (2, 1, 1)]
+    records = [{"age_band": AGE_ORDER[a], "sex": SEXES[s], "cases": n} for a, s, n in counts]
+    cells = official_cells(reports(spark, records), register(spark, "A"), Period(2022, 2022))
+    shown = [row.cases for row in suppress_with_subtotals(cells, spare_zeros=spare_zeros).collect()]
+    assert (shown.count(None), shown.count(0)) == (n_hidden, n_zeros_shown)
+
+
 @pytest.mark.parametrize("release", [small_cell_release, complementary_suppression])
 def test_no_written_file_holds_a_small_count(spark, tmp_path, release):
     n_rows = release(spark, data_dir("sf0.001"), out_dir=str(tmp_path)).count()
