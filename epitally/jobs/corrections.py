@@ -13,8 +13,8 @@ from epitally.operators.versions import (
     latest_versions,
     original_versions,
 )
-from epitally.scaling.joins import broadcast_if_small
-from epitally.scaling.pruning import rows_with_ids
+from epitally.scaling.joins import anti_join, broadcast_if_small
+from epitally.scaling.pruning import in_id_ranges, rows_with_ids
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import CASE_COLUMNS, DIMENSIONS
 from epitally.sources.store import Commit, Store
@@ -32,6 +32,9 @@ class CorrectedTable:
     Deletes are kept as versions too. Hence neither repeats, nor order, nor batching change the
     outcome, and as a merge is one commit, a stop leaves the old table or the new one.
 
+    Files hold ranges of report ids. A merge reads only the ranges that its batch touches, and
+    shuffles only about as many stored rows as the batch has.
+
     Without ``keep_totals`` only the reports are kept, until :meth:`compact` is called with it.
     """
 
@@ -74,15 +77,14 @@ class CorrectedTable:
         if not merges:
             return base.read(_VERSIONS)
         newer = self.store.read_all(_VERSIONS, merges)
-        changed = broadcast_if_small(newer.select("report_id"))
-        untouched = base.read(_VERSIONS).join(changed, "report_id", "left_anti")
+        untouched = anti_join(base.read(_VERSIONS), newer.select("report_id"))
         return untouched.unionByName(latest_versions(newer))
 
     def _write_base(self, versions: DataFrame) -> None:
         with self.store.commit(replace=True) as commit:
-            written = _write_versions(commit, versions)
+            _write_versions(commit, versions)
             if self.keep_totals:
-                _write_totals(commit, cell_changes(written))
+                _write_totals(commit, cell_changes(commit.read(_VERSIONS)))
 
     def _merge(self, incoming: DataFrame) -> None:
         """Commit those of the versions, one per report, that outrank the stored ones."""
@@ -95,19 +97,19 @@ class CorrectedTable:
         held = broadcast_if_small(checkpoint(held))
         outranks = F.struct(*PRECEDENCE) > F.struct(*(f"held.{name}" for name in PRECEDENCE))
         winners = incoming.join(held, "report_id", "left").where(F.isnull("held") | outranks)
+        winners = checkpoint(winners)
         if winners.isEmpty():
             return
-        with self.store.commit() as commit:
-            written = _write_versions(commit, winners.drop("held"))
+        with self.store.commit(fold=True) as commit:
+            _write_versions(commit, winners.drop("held"))
             if self.keep_totals:
-                losers = written.join(held, "report_id").select("held.*")
-                moves = cell_changes(written).unionByName(cell_changes(losers, sign=-1))
+                losers = winners.where("held IS NOT NULL").select("held.*")
+                moves = cell_changes(winners).unionByName(cell_changes(losers, sign=-1))
                 _write_totals(commit, self.store.read(_TOTALS).unionByName(moves))
 
 
-def _write_versions(commit: Commit, versions: DataFrame) -> DataFrame:
-    commit.write(_VERSIONS, versions.sortWithinPartitions("report_id"))
-    return commit.read(_VERSIONS)
+def _write_versions(commit: Commit, versions: DataFrame) -> None:
+    commit.append(_VERSIONS, versions, arrange=lambda rows: in_id_ranges(rows, "report_id"))
 
 
 def _write_totals(commit: Commit, parts: DataFrame) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.scaling.bloom import with_may_match
 from epitally.scaling.hot_keys import SALT, HotKeys
 from epitally.scaling.limits import fits_broadcast
 
@@ -15,9 +16,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that match some row of the stored or checkpointed ``keys``, which may repeat."""
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return rows.join(keys, keys.columns, "left_semi")
+    """The ``rows`` that match the one column of the stored or checkpointed ``keys``.
+
+    Keys may repeat. If they are too many to broadcast, only the rows that pass their Bloom filter
+    are shuffled, so the cost follows the keys rather than the rows.
+    """
+    (key,) = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    suspects = with_may_match(rows, keys, key).where("may_match").drop("may_match")
+    return suspects.join(keys.distinct(), key, "left_semi")
+
+
+def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The opposite of :func:`semi_join`. Rather than shuffle all rows, it reads them twice."""
+    (key,) = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    marked = with_may_match(rows, keys, key)
+    cleared = marked.where("may_match").join(keys.distinct(), key, "left_anti")
+    return marked.where("NOT may_match").unionByName(cleared).drop("may_match")
 
 
 def lookup(

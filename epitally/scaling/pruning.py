@@ -1,5 +1,6 @@
 """Finding a batch's ids in a far larger stored table without reading all of it."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,19 @@ _MAX_BLOCKS = 100_000
 _MAX_RANGES = 16
 
 
+def in_id_ranges(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows so that each written file holds one sorted range of ``key``.
+
+    ``within`` are the columns that the table is partitioned by.
+    """
+    return rows.repartitionByRange(*within, key).sortWithinPartitions(*within, key)
+
+
 def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose whole-number ``key`` occurs in the checkpointed ``batch``.
 
-    The join is preceded by a filter on a few ranges that cover the batch's ids. Where the table's
-    files are sorted by the key, Parquet skips the pages outside them.
+    The join is preceded by a filter on a few ranges that cover the batch's ids. Where the table
+    was written :func:`in_id_ranges`, Parquet skips the files and pages outside them.
     """
     blocks = batch.groupBy(F.shiftright(key, _BLOCK_BITS)).agg(F.min(key), F.max(key))
     spans = sorted((low, high) for _, low, high in blocks.take(_MAX_BLOCKS + 1))

@@ -13,7 +13,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(conf)
 
@@ -22,8 +23,7 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern."""
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return self._paths(self._fs.globStatus(self._path(pattern)))
 
     def make_folder(self, path: str) -> str:
         self._fs.mkdirs(self._path(path))
@@ -33,8 +33,16 @@ class FileSystem:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._paths(self._fs.listStatus(self._path(folder)))
+        return [path.rpartition("/")[2] for path in paths]
+
+    def _paths(self, statuses) -> list[str]:
+        """Fetch all paths from the JVM as one string, as a call for each would take far longer."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -58,6 +66,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Remove a file or folder. It must be one that the library has made in this very run."""
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent``. Whatever is still in it afterwards is removed."""
@@ -65,7 +77,7 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)
 
 
 def require_input(spark: SparkSession, path: str) -> None:

@@ -5,17 +5,19 @@ of a write behind when a job stops. Here every change goes to new folders and co
 empty marker file names it::
 
     <root>/<table>/commit=<id>/...     plain Parquet or CSV
+    <root>/_notices/<number>           tells readers to list the markers again
     <root>/_commits/<id>               written last
 
-A store has one writer at a time. Nothing in it is ever removed by the library:
-:meth:`Store.unused_paths` lists what a retention policy may expire.
+A store has one writer at a time. :meth:`Store.expire` removes superseded commits, but only those
+that the running process wrote. :meth:`Store.unused_paths` lists the rest for a retention policy.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,10 @@ from epitally.functions.columns import quoted
 from epitally.sources.files import FileSystem
 
 _SCHEMA_FILE = "_schema.json"
+_FOLD_EVERY = 8
+
+# The ids of the commits that this process has begun and not yet removed.
+_own_commits: set[str] = set()
 
 
 class Store:
@@ -35,44 +41,55 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self._commits: list[Commit] = []
 
     def commits(self) -> list["Commit"]:
-        """All finished commits, oldest first."""
-        markers = self.files.names(f"{self.root}/_commits")
-        return [Commit(self, name) for name in markers if name[0].isdigit()]
+        """All finished commits, oldest first. They are listed again only after another's write."""
+        known = self._commits
+        if not known or self.files.exists(self._notice(known[-1].number + 1)) or known[-1].is_gone():
+            markers = self.files.names(f"{self.root}/_commits")
+            self._commits = [Commit(self, name) for name in markers if name[0].isdigit()]
+        return list(self._commits)
 
     def has(self, label: str) -> bool:
         """Whether a commit has this label, which makes a repeated batch easy to skip."""
         return _path_safe(label) in {commit.label for commit in self.commits()}
 
     @contextmanager
-    def commit(self, label: str = "", replace: bool = False) -> Iterator["Commit"]:
+    def commit(
+        self, label: str = "", replace: bool = False, fold: bool = False
+    ) -> Iterator["Commit"]:
         """Write tables that become visible together when the block ends without an error.
 
-        With ``replace``, the commit takes the place of all earlier ones.
+        With ``replace``, the commit takes the place of all earlier ones. With ``fold``, every 8th
+        commit takes that of the last 8, every 64th that of the last 64 and so on, so that only a
+        few are live however many were made. Growing tables then need :meth:`Commit.append`.
         """
-        last = self.commits()[-1:]
-        number = last[0].number + 1 if last else 1
-        kind = "replace" if replace else "add"
+        live = _live(self.commits())
+        number = live[-1].number + 1 if live else 1
+        folded = _due_for_folding(live, number) if fold and live and not replace else []
+        kind = "replace" if replace else f"fold{folded[0].first_number}" if folded else "add"
         parts = (f"{number:09d}", kind, uuid.uuid4().hex[:12], _path_safe(label))
-        builds_on = last[0] if last and not replace else None
-        commit = Commit(self, "-".join(filter(None, parts)), builds_on)
+        builds_on = live[-1] if live and not replace else None
+        commit = Commit(self, "-".join(filter(None, parts)), builds_on, folded)
+        _own_commits.add(commit.id)
         yield commit
-        if self.commits()[-1:] != last:
+        if self.commits()[-1:] != live[-1:]:
             raise ConcurrentCommitError(f"Another writer has changed {self.root}")
+        self.files.make_folder(f"{self._notice(number)}/{commit.id}")
         self.files.write_text(commit.marker, "")
+        self._commits = [*self._commits, Commit(self, commit.id)]
 
     def newest(self) -> "Commit":
         """The last finished commit."""
         return self.live_commits()[-1]
 
     def live_commits(self) -> list["Commit"]:
-        """The last commit that replaced everything, and those after it."""
-        commits = self.commits()
-        if not commits:
+        """The commits whose place no later one has taken, oldest first."""
+        live = _live(self.commits())
+        if not live:
             raise FileNotFoundError(f"Nothing has been stored in {self.root}")
-        start = max((i for i, commit in enumerate(commits) if commit.replaces), default=0)
-        return commits[start:]
+        return live
 
     def read(self, table: str) -> DataFrame:
         """A table that every commit writes in full: its newest version."""
@@ -94,38 +111,63 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """What replaced and failed commits have left, but nothing that may still be in writing."""
-        live = self.live_commits()
+        return sorted(self._left_behind(self.live_commits()))
+
+    def expire(self, grace_commits: int = 0) -> None:
+        """Remove the :meth:`unused_paths` that this process wrote.
+
+        What a reader could have opened during the last ``grace_commits`` commits stays.
+        """
+        commits = self.commits()
+        live_then = _live(commits[: max(0, len(commits) - grace_commits)])
+        unused = self._left_behind(live_then) if live_then else {}
+        expired = {commit for commit in unused.values() if commit.id in _own_commits}
+        for path in (path for path, commit in unused.items() if commit in expired):
+            self.files.remove(path)
+        for commit in expired:
+            if self.files.names(self._notice(commit.number)) == [commit.id]:
+                self.files.remove(self._notice(commit.number))
+            _own_commits.discard(commit.id)
+        self._commits = [commit for commit in commits if commit not in expired]
+
+    def _left_behind(self, live: list["Commit"]) -> dict[str, "Commit"]:
         paths = {commit.marker: commit for commit in self.commits()}
         for table in self.files.names(self.root):
-            for name in self.files.names(f"{self.root}/{table}"):
+            for name in [] if table.startswith("_") else self.files.names(f"{self.root}/{table}"):
                 if name.startswith("commit="):
                     commit = Commit(self, name.removeprefix("commit="))
                     paths[commit.path(table)] = commit
         in_use = set(live)
-        return sorted(
-            path
+        return {
+            path: commit
             for path, commit in paths.items()
             if commit not in in_use and commit.number <= live[-1].number
-        )
+        }
+
+    def _notice(self, number: int) -> str:
+        return f"{self.root}/_notices/{number:09d}"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One change to a store. Its id reads ``<number>-<add|replace>-<random>[-<label>]``."""
+    """One change to a store. Its id reads ``<number>-<add|replace|foldN>-<random>[-<label>]``."""
 
     store: Store
     id: str
     builds_on: "Commit | None" = field(default=None, compare=False)
+    folded: Sequence["Commit"] = field(default=(), compare=False)
 
-    @property
+    @cached_property
     def number(self) -> int:
         return int(self.id.split("-")[0])
 
-    @property
-    def replaces(self) -> bool:
-        return self.id.split("-")[1] == "replace"
+    @cached_property
+    def first_number(self) -> int:
+        """The number of the first commit that this one stands for."""
+        kind = self.id.split("-")[1]
+        return int({"add": self.number, "replace": 0}.get(kind, kind.removeprefix("fold")))
 
-    @property
+    @cached_property
     def label(self) -> str:
         return "-".join(self.id.split("-")[3:])
 
@@ -133,6 +175,9 @@ class Commit:
     def marker(self) -> str:
         return f"{self.store.root}/_commits/{self.id}"
 
+    def is_gone(self) -> bool:
+        return not self.store.files.exists(self.marker)
+
     def holds(self, table: str) -> bool:
         return self.store.files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
 
@@ -152,6 +197,18 @@ class Commit:
         schema = StructType(list(columns.values()))
         self.store.files.write_text(f"{self.path(table)}/{_SCHEMA_FILE}", schema.json())
 
+    def append(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows to a table, along with those of any commits that this one folds in."""
+        if self.folded:
+            df = self.store.read_all(table, self.folded).unionByName(df, allowMissingColumns=True)
+        self.write(table, arrange(df), partition_by)
+
     def schema(self, table: str) -> StructType:
         text = self.store.files.read_text(f"{self.path(table)}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
@@ -161,5 +218,21 @@ class Commit:
         return self.store.read_all(table, [self])
 
 
+def _live(commits: list[Commit]) -> list[Commit]:
+    live = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].first_number:
+            live.append(commit)
+    return live[::-1]
+
+
+def _due_for_folding(live: list[Commit], number: int) -> list[Commit]:
+    """The commits that the next one folds in. The first, which holds the base, is never one."""
+    span = 1
+    while (number - live[0].number) % (span * _FOLD_EVERY) == 0:
+        span *= _FOLD_EVERY
+    return [commit for commit in live[1:] if commit.number > number - span]
+
+
 def _path_safe(label: str) -> str:
     return quote(label, safe="").replace("~", "%7E").replace("%", "~")

@@ -14,8 +14,9 @@ from epitally.sources.store import Commit, Store
 from epitally.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
-
-_STATE_PARTITIONS = 4
+STATE_PARTITIONS = 4
+# A reader may go on with a version of a stream's table for at least this many further commits.
+GRACE_COMMITS = 100
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
@@ -38,25 +39,32 @@ def start(
 ) -> StreamingQuery:
     """Call ``apply`` with the new or changed rows of every batch.
 
-    After a stop the last batch may come again, so ``apply`` must not count it twice.
+    After a stop the last batch may come again, so ``apply`` must not count it twice. From time to
+    time, the query removes what it has itself written and since superseded.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        apply(batch, batch_no)
+        if (batch_no + 1) % GRACE_COMMITS == 0:
+            store.expire(GRACE_COMMITS)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(apply)
+        .foreachBatch(apply_and_tidy)
         .start()
     )
 
 
-def small_state(spark: SparkSession) -> AbstractContextManager:
-    """Queries started in this block keep their state in a few partitions.
+def state_in(spark: SparkSession, partitions: int) -> AbstractContextManager:
+    """Queries first started in this block keep their state in so many partitions, for good.
 
     A query copies the session's shuffle width when it starts. That suits a shuffle of all reports,
     but would give a few thousand sums thousands of state stores to commit in every batch.
     """
-    return setting(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return setting(spark, "spark.sql.shuffle.partitions", partitions)
 
 
 def upsert(commit: Commit, table: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.loading import CASES
 from epitally.operators.versions import corrected_versions, original_versions
 from epitally.scaling.joins import broadcast_if_small
-from epitally.scaling.pruning import rows_with_ids
+from epitally.scaling.pruning import in_id_ranges, rows_with_ids
 from epitally.scaling.scratch import checkpoint
 from epitally.sources.store import Store
 from epitally.streaming.batches import start
@@ -26,8 +26,8 @@ def keep_reports(reports: DataFrame, store: Store, interval: str | None = None)
             ids = checkpoint(batch.select("report_id"))
             seen = rows_with_ids(store.read_all(CASES).select("report_id"), ids, "report_id")
             new = new.join(broadcast_if_small(checkpoint(seen)), "report_id", "left_anti")
-        with store.commit() as commit:
-            commit.write(CASES, new.sortWithinPartitions("year", "report_id"), ["year"])
+        with store.commit(fold=True) as commit:
+            commit.append(CASES, new, ["year"], lambda rows: in_id_ranges(rows, "report_id", ["year"]))
 
     return start(reports, store, append, interval)
 

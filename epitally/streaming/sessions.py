@@ -2,17 +2,19 @@
 
 Spark's session windows either drop late rows or emit every session in every batch. Here a batch
 appends only what it changes: the sessions it makes with ``sign`` 1, and those that they swallow
-with ``sign`` -1.
+with ``sign`` -1. Changes are filed under each month that their session touches, and a batch reads
+only the months that it has rows in.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epitally.functions.months import clock_seconds
 from epitally.scaling.joins import broadcast_if_small
+from epitally.scaling.limits import collect_small
 from epitally.scaling.scratch import checkpoint
-from epitally.sources.store import Store
+from epitally.sources.store import Commit, Store
 from epitally.streaming.batches import start
 
 _CHANGES = "session_changes"
@@ -36,8 +38,8 @@ def keep_sessions(
             pieces = checkpoint(pieces)
             nearby = _sessions_near(store.read_all(_CHANGES), pieces, gap_minutes)
             pieces = pieces.unionByName(nearby.withColumn("sign", F.lit(-1)))
-        with store.commit(label) as commit:
-            commit.write(_CHANGES, _changes(pieces, gap_minutes))
+        with store.commit(label, fold=True) as commit:
+            _file_changes(commit, _changes(pieces, gap_minutes))
 
     rows = reports.where("facility_id IS NOT NULL").select("facility_id", "submitted_at", "cases")
     return start(rows, store, merge, interval)
@@ -51,7 +53,19 @@ def read_sessions(store: Store) -> DataFrame:
 def compact_sessions(store: Store) -> None:
     """Replace the changes so far by the sessions they leave. Run it while the query is stopped."""
     with store.commit(store.newest().label, replace=True) as commit:
-        commit.write(_CHANGES, read_sessions(store).withColumn("sign", F.lit(1)))
+        _file_changes(commit, read_sessions(store).withColumn("sign", F.lit(1)))
+
+
+def _months(margin_minutes: int = 0) -> Column:
+    """One row for each month that a session, lengthened by a margin at both ends, touches."""
+    margin = f"INTERVAL {margin_minutes:d} MINUTES"
+    ends = (F.expr(f"first_at - {margin}"), F.expr(f"last_at + {margin}"))
+    return F.explode(F.sequence(*(F.year(end) * 12 + F.month(end) - 1 for end in ends)))
+
+
+def _file_changes(commit: Commit, changes: DataFrame) -> None:
+    filed = changes.withColumn("month", _months())
+    commit.append(_CHANGES, filed, ["month"], lambda rows: rows.hint("rebalance", "month"))
 
 
 def _standing(changes: DataFrame) -> DataFrame:
@@ -82,8 +96,9 @@ def _sessions_near(changes: DataFrame, pieces: DataFrame, gap_minutes: int) -> D
         F.expr(f"min(first_at) - INTERVAL {gap_minutes:d} MINUTES AS earliest"),
         F.expr(f"max(last_at) + INTERVAL {gap_minutes:d} MINUTES AS latest"),
     )
-    recent = changes.where(F.col("last_at") >= reach.agg(F.min("earliest")).scalar())
-    near = recent.join(broadcast_if_small(reach), "facility_id")
+    months = collect_small(pieces.select(_months(gap_minutes)).distinct(), "months in a batch")
+    touched = changes.where(F.col("month").isin([month for (month,) in months]))
+    near = touched.join(broadcast_if_small(reach), "facility_id")
     return _standing(near.where("last_at >= earliest AND first_at <= latest"))
 
 

@@ -16,7 +16,14 @@ from epitally.scaling.tasks import side_by_side
 from epitally.schema import AGE_ORDER, UNMATCHED
 from epitally.sources.deliveries import LISTING_SCHEMA, evenly_packed, file_ids, read_files
 from epitally.sources.store import Store
-from epitally.streaming.batches import FILES_PER_BATCH, small_state, start, upsert, watch_folder
+from epitally.streaming.batches import (
+    FILES_PER_BATCH,
+    STATE_PARTITIONS,
+    start,
+    state_in,
+    upsert,
+    watch_folder,
+)
 
 TOTALS = "totals"
 SUMMARIES = "summaries"
@@ -43,7 +50,7 @@ def keep_delivery_totals(
         if store.commits():
             parts = parts.unionByName(store.read(TOTALS))
         sums = (F.sum(name).alias(name) for name in ("n_rows", "total"))
-        with evenly_packed(spark), store.commit(label) as commit:
+        with evenly_packed(spark), store.commit(label, fold=True) as commit:
             side_by_side(
                 spark,
                 lambda: write_ledger(commit, deliveries),
@@ -55,11 +62,17 @@ def keep_delivery_totals(
     return start(file_ids(listing), store, add, interval)
 
 
-def keep_summaries(reports: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def keep_summaries(
+    reports: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     """Keep ``summaries``: each year's and region's total and dominant age band.
 
     Spark's state holds the sum of each band. Only the summaries of bands that a batch changes are
-    worked out again and upserted.
+    worked out again and upserted. Labels are not cleaned, so data with very many spellings needs
+    more ``state_partitions``.
     """
     key = ["year", "region"]
 
@@ -80,7 +93,7 @@ def keep_summaries(reports: DataFrame, store: Store, interval: str | None = None
             )
             upsert(commit, SUMMARIES, summaries.drop("top"), key)
 
-    with small_state(reports.sparkSession):
+    with state_in(reports.sparkSession, state_partitions):
         return start(breakdown(selectable(reports), "age_band", key), store, update, interval)
 
 
@@ -90,6 +103,7 @@ def keep_intake_windows(
     store: Store,
     days: int = 7,
     interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``windows``: rows and cases submitted per province in ``days`` days from each midnight.
 
@@ -115,5 +129,5 @@ def keep_intake_windows(
             )
             commit.write(WINDOWS, windows)
 
-    with small_state(reports.sparkSession):
+    with state_in(reports.sparkSession, state_partitions):
         return start(condense(dated, "day", "province"), store, update, interval)

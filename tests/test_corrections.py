@@ -5,10 +5,19 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.jobs.corrections import CorrectedTable
 from epitally.schema import CASE_COLUMNS
-from tests.support import assert_rows, corrections, fail_once_before_commit, reports
+from tests.support import (
+    AS_IF_HUGE,
+    assert_rows,
+    corrections,
+    fail_once_before_commit,
+    measured_stages,
+    reports,
+    settings,
+)
 
 
 def random_history(seed):
@@ -90,3 +99,29 @@ def test_a_stop_during_a_merge_leaves_the_old_table(spark, tmp_path, monkeypatch
     assert_holds(table, originals, [])
     table.add_corrections(corrections(spark, changes))
     assert_holds(table, originals, changes)
+
+
+def test_folding_many_merges_changes_nothing(spark, tmp_path):
+    originals, changes = random_history(3)
+    changes.sort(key=lambda change: (change["corrected_at"], change["correction_id"]))
+    table = CorrectedTable(spark, str(tmp_path))
+    table.add_reports(reports(spark, originals))
+    for start in range(0, len(changes), 6):
+        table.add_corrections(corrections(spark, changes[start : start + 6]))
+    table.store.expire()
+    assert len(table.store.commits()) <= 3
+    assert_holds(table, originals, changes)
+
+
+def test_a_merge_and_a_read_shuffle_by_the_size_of_the_batch_not_the_table(spark, tmp_path):
+    def shuffled(size):
+        table = CorrectedTable(spark, f"{tmp_path}/{size}")
+        ids = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(size - 1)))
+        table.add_reports(reports(spark, [{}]).withColumn("report_id", ids))
+        batch = corrections(spark, [{"report_id": i} for i in range(0, size, size // 100)])
+        with settings(spark, AS_IF_HUGE), measured_stages(spark) as stages:
+            table.add_corrections(batch)
+            assert table.reports().count() == size
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled(100_000) < 1.2 * shuffled(10_000) < 5000

@@ -4,6 +4,7 @@ import os
 import random
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -128,13 +129,14 @@ def test_only_changed_summaries_are_upserted(inbox, store, run_with_stops):
     ]
 
 
-def test_small_state_is_not_spread_as_wide_as_the_sessions_shuffles(spark, inbox, store):
+@pytest.mark.parametrize("options, width", [({}, 4), ({"state_partitions": 6}, 6)])
+def test_state_is_not_spread_as_wide_as_the_sessions_shuffles(spark, inbox, store, options, width):
     inbox.deliver({})
     with settings(spark, {"spark.sql.shuffle.partitions": 5000}):
-        query = totals.keep_summaries(inbox.stream, store)
+        query = totals.keep_summaries(inbox.stream, store, **options)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
         query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == width
 
 
 def test_a_row_falls_into_seven_windows_however_late(spark, inbox, store, run_with_stops):
@@ -170,6 +172,28 @@ def test_a_late_row_joins_two_sessions(inbox, store, run_with_stops):
     assert rows(sessions.read_sessions(store)) == expected
 
 
+def test_a_batch_reads_only_the_months_of_its_sessions(inbox, store):
+    def deliver(*times):
+        inbox.deliver(*({"submitted_at": time} for time in times))
+        sessions.keep_sessions(inbox.stream, store).awaitTermination()
+
+    new_year, step = datetime(2022, 1, 1), timedelta(minutes=20)
+    between, early = datetime(2020, 6, 15), datetime(2019, 3, 3)
+    deliver(new_year - step, new_year, between)
+    (untouched,) = Path(store.root).rglob(f"month={2020 * 12 + 5}/part-*")
+    content = untouched.read_bytes()
+    # The file is corrupted on purpose: a batch that read it would fail.
+    untouched.write_bytes(bytes(len(content)))
+    deliver(new_year + step, early)
+    deliver(new_year - 2 * step)
+    untouched.write_bytes(content)
+    assert rows(sessions.read_sessions(store)) == [
+        (1, early, early, 1, 1),
+        (1, between, between, 1, 1),
+        (1, new_year - 2 * step, new_year + step, 4, 4),
+    ]
+
+
 def test_sessions_match_a_pass_over_the_sorted_rows(inbox, store):
     draw = random.Random(0)
     arrivals = [
