@@ -10,7 +10,7 @@ from epitally.operators.aggregates import (
     total_cases,
     yearly_trend,
 )
-from epitally.operators.choices import distinct_regions, distinct_years
+from epitally.operators.choices import distinct_regions, distinct_years, numbered_regions
 from epitally.operators.cleaning import normalize_age_band, prepare, rename_columns
 from epitally.operators.insights import (
     change_vs_previous,
@@ -21,6 +21,7 @@ from epitally.operators.insights import (
     share_of_total,
 )
 from epitally.operators.reports import (
+    chart,
     insight_cards,
     opening_summary,
     region_coverage,
@@ -38,6 +39,7 @@ __all__ = [
     "cases_by_age",
     "cases_by_sex",
     "change_vs_previous",
+    "chart",
     "csv_export",
     "csv_scan",
     "distinct_regions",
@@ -52,6 +54,7 @@ __all__ = [
     "json_export",
     "latest_slice",
     "normalize_age_band",
+    "numbered_regions",
     "opening_summary",
     "order_age_bands",
     "peak_year",

@@ -11,20 +11,31 @@ from pyspark.sql import SparkSession
 
 from epitally import plans
 from epitally.errors import EpitallyError
+from epitally.functions.months import Period
 from epitally.jobs import extracts, loading
 from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.publishing import publish_table
 from epitally.jobs.report import build_report
+from epitally.operators import reports
 from epitally.operators.cleaning import prepare
 from epitally.session import session_builder
 from epitally.sources.deliveries import from_numbered_lines, number_lines
 from epitally.sources.files import require_input
 from epitally.sources.store import Store
 from epitally.streaming import ingest, sessions, totals
-from epitally.streaming.batches import stream_table
+from epitally.streaming.batches import STATE_PARTITIONS, stream_table
 
 Arguments = argparse.Namespace
 
+# The parameters of ready-made queries that can be set, and their options.
+_CHOICES = {
+    "year": "--year",
+    "regions": "--region",
+    "period": "--period",
+    "run_date": "--date",
+    "fmt": "--format",
+}
+
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Build the whole report from a folder of CSV deliveries."""
@@ -55,7 +66,21 @@ def export(spark: SparkSession, args: Arguments) -> None:
     """Write a selection from the clean table as an extract with a dated name."""
     cases = Store(spark, args.input).read_all(loading.CASES)
     options = (args.prefix, args.format, args.date)
-    print(extracts.export_slice(cases, args.year, args.regions, args.output, *options))
+    folder = extracts.selection_folder(args.output, args.format, args.regions)
+    print(extracts.export_slice(cases, args.year, args.regions, folder, *options))
+
+
+def chart(spark: SparkSession, args: Arguments) -> None:
+    """Show the data of one figure for a selection from the clean table."""
+    cases = Store(spark, args.input).read_all(loading.CASES)
+    reports.chart(cases, args.figure, args.year, args.regions).show(100, truncate=False)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Join the clean table's small files, and list the paths that may then be removed."""
+    store = Store(spark, args.input)
+    loading.compact_cases(store)
+    print(*store.unused_paths(), sep="\n")
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -79,56 +104,84 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         return
     if args.keep in ("intake", "corrected") and not args.second_input:
         raise EpitallyError(f"--keep {args.keep} needs --with")
-    reports = stream_table(spark, args.input, "case_reports")
+    arriving = stream_table(spark, args.input, "case_reports")
+    stateful = {"interval": interval, "state_partitions": args.state_partitions}
     if args.keep == "reports":
-        running = ingest.keep_reports(reports, store, interval)
+        running = ingest.keep_reports(arriving, store, interval)
     elif args.keep == "summaries":
-        running = totals.keep_summaries(reports, store, interval)
+        running = totals.keep_summaries(arriving, store, **stateful)
     elif args.keep == "sessions":
-        running = sessions.keep_sessions(reports, store, interval=interval)
+        running = sessions.keep_sessions(arriving, store, interval=interval)
     elif args.keep == "intake":
         register = spark.read.parquet(args.second_input)
-        running = totals.keep_intake_windows(reports, register, store, interval=interval)
+        running = totals.keep_intake_windows(arriving, register, store, **stateful)
     else:
         changes = stream_table(spark, args.second_input, "case_corrections")
         table = CorrectedTable(spark, args.output)
-        running = ingest.keep_corrected(reports, changes, table, interval)
+        running = ingest.keep_corrected(arriving, changes, table, interval)
     running.awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
     require_input(spark, args.input)
-    result = plans.catalogue()[args.name](spark, args.input)
+    function = plans.catalogue()[args.name]
+    chosen = {name: value for name, value in vars(args).items() if name in _CHOICES}
+    if unknown := chosen.keys() - inspect.signature(function).parameters.keys():
+        raise EpitallyError(f"{args.name} takes no {', '.join(sorted(map(_CHOICES.get, unknown)))}")
+    result = function(spark, args.input, **chosen)
     if args.output:
         result = publish_table(result, args.output, args.name)
     result.show(truncate=40)
 
 
+def _period(text: str) -> Period:
+    first, _, last = text.partition("-")
+    return Period(int(first), int(last or first))
+
+
+def _add_query_choices(parser: argparse.ArgumentParser) -> None:
+    description = "Each query has defaults of its own; 'list' shows which choices it takes."
+    group = parser.add_argument_group("choices", description, argument_default=argparse.SUPPRESS)
+    group.add_argument("--year", type=int)
+    regions = group.add_mutually_exclusive_group()
+    regions.add_argument("--region", dest="regions", action="append", help="may be repeated")
+    regions.add_argument("--all-regions", dest="regions", action="store_const", const=None)
+    group.add_argument("--period", type=_period, help="first and last year, such as 2020-2024")
+    group.add_argument("--date", dest="run_date", type=date.fromisoformat, help="of an extract")
+    group.add_argument("--format", dest="fmt", type=str.lower, choices=extracts.WRITERS)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitally", description="Case counts on Spark.")
     parser.add_argument("--log-level", default="ERROR", help="of Spark; default: ERROR")
+    parser.add_argument("--checkpoint-dir", help="a shared folder; default: spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
 
     options = {}
-    for run in (report, load, validate, export, merge, watch, query):
+    for run in (report, load, validate, export, chart, compact, merge, watch, query):
         options[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         options[run].set_defaults(run=run)
         if run is query:
             options[run].add_argument("name", choices=plans.catalogue(), metavar="name")
+        if run is chart:
+            options[run].add_argument("figure", choices=reports.FIGURES)
         options[run].add_argument("input", help="the folder to read")
-        optional = {"nargs": "?"} if run is query else {}
-        options[run].add_argument("output", help="the folder to write to", **optional)
+        if run not in (chart, compact):
+            optional = {"nargs": "?"} if run is query else {}
+            options[run].add_argument("output", help="the folder to write to", **optional)
 
-    for selection in (options[report], options[export]):
+    _add_query_choices(options[query])
+    for selection in (options[report], options[export], options[chart]):
         selection.add_argument("--year", type=int, help="default: the newest")
         selection.add_argument(
             "--region", dest="regions", action="append", help="may be repeated; default: all"
         )
-        selection.add_argument("--format", type=str.lower, choices=extracts.WRITERS, default="csv")
-        selection.add_argument("--prefix", default="cases", help="start of the extract's name")
-        selection.add_argument("--date", type=date.fromisoformat, help="default: today")
+    for extract in (options[report], options[export]):
+        extract.add_argument("--format", type=str.lower, choices=extracts.WRITERS, default="csv")
+        extract.add_argument("--prefix", default="cases", help="start of the extract's name")
+        extract.add_argument("--date", type=date.fromisoformat, help="default: today")
     options[merge].add_argument("--compact", action="store_true", help="rewrite the table after")
     kept = ("delivery-totals", "reports", "summaries", "sessions", "intake", "corrected")
     options[watch].add_argument("--keep", choices=kept, required=True)
@@ -136,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
         "--with", dest="second_input", help="the register (intake) or corrections (corrected)"
     )
     options[watch].add_argument("--interval", help="such as '1 minute'; default: catch up and end")
+    options[watch].add_argument(
+        "--state-partitions", type=int, default=STATE_PARTITIONS, help="for summaries and intake"
+    )
     return parser
 
 
@@ -144,10 +200,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.run is None:
         for name, function in plans.catalogue().items():
-            print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+            taken = (_CHOICES[n] for n in inspect.signature(function).parameters if n in _CHOICES)
+            print(f"{name:27}", inspect.getdoc(function).splitlines()[0], *taken)
         return 0
     logging.basicConfig(format="%(levelname)s: %(message)s")
     builder = session_builder().config("spark.log.level", args.log_level)
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     try:
         args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     except (EpitallyError, FileNotFoundError, FileExistsError) as error:

@@ -1 +1,4 @@
-"""Batch jobs that write: loads, extracts, merges and the report. All are safe to run again."""
+"""Batch jobs that write: loads, extracts, downloads, merges and the report.
+
+Running one again doubles nothing. A dated extract that exists already is refused, not replaced.
+"""

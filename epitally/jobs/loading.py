@@ -4,11 +4,12 @@ import logging
 from collections.abc import Callable
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.cleaning import prepare
 from epitally.operators.intake import case_rows, check_headers, validate_lines
+from epitally.scaling.joins import lookup
 from epitally.scaling.scratch import checkpoint
 from epitally.scaling.tasks import side_by_side
 from epitally.schema import CASE_COLUMNS
@@ -19,12 +20,14 @@ from epitally.sources.deliveries import (
     read_files,
     read_folder,
 )
+from epitally.sources.files import listing_in_batches
 from epitally.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
 
 CASES = "cases"
 LEDGER = "ledger"
+_COMPACTED = "compacted"
 _FILES_IN_WARNING = 10
 
 
@@ -75,12 +78,43 @@ def load_new_files(
     return store
 
 
-def compact_cases(store: Store) -> None:
-    """Rewrite a ``cases`` table that many small commits have added to, and its ledger, as one."""
+def append_reports(store: Store, raw: DataFrame) -> None:
+    """Add raw reports, cleaned, to the ``cases`` table. Repeats are kept."""
+    with store.commit() as commit:
+        commit.write(CASES, prepare(raw), partition_by=["year"])
+
+
+def case_files(store: Store) -> DataFrame:
+    """The ``file``, ``year`` and ``length`` of each data file that the ``cases`` table uses."""
+    folders = [commit.path(CASES) for commit in store.live_commits()]
+    with listing_in_batches(store.spark):
+        listing = store.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    year = F.regexp_extract("path", "/year=([^/]+)/[^/]+$", 1)
+    file = F.col("_metadata.file_path").alias("file")
+    return listing.where(year != "").select(file, year.try_cast("int").alias("year"), "length")
+
+
+def compact_cases(store: Store, file_bytes: int = 256 << 20) -> None:
+    """Rewrite a ``cases`` table that many small commits have added to, and its ledger, as one.
+
+    Each year's files are joined, in the order written, into files of about ``file_bytes``. A table
+    that has not changed since it was compacted stays as it is. See :meth:`Store.expire` for freeing
+    the old files.
+    """
+    if store.newest().label == _COMPACTED:
+        return
+    before = F.sum("length").over(Window.partitionBy("year").orderBy("file")) - F.col("length")
+    target = F.struct("year", F.floor(before / file_bytes)).alias("_target")
+    plan = checkpoint(case_files(store).select(F.col("file").alias("_file"), target))
+    n_files = plan.select("_target").distinct().count()
+
     cases = store.read_all(CASES)
     order = [name for name in ("year", "report_id") if name in cases.columns]
-    with store.commit(replace=True) as commit:
-        commit.write(CASES, cases.sortWithinPartitions(*order), partition_by=["year"])
+    traced = cases.withColumn("_file", F.col("_metadata.file_path"))
+    placed = lookup(traced, plan, ["_file"], "left")
+    joined = placed.repartitionByRange(max(1, n_files), "_target").drop("_file", "_target")
+    with store.commit(_COMPACTED, replace=True) as commit:
+        commit.write(CASES, joined.sortWithinPartitions(*order), partition_by=["year"])
         if store.newest().holds(LEDGER):
             commit.write(LEDGER, store.read_all(LEDGER))
 
@@ -98,7 +132,7 @@ def _write_deliveries(commit: Commit, deliveries: Deliveries) -> None:
 def write_ledger(commit: Commit, deliveries: Deliveries) -> None:
     """Record the outcome of every file's header check, and warn of rejected files."""
     ledger = check_headers(deliveries)
-    commit.write(LEDGER, ledger)
+    commit.append(LEDGER, ledger)
     if skipped := ledger.where("status = 'rejected'").take(_FILES_IN_WARNING):
         examples = "".join(f"\n  {row.file_id} ({row.problem})" for row in skipped)
         log.warning("Skipped files, listed in full in %s:%s", commit.path(LEDGER), examples)

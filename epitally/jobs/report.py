@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from epitally.functions.text import region_caption
 from epitally.jobs.extracts import checked_year, export_name, write_extract, writer_for
-from epitally.jobs.loading import write_ledger
-from epitally.operators.choices import distinct_regions, distinct_years
+from epitally.jobs.loading import CASES, load_folder
+from epitally.operators.choices import distinct_years, numbered_regions
 from epitally.operators.cleaning import condense
-from epitally.operators.intake import case_rows
 from epitally.operators.reports import insight_cards, report_panels
 from epitally.operators.slicing import Regions, filter_slice
 from epitally.scaling.scratch import checkpoint
 from epitally.scaling.tasks import side_by_side
 from epitally.schema import DIMENSIONS
-from epitally.sources.deliveries import evenly_packed, read_folder
 from epitally.sources.store import Store
 
 
@@ -46,30 +44,27 @@ def build_report(
 ) -> Report:
     """Report on the CSV deliveries in ``input_dir``; by default on the newest year and all regions.
 
-    ``<out_dir>/choices`` gets the years and regions on offer and the ledger of files. If the
-    selection has no rows, the job then stops with :class:`~epitally.errors.EmptySliceError`.
-    Otherwise ``<out_dir>/report`` gets the panels, the caption, the cards and the extract.
-
-    The lines are parsed once for the cells behind all figures, and once for the extract.
+    The lines are parsed once, into the table by year and the ledger of files in ``<out_dir>/clean``.
+    ``<out_dir>/choices`` gets the years and regions on offer. If the selection has no rows, the job
+    then stops with :class:`~epitally.errors.EmptySliceError`. Otherwise ``<out_dir>/report`` gets
+    the panels, the caption, the cards and the extract, for which only its year is read.
     """
     writer_for(fmt)
-    deliveries = read_folder(spark, input_dir)
-    with evenly_packed(spark):
-        cells = checkpoint(condense(case_rows(deliveries, keep_extras=False), *DIMENSIONS))
+    cases = load_folder(spark, input_dir, f"{out_dir}/clean").read(CASES)
+    cells = checkpoint(condense(cases, *DIMENSIONS))
     with Store(spark, f"{out_dir}/choices").commit(replace=True) as choices:
         side_by_side(
             spark,
-            lambda: write_ledger(choices, deliveries),
             lambda: choices.write("years", distinct_years(cells)),
-            lambda: choices.write("regions", distinct_regions(cells)),
+            lambda: choices.write("regions", numbered_regions(cells)),
         )
 
     year = checked_year(cells, year, regions)
     offered, name = choices.read("regions"), export_name(prefix, year, run_date)
-    with evenly_packed(spark), Store(spark, f"{out_dir}/report").commit(replace=True) as report:
+    with Store(spark, f"{out_dir}/report").commit(replace=True) as report:
 
         def export() -> None:
-            rows = filter_slice(case_rows(deliveries), year, regions).drop("file_id")
+            rows = filter_slice(cases, year, regions).drop("file_id")
             write_extract(rows, report.path("extract"), name, fmt)
 
         side_by_side(

@@ -1,6 +1,6 @@
 """Which facilities reported in which months, to tell fewer cases from fewer reports.
 
-Each facility's reports are reduced to one bit per month before anything is shuffled.
+Each facility's reports are reduced to one bit or sum per month before anything is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from epitally.functions.measures import percent
 from epitally.functions.months import Period, has_month
 
+_IS_OPEN = """(opened_on IS NULL OR opened_on <= month_start)
+    AND (closed_on IS NULL OR closed_on >= last_day(month_start))"""
+
 
 def _dated_reports(df: DataFrame, period: Period) -> DataFrame:
     in_period = df.where(F.isnotnull("facility_id") & period.holds_report())
@@ -36,8 +39,7 @@ def reporting_completeness(
         facilities.join(attendance, "facility_id", "left")
         .withColumn("month_no", F.explode(period.all_months()))
         .withColumn("month_start", period.month_start("month_no"))
-        .where("opened_on IS NULL OR opened_on <= month_start")
-        .where("closed_on IS NULL OR closed_on >= last_day(month_start)")
+        .where(_IS_OPEN)
         .groupBy("region", "month_start")
         .agg(
             F.count("*").alias("n_expected"),
@@ -66,3 +68,41 @@ def reporting_gaps(df: DataFrame, period: Period, min_months: int = 3) -> DataFr
             "n_months",
         )
     )
+
+
+def missed_cases(df: DataFrame, facilities: DataFrame, period: Period) -> DataFrame:
+    """Per region and year: the cases reported, and those missed while open facilities were silent.
+
+    A silent month is estimated on the straight line between the facility's reported months on either
+    side. With only one of them it takes that value, and with neither 0. Null and negative counts are
+    no report.
+    """
+    point = F.struct("month_no", "value")
+    series = (
+        _dated_reports(df.where("cases >= 0"), period)
+        .groupBy("facility_id", "month_no")
+        .agg(F.sum("cases").alias("value"))
+        .groupBy("facility_id")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+    )
+    # Each stretch runs from just after one reported month up to the next, or to an end of time.
+    stretch = f"sequence(coalesce(a.month_no, -1) + 1, coalesce(z.month_no, {period.n_months}))"
+    on_line = "a.value + (month_no - a.month_no) / (z.month_no - a.month_no) * (z.value - a.value)"
+    estimate = f"IF(is_reported, 0, coalesce({on_line}, a.value, z.value, 0))"
+    return (
+        facilities.join(series, "facility_id", "left")
+        .withColumn("i", F.expr("explode(sequence(0, coalesce(array_size(points), 0)))"))
+        .withColumns({"a": F.expr("get(points, i - 1)"), "z": F.expr("get(points, i)")})
+        .withColumn("month_no", F.explode(F.expr(stretch)))
+        .withColumn("month_start", period.month_start("month_no"))
+        .withColumn("is_reported", F.expr("month_no <=> z.month_no"))
+        .where(f"month_no < {period.n_months} AND (is_reported OR {_IS_OPEN})")
+        .groupBy("region", F.year("month_start").alias("year"))
+        .agg(
+            F.expr("count_if(is_reported) AS n_reported"),
+            F.expr("count_if(NOT is_reported) AS n_missing"),
+            F.expr("sum(IF(is_reported, z.value, 0)) AS reported_cases"),
+            F.expr(f"sum({estimate}) AS missed_cases"),
+        )
+        .withColumn("adjusted_cases", F.expr("reported_cases + missed_cases"))
+    )

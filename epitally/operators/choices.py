@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.cleaning import condense
-from epitally.scaling.limits import collect_small
 from epitally.scaling.ordering import in_sequence
 from epitally.scaling.scratch import checkpoint
 
@@ -17,7 +16,15 @@ def distinct_years(df: DataFrame) -> DataFrame:
 
 
 def distinct_regions(df: DataFrame) -> DataFrame:
-    """Each ``region`` spelling and its ``position`` in the list: null first, then by code point."""
+    """Each ``region`` spelling that occurs: null first, then by code point."""
+    return df.select("region").distinct().orderBy("region")
+
+
+def numbered_regions(df: DataFrame) -> DataFrame:
+    """:func:`distinct_regions` with each one's ``position`` in the list.
+
+    Spellings can be too many for one task to number, so they are checkpointed and counted at once.
+    """
     listed = in_sequence(checkpoint(df.select("region").distinct()), [], ["region"])
     return listed.selectExpr("region", "CAST(position AS INT) AS position").orderBy("position")
 
@@ -25,13 +32,13 @@ def distinct_regions(df: DataFrame) -> DataFrame:
 def slice_row_counts(df: DataFrame) -> DataFrame:
     """Rows and cases for every year and region on offer, also where the two never meet."""
     cells = checkpoint(condense(df, "year", "region"))
-    years = collect_small(cells.select("year").dropna().distinct(), "distinct years")
-    every_year = f"CAST(array({', '.join(str(row.year) for row in years)}) AS ARRAY<INT>)"
+    every_year = cells.agg(F.collect_set("year")).scalar()
     offered = (
         cells.select("region")
         .dropna()
         .distinct()
-        .selectExpr(f"explode({every_year}) AS year", "region", "0L AS cases", "0L AS n_rows")
+        .withColumn("years", every_year)
+        .selectExpr("explode(years) AS year", "region", "0L AS cases", "0L AS n_rows")
     )
     return (
         offered.unionByName(cells.dropna(subset=["year", "region"]))

@@ -14,13 +14,12 @@ from epitally.functions.csv_text import (
 )
 from epitally.operators.cleaning import prepare
 from epitally.scaling.joins import lookup
+from epitally.scaling.limits import collect_small
 from epitally.schema import CASE_COLUMNS, SOURCE_COLUMNS
 from epitally.sources.deliveries import Deliveries
 
-MAX_EXTRA_COLUMNS = 50
-
 # Names that the library's own tables use, which a delivered column must not take over.
-_RESERVED = (*CASE_COLUMNS, "file_id", "other_columns", "commit", "")
+_RESERVED = (*CASE_COLUMNS, "file_id", "commit", "")
 
 # Column types from narrowest to widest.
 _TYPES = ("int", "bigint", "double", "string")
@@ -68,29 +67,23 @@ def case_rows(deliveries: Deliveries, keep_extras: bool = True) -> DataFrame:
     """One clean row per line of every file with a good header.
 
     Empty and missing fields are null, and so are a year or a count that is not a whole number.
-    With ``keep_extras``, other columns come along as text under their lower-case names. Should
-    there be more than ``MAX_EXTRA_COLUMNS``, the rarer ones go into ``other_columns`` as JSON.
+    With ``keep_extras``, every other column comes along as text under its lower-case name.
     """
     layouts = _layouts(deliveries).where("problem IS NULL")
     extras = _extra_names(layouts) if keep_extras else []
-    columns, others = [*SOURCE_COLUMNS, *extras[:MAX_EXTRA_COLUMNS]], ["file_id"]
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        by_name = "map_from_arrays(names, transform(names, (_, i) -> nullif(get(fields, i), '')))"
-        rest = f"map_filter({by_name}, (name, text) -> name NOT IN ({sql_texts(columns)}))"
-        others.append(f"to_json({rest}) AS other_columns")
-    return prepare(_bind(deliveries, layouts, columns, *others))
+    return prepare(_bind(deliveries, layouts, [*SOURCE_COLUMNS, *extras], "file_id"))
 
 
 def _extra_names(layouts: DataFrame) -> list[str]:
-    """The commonest other column names: one more than get a column, if there are that many."""
-    commonest = (
+    """The other column names of all files, in the order in which headers have them."""
+    places = (
         layouts.selectExpr("posexplode(names) AS (place, name)")
         .where(f"name NOT IN ({sql_texts(SOURCE_COLUMNS)})")
         .groupBy("name")
-        .agg(F.count("*").alias("n_files"), F.min("place").alias("place"))
-        .orderBy(F.desc("n_files"), "place", "name")
+        .agg(F.min("place").alias("place"))
+        .select("place", "name")
     )
-    return [row.name for row in commonest.take(MAX_EXTRA_COLUMNS + 1)]
+    return [name for _, name in sorted(collect_small(places, "column names"))]
 
 
 def validate_lines(deliveries: Deliveries) -> DataFrame:

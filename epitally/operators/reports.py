@@ -24,6 +24,8 @@ from epitally.operators.slicing import (
 )
 from epitally.schema import AGE_ORDER
 
+FIGURES = ("age", "sex", "trend")
+
 
 def headline_figures(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Reduce :func:`~epitally.operators.aggregates.margins` to one summary row per ``keys``.
@@ -133,7 +135,26 @@ def region_coverage(
     )
 
 
-def report_panels(df: DataFrame, year: int, regions: Regions = None) -> DataFrame:
+def chart_order(figure: str) -> list[Column]:
+    """The order of display for entries with a ``label`` and ``year``, by the column ``figure``."""
+    rank = (
+        F.when(F.col(figure) == "age", label_rank("label", AGE_ORDER))
+        .when(F.col(figure) == "sex", label_rank("label"))
+        .otherwise(F.col("year"))
+    )
+    return [rank, F.col("label")]
+
+
+def chart(df: DataFrame, figure: str, year: int | None = None, regions: Regions = None) -> DataFrame:
+    """The entries of one of the :data:`FIGURES`; by default for the newest year and all regions."""
+    if figure not in FIGURES:
+        raise ValueError(f"Unknown figure {figure!r}; choose from {', '.join(FIGURES)}")
+    panels = report_panels(df, newest_year(df) if year is None else year, regions)
+    entries = panels.where(F.col("panel") == figure).select("position", "label", "total", "pct")
+    return entries.orderBy("position")
+
+
+def report_panels(df: DataFrame, year: int | Column, regions: Regions = None) -> DataFrame:
     """The data behind every tile and chart of one selection; no rows if it is empty.
 
     Panels ``total`` and ``regions`` hold one figure each, ``age`` and ``sex`` the year's breakdowns
@@ -161,16 +182,11 @@ def report_panels(df: DataFrame, year: int, regions: Regions = None) -> DataFram
         .withColumn("has_slice", F.expr("max(in_slice) OVER ()"))
         .where("has_slice")
     )
-    display_rank = (
-        F.when(F.expr("panel = 'age'"), label_rank("label", AGE_ORDER))
-        .when(F.expr("panel = 'sex'"), label_rank("label"))
-        .otherwise(F.col("year"))
-    )
     panel = Window.partitionBy("panel")
     has_share = F.expr("panel IN ('age', 'sex')")
     competes = F.isnotnull("total") & (has_share | F.isnotnull("year"))
     place = F.row_number().over(panel.orderBy(competes.desc(), F.desc("total"), "position"))
-    position = F.row_number().over(panel.orderBy(display_rank, "label"))
+    position = F.row_number().over(panel.orderBy(*chart_order("panel")))
     return entries.withColumn("position", position).select(
         "panel",
         "position",

@@ -9,6 +9,7 @@ from epitally.functions.measures import percent, sum_or_zero
 from epitally.operators.aggregates import margins
 from epitally.operators.cleaning import condense
 from epitally.operators.slicing import filter_regions, selectable
+from epitally.scaling.scratch import checkpoint
 from epitally.schema import AGE_ORDER, DIMENSIONS, UNMATCHED, WORKING_AGE_BANDS
 
 # The cross table's column for each official age band, youngest first.
@@ -96,10 +97,11 @@ def change_contributions(df: DataFrame, before: int, after: int) -> DataFrame:
     two_years = filter_regions(df.where(year.isin(before, after))).withColumns(
         {"total_before": F.when(year == before, cases), "total_after": F.when(year == after, cases)}
     )
-    deltas = (
+    deltas = checkpoint(
         margins(two_years, [], measures=["total_before", "total_after"])
         .fillna(0)
         .withColumn("delta", F.expr("total_after - total_before"))
     )
-    change = F.sum("delta").over(Window.partitionBy("dimension"))
+    # The margins of any one dimension add up to the whole change.
+    change = deltas.where("dimension = 'sex'").agg(F.sum("delta")).scalar()
     return deltas.withColumn("pct_of_change", F.try_divide("delta", change) * 100)

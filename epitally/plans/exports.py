@@ -20,8 +20,6 @@ from epitally.schema import DIMENSIONS
 from epitally.sources import flat_files
 from epitally.sources.tables import read_table_as_stored
 
-_READERS = {"csv": flat_files.read_csv_export, "json": flat_files.read_json_export}
-
 
 def build_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all reports, renamed and repaired, as a table partitioned by year."""
@@ -58,7 +56,7 @@ def export_slice(
     out_dir = out_dir or new_folder(spark, "extract")
     path = extracts.export_slice(rows, year, regions, out_dir, prefix, fmt, run_date)
     name = F.lit(path.rsplit("/", 1)[1]).alias("export_name")
-    return _READERS[fmt.lower()](spark, path, rows.schema).select(name, "*")
+    return extracts.READERS[fmt.lower()](spark, path, rows.schema).select(name, "*")
 
 
 def export_slice_csv(
@@ -66,10 +64,11 @@ def export_slice_csv(
     data_dir: str,
     year: int = FOCUS_YEAR,
     regions: Regions = FOCUS_REGIONS,
+    run_date: date | None = RUN_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export the rows of the standing report's selection as CSV under a dated name."""
-    return export_slice(spark, data_dir, year, regions, "csv", out_dir=out_dir)
+    return export_slice(spark, data_dir, year, regions, "csv", run_date=run_date, out_dir=out_dir)
 
 
 def export_slice_json(
@@ -77,10 +76,11 @@ def export_slice_json(
     data_dir: str,
     year: int = STUDY_PERIOD.last_year,
     regions: Regions = None,
+    run_date: date | None = RUN_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export one year's rows for all regions as JSON Lines under a dated name."""
-    return export_slice(spark, data_dir, year, regions, "json", out_dir=out_dir)
+    return export_slice(spark, data_dir, year, regions, "json", run_date=run_date, out_dir=out_dir)
 
 
 def export_all_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

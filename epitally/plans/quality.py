@@ -65,6 +65,14 @@ def reporting_gaps(spark: SparkSession, data_dir: str, period: Period = STUDY_PE
     return attendance.reporting_gaps(inputs.reports(spark, data_dir), period)
 
 
+def estimate_missed_cases(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Each region's yearly cases with those added that silent facilities are likely to have had."""
+    facilities = inputs.facilities(spark, data_dir)
+    return attendance.missed_cases(inputs.reports(spark, data_dir), facilities, period)
+
+
 def approx_delay_quantiles(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:

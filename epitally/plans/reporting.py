@@ -54,7 +54,7 @@ def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region spellings to choose from, in ascending order."""
-    return choices.distinct_regions(inputs.reports(spark, data_dir))
+    return choices.numbered_regions(inputs.reports(spark, data_dir))
 
 
 def slice_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,5 +169,6 @@ def summary_by_year(spark: SparkSession, data_dir: str, regions: Regions = None)
 
 def facility_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly summary, trend and peak of every facility that reports."""
-    rows = inputs.reports(spark, data_dir).where("facility_id IS NOT NULL")
-    return reports.summary_by_year(rows, by=["facility_id"])
+    cells = inputs.cells(spark, data_dir, "facility_id", *DIMENSIONS).dropna(subset="facility_id")
+    # With a facility's cells in one partition, its three breakdowns never pass through a shuffle.
+    return reports.summary_by_year(cells.repartition("facility_id"), by=["facility_id"])

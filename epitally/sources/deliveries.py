@@ -1,16 +1,20 @@
 """Delivered CSV files, each with a header of its own.
 
-Files are read as lines of text, so a large one is split over many tasks, and every line is later
-bound to the header of its file. Records don't span lines.
+Headers are taken from the heads of the files. The files themselves are then read once, as lines of
+text, so a large one is split over many tasks, and every line is later bound to the header of its
+file. Records don't span lines, and a line ends in LF or CR LF.
 """
 
 import re
-import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from epitally.functions.csv_text import split_fields
 from epitally.scaling.joins import lookup
 from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.scratch import checkpoint
+from epitally.scaling.tasks import task_function
 from epitally.schema import BYTE_ORDER_MARK, SOURCE_COLUMNS
 from epitally.session import setting
 from epitally.sources.files import listing_in_batches, require_input
@@ -28,6 +33,8 @@ from epitally.sources.tables import small_table
 # their content is not selected.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_HEAD_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -67,19 +74,17 @@ def from_numbered_lines(lines: DataFrame) -> Deliveries:
 
 def read_folder(spark: SparkSession, folder: str) -> Deliveries:
     """Deliveries from all files in and below ``folder``. A file's ``file_id`` is its URI."""
-    lines = _folder_lines(spark, folder)
-    return _without_headers(lines, _find_headers(_with_serial(lines)))
+    # Listed first, so that a file that arrives meanwhile is left out whole.
+    files = list_folder(spark, folder)
+    return _deliveries(files, _folder_lines(spark, folder))
 
 
 def read_files(spark: SparkSession, uris: Sequence[str]) -> Deliveries:
     """Deliveries from the files with these URIs, as :func:`file_ids` gives them."""
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
     with listing_in_batches(spark):
-        lines = _text_lines(spark.read.text(paths))
-    # An empty line after each file's own, so that a file without any is seen and rejected too.
-    blanks = [(uri, "", sys.maxsize) for uri in uris]
-    ends = small_table(spark, blanks, "file_id string, line_text string, serial bigint").coalesce(1)
-    return _without_headers(lines, _find_headers(_with_serial(lines).union(ends)))
+        lines = _text_lines(spark.read.text(paths, lineSep="\n"))
+    return _deliveries(small_table(spark, [(uri,) for uri in uris], "file_id string"), lines)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +118,7 @@ def number_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     require_input(spark, folder)
-    text = spark.read.text(folder, recursiveFileLookup=True)
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     if text.isEmpty():
         raise FileNotFoundError(f"Input not found: there are no files in {folder}")
     return _text_lines(text)
@@ -123,7 +128,7 @@ def _text_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS block",
-        "value AS line_text",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
@@ -142,48 +147,47 @@ def _checked_headers(first_lines: DataFrame) -> DataFrame:
     return checkpoint(named.withColumn("problem", F.expr(f"nullif({faults}, '')")))
 
 
-def _with_serial(lines: DataFrame) -> DataFrame:
-    """Give the lines of each file's first block, which one task reads, a rising ``serial``."""
-    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
-    return numbered.selectExpr("file_id", "line_text", "IF(block = 0, serial, NULL) AS serial")
-
-
-def _find_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header and its number of ``copies``, in one pass that shuffles no data lines.
-
-    Only a line that names a source column can be a usable header. Such lines are counted by their
-    text, all others together, and a file's header is the group that holds its first line.
-    """
-    telltale = "(?i)" + "|".join(name for name in SOURCE_COLUMNS if "_" in name)
-    candidate = f"IF(contains(line_text, '_') AND line_text RLIKE '{telltale}', line_text, NULL)"
-    first_lines = (
-        lines.groupBy("file_id", F.expr(f"{candidate} AS header"))
-        .agg(F.min("serial").alias("serial"), F.count("*").alias("copies"))
-        .groupBy("file_id")
-        .agg(F.expr("min_by(struct(header, copies), serial) AS first"))
-        .select("file_id", "first.*")
-    )
-    with evenly_packed(lines.sparkSession):
-        return _checked_headers(first_lines)
-
+def _deliveries(files: DataFrame, lines: DataFrame) -> Deliveries:
+    marked = lines.mapInArrow(_mark_first_lines, "file_id string, line_text string, first boolean")
+    headers = _checked_headers(files.mapInArrow(_read_heads, "file_id string, header string"))
+    if headers.where("header IS NULL").count():
+        # Only Spark can open these files, and it cannot stop after a file's first line.
+        first_lines = marked.where("first").selectExpr("file_id", "line_text AS header")
+        headers = _checked_headers(files.join(first_lines, "file_id", "left"))
+    data_lines = marked.where("NOT first AND line_text != ''").drop("first")
+    return Deliveries(headers, fits_broadcast(headers), data_lines)
 
-def _without_headers(lines: DataFrame, headers: DataFrame) -> Deliveries:
-    """Drop every line that has its header's text, and put all but one back as data.
 
-    Unlike a line's place in its task, its text doesn't change if the files are split differently
-    the next time that they are read.
-    """
-    few_headers = fits_broadcast(headers)
-    data_lines = (
-        lookup(lines, headers.select("file_id", "header"), ["file_id"], is_small=few_headers)
-        .where("line_text != '' AND line_text IS DISTINCT FROM header")
-        .select("file_id", "line_text")
-    )
-    # Counted out by thousands, to keep the arrays short.
-    repeated_headers = (
-        headers.where("header IS NOT NULL AND copies > 1")
-        .withColumn("start", F.expr("explode(sequence(2, copies, 1000))"))
-        .withColumn("copy_no", F.expr("explode(sequence(start, least(start + 999, copies)))"))
-        .select("file_id", "header")
-    )
-    return Deliveries(headers, few_headers, data_lines.union(repeated_headers))
+@task_function
+def _read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heads = pa.array([_first_line(uri) for uri in batch["file_id"].to_pylist()], pa.string())
+        yield batch.append_column("header", heads)
+
+
+def _first_line(uri: str) -> str | None:
+    """The line that a file begins with, or None if Arrow cannot reach or decode the file."""
+    head = bytearray()
+    try:
+        files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        with files.open_input_stream(path) as stream:
+            while b"\n" not in head[-_HEAD_BYTES:] and (more := stream.read(_HEAD_BYTES)):
+                head += more
+    except (OSError, pa.ArrowException):
+        return None
+    line = head.partition(b"\n")[0].removesuffix(b"\r")
+    return None if uri.endswith((".deflate", ".snappy")) else line.decode(errors="replace")
+
+
+@task_function
+def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark where a task begins to read the first block of a file, however the files are split."""
+    begun = set()
+    for batch in batches:
+        first = np.zeros(len(batch), bool)
+        rows = np.flatnonzero(batch["block"].to_numpy() == 0)
+        runs = pc.run_end_encode(batch["file_id"].take(rows))
+        for file_id, start in zip(runs.values.to_pylist(), [0, *runs.run_ends.to_pylist()]):
+            first[rows[start]] = file_id not in begun
+            begun.add(file_id)
+        yield batch.select(["file_id", "line_text"]).append_column("first", pa.array(first))

@@ -89,3 +89,28 @@ def test_query(spark, run, tmp_path):
     assert "2023" in run("query", "distinct_years", data_dir("sf0.001"), tmp_path)
     assert Store(spark, str(tmp_path)).read("distinct_years").columns == ["year", "position"]
     assert "Input not found" in run("query", "distinct_years", tmp_path / "nowhere", status=1)
+
+
+def test_several_formats_and_selections_can_be_exported_on_one_day(run, inbox, tmp_path):
+    run("load", inbox, tmp_path / "table")
+    choices = [[], ["--format", "json"], ["--region", "A"]]
+    folders = {run("export", tmp_path / "table", tmp_path / "out", *words) for words in choices}
+    assert len(folders) == 3 and len({folder.rsplit("/", 1)[1] for folder in folders}) == 1
+
+
+def test_compact_then_chart(run, inbox, tmp_path):
+    run("load", inbox, tmp_path)
+    assert "/cases/commit=000000001-add-" in run("compact", tmp_path)
+    assert "|0-4  |5    |100.0|" in run("chart", "age", tmp_path)
+    assert "2021" not in run("chart", "trend", tmp_path, "--year", 2022, "--region", "B")
+
+
+def test_a_query_takes_its_period_year_and_regions(spark, run, tmp_path):
+    recent = raw_table(spark, "case_reports", [{"year": 2024, "cases": 777}])
+    write_parquet(recent, tmp_path / "case_reports.parquet")
+    write_parquet(register(spark, "A"), tmp_path / "region_register.parquet")
+    assert "777" in run("query", "monthly_series", tmp_path, "--period", "2024-2024")
+    for regions in (["--all-regions"], ["--region", "A"]):
+        assert "777" in run("query", "slice_summary", tmp_path, "--year", 2024, *regions)
+    assert "_20250102" in run("query", "export_slice", tmp_path, "--date", "2025-01-02")
+    assert "takes no --year" in run("query", "monthly_series", tmp_path, "--year", 1, status=1)

@@ -1,9 +1,10 @@
 """Loading, validating and reporting on folders of CSV files. Broken lines are broken on purpose."""
 
 import csv
+import gzip
 import io
-import json
 import random
+import zlib
 from datetime import date
 
 import pytest
@@ -16,7 +17,7 @@ from epitally.operators import intake
 from epitally.schema import CASE_COLUMNS
 from epitally.sources.deliveries import from_numbered_lines, number_lines, read_folder
 from epitally.sources.tables import small_table
-from tests.support import assert_rows, ordered, rows, settings
+from tests.support import assert_rows, measured_stages, ordered, rows, settings
 
 HEADER = "tahun,nama_kabupaten_kota,kelompok_umur,jenis_kelamin,jumlah_kasus"
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 1}
@@ -122,12 +123,37 @@ def test_extra_columns_are_kept_under_distinct_names(spark, inbox, tmp_path):
     assert extras == {"year_c6": "a", "n.b `x`": "b", "id": "c", "id_c9": "d", "_c10": "e"}
 
 
-def test_extra_columns_beyond_the_limit_are_kept_as_json(spark, inbox):
-    names = [f"x{i}" for i in range(intake.MAX_EXTRA_COLUMNS + 2)]
-    deliver(inbox, "a.csv", ",".join([HEADER, *names]), ",".join(["2022,A,0-4,L,1", *names]))
+def test_any_number_of_extra_columns_is_kept_however_files_are_grouped(spark, inbox, tmp_path):
+    for name in "ab":
+        extras = [f"{name}{i}" for i in range(60)]
+        deliver(inbox, name, ",".join([HEADER, *extras]), ",".join(["2022,A,0-4,L,1", *extras]))
+    singly, together = (
+        loading.load_new_files(spark, str(inbox), f"{tmp_path}/{n}", n).read_all(loading.CASES)
+        for n in (1, 10)
+    )
+    assert sorted(singly.dtypes) == sorted(together.dtypes) and len(together.columns) == 126
+    assert rows(singly.select(together.columns)) == rows(together)
+
+
+def test_a_lone_carriage_return_ends_no_line(spark, inbox):
+    deliver(inbox, "a.csv", HEADER, '2022,"A\rB",0-4,L,1', "", end="\r\n")
     loaded = intake.case_rows(read_folder(spark, str(inbox)))
-    row = loaded.drop("file_id", *CASE_COLUMNS).first().asDict()
-    assert json.loads(row.pop("other_columns")) | row == dict(zip(names, names))
+    assert rows(loaded.select("region", "cases")) == [("A\rB", 1)]
+
+
+def test_compressed_files_and_very_long_headers_are_read(spark, inbox):
+    text = f"{'x' * 10_000},{HEADER}\n,2022,A,0-4,L,1\n".encode()
+    for name, packed in {"csv": bytes, "gz": gzip.compress, "deflate": zlib.compress}.items():
+        (inbox / f"a.{name}").write_bytes(packed(text))
+    assert rows(intake.case_rows(read_folder(spark, str(inbox))).select("cases")) == [(1,)] * 3
+
+
+@pytest.mark.parametrize("load", [loading.load_folder, loading.load_new_files])
+def test_a_delivery_is_read_once(spark, inbox, tmp_path, load):
+    deliver(inbox, "a b%.csv", HEADER, *["2022,A,0-4,L,1"] * 10_000)
+    with measured_stages(spark) as stages:
+        load(spark, str(inbox), f"{tmp_path}/out")
+    assert 10_000 < sum(stage.inputRecords() for stage in stages) < 10_100
 
 
 def test_missing_input_is_a_plain_error(spark, inbox, tmp_path):
@@ -223,4 +249,4 @@ def test_the_report_defaults_to_the_newest_year_and_all_regions(spark, five_regi
 def test_an_empty_selection_stops_after_the_choices(spark, five_regions, tmp_path):
     with pytest.raises(EmptySliceError):
         build_report(spark, five_regions, f"{tmp_path}/out", 2021, ["B"])
-    assert [path.name for path in (tmp_path / "out").iterdir()] == ["choices"]
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"clean", "choices"}

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import epitally as et
-from epitally.plans import catalogue, inputs, reporting
-from tests.support import AS_IF_HUGE, data_dir, physical_plan, settings
+from epitally.plans import analysis, catalogue, inputs, reporting
+from epitally.sources.tables import read_table
+from tests.support import AS_IF_HUGE, data_dir, measured_stages, physical_plan, settings
 
 SINGLE_SCAN = [
     "age_sex_crosstab",
@@ -25,7 +27,6 @@ SINGLE_SCAN = [
     "slice_summary",
     "standardised_rates",
     "summary_by_year",
-    "surge_contributions",
 ]
 
 
@@ -62,6 +63,9 @@ def test_composing_the_report_operators_starts_no_job(spark):
         cases = inputs.reports(spark, data_dir("sf0.001"))
         et.order_age_bands(et.cases_by_age(et.latest_slice(cases)))
         et.peak_year(et.yearly_trend(cases))
+        et.distinct_years(cases)
+        et.distinct_regions(cases)
+        et.chart(cases, "age")
         et.region_coverage(cases, 5)
         et.opening_summary(cases)
         et.insight_cards(cases, 2022)
@@ -69,3 +73,21 @@ def test_composing_the_report_operators_starts_no_job(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert tracker.getJobIdsForGroup("composing") == []
+
+
+def test_contributions_take_one_scan_and_no_window_over_all_spellings(spark):
+    folder = data_dir("sf0.001")
+    with measured_stages(spark) as stages:
+        result = analysis.surge_contributions(spark, folder)
+        result.collect()
+    assert sum(stage.inputRecords() for stage in stages) == inputs.reports(spark, folder).count()
+    assert "Window" not in physical_plan(result)
+
+
+def test_scorecards_shuffle_fewer_rows_than_they_read_in_any_order(spark, tmp_path):
+    raw = read_table(spark, data_dir("sf0.01"), "case_reports")
+    skewed = raw.withColumn("facility_id", F.expr("IF(report_id % 3 = 0, 1, facility_id)"))
+    skewed.repartition(16, "report_id").write.parquet(f"{tmp_path}/case_reports.parquet")
+    with measured_stages(spark) as stages:
+        reporting.facility_scorecards(spark, str(tmp_path)).collect()
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 0.85 * raw.count()

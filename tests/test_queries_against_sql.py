@@ -18,9 +18,11 @@ SIZE_DEPENDENT = [
     "merge_corrections",
     "quarantine_csv_lines",
     "report_history",
+    "request_charts",
     "request_export_manifest",
     "request_peak_years",
     "request_summaries",
+    "serve_downloads",
 ]
 
 

@@ -39,7 +39,8 @@ def cases(spark):
 def test_choice_lists_come_in_order(cases):
     years = [2023, 2022, 2020, 2019, None]
     assert ordered(et.distinct_years(cases)) == list(zip(years, range(1, 6)))
-    assert ordered(et.distinct_regions(cases)) == list(zip([None, *"ABCDEG"], range(1, 8)))
+    assert ordered(et.distinct_regions(cases)) == list(zip([None, *"ABCDEG"]))
+    assert ordered(et.numbered_regions(cases)) == list(zip([None, *"ABCDEG"], range(1, 8)))
 
 
 def test_default_selection_is_the_newest_year(cases):

@@ -1,4 +1,4 @@
-"""Commits are seen whole or not at all, and nothing is ever removed."""
+"""Commits are seen whole or not at all, and only superseded ones of this run are removed."""
 
 from pathlib import Path
 
@@ -6,8 +6,10 @@ import pytest
 
 from epitally import Store
 from epitally.errors import ConcurrentCommitError, SourceColumnError
+from epitally.jobs import loading
 from epitally.jobs.loading import CASES, build_clean_table
-from tests.support import raw_table, rows
+from epitally.sources.files import FileSystem
+from tests.support import fail_once_before_commit, raw_table, rows
 
 
 @pytest.fixture
@@ -73,3 +75,63 @@ def test_a_source_without_a_needed_column_stores_nothing(spark, store):
     with pytest.raises(SourceColumnError, match="jumlah_kasus"):
         build_clean_table(raw_table(spark, "case_reports", [{}]).drop("jumlah_kasus"), store.root)
     assert store.commits() == []
+
+
+def test_another_writers_commits_are_noticed_even_after_their_expiry(spark, store):
+    other = Store(spark, store.root)
+    add(store, 1)
+    add(other, 2)
+    assert rows(store.read_all("t")) == [(1,), (2,)]
+    for number in range(3, 10):
+        with other.commit(fold=True) as commit:
+            commit.append("t", spark.range(number, number + 1, numPartitions=1))
+    other.expire()
+    assert rows(store.read_all("t")) == list(zip(range(1, 10)))
+
+
+def test_a_writer_lists_markers_once_and_keeps_few_commits_live(store, monkeypatch):
+    add(store, 1)
+    monkeypatch.setattr(FileSystem, "names", None)
+    for _ in range(150):
+        with store.commit(fold=True):
+            assert len(store.live_commits()) <= 16
+    assert [commit.number for commit in store.live_commits()][:5] == [1, 65, 129, 137, 145]
+
+
+def test_expiry_leaves_one_copy_and_all_that_this_run_did_not_write(spark, store):
+    root, earlier = Path(store.root), "000000001-replace-0123456789ab"
+    foreign = [root / "_commits" / earlier, root / f"t/commit={earlier}/_SUCCESS", root / "t/_note"]
+    for path in foreign:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    for number in (1, 2, 3):
+        add(store, number, replace=True)
+    store.expire(grace_commits=1)
+    assert rows(spark.read.parquet(f"{root}/t").select("id")) == [(2,), (3,)]
+    store.expire()
+    assert rows(spark.read.parquet(f"{root}/t").select("id")) == rows(store.read("t")) == [(3,)]
+    assert all(path.exists() for path in foreign)
+    assert all(earlier in path for path in store.unused_paths())
+
+
+def test_compaction_keeps_every_row_through_a_stop_a_rerun_and_appends(spark, store, monkeypatch):
+    raw = raw_table(spark, "case_reports", [{}, {"year": None}, {"year": 2019}]).coalesce(1)
+    for _ in range(4):
+        loading.append_reports(store, raw)
+    before = rows(store.read_all(CASES))
+    fail_once_before_commit(monkeypatch)
+    with pytest.raises(OSError):
+        loading.compact_cases(store)
+    assert rows(store.read_all(CASES)) == before
+
+    smallest = min(length for *_, length in rows(loading.case_files(store)))
+    loading.compact_cases(store, file_bytes=2 * smallest)
+    store.expire()
+    files = sorted(Path(store.root).rglob("part-*"))
+    assert len(files) == 6 and rows(store.read_all(CASES)) == before
+    loading.compact_cases(store)
+    assert sorted(Path(store.root).rglob("part-*")) == files
+
+    loading.append_reports(store, raw)
+    loading.compact_cases(store)
+    assert (loading.case_files(store).count(), store.read_all(CASES).count()) == (3, 15)
