@@ -3,7 +3,8 @@
 Each item is cut into windows, and a window is the set of its word shingles with their offsets. A
 stretch of a document that holds enough of them must hold one of the window's rarest few, its
 prefix. So only prefixes are joined to the corpus, and each match names the one stretch to verify.
-Everything here is built-in DataFrame functions; no Python runs on executors.
+A Bloom filter thins the corpus out first, so that even a benchmark too large to broadcast costs no
+shuffle of all shingles. Everything here is built-in DataFrame functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,10 @@ from pyspark.sql import functions as F
 
 from epitally.llm.documents import without
 from epitally.llm.shingles import document_shingles, phrase_shingles, positions, widths_of, words
+from epitally.scaling.bloom import with_may_match
 from epitally.scaling.joins import lookup
 from epitally.scaling.scratch import checkpoint
 
-# The Bloom filter has at most this many rows of two longs, however large the benchmark.
-_FILTER_CELLS = 1 << 20
-
 
 def benchmark_overlap(
     docs: DataFrame,
@@ -75,7 +74,7 @@ def _overlap(
     context_start = F.greatest(F.col("position") - window_words + 1, F.lit(0))
     context = F.when(F.col("may_match"), F.slice("words", context_start + 1, 2 * window_words))
     places = checkpoint(
-        _screened(corpus, prefixes)
+        with_may_match(corpus, prefixes, "hash")
         .where("is_first OR may_match")
         .withColumns({"context_start": context_start, "context": context})
         .select("key", "n_words", "is_first", "hash", "position", "context_start", "context")
@@ -109,22 +108,9 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     return starts.select("item_id", window.alias("words")).distinct()
 
 
-def _screened(corpus: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Add ``may_match``, which is false for most corpus shingles that are not among ``shingles``.
-
-    It comes from a blocked Bloom filter, so the corpus is thinned out before any shuffle even when
-    the benchmark itself is too large to broadcast.
-    """
-    cell = F.pmod("hash", F.lit(_FILTER_CELLS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {at}) & 63))" for at in (32, 40, 48)))
-    cells = shingles.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    joined = corpus.join(F.broadcast(cells), cell == F.col("cell"), "left")
-    return joined.withColumn("may_match", F.col("bits").bitwiseAND(bits).eqNullSafe(bits))
-
-
 def _prefixes(shingles: DataFrame, corpus: DataFrame, containment: float) -> DataFrame:
     """Each window's rarest shingles in the whole corpus: one more than an occurrence may lack."""
-    counts = _screened(corpus, shingles).where("may_match").groupBy("hash").count()
+    counts = with_may_match(corpus, shingles, "hash").where("may_match").groupBy("hash").count()
     rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         shingles.join(counts, "hash", "left")
