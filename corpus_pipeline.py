@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm import bpe, decontamination, language, pii, simhash
+from epitally.llm.documents import use_small_batches
 from epitally.llm.queries import multilingual_vocabulary, surrogate_key
 from epitally.scaling.scratch import new_folder
 from epitally.sources.tables import read_table_as_stored
@@ -20,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The models are learnt from the rows with a ``lang``. Those without one are judged like the rest.
     If no row has one, nothing can be told apart, and every text with a letter stays.
     """
+    use_small_batches(spark)
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
@@ -28,6 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts form one group.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -38,6 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays, and a null text stays null."""
+    use_small_batches(spark)
     replaced = pii.replace_personal_data(docs, surrogate_key(spark), spans_column=None)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -50,6 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens.
     """
+    use_small_batches(spark)
     vocabulary = multilingual_vocabulary()
     return bpe.encode(docs, vocabulary).withColumns(
         {

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.scaling.joins import lookup
@@ -10,6 +10,17 @@ from epitally.scaling.scratch import checkpoint
 
 # Spark cuts files into splits of at least this size.
 _SMALLEST_SPLIT = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time from now on, unless the session has a size of its own.
+
+    A batch and its results are held several times over, in the JVM and in each Python worker, so
+    Spark's default of 64 MB costs hundreds of megabytes per core. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 << 20)
 
 
 def whole_text(column: str = "text") -> Column:

@@ -17,6 +17,7 @@ from epitally.llm import (
     substrings,
     toxicity,
 )
+from epitally.llm.documents import use_small_batches
 from epitally.sources.tables import read_table_as_stored
 
 SURROGATE_SECRET = "spark.epitally.surrogateSecret"
@@ -124,6 +125,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return read_table_as_stored(spark, data_dir, "documents")
 
 
