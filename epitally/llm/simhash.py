@@ -121,15 +121,19 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, sharding: dict) -
     bits = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     rows = checkpoint(spread(docs).select(document_key().alias("key"), bits))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-    points = checkpoint(rows.groupBy("fingerprint").agg(F.min(seniority).alias("leader")))
+    points = rows.groupBy("fingerprint").agg(F.min(seniority), F.count("*"))
+    points = checkpoint(points.toDF("fingerprint", "leader", "copies"))
     links = _shards(points, radius, **sharding).applyInArrow(spanning_links, "high long, low long")
 
+    # Most rows are alone in their component. They lead themselves and need no entry.
     roots = connected_components(links).toDF("fingerprint", "root")
-    root = F.coalesce("root", "fingerprint")
-    rooted = points.join(roots, "fingerprint", "left").withColumn("root", root)
-    leaders = checkpoint(rooted.groupBy("root").agg(F.min("leader").alias("leader")))
-    members = lookup(rows, roots, ["fingerprint"], "left").withColumn("root", root)
-    return lookup(members, leaders, ["root"])
+    roots = roots.union(roots.selectExpr("root AS fingerprint", "root").distinct())
+    shared = points.join(roots, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
+    shared = shared.withColumn("root", F.coalesce("root", "fingerprint"))
+    leaders = shared.groupBy("root").agg(F.min("leader").alias("leader"))
+    led = checkpoint(shared.select("fingerprint", "root").join(leaders, "root").drop("root"))
+    members = lookup(rows, led, ["fingerprint"], "left")
+    return members.withColumn("leader", F.coalesce("leader", seniority))
 
 
 def _shards(
