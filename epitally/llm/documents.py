@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.scaling.joins import lookup
+from epitally.scaling.joins import anti_join, lookup
 from epitally.scaling.scratch import checkpoint
 
 # Spark cuts files into splits of at least this size.
@@ -51,10 +51,14 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left")
     Inside the struct, no column of the caller's can clash with one of ours. Results are broadcast
     if their measured size allows it, so that the wide rows need no shuffle.
     """
-    wrapped = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    return lookup(wrapped, checkpoint(results), ["key"], how)
+    return lookup(_wrapped(rows, key), checkpoint(results), ["key"], how)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose :func:`document_key` is not in the column ``key`` of ``keys``."""
-    return attach(docs, document_key(), keys.select("key").distinct(), "left_anti").select("row.*")
+    unwanted = checkpoint(keys.select("key").distinct())
+    return anti_join(_wrapped(docs, document_key()), unwanted).select("row.*")
+
+
+def _wrapped(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key.alias("key"), F.struct("*").alias("row"))

@@ -66,7 +66,7 @@ def _ipv6(text: str) -> str | None:
 
 
 def _secret(text: str) -> str | None:
-    """Without the punctuation that ends a sentence. A mere placeholder, like ``******``, is none."""
+    """Without the punctuation that ends a sentence. A placeholder, like ``******``, is none."""
     return text.rstrip(".,;") if re.search(r"[^\W_]", text) else None
 
 

@@ -138,7 +138,7 @@ def _with_lower_orders(top: DataFrame) -> DataFrame:
 
 
 def _cutoff(histogram: Counter, most: int) -> int | None:
-    """The least count that no more than ``most`` n-grams reach, or None if all bins are too full."""
+    """The least count that no more than ``most`` n-grams reach, if there is such a count."""
     cutoff = None
     for count in sorted(histogram, reverse=True):
         most -= histogram[count]

@@ -4,6 +4,7 @@ A text is rejected if even that model finds it strange. The limit for each langu
 labelled texts that the models were not counted on.
 """
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,18 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import text_array
 from epitally.llm import kneser_ney
 from epitally.llm.arrays import opens_run, values
 from epitally.llm.characters import alphabet, blocks
 from epitally.llm.documents import spread, whole_text, with_fields
+from epitally.scaling.limits import collect_small
 
 UNDETERMINED = "und"
 
 _VERDICT = ["lang_pred", "score", "cross_entropy", "rejected"]
 _CALIBRATION_FOLDS = 10
-# Stands in for the cost of foreign text where there is no second language to measure it on.
-_FOREIGN_BITS = 8.0
-_QUANTILE_ACCURACY = 10_000
+_STEPS_PER_BIT = 32
+# Stands in for a cross-entropy that there is no text to measure on, as with a single language.
+_UNMEASURED_BITS = 8.0
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,9 @@ def fit_languages(
     """Learn every ``lang`` from the ``text`` of the rows that have a language and a letter.
 
     A tenth of the texts, chosen by their hash so that copies go together, is set aside to calibrate
-    rejection; all others are counted, repeats included. A language's limit rejects at most the share
-    ``false_rejections`` of its own texts, and none whose cross-entropy is nearer to that of its
-    typical text than to that of a foreign one. ``max_grams`` bounds the size of the model.
+    rejection; all others are counted, repeats included. A language's limit rejects at most the
+    share ``false_rejections`` of its own texts, and none whose cross-entropy is nearer to that of
+    its typical text than to that of a foreign one. ``max_grams`` bounds the size of the model.
     """
     texts = spread(docs).select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
@@ -74,7 +77,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows, unchanged, that :func:`identify_language` does not reject."""
-    return spread(docs).where(~_verdict(model)["rejected"])
+    # Coming from a generator, the test is not pushed down to before the rows are spread.
+    rejected = F.explode(F.array(_verdict(model)["rejected"])).alias("rejected")
+    judged = spread(docs).select(F.struct("*").alias("row"), rejected)
+    return judged.where("NOT rejected").select("row.*")
 
 
 def _has_letter(text: Column) -> Column:
@@ -128,19 +134,33 @@ def _calibrated(
         by_text = _cross_entropies(batch, model.models, symbol_of)[0].T
         return pa.array(by_text.tolist(), pa.list_(pa.float64()))
 
-    scored = texts.select("lang", F.posexplode_outer(entropies("text")).alias("model", "bits"))
-    names = F.lit(model.languages).cast("array<string>")
-    is_own, bits = F.col("lang") == F.get(names, "model"), F.col("bits")
-    quantiles = [0.5, 1 - false_rejections]
-    found = scored.groupBy("model").agg(
-        F.percentile_approx(F.when(is_own, bits), quantiles, _QUANTILE_ACCURACY).alias("own"),
-        F.percentile_approx(F.when(~is_own, bits), 0.5, _QUANTILE_ACCURACY).alias("foreign"),
-        F.collect_set("lang").alias("languages"),
+    # Copies of a text count once, and exact histograms give the same limits in every run.
+    scored = texts.select("lang", F.xxhash64("text"), entropies("text").alias("bits")).distinct()
+    names, lang = text_array(model.languages), F.col("lang")
+    bins = scored.select("lang", F.posexplode_outer("bits").alias("model", "bits")).groupBy(
+        "model",
+        lang == F.get(names, "model"),
+        F.ceil(F.col("bits") * _STEPS_PER_BIT),
+        F.when(~F.array_contains(names, lang), lang),
     )
-    limits, seen = [_FOREIGN_BITS] * len(models), set()
-    for row in found.collect():
-        seen.update(row.languages)
-        if row.own:
-            typical, extreme = row.own
-            limits[row.model] = max(extreme, (typical + (row.foreign or _FOREIGN_BITS)) / 2)
-    return replace(model, limits=limits), sorted(seen - set(models))
+    own, foreign, unseen = defaultdict(Counter), defaultdict(Counter), set()
+    for number, is_own, step, new, count in collect_small(bins.count(), "cross-entropy bins"):
+        (own if is_own else foreign)[number][step] += count
+        unseen |= {new} - {None}
+
+    def limit(number: int) -> float:
+        halfway = (_quantile(own[number], 0.5) + _quantile(foreign[number], 0.5)) / 2
+        return max(halfway, _quantile(own[number], 1 - false_rejections))
+
+    limits = [limit(number) for number in range(len(models))]
+    return replace(model, limits=limits), sorted(unseen)
+
+
+def _quantile(histogram: Counter, share: float) -> float:
+    """The bits that this share of the texts do not exceed."""
+    wanted = share * histogram.total()
+    for step in sorted(histogram):
+        wanted -= histogram[step]
+        if wanted <= 0:
+            return step / _STEPS_PER_BIT
+    return _UNMEASURED_BITS

@@ -88,8 +88,9 @@ def tune(
 
     All are unit vectors; ``others`` stand for the rest of a shard. None if no setting is enough.
     """
-    distances = np.hstack([np.linalg.norm(near - q, axis=1) for q, near in zip(queries, neighbours)])
-    width = _WIDTH_PER_DISTANCE * max(np.quantile(distances, recall), 1e-3)
+    differences = np.vstack([near - query for query, near in zip(queries, neighbours)])
+    reach = np.quantile(np.linalg.norm(differences, axis=1), recall)
+    width = _WIDTH_PER_DISTANCE * max(reach, 1e-3)
     best, least_cost = None, np.inf
     for projections in _PROJECTION_CHOICES:
         hashes = Hashes(queries.shape[1], projections, width)

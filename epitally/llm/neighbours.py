@@ -58,7 +58,8 @@ def nearest_neighbours(
     setting reaches that recall.
 
     Rows take no part if the id or vector is null, or the vector is zero, has a null or non-finite
-    component, or is not of the commonest length. Of rows that share an id, the greatest vector counts.
+    component, or is not of the commonest length. Of rows that share an id, the greatest vector
+    counts.
     """
     if k < 1 or tuning_rows < 1 or not 0 < recall <= 1:
         raise ValueError("k and tuning_rows must be positive, and recall lies in (0, 1]")
@@ -66,10 +67,10 @@ def nearest_neighbours(
     hashes = _tuned_hashes(indexed, asking, k, recall, tuning_rows)
     found = checkpoint(_search(indexed, asking.rows, asking.size, k, hashes))
 
-    answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    short = checkpoint(asking.rows.join(answered, "vec_id", "left_anti"))
+    answered = found.where(F.col("rank") == k).select("query_id")
+    short = checkpoint(asking.rows.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
     if hashes and (n_short := short.count()):
-        others = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+        others = found.join(answered, "query_id", "left_semi")
         return others.unionByName(_search(indexed, short, n_short, k, None))
     return found
 
@@ -113,9 +114,10 @@ def _tuned_hashes(
     trials = checkpoint(sample(asking.rows, most))
     truth = _search(indexed, trials, min(most, asking.size), k, None)
     truth = truth.join(F.broadcast(trials.toDF("query_id", "query")), "query_id")
-    truth = indexed.rows.join(F.broadcast(checkpoint(truth)), "vec_id").toArrow().sort_by("query_id")
+    truth = indexed.rows.join(F.broadcast(checkpoint(truth)), "vec_id").toArrow()
     if not len(truth):
         return None
+    truth = truth.sort_by("query_id")
     by_query = [held for _, held in runs(truth["query_id"].to_numpy())]
     queries, near = _Vectors(truth["query"]).units(), _Vectors(truth["embedding"]).units()
     others = _Vectors(sample(indexed.rows, 4 * most).toArrow()["embedding"]).units()
@@ -177,7 +179,7 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, k: int, hashes: Hashes | No
     best = []
     for own_id, query, norm, rows in zip(own_ids, asked.rows, asked.norms, candidates):
         rows = rows[ids[rows] != own_id]
-        # Unlike a matrix product, this rounds equal rows alike wherever they lie, so ties stay ties.
+        # Unlike a matrix product, this rounds equal rows alike wherever they lie, so they tie.
         scores = (stored.rows[rows] * query).sum(axis=1) / (stored.norms[rows] * norm)
         top = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=np.inf))
         top = top[np.argsort(-scores[top], kind="stable")[:k]]

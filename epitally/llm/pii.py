@@ -16,7 +16,7 @@ from epitally.llm.arrays import values
 from epitally.llm.documents import attach, document_key, spread, whole_text
 from epitally.llm.entities import find_mentions
 from epitally.llm.surrogates import in_place_of, surrogate
-from epitally.scaling.joins import lookup
+from epitally.scaling.joins import lookup, semi_join
 from epitally.scaling.scratch import checkpoint
 
 _SPAN = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
@@ -31,8 +31,9 @@ def replace_personal_data(
 
     It finds e-mail and IP addresses, phone, card, bank and social security numbers, access keys,
     assigned passwords, and names that follow a title or a common given name. A surrogate has its
-    entity's kind, script, gender, layout and checksum. Anyone who knows the ``key`` can test guesses
-    at the originals, so keep it secret; the checkpoint folder holds originals while the job runs.
+    entity's kind, script, gender, layout and checksum. Anyone who knows the ``key`` can test
+    guesses at the originals, so keep it secret; the checkpoint folder holds originals while the job
+    runs.
 
     The same key and corpus give the same result. Another corpus changes only the surrogates that
     collide in it. A text without entities, null or not, stays as it is, and so do other columns.
@@ -75,13 +76,14 @@ def _surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
         rows = zip(values(kinds), values(originals), values(attempts))
         return pa.array([surrogate(key, *row) for row in rows], pa.string())
 
-    pending = entities
-    taken, table = entities.select(F.col("value").alias("surrogate")), None
+    pending = checkpoint(entities)
+    taken, table = pending.select(F.col("value").alias("surrogate")), None
     for attempt in count():
         drawn = candidate("kind", "value", F.lit(attempt)).alias("surrogate")
-        claims = pending.select(drawn, F.struct("kind", "value").alias("entity"))
+        claims = checkpoint(pending.select(drawn, F.struct("kind", "value").alias("entity")))
         # What is taken makes a claim without an entity, which sorts first and so wins.
-        rivals = claims.unionByName(taken.distinct(), allowMissingColumns=True)
+        refused = semi_join(taken, claims.select("surrogate"))
+        rivals = claims.unionByName(refused, allowMissingColumns=True)
         place = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity"))
         judged = rivals.withColumn("wins", place == 1).where("entity IS NOT NULL")
         judged = checkpoint(judged.select("entity.*", "surrogate", "wins"))

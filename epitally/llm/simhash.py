@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epitally.llm.arrays import values
 from epitally.llm.components import connected_components, unite
-from epitally.llm.documents import attach, document_key, spread, whole_text
+from epitally.llm.documents import attach, document_key, spread, whole_text, without
 from epitally.llm.vantage import HALVES, Tree, near_pairs
 from epitally.scaling.joins import lookup
 from epitally.scaling.scratch import checkpoint
@@ -79,14 +79,14 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, sharding)
     leads = (F.col("key") == F.col("leader.key")).alias("leads")
     unusual = checkpoint(grouped.groupBy("key", leads).count().where("NOT leads OR count > 1"))
-    kept = attach(docs, document_key(), unusual.select("key"), "left_anti")
+    kept = without(docs, unusual)
     repeated = unusual.where("leads").select("key")
     if repeated.count():
         copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
         numbered = attach(docs, document_key(), repeated, "left_semi")
         numbered = numbered.withColumn("copy", F.row_number().over(copies))
-        kept = kept.unionByName(numbered.where("copy = 1").drop("copy"))
-    return kept.select("row.*")
+        kept = kept.union(numbered.where("copy = 1").select("row.*"))
+    return kept
 
 
 def fingerprint_pairs(fingerprints: DataFrame, max_distance: int = 3, **sharding: int) -> DataFrame:

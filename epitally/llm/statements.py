@@ -11,7 +11,7 @@ WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words FROM benchmark),
 windows AS (
     SELECT item_id, least(13, len(words)) AS size,
-           unnest([words[i:i + 12] FOR i IN generate_series(1, greatest(1, len(words) - 12))]) AS run
+           unnest([words[i:i + 12] FOR i IN range(1, greatest(2, len(words) - 11))]) AS run
     FROM items WHERE len(words) > 0),
 stretches AS (
     SELECT doc_id, size, unnest(generate_series(1, len(words) - size + 1)) AS start,

@@ -87,7 +87,7 @@ def remove_repeated_passages(
     def blocks():
         """The same plan each time, so that Spark shuffles the texts once and reads them thrice."""
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-        return texts.select(block, "doc_id", "text").toDF("block", "doc_id", "text").groupBy("block")
+        return texts.select(block, "*").toDF("block", *texts.columns).groupBy("block")
 
     def sketch(block: pa.Table) -> pa.Table:
         return _sketch_block(layout, block)

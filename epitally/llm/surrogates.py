@@ -15,7 +15,8 @@ from epitally.llm.entities import KEY_PREFIX, iban_remainder, luhn_remainder
 
 _NAME_KINDS = (names.FEMALE, names.MALE, names.UNGENDERED, names.FAMILY)
 _ATTEMPTS_PER_LENGTH = 8
-_HEX_DIGITS = "0123456789abcdef"
+# A key's issuer and a number's country or trunk prefix identify nobody.
+_KEPT_PREFIXES = {"secret": f"{KEY_PREFIX}|", "phone": r"\+[17]|\+..|0|"}
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -41,9 +42,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         account = _alike(draw, value[4:])
         return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
     if kind == "secret" and re.fullmatch("(?=.*[a-f])[0-9a-f]+|(?=.*[A-F])[0-9A-F]+", value):
-        return in_place_of(value, "ipv6", _hexadecimal(draw, value))
-    # A key's issuer and a number's country or trunk prefix identify nobody.
-    kept = re.match({"secret": f"{KEY_PREFIX}|", "phone": r"\+[17]|\+..|0|"}.get(kind, ""), value)[0]
+        redrawn = _hexadecimal(draw, value)
+        return redrawn.upper() if value.isupper() else redrawn
+    kept = re.match(_KEPT_PREFIXES.get(kind, ""), value)[0]
     return kept + _alike(draw, value[len(kept) :])
 
 
@@ -82,7 +83,8 @@ def _hexadecimal(draw: random.Random, text: str) -> str:
     """Redraw every group of digits. None starts with 0, so equal addresses are spelt alike."""
 
     def redrawn(group: re.Match) -> str:
-        return draw.choice(_HEX_DIGITS[1:]) + "".join(draw.choices(_HEX_DIGITS, k=len(group[0]) - 1))
+        least = 16 ** (len(group[0]) - 1)
+        return f"{draw.randrange(least, 16 * least):x}"
 
     return re.sub(r"\w+", redrawn, text)
 
@@ -96,9 +98,9 @@ def _ipv4(draw: random.Random, address: str, extra: int) -> str:
 
 
 def _name(draw: random.Random, kind: str, name: str, attempt: int) -> str:
-    """A real given name of the same script and gender at first, and after that an invented one."""
+    """An invented name of the same script and gender. A common name tries real ones first."""
     script, extra = _script(name[0]), attempt // _ATTEMPTS_PER_LENGTH
-    if attempt < 2 and (script, kind) in names.GIVEN_NAMES:
+    if attempt < 2 and name.title() in names.GIVEN_NAMES.get((script, kind), ()):
         return draw.choice(names.GIVEN_NAMES[script, kind]).lower()
     if script not in names.SOUNDS:
         return _alike(draw, name + name[0] * extra)

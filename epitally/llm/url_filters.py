@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from epitally.functions.columns import text_array
 from epitally.llm.documents import attach
 from epitally.scaling.joins import lookup
 from epitally.scaling.ordering import in_sequence
@@ -26,17 +27,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     An entry has a ``list_name``, a ``pattern`` (a host, with or without the start of a path), an
     ``action`` (``block``, ``allow`` or ``remove``), ``listed_at`` and, optionally, ``expires_at``.
-    It holds until it expires or its list has a newer entry for the same rule. Of entries at the same
-    moment, a block beats an allowance, and that a removal. An undated entry has always held; one
-    without a known action or a usable pattern is ignored. Times without a zone are UTC.
+    It holds until it expires or its list has a newer entry for the same rule. Of entries at the
+    same moment, a block beats an allowance, and that a removal. An undated entry has always held;
+    one without a known action or a usable pattern is ignored. Times without a zone are UTC.
 
     Returns ``list_name``, the canonical ``rule``, ``action``, and the half-open interval from
     ``valid_from`` to ``valid_to``, in which null is an open end.
     """
-    def moment(name: str) -> Column:
-        return F.when(F.abs(name) < _FOREVER, F.timestamp_micros(name))
-
-    return _intervals(entries).withColumns({name: moment(name) for name in ("valid_from", "valid_to")})
+    ends = ("valid_from", "valid_to")
+    moments = {end: F.when(F.abs(end) < _FOREVER, F.timestamp_micros(end)) for end in ends}
+    return _intervals(entries).withColumns(moments)
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -47,9 +47,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     one with the longest host and then the longest path decides; ties go to a block, and then to the
     first list by name. See :func:`validity_intervals` for the ``entries``.
 
-    The verdict is ``blocked``, ``allowed``, ``unlisted``, or ``invalid`` if the URL is null or has no
-    usable host. A capture without a time is judged by the entries that have no end. Every row stays,
-    repeated or not; columns of the three names are replaced.
+    The verdict is ``blocked``, ``allowed``, ``unlisted``, or ``invalid`` if the URL is null or has
+    no usable host. A capture without a time is judged by the entries that have no end. Every row
+    stays, repeated or not; columns of the three names are replaced.
     """
     judged = _judged(captures, entries)
     row = F.col("row")
@@ -83,9 +83,9 @@ def _judged(captures: DataFrame, entries: DataFrame) -> DataFrame:
 def _rules_in_force(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: each capture's ``key`` with the intervals that cover its address and time.
 
-    Time is cut into cells on several scales, each 16 times the last, and an interval is filed on the
-    scale of its own length. A rule's intervals in a list don't overlap, so only a few share a cell,
-    and a capture meets no more than those, however often the rule has changed.
+    Time is cut into cells on several scales, each 16 times the last, and an interval is filed on
+    the scale of its own length. A rule's intervals in a list don't overlap, so only a few share a
+    cell, and a capture meets no more than those, however often the rule has changed.
     """
     scale = F.least(4 * F.ceil(F.log2(F.col("valid_to") - F.col("valid_from")) / 4), F.lit(60))
     cell = F.expr("explode(sequence(valid_from >> scale, (valid_to - 1) >> scale))")
@@ -122,10 +122,11 @@ def _covering_rules(captures: DataFrame, most_labels: int, most_segments: int) -
 
 
 def _intervals(entries: DataFrame) -> DataFrame:
-    pattern = F.col("pattern")
-    expiry = _microseconds(entries, "expires_at") if "expires_at" in entries.columns else F.lit(None)
-    strength = F.array_position(F.lit(list(_ACTIONS)), F.lower(F.trim("action")))
-    entry = F.struct(strength.alias("strength"), F.coalesce(expiry, F.lit(_FOREVER)).alias("expiry"))
+    pattern, actions, expiry = F.col("pattern"), text_array(_ACTIONS), F.lit(_FOREVER)
+    if "expires_at" in entries.columns:
+        expiry = F.coalesce(_microseconds(entries, "expires_at"), expiry)
+    strength = F.array_position(actions, F.lower(F.trim("action"))).cast("int")
+    entry = F.struct(strength.alias("strength"), expiry.alias("expiry"))
     changes = (
         entries.where((strength > 0) & _host(pattern).rlike(_HOST))
         .groupBy(
@@ -140,7 +141,7 @@ def _intervals(entries: DataFrame) -> DataFrame:
         in_sequence(checkpoint(changes), rule, start, following=start)
         .select(
             *rule,
-            F.element_at(F.lit(list(_ACTIONS)), F.col("entry.strength").cast("int")).alias("action"),
+            F.element_at(actions, F.col("entry.strength")).alias("action"),
             "valid_from",
             F.least("next_valid_from", "entry.expiry").alias("valid_to"),
         )

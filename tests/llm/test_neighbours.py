@@ -27,7 +27,8 @@ def brute_force(records, is_query, k=5):
         if is_query(own):
             scores = (points * point).sum(axis=1)
             order = [row for row in np.lexsort((ids, -scores))[: k + 1] if ids[row] != own][:k]
-            yield from ((own, n, int(ids[row]), float(scores[row])) for n, row in enumerate(order, 1))
+            for rank, row in enumerate(order, 1):
+                yield own, rank, int(ids[row]), float(scores[row])
 
 
 def assert_recall(found, expected):
@@ -66,7 +67,7 @@ def test_own_buckets_come_first_and_early_probes_succeed_most():
     hashes = multiprobe.Hashes(32, 12, 0.8)
     visits = np.array(list(hashes.visits(points[::20])))
     assert np.array_equal(np.sort(visits[:, :32]), np.sort(hashes.buckets(points[::20])))
-    hits = np.array([np.isin(own, near) for own, near in zip(visits, hashes.buckets(points[1::20]))])
+    hits = np.array(list(map(np.isin, visits, hashes.buckets(points[1::20]))))
     rates = [part.mean() for part in np.split(hits, [32, 256, 1024], axis=1)]
     assert rates == sorted(rates, reverse=True)
 

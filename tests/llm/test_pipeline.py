@@ -28,7 +28,8 @@ def folder(spark, tmp_path):
 
 def test_every_stage_takes_effect(spark, folder):
     clean = {i: prose(i, 200) for i in range(60)}
-    doomed = {100: "12345", 101: None, 102: clean[3].upper(), 103: f"{prose(700, 30)} {prose(99, 50)}"}
+    contaminated = f"{prose(700, 30)} {prose(99, 50)}"
+    doomed = {100: "12345", 101: None, 102: clean[3].upper(), 103: contaminated}
     records = [*clean.items(), *doomed.items(), (200, f"{prose(200, 300)} {ADDRESS}")]
     foreign = corpus(spark, [(104, "Ελληνικό κείμενο")]).withColumn("lang", F.lit(None))
     write_parquet(corpus(spark, records).union(foreign), folder / "documents.parquet")
@@ -43,7 +44,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(row.n_tokens == len(row.token_ids) for row in rows)
 
 
-@pytest.mark.parametrize("number, n_dropped", enumerate([4, 3, 0, 0, 0]))
+@pytest.mark.parametrize("number, n_dropped", list(enumerate([4, 3, 0, 0, 0])))
 def test_each_stage_takes_odd_rows(spark, folder, number, n_dropped):
     docs = corpus(spark, ODD_ROWS)
     result = corpus_pipeline.STAGES[number][1](spark, docs, str(folder))

@@ -107,7 +107,7 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark, either_size
     records = ODD_ROWS + near_copies()
     docs = documents(spark, records)
     kept = simhash.drop_near_duplicates(docs)
-    leaders = {(bits, least) for doc_id, bits, least in plain_components(records) if doc_id == least}
+    leaders = {(bits, least) for own, bits, least in plain_components(records) if own == least}
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id")) == bag((least,) for _, least in leaders)
 

@@ -18,7 +18,8 @@ def folder(request, spark, tmp_path_factory):
     texts += ["CC-BY-NC cc by nc; Apache License (Version 2) under the MIT license", "cc by"]
     items = [(9, prose(1, 14)), (10, prose(1, 13)), (11, "ONE"), (12, None), (13, "same row")]
     write_parquet(documents(spark, list(enumerate(texts))), path / "documents.parquet")
-    write_parquet(small_table(spark, items, "item_id long, text string"), path / "benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    write_parquet(benchmark, path / "benchmark.parquet")
     return str(path)
 
 

@@ -48,14 +48,16 @@ def test_a_passage_in_every_document_and_a_very_long_text(spark):
 def test_what_is_left_keeps_its_spacing(spark):
     records = [(1, "a b c"), (2, "  é\ta b\nc\n\nnext  line a b c"), (3, "A b c")]
     result = remove_repeated_passages(documents(spark, records), 3).select("text", "spans")
-    assert bag(result) == bag([("a b c", []), ("  é\tnext  line ", [(1, 4), (6, 9)]), ("A b c", [])])
+    cut = "  é\tnext  line ", [(1, 4), (6, 9)]
+    assert bag(result) == bag([("a b c", []), cut, ("A b c", [])])
 
 
 def test_the_merged_sketch_misses_no_repeat_and_passes_few_others():
     codes = np.random.default_rng(0).choice(2**32, 60_000, replace=False)
     blocks = [np.sort(codes[:31_000]), np.sort(codes[30_000:])]
     packed = [pack_ascending(block) for block in blocks]
-    merged = substrings._merge_sketches(pa.table({"block": [0, 1], "part": [0, 0], "codes": packed}))
+    sketches = pa.table({"block": [0, 1], "part": [0, 0], "codes": packed})
+    merged = substrings._merge_sketches(sketches)
     for block, reply in zip(blocks, merged["reply"].to_pylist()):
         flagged = np.unpackbits(np.frombuffer(reply, np.uint8))[: len(block)]
         is_repeat = np.isin(block, codes[30_000:31_000])

@@ -31,8 +31,8 @@ def replayed(listed, url, time):
     latest = {}
     for name, rule, action, start, end in listed:
         (host, path), (own_host, own_path) = rule.split("/", 1), url.split("/", 1)
-        covers = f".{own_host}".endswith(f".{host}") and f"{own_path}/".startswith(path and f"{path}/")
-        if covers and start <= time:
+        is_below = not path or f"{own_path}/".startswith(f"{path}/")
+        if f".{own_host}".endswith(f".{host}") and is_below and start <= time:
             entry = start, ACTIONS.index(action), end or datetime.max
             latest[name, rule] = max(entry, latest.get((name, rule), entry))
     in_force = [
@@ -57,8 +57,8 @@ def test_changing_lists_match_a_replay(spark, either_size):
         return day(draw.choice([-20_000, 0, 69])) + TICK * draw.randrange(8 ** draw.randrange(16))
 
     listed = [
-        (draw.choice("pq"), address(), draw.choice(ACTIONS), moment(), draw.choice([None, moment()]))
-        for _ in range(300)
+        (draw.choice("pq"), address(), draw.choice(ACTIONS), moment(), moment() if i % 2 else None)
+        for i in range(300)
     ]
     fetched = [(address(), moment()) for _ in range(600)]
     judged = judge_captures(captures(spark, fetched), entries(spark, listed))
@@ -104,7 +104,8 @@ def test_disguised_odd_and_very_long_urls(spark):
 
 def test_times_on_the_edges_and_missing_ones(spark):
     listed = [("p", "a.example", "block", day(1), None), ("p", "a.example", "allow", day(2), None)]
-    lists = entries(spark, listed).drop("expires_at").withColumn("listed_at", F.to_date("listed_at"))
+    lists = entries(spark, listed).withColumn("listed_at", F.to_date("listed_at"))
+    lists = lists.drop("expires_at")
     times = [day(1) - TICK, day(1), day(2) - TICK, day(2), None]
     judged = judge_captures(captures(spark, [("a.example", time) for time in times]), lists)
     verdicts = ["unlisted", "blocked", "blocked", "allowed", "allowed"]
@@ -113,6 +114,6 @@ def test_times_on_the_edges_and_missing_ones(spark):
 
 def test_either_table_may_be_empty(spark):
     one = captures(spark, [("a.example", day(0))])
-    assert [row.verdict for row in judge_captures(one, entries(spark, [])).collect()] == ["unlisted"]
+    assert bag(judge_captures(one, entries(spark, [])).select("verdict")) == bag([("unlisted",)])
     lists = entries(spark, [("p", "a.example", "block", None, None)])
     assert judge_captures(captures(spark, []), lists).collect() == []
