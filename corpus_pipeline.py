@@ -5,6 +5,8 @@ that the one before it kept. All but the last return the columns they were given
 passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from epitally.llm import bpe, decontamination, language, pii, simhash
 from epitally.llm.documents import use_small_batches
 from epitally.llm.queries import multilingual_vocabulary, surrogate_key
 from epitally.scaling.scratch import new_folder
+from epitally.session import session_builder
 from epitally.sources.tables import read_table_as_stored
 
 
@@ -85,3 +88,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
