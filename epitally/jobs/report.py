@@ -44,10 +44,11 @@ def build_report(
 ) -> Report:
     """Report on the CSV deliveries in ``input_dir``; by default on the newest year and all regions.
 
-    The lines are parsed once, into the table by year and the ledger of files in ``<out_dir>/clean``.
-    ``<out_dir>/choices`` gets the years and regions on offer. If the selection has no rows, the job
-    then stops with :class:`~epitally.errors.EmptySliceError`. Otherwise ``<out_dir>/report`` gets
-    the panels, the caption, the cards and the extract, for which only its year is read.
+    The lines are parsed once, into the table by year and the ledger of files in
+    ``<out_dir>/clean``. ``<out_dir>/choices`` gets the years and regions on offer. If the selection
+    has no rows, the job then stops with :class:`~epitally.errors.EmptySliceError`. Otherwise
+    ``<out_dir>/report`` gets the panels, the caption, the cards and the extract, for which only its
+    year is read.
     """
     writer_for(fmt)
     cases = load_folder(spark, input_dir, f"{out_dir}/clean").read(CASES)

@@ -39,7 +39,8 @@ def space_time_scan(
     searched over every run of months, unless ``max_radius`` or ``max_months`` narrow that. A zone
     is expected to have its residents' share of each month's cases, so a rise everywhere is no
     cluster. Clusters are ranked by ``log_likelihood_ratio`` and share no region. The ``p_value``
-    allows for having searched all zones and runs, and ``is_significant`` compares it with ``alpha``.
+    allows for having searched all zones and runs, and ``is_significant`` compares it with
+    ``alpha``.
 
     Cases arrive several to a report, at times thousands, which makes totals vary far more than
     Poisson counts do. So the simulated maps place whole reports, with the counts they really have.

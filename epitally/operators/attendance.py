@@ -73,9 +73,9 @@ def reporting_gaps(df: DataFrame, period: Period, min_months: int = 3) -> DataFr
 def missed_cases(df: DataFrame, facilities: DataFrame, period: Period) -> DataFrame:
     """Per region and year: the cases reported, and those missed while open facilities were silent.
 
-    A silent month is estimated on the straight line between the facility's reported months on either
-    side. With only one of them it takes that value, and with neither 0. Null and negative counts are
-    no report.
+    A silent month is estimated on the straight line between the facility's reported months on
+    either side. With only one of them it takes that value, and with neither 0. Null and negative
+    counts are no report.
     """
     point = F.struct("month_no", "value")
     series = (

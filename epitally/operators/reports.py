@@ -145,7 +145,9 @@ def chart_order(figure: str) -> list[Column]:
     return [rank, F.col("label")]
 
 
-def chart(df: DataFrame, figure: str, year: int | None = None, regions: Regions = None) -> DataFrame:
+def chart(
+    df: DataFrame, figure: str, year: int | None = None, regions: Regions = None
+) -> DataFrame:
     """The entries of one of the :data:`FIGURES`; by default for the newest year and all regions."""
     if figure not in FIGURES:
         raise ValueError(f"Unknown figure {figure!r}; choose from {', '.join(FIGURES)}")

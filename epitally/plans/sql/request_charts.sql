@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT year, region, age_rank, age_band, sex, sum(cases) AS cases FROM clean_reports GROUP BY ALL
+    SELECT year, region, age_rank, age_band, sex, sum(cases) AS cases
+    FROM clean_reports GROUP BY ALL
 ), slices AS (
     SELECT * FROM requested_regions JOIN cells USING (year, region)
 ), wholes AS (

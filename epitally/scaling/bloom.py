@@ -15,10 +15,8 @@ def with_may_match(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     and a plain broadcast join.
     """
     code = F.xxhash64(column)
-    first, second, third = (
-        F.call_function("shiftleft", F.expr("1L"), F.shiftright(code, at).bitwiseAND(63).cast("int"))
-        for at in (32, 40, 48)
-    )
+    places = (F.shiftright(code, at).bitwiseAND(63).cast("int") for at in (32, 40, 48))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), at) for at in places)
     cell, bits = F.pmod(code, F.lit(_CELLS)), first.bitwiseOR(second).bitwiseOR(third)
     cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
     joined = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")

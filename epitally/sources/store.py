@@ -45,8 +45,7 @@ class Store:
 
     def commits(self) -> list["Commit"]:
         """All finished commits, oldest first. They are listed again only after another's write."""
-        known = self._commits
-        if not known or self.files.exists(self._notice(known[-1].number + 1)) or known[-1].is_gone():
+        if not (self._commits and self._is_still_newest(self._commits[-1])):
             markers = self.files.names(f"{self.root}/_commits")
             self._commits = [Commit(self, name) for name in markers if name[0].isdigit()]
         return list(self._commits)
@@ -124,11 +123,14 @@ class Store:
         expired = {commit for commit in unused.values() if commit.id in _own_commits}
         for path in (path for path, commit in unused.items() if commit in expired):
             self.files.remove(path)
+        self._commits = [commit for commit in commits if commit not in expired]
+        # A reader may still know a remaining commit as the newest, and needs the notice after it.
+        needed = {commit.number + 1 for commit in self._commits}
         for commit in expired:
-            if self.files.names(self._notice(commit.number)) == [commit.id]:
-                self.files.remove(self._notice(commit.number))
+            notice = self._notice(commit.number)
+            if commit.number not in needed and self.files.names(notice) == [commit.id]:
+                self.files.remove(notice)
             _own_commits.discard(commit.id)
-        self._commits = [commit for commit in commits if commit not in expired]
 
     def _left_behind(self, live: list["Commit"]) -> dict[str, "Commit"]:
         paths = {commit.marker: commit for commit in self.commits()}
@@ -144,6 +146,10 @@ class Store:
             if commit not in in_use and commit.number <= live[-1].number
         }
 
+    def _is_still_newest(self, commit: "Commit") -> bool:
+        has_successor = self.files.exists(self._notice(commit.number + 1))
+        return not has_successor and self.files.exists(commit.marker)
+
     def _notice(self, number: int) -> str:
         return f"{self.root}/_notices/{number:09d}"
 
@@ -175,9 +181,6 @@ class Commit:
     def marker(self) -> str:
         return f"{self.store.root}/_commits/{self.id}"
 
-    def is_gone(self) -> bool:
-        return not self.store.files.exists(self.marker)
-
     def holds(self, table: str) -> bool:
         return self.store.files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
 

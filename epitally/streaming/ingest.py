@@ -20,6 +20,9 @@ def keep_reports(reports: DataFrame, store: Store, interval: str | None = None)
     lets copies collapse before the shuffle, and makes a repeated batch add nothing.
     """
 
+    def arranged(rows: DataFrame) -> DataFrame:
+        return in_id_ranges(rows, "report_id", ["year"])
+
     def append(batch: DataFrame, _: int) -> None:
         new = batch.distinct()
         if store.commits():
@@ -27,7 +30,7 @@ def keep_reports(reports: DataFrame, store: Store, interval: str | None = None)
             seen = rows_with_ids(store.read_all(CASES).select("report_id"), ids, "report_id")
             new = new.join(broadcast_if_small(checkpoint(seen)), "report_id", "left_anti")
         with store.commit(fold=True) as commit:
-            commit.append(CASES, new, ["year"], lambda rows: in_id_ranges(rows, "report_id", ["year"]))
+            commit.append(CASES, new, ["year"], arranged)
 
     return start(reports, store, append, interval)
 

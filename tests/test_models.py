@@ -105,7 +105,8 @@ def test_the_rate_model_reproduces_the_total_of_every_label(spark, largest):
 
 @pytest.mark.parametrize("few", [10, 100])
 def test_nearly_confounded_factors_are_fitted_exactly(spark, few):
-    strata = [("A", 2021, 10**6, 1), ("A", 2022, few, 2), ("B", 2021, few, 3), ("B", 2022, 10**6, 6)]
+    many = 10**6
+    strata = [("A", 2021, many, 1), ("A", 2022, few, 2), ("B", 2021, few, 3), ("B", 2022, many, 6)]
     records = [{"region": r, "year": y, "cases": n * tenths // 10} for r, y, n, tenths in strata]
     fitted = fit_rate_model(
         reports(spark, records),
@@ -113,7 +114,8 @@ def test_nearly_confounded_factors_are_fitted_exactly(spark, few):
         table(spark, "region_register", [("A", "P", "city"), ("B", "Q", "city")]),
     )
     multiplier = {label: value for _, label, value in rows(fitted)}
-    assert [multiplier[label] for label in ("base", "2022", "Q")] == pytest.approx([0.1, 2, 3], 1e-9)
+    found = [multiplier[label] for label in ("base", "2022", "Q")]
+    assert found == pytest.approx([0.1, 2, 3], rel=1e-9)
 
 
 def test_a_rate_model_of_one_stratum_is_its_rate(spark):
@@ -262,8 +264,8 @@ def test_the_scan_finds_a_long_and_wide_cluster_whole(spark):
 
 def test_real_counts_scattered_by_population_make_no_clusters(spark):
     folder = data_dir("sf0.01")
-    real = inputs.reports(spark, folder).where("year = 2022").select("year", "report_month", "cases")
-    real, borders = real.toArrow(), inputs.borders(spark, folder)
+    real = inputs.reports(spark, folder).select("year", "report_month", "cases")
+    real, borders = real.where("year = 2022").toArrow(), inputs.borders(spark, folder)
     population = inputs.population(spark, folder).where("estimate_year = 2022 AND residents > 0")
     names, residents = zip(*rows(population.groupBy("region").sum("residents")))
 

@@ -78,15 +78,15 @@ def test_a_source_without_a_needed_column_stores_nothing(spark, store):
 
 
 def test_another_writers_commits_are_noticed_even_after_their_expiry(spark, store):
-    other = Store(spark, store.root)
-    add(store, 1)
+    other, early = Store(spark, store.root), Store(spark, store.root)
+    add(early, 1)
     add(other, 2)
     assert rows(store.read_all("t")) == [(1,), (2,)]
     for number in range(3, 10):
         with other.commit(fold=True) as commit:
             commit.append("t", spark.range(number, number + 1, numPartitions=1))
     other.expire()
-    assert rows(store.read_all("t")) == list(zip(range(1, 10)))
+    assert rows(store.read_all("t")) == rows(early.read_all("t")) == list(zip(range(1, 10)))
 
 
 def test_a_writer_lists_markers_once_and_keeps_few_commits_live(store, monkeypatch):
