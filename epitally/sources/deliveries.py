@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 import numpy as np
@@ -34,6 +35,7 @@ from epitally.sources.tables import small_table
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _HEAD_BYTES = 4096
+_HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
 
 
 @dataclass(frozen=True)
@@ -160,23 +162,25 @@ def _deliveries(files: DataFrame, lines: DataFrame) -> Deliveries:
 
 @task_function
 def _read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        heads = pa.array([_first_line(uri) for uri in batch["file_id"].to_pylist()], pa.string())
-        yield batch.append_column("header", heads)
-
-
-def _first_line(uri: str) -> str | None:
-    """The line that a file begins with, or None if Arrow cannot reach or decode the file."""
-    head = bytearray()
-    try:
-        files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-        with files.open_input_stream(path) as stream:
+    """Add each file's first line as ``header``, or nulls if Arrow cannot read one of the files."""
+    locate = cache(FileSystem.from_uri)
+
+    def first_line(uri: str) -> str:
+        folder, _, name = re.sub("^s3[an]:", "s3:", uri).rpartition("/")
+        if name.endswith(_HADOOP_CODECS):
+            raise OSError(f"Only Hadoop can decompress {name}")
+        (files, path), head = locate(folder), bytearray()
+        with files.open_input_stream(f"{path}/{unquote(name)}") as stream:
             while b"\n" not in head[-_HEAD_BYTES:] and (more := stream.read(_HEAD_BYTES)):
                 head += more
-    except (OSError, pa.ArrowException):
-        return None
-    line = head.partition(b"\n")[0].removesuffix(b"\r")
-    return None if uri.endswith((".deflate", ".snappy")) else line.decode(errors="replace")
+        return head.partition(b"\n")[0].removesuffix(b"\r").decode(errors="replace")
+
+    for batch in batches:
+        try:
+            heads = [first_line(uri) for uri in batch["file_id"].to_pylist()]
+        except (OSError, pa.ArrowException):
+            heads = [None] * len(batch)
+        yield batch.append_column("header", pa.array(heads, pa.string()))
 
 
 @task_function
