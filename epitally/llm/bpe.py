@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from epitally.llm.arrays import values
 from epitally.llm.documents import document_key, spread, whole_text
-from epitally.llm.pretokens import Splitter
+from epitally.llm.pretokens import Splitter, compile_splitter
 
 # The pre-tokenisation pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,7 +65,7 @@ def encode(
         raise ValueError("The overlap must be positive and no longer than a chunk")
     texts = spread(docs).select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") > chunk_chars + overlap_chars
-    splitter = Splitter(vocabulary.pattern)
+    splitter = compile_splitter(vocabulary.pattern)
     token_ids = _piece_encoder(vocabulary, splitter)
     short = texts.where(~is_long).select("doc_id", token_ids("text", F.lit(0)).alias("token_ids"))
 

@@ -79,7 +79,7 @@ def surprisals(models: list[list[Level]], grams: np.ndarray) -> np.ndarray:
     return -np.log2(chances)
 
 
-def fit(texts: DataFrame, max_grams: int) -> dict[str, list[Level]]:
+def fit_models(texts: DataFrame, max_grams: int) -> dict[str, list[Level]]:
     """A model for each ``lang`` from its ``text``, with at most ``max_grams`` n-grams in all."""
     counts = checkpoint(_with_lower_orders(checkpoint(_top_order_counts(texts))))
     bins = counts.groupBy("lang", "order", F.expr("CAST(4 * log2(count) AS int)")).agg(

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import text_array
-from epitally.llm import kneser_ney
 from epitally.llm.arrays import opens_run, values
 from epitally.llm.characters import alphabet, blocks
 from epitally.llm.documents import spread, whole_text, with_fields
+from epitally.llm.kneser_ney import ORDER, Level, fit_models, grams_of, surprisals
 from epitally.scaling.limits import collect_small
 
 UNDETERMINED = "und"
@@ -33,7 +33,7 @@ class LanguageModel:
     """Languages in order, each with its model and the bits per character it rejects beyond."""
 
     languages: list[str]
-    models: list[list[kneser_ney.Level]]
+    models: list[list[Level]]
     limits: list[float]
 
 
@@ -50,13 +50,13 @@ def fit_languages(
     texts = spread(docs).select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    models = kneser_ney.fit(texts.where(~is_drawn), max_grams)
+    models = fit_models(texts.where(~is_drawn), max_grams)
     drawn = texts.where(is_drawn)
     model, unseen = _calibrated(models, drawn, false_rejections)
     if unseen:
         # All texts of these rare languages were set aside, so they are counted after all.
         is_rare = F.col("lang").isin(unseen)
-        models = kneser_ney.fit(texts.where(~is_drawn | is_rare), max_grams)
+        models = fit_models(texts.where(~is_drawn | is_rare), max_grams)
         model, _ = _calibrated(models, drawn.where(~is_rare), false_rejections)
     return model
 
@@ -88,16 +88,16 @@ def _has_letter(text: Column) -> Column:
 
 
 def _cross_entropies(
-    texts: pa.Array, models: list[list[kneser_ney.Level]], symbol_of: np.ndarray
+    texts: pa.Array, models: list[list[Level]], symbol_of: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol by model and text, and each text's number of symbols."""
     bits, lengths = np.zeros((len(models), len(texts))), np.zeros(len(texts))
-    for block in blocks(values(texts), symbol_of, kneser_ney.ORDER - 1):
-        rows, grams = kneser_ney.grams_of(block)
+    for block in blocks(values(texts), symbol_of, ORDER - 1):
+        rows, grams = grams_of(block)
         distinct, gram_at = np.unique(grams, return_inverse=True)
         starts = np.flatnonzero(opens_run(rows))
         lengths[rows[starts]] += np.diff(starts, append=len(rows))
-        for total, costs in zip(bits, kneser_ney.surprisals(models, distinct)):
+        for total, costs in zip(bits, surprisals(models, distinct)):
             total[rows[starts]] += np.add.reduceat(costs[gram_at], starts)
     return bits / lengths, lengths
 
@@ -123,7 +123,7 @@ def _verdict(model: LanguageModel) -> Column:
 
 
 def _calibrated(
-    models: dict[str, list[kneser_ney.Level]], texts: DataFrame, false_rejections: float
+    models: dict[str, list[Level]], texts: DataFrame, false_rejections: float
 ) -> tuple[LanguageModel, list[str]]:
     """The models with their limits, and the languages of ``texts`` that have no model."""
     model = LanguageModel(list(models), list(models.values()), [])

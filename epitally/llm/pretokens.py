@@ -8,6 +8,7 @@ engine puts in it.
 import re
 import sys
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import tiktoken
@@ -17,22 +18,27 @@ _ESCAPE = r"\\[pP]\{\w+\}|\\."
 _BRACKETS = r"\[(?:\\.|[^\]\\])+\]"
 
 
-class Splitter:
+class Splitter(NamedTuple):
     """A split pattern in two forms, as ranges beyond the basic plane make every match slower."""
 
-    def __init__(self, pattern: str):
-        self._basic = re.compile(_spelt_out(pattern, _LAST_BASIC))
-        self._full = re.compile(_spelt_out(pattern, sys.maxunicode))
+    basic: re.Pattern
+    full: re.Pattern
 
     def pieces(self, text: str, lookahead: int = 0) -> list[str]:
         """The pre-tokens of a text, leaving out those of its last ``lookahead`` characters."""
         is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
-        pieces = (self._basic if is_basic else self._full).findall(text)
+        pieces = (self.basic if is_basic else self.full).findall(text)
         while lookahead > 0:
             lookahead -= len(pieces.pop())
         return pieces
 
 
+def compile_splitter(pattern: str) -> Splitter:
+    """The splitter for a pattern in the library's syntax."""
+    forms = (_spelt_out(pattern, last_code) for last_code in (_LAST_BASIC, sys.maxunicode))
+    return Splitter(*map(re.compile, forms))
+
+
 def _spelt_out(pattern: str, last_code: int) -> str:
     def spelt(escape: str, form: str) -> str:
         if escape[1] not in "pPsSdDwW":

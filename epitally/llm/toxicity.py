@@ -43,6 +43,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _EXTRA_LENGTH = 100
 _SMOOTHING = 0.5
 _TEXTS_AT_ONCE = 256
+_ENTRIES_PER_TASK = 4_000_000
+_FEWEST_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,16 @@ def fit_toxicity(
     orders: tuple[int, ...] = (3, 5, 7, 9),
     penalty: float = 1e-5,
     min_evidence: float = 15.0,
-    max_features: int = 50_000,
+    min_ratio: float = 4.0,
+    max_features: int = 30_000,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) mark 0 or 1.
 
     Other labels and null ids are ignored. Each distinct text counts once per label, so a group of
-    copies cannot outvote the rest, and both classes weigh the same. An n-gram is a feature if the G
-    statistic of its counts reaches ``min_evidence``, up to the ``max_features`` strongest. Without
-    any, as when a class or the table is empty, every text scores the smoothed share of toxic ones.
+    copies cannot outvote the rest, and both classes weigh the same. An n-gram is a feature if it is
+    ``min_ratio`` times as common in one class as in the other and the G statistic of its counts
+    reaches ``min_evidence``, up to the ``max_features`` strongest. Without any, as when a class or
+    the table is empty, every text scores the smoothed share of toxic ones.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -76,7 +80,8 @@ def fit_toxicity(
     examples = checkpoint(examples.distinct())
     sizes = np.array(examples.agg(*(F.count_if(F.col("toxic") == y) for y in (0, 1))).first())
 
-    buckets, ratios = _telling_grams(_counts(examples, orders), sizes, min_evidence, max_features)
+    counts = _counts(examples, orders)
+    buckets, ratios = _telling_grams(counts, sizes, min_evidence, min_ratio, max_features)
     if not len(buckets):
         return ToxicityModel(orders, buckets, ratios, math.log((sizes[1] + 1) / (sizes[0] + 2)))
     balance = F.get(F.lit((sizes.mean() / sizes).tolist()), "label")
@@ -165,24 +170,28 @@ def _counts(examples: DataFrame, orders: tuple[int, ...]) -> np.ndarray:
 
 
 def _telling_grams(
-    counts: np.ndarray, sizes: np.ndarray, min_evidence: float, most: int
+    counts: np.ndarray, sizes: np.ndarray, min_evidence: float, min_ratio: float, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose counts differ most surely between the classes, and their log ratios."""
     if not sizes.all():
         return np.empty(0, np.int64), np.empty(0)
     sizes = sizes[:, None].astype(np.float64)
     shares = sizes / sizes.sum()
+    totals = counts.sum(axis=1, keepdims=True, dtype=np.float64)
+
+    def log_ratios(having: np.ndarray) -> np.ndarray:
+        clean, toxic = having / totals + 2 * _SMOOTHING / totals.sum()
+        return np.log(toxic / clean)
 
-    def g_statistic(having: np.ndarray) -> np.ndarray:
+    def evidence_in(having: np.ndarray) -> np.ndarray:
         table = np.array([having, np.maximum(sizes - having, 0)]) + 1e-9
-        return 2 * (table * np.log(table / (table.sum(1, keepdims=True) * shares))).sum((0, 1))
+        g = 2 * (table * np.log(table / (table.sum(1, keepdims=True) * shares))).sum((0, 1))
+        return np.where(np.abs(log_ratios(having)) >= math.log(min_ratio), g, -np.inf)
 
-    evidence = np.concatenate([g_statistic(part) for part in np.split(counts, 64, axis=1)])
+    evidence = np.concatenate([evidence_in(part) for part in np.split(counts, 64, axis=1)])
     buckets = np.flatnonzero(evidence >= min_evidence)
     buckets = np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[:most]])
-    totals = counts.sum(axis=1, keepdims=True, dtype=np.float64)
-    clean, toxic = counts[:, buckets] / totals + 2 * _SMOOTHING / totals.sum()
-    return buckets, np.log(toxic / clean)
+    return buckets, log_ratios(counts[:, buckets])
 
 
 def _vectors(
@@ -216,4 +225,7 @@ def _vectors(
         return pa.StructArray.from_arrays([*header, *lists], vector_type.names).cast(vector_type)
 
     schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return checkpoint(examples.mapInArrow(featurise, schema))
+    vectors = checkpoint(examples.mapInArrow(featurise, schema))
+    # Every task sends a whole gradient in every iteration, so tasks should be few and full.
+    entries = vectors.agg(F.sum(F.size(F.unwrap_udt("features")["indices"]) + 1)).first()[0]
+    return vectors.coalesce(max(_FEWEST_TASKS, entries // _ENTRIES_PER_TASK))

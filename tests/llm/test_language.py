@@ -71,7 +71,7 @@ def model(spark):
 
 def test_probabilities_follow_the_textbook_recursion(spark):
     texts, probe = [speech("aa", seed, 8) for seed in range(12)], "kari tomu zebra senka k"
-    models = kneser_ney.fit(labelled(spark, [("aa", text) for text in texts]), 10_000)
+    models = kneser_ney.fit_models(labelled(spark, [("aa", text) for text in texts]), 10_000)
     chance, padded = textbook_chance(texts), f"^^^ {probe} "
     expected = [-math.log2(chance(padded[i : i + 4])) for i in range(len(padded) - 3)]
     found = kneser_ney.surprisals([models["aa"]], grams(probe))[0]
@@ -79,7 +79,7 @@ def test_probabilities_follow_the_textbook_recursion(spark):
 
 
 def test_a_model_cut_to_its_bound_still_sums_to_one(spark):
-    model = kneser_ney.fit(labelled(spark, [("aa", speech("aa", 1, 400))]), 120)["aa"]
+    model = kneser_ney.fit_models(labelled(spark, [("aa", speech("aa", 1, 400))]), 120)["aa"]
     assert 0 < sum(len(level.grams.hashes) for level in model) <= 120
     for gram in grams("kari zz"):
         followers = gram >> 16 << 16 | np.arange(characters.SYMBOLS, dtype=np.uint64)
