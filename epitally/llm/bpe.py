@@ -122,7 +122,10 @@ def little_endian(token_ids: Column | str) -> Column:
 
 
 def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Numbered chunks, spread over tasks. Those of repeated rows come once, with ``copies``."""
+    """Numbered chunks, spread over tasks.
+
+    Those of a repeated row come once per input partition, with its number of ``copies`` there.
+    """
 
     @F.arrow_udf("array<string>")
     def cut(batch: pa.Array) -> pa.Array:
@@ -133,7 +136,8 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
         return pa.array(chunks, pa.list_(pa.string()), size=len(batch))
 
     numbered = F.posexplode_outer(cut("text")).alias("number", "chunk")
-    chunks = texts.select(document_key().alias("key"), "text").select("key", numbered)
+    key = document_key().withField("partition", F.spark_partition_id())
+    chunks = texts.select(key.alias("key"), "text").select("key", numbered)
     return chunks.groupBy("key", "number", "chunk").agg(F.count("*").alias("copies"))
 
 

@@ -23,17 +23,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.llm.arrays import opens_run, pack_ascending, runs, scramble, unpack_ascending, values
 from epitally.llm.documents import whole_text
+from epitally.scaling.scratch import checkpoint
 
 # With these, about one window in a hundred is wrongly estimated to be repeated.
 _SKETCH_ROWS = 3
 _CELLS_PER_WINDOW = 4
 _LAST_ID = 2**63 - 1
+_ROW_BYTES = 64
 
 _ADDRESS = [("block", pa.int64()), ("part", pa.int64())]
 _SKETCH = pa.schema([*_ADDRESS, ("codes", pa.binary())])
@@ -75,10 +77,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.length("text").cast("long") + 64)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(size / block_bytes), 2 * cores)
+    dealt, n_blocks = _in_blocks(docs, block_bytes)
     layout = _Layout(window_words, parts=math.ceil(n_blocks / 2))
 
     def on(groups, step, schema: pa.Schema) -> DataFrame:
@@ -86,8 +85,7 @@ def remove_repeated_passages(
 
     def blocks():
         """The same plan each time, so that Spark shuffles the texts once and reads them thrice."""
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-        return texts.select(block, "*").toDF("block", *texts.columns).groupBy("block")
+        return dealt.toDF(*dealt.columns).groupBy("block")
 
     def sketch(block: pa.Table) -> pa.Table:
         return _sketch_block(layout, block)
@@ -99,6 +97,25 @@ def remove_repeated_passages(
     return on(blocks().cogroup(beaten.groupBy("block")), partial(_cut_block, layout), _RESULT)
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``block``, id and text as bytes, and the number of blocks."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    content = F.xxhash64("doc_id", "text")
+    alike = texts.groupBy(content).agg(F.sum(F.length("text") + _ROW_BYTES), F.count("*"))
+    sizes = alike.toDF("content", "bytes", "copies")
+    size, repeats = sizes.selectExpr("sum(bytes)", "max(IF(copies > 1, bytes, 0))").first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil((size or 0) / block_bytes), 2 * cores)
+
+    def dealt_by(code: Column) -> DataFrame:
+        return texts.select(F.pmod(code, F.lit(n_blocks)).alias("block"), "*")
+
+    if (repeats or 0) <= block_bytes:
+        return dealt_by(content), n_blocks
+    # Only their place tells identical rows apart, and a checkpoint keeps it the same in every pass.
+    return checkpoint(dealt_by(F.xxhash64(F.monotonically_increasing_id()))), n_blocks
+
+
 class _Block:
     """The words of a block's documents in order of id. A window is known by its first word."""
 

@@ -45,6 +45,13 @@ def test_a_passage_in_every_document_and_a_very_long_text(spark):
     assert found(spark, records, 13, 20_000) == bag(brute_force(records))
 
 
+def test_a_row_repeated_very_often_fills_no_single_block(spark):
+    records = [(1, prose(1, 20))] + [(2, prose(1, 30))] * 600
+    dealt, _ = substrings._in_blocks(documents(spark, records), 10_000)
+    assert max(count for _, count in dealt.groupBy("block").count().collect()) < 100
+    assert found(spark, records, 13, 10_000) == bag(brute_force(records))
+
+
 def test_what_is_left_keeps_its_spacing(spark):
     records = [(1, "a b c"), (2, "  é\ta b\nc\n\nnext  line a b c"), (3, "A b c")]
     result = remove_repeated_passages(documents(spark, records), 3).select("text", "spans")
