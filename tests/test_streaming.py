@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from epitally import Store
 from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.loading import CASES, LEDGER, compact_cases
-from epitally.streaming import ingest, sessions, totals
+from epitally.streaming import batches, ingest, sessions, totals
 from epitally.streaming.batches import stream_table
 from tests.support import (
     assert_rows,
@@ -139,6 +139,15 @@ def test_state_is_not_spread_as_wide_as_the_sessions_shuffles(spark, inbox, stor
     assert query.lastProgress.stateOperators[0].numShufflePartitions == width
 
 
+def test_a_stream_removes_the_versions_that_it_has_superseded(inbox, store, monkeypatch):
+    monkeypatch.setattr(batches, "GRACE_COMMITS", 1)
+    for _ in range(4):
+        inbox.deliver({})
+    totals.keep_summaries(inbox.stream, store).awaitTermination()
+    assert len(list(Path(store.root, totals.SUMMARIES).iterdir())) == 2
+    assert store.read(totals.SUMMARIES).first().total_cases == 4
+
+
 def test_a_row_falls_into_seven_windows_however_late(spark, inbox, store, run_with_stops):
     midnight, official = datetime(2022, 3, 13), register(spark, "A")
     inbox.deliver({"submitted_at": midnight, "cases": 2})
