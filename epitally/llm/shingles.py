@@ -5,14 +5,15 @@ lower-cased, so that results do not depend on a locale or on a version of Unicod
 """
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.documents import document_key, spread, whole_text
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks up listed characters in a table, which is twice as fast as testing ranges in turn.
+_WORD = rf"[{ascii_lowercase}{digits}\x{{80}}-\x{{10FFFF}}]+"
 
 
 def words() -> Column:
