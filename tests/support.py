@@ -5,12 +5,13 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -156,7 +157,10 @@ def measured_stages(spark: SparkSession) -> Iterator[list]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     ids = {i for job in tracker.getJobIdsForGroup(group) for i in tracker.getJobInfo(job).stageIds}
-    stages += map(context._jsc.sc().statusStore().lastStageAttempt, sorted(ids))
+    for stage in sorted(ids):
+        # A long session forgets skipped stages first. They did no work.
+        with suppress(Py4JJavaError):
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(stage))
 
 
 def fail_once_before_commit(monkeypatch) -> None:
