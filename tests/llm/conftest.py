@@ -2,6 +2,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 _LOAD_ALL = """
@@ -18,8 +19,11 @@ def tasks_need_no_copy_of_the_package():
     sent, dumps = [], CloudPickleSerializer.dumps
 
     def recording(serializer, task):
-        sent.append(dumps(serializer, task))
-        return sent[-1]
+        payload = dumps(serializer, task)
+        # Large code is wrapped in a broadcast, whose handle only a Spark worker can load.
+        if not isinstance(task, Broadcast):
+            sent.append(payload)
+        return payload
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CloudPickleSerializer, "dumps", recording)
