@@ -7,6 +7,8 @@ A Bloom filter thins the corpus out first, so that even a benchmark too large to
 shuffle of all shingles. Everything here is built-in DataFrame functions.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from epitally.scaling.joins import lookup
 from epitally.scaling.scratch import checkpoint
 
 
+class _Matches(NamedTuple):
+    """Every document's length, every item's windows, and where those occur in the documents."""
+
+    lengths: DataFrame
+    windows: DataFrame
+    occurrences: DataFrame
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -38,8 +48,10 @@ def benchmark_overlap(
     A null text has no words, and an item without words matches nothing. Repeated items count once.
     An item without an id hits words but is not listed. Equally rare shingles go by their offset.
     """
-    found = _overlap(docs, benchmark, window_words, shingle_words, containment, min_percent)
-    return found.select("key.doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated")
+    matches = _matches(docs, benchmark, window_words, shingle_words, containment)
+    found = _coverage(matches, min_percent).join(_items_by_document(matches), "key", "left")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return found.select("key.doc_id", "n_words", "n_hit", "spans", item_ids, "contaminated")
 
 
 def decontaminate(
@@ -51,18 +63,13 @@ def decontaminate(
     min_percent: float = 5,
 ) -> DataFrame:
     """The documents, with all their columns, that :func:`benchmark_overlap` finds clean enough."""
-    found = _overlap(docs, benchmark, window_words, shingle_words, containment, min_percent)
-    return without(docs, found.where("contaminated"))
+    matches = _matches(docs, benchmark, window_words, shingle_words, containment)
+    return without(docs, _coverage(matches, min_percent).where("contaminated"))
 
 
-def _overlap(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int,
-    shingle_words: int,
-    containment: float,
-    min_percent: float,
-) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, containment: float
+) -> _Matches:
     if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
         raise ValueError("Windows and shingles need a word, and containment lies in (0, 1]")
     windows = checkpoint(_item_windows(benchmark, window_words))
@@ -80,27 +87,38 @@ def _overlap(
         .select("key", "n_words", "is_first", "hash", "position", "context_start", "context")
     )
     occurrences = checkpoint(_occurrences(places.where("context IS NOT NULL"), prefixes))
+    return _Matches(places.where("is_first").select("key", "n_words"), windows, occurrences)
 
-    hits = (
-        lookup(occurrences, windows, ["words"])
-        .groupBy("key")
-        .agg(
-            F.collect_set(F.struct("start", F.size("words").alias("length"))).alias("stretches"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .select("key", "item_ids", _covered(F.col("stretches")).alias("hit"))
-    )
+
+def _coverage(matches: _Matches, min_percent: float) -> DataFrame:
+    """The words that are hit in each document, whichever items they come from."""
+    stretches = F.collect_set(F.struct("start", F.size("words").alias("length")))
+    hits = matches.occurrences.groupBy("key").agg(_covered(stretches).alias("hit"))
     n_hit = F.size("hit").cast("bigint")
     return (
-        places.where("is_first")
-        .select("key", "n_words")
-        .join(hits, "key", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("hit", "item_ids")})
+        matches.lengths.join(hits, "key", "left")
+        .withColumn("hit", F.coalesce("hit", F.array()))
         .withColumns({"n_hit": n_hit, "spans": _spans(F.col("hit"))})
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
     )
 
 
+def _items_by_document(matches: _Matches) -> DataFrame:
+    """The ``item_ids`` of each document that has an occurrence.
+
+    Many items may share a passage, such as an instruction. Windows with the same items form one
+    group, so a document meets those items once as a list, not one by one at every occurrence.
+    """
+    owners = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    owned = matches.windows.groupBy("words").agg(owners)
+    owned = checkpoint(owned.withColumn("group", F.sha2(F.to_json("item_ids"), 256)))
+    met = lookup(matches.occurrences, owned.select("words", "group"), ["words"])
+    groups = checkpoint(owned.select("group", "item_ids").distinct())
+    listed = lookup(met.select("key", "group").distinct(), groups, ["group"])
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    return listed.groupBy("key").agg(merged.alias("item_ids"))
+
+
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     items = benchmark.select("item_id", words().alias("words")).where(F.size("words") > 0)
     starts = items.withColumn("start", F.explode(positions(F.size("words") - size + 1)))

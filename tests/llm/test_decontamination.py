@@ -7,6 +7,7 @@ import pytest
 from epitally.llm.decontamination import benchmark_overlap, decontaminate
 from epitally.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, plain_words, prose, with_clashes
+from tests.support import measured_stages
 
 
 def benchmark(spark, items):
@@ -81,6 +82,18 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert bag(found) == bag([(1, 300_031, 30, [(300_001, 300_031)], [1], False)])
 
 
+def test_a_passage_in_many_items_is_not_paired_with_each_at_every_occurrence(spark):
+    def overlap(n_items):
+        items = benchmark(spark, [(i, prose(1, 60)) for i in range(n_items)])
+        with measured_stages(spark) as stages:
+            found = bag(benchmark_overlap(docs, items).select("n_hit", "item_ids"))
+        assert found == bag([(1200, list(range(n_items)))] * 50)
+        return sum(stage.executorCpuTime() for stage in stages)
+
+    docs = documents(spark, [(i, f"{prose(1, 60)} " * 20) for i in range(50)])
+    assert 3 * overlap(1) > overlap(1000)
+
+
 def test_only_contaminated_rows_go_and_all_columns_stay(spark, either_size):
     docs = documents(spark, RECORDS)
     kept = decontaminate(docs, benchmark(spark, ITEMS))
