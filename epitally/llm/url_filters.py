@@ -20,6 +20,8 @@ _ACTIONS = ("remove", "allow", "block")
 _FOREVER = 1 << 60
 _AUTHORITY = r"^(?:(?:[a-z][a-z0-9+.-]*+:)?//)?([^/?#]*+)([^?#]*+)"
 _HOST = r"^(?:(?!.*\.\.)[\p{L}\p{M}\p{N}_.-]++|\[[0-9a-f:.]++\])$"
+_NUMBER = r"(?:0x0*+[0-9a-f]{0,8}|0++[0-7]{0,11}|[1-9][0-9]{0,9})"
+_NUMERIC_HOST = rf"^{_NUMBER}(?:\.{_NUMBER}){{0,3}}$"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -43,9 +45,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``verdict``, ``rule`` and ``list_name`` to captures with a ``url`` and ``fetched_at``.
 
     A rule covers its host with all subdomains, and whole path segments. Case, scheme, user, port,
-    query, percent-encoding and dot segments don't matter. Among the rules in force at the time, the
-    one with the longest host and then the longest path decides; ties go to a block, and then to the
-    first list by name. See :func:`validity_intervals` for the ``entries``.
+    query, percent-encoding, dot segments and the notation of an IPv4 address don't matter. Among
+    the rules in force at the time, the one with the longest host and then the longest path decides;
+    ties go to a block, and then to the first list by name. See :func:`validity_intervals` for the
+    ``entries``.
 
     The verdict is ``blocked``, ``allowed``, ``unlisted``, or ``invalid`` if the URL is null or has
     no usable host. A capture without a time is judged by the entries that have no end. Every row
@@ -168,7 +171,26 @@ def _decoded(text: Column) -> Column:
 
 def _host(url: Column) -> Column:
     address = F.regexp_replace(F.substring_index(_part(url, 1), "@", -1), ":[0-9]*$", "")
-    return F.btrim(_decoded(address), F.lit("*."))
+    # As the element of an array, the name is parsed once, however often it is referred to.
+    return F.transform(F.array(F.btrim(_decoded(address), F.lit("*."))), _dotted_decimal)[0]
+
+
+def _dotted_decimal(host: Column) -> Column:
+    """``127.0.0.1`` for ``0x7f.1``, ``0177.0.0.1`` or ``2130706433``; other hosts as they are.
+
+    Each number is one byte of the address, except that the last fills all that remain.
+    """
+    numbers = F.split(F.regexp_extract(host, _NUMERIC_HOST, 0), r"\.")
+
+    def in_hexadecimal(number: Column, place: Column) -> Column:
+        base = F.when(number.startswith("0x"), 16).when(number.startswith("0"), 8).otherwise(10)
+        digits = F.call_function("conv", F.translate(number, "x", "0"), base, F.lit(16))
+        width = F.when(place < F.size(numbers) - 1, 2).otherwise(8 - 2 * place)
+        return F.lpad(digits, F.greatest(width, F.length(digits)), "0")
+
+    address = F.array_join(F.transform(numbers, in_hexadecimal), "")
+    octets = (F.conv(F.substring(address, start, 2), 16, 10) for start in (1, 3, 5, 7))
+    return F.when(F.length(address) == 8, F.concat_ws(".", *octets)).otherwise(host)
 
 
 def _segments(url: Column) -> Column:

@@ -102,6 +102,17 @@ def test_disguised_odd_and_very_long_urls(spark):
     assert bag(drop_blocked(table, lists)) == bag(captures(spark, kept))
 
 
+def test_every_notation_of_an_ip_address_is_one_host(spark):
+    same = ["192.0.2.9", "3221225993", "0xC0000209", "0300.0.02.011", "192.521", "0xc0.0x.521"]
+    same += [f"{'0' * 40}300.0.2.9"]
+    other = ["192.0.2.09", "192.0.1.265", "7516193289", "192.0.2.9.0", "9" * 30, "0xc0000209.test"]
+    table = captures(spark, [(f"http://{host}:80/a", day(1)) for host in same + other])
+    judged = judge_captures(table, entries(spark, [("p", "0xc0.0.2.9", "block", day(0), None)]))
+    assert bag(judged.select("url", "rule")) == bag(
+        (f"http://{host}:80/a", "192.0.2.9/" if host in same else None) for host in same + other
+    )
+
+
 def test_times_on_the_edges_and_missing_ones(spark):
     listed = [("p", "a.example", "block", day(1), None), ("p", "a.example", "allow", day(2), None)]
     lists = entries(spark, listed).withColumn("listed_at", F.to_date("listed_at"))
