@@ -65,6 +65,14 @@ def _ipv6(text: str) -> str | None:
     return address.compressed if len(re.findall(r"\w+", text)) > 2 else None
 
 
+def _mac(text: str) -> str:
+    return re.sub("[:-]", "", text).lower()
+
+
+def _private_key(text: str) -> str:
+    return "".join(re.findall(VALUE_CHAR, text))
+
+
 def _secret(text: str) -> str | None:
     """Without the punctuation that ends a sentence. A placeholder, like ``******``, is none."""
     return text.rstrip(".,;") if re.search(r"[^\W_]", text) else None
@@ -75,10 +83,22 @@ _DIALLED = r"(?:[ .()-]{0,2}[0-9])"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 # How the access keys of some widely used services begin.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abpr]-|[sr]k_(?:live|test)_|sk-"
+# How every JSON Web Token begins.
+WEB_TOKEN_PREFIX = "eyJ"
+# A character of a number or key, as opposed to its layout: spaces, dashes, escaped line breaks.
+VALUE_CHAR = r"(?<!\\)[\w+/]"
+_PASSWORD = r"""([^\s"'\0]{6,})"""
 
 # In order of precedence. A pattern's one group is the entity. Every look ahead is bounded and every
 # long run possessive, so that matching stays linear on any text.
 _DETECTORS = (
+    _Detector(
+        "private_key",
+        "PRIVATE KEY-",
+        r"-BEGIN [A-Z ]{0,20}PRIVATE KEY-++(?:\s|\\[nr])*+"
+        r"((?:(?:\s|\\[nr])*+[A-Za-z0-9+/]++)++)(?:[=\s]|\\[nr])*+-++END",
+        _private_key,
+    ),
     _Detector("secret", r"://[^/\s]*@", r"://[^/\s:@]*+:([^/\s@]++)@", _secret),
     _Detector(
         "email",
@@ -92,10 +112,17 @@ _DETECTORS = (
         rf"\b((?:{KEY_PREFIX})(?=[\w-]{{0,32}}[0-9A-Z])[\w-]{{16,}}+)",
         str,
     ),
+    _Detector(
+        "secret",
+        WEB_TOKEN_PREFIX,
+        rf"(?<![\w-])({WEB_TOKEN_PREFIX}[\w-]{{8,}}+(?:\.[\w-]{{8,}}+){{2}})",
+        str,
+    ),
+    _Detector("secret", "Bearer ", r"\bBearer (?=\S{0,64}[0-9])([\w.~+/=-]{16,}+)", _secret),
     _Detector(
         "secret",
         _SECRET_NAME,
-        rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,64}}[0-9]))([^\s"'\0]{{6,}})""",
+        rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,64}}[0-9])){_PASSWORD}""",
         _secret,
     ),
     _Detector(
@@ -116,6 +143,13 @@ _DETECTORS = (
         r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})\b",
         _ipv6,
     ),
+    _Detector(
+        "mac",
+        "(?i)([:-][0-9a-f]{2}){5}",
+        r"(?i)(?<![\w:-])((?:[0-9a-f]{2}:){5}[0-9a-f]{2}"
+        r"|(?=[0-9-]{0,16}[a-f])(?:[0-9a-f]{2}-){5}[0-9a-f]{2})(?![:-]?\w)",
+        _mac,
+    ),
     _Detector(
         "phone",
         r"\+[0-9]",
@@ -170,6 +204,14 @@ def _mentions(text: str, detectors: list[_Detector], may_name: bool) -> list[Men
 
     for detector in detectors:
         text = re.sub(detector.pattern, partial(blank_out, detector), text)
+
+    def known_secret(word: str) -> str | None:
+        return value if (value := _secret(word)) in secrets else None
+
+    # A password is one also where nothing introduces it, unless it is an ordinary word.
+    if secrets := {m.value for m in found if m.kind == "secret" and not m.value.isalpha()}:
+        repeats = _Detector("secret", "", _PASSWORD, known_secret)
+        text = re.sub(repeats.pattern, partial(blank_out, repeats), text)
     return sorted([*found, *(_names(text) if may_name else ())])
 
 

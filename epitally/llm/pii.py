@@ -29,11 +29,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text`` with surrogates, and list their character spans and kinds in a new column.
 
-    It finds e-mail and IP addresses, phone, card, bank and social security numbers, access keys,
-    assigned passwords, and names that follow a title or a common given name. A surrogate has its
-    entity's kind, script, gender, layout and checksum. Anyone who knows the ``key`` can test
-    guesses at the originals, so keep it secret; the checkpoint folder holds originals while the job
-    runs.
+    It finds e-mail, IP and MAC addresses, phone, card, bank and social security numbers, access
+    keys and tokens, private keys, assigned passwords, and names that follow a title or a common
+    given name. A surrogate has its entity's kind, script, gender, layout and checksum. Anyone who
+    knows the ``key`` can test guesses at the originals, so keep it secret; the checkpoint folder
+    holds originals while the job runs.
 
     The same key and corpus give the same result. Another corpus changes only the surrogates that
     collide in it. A text without entities, null or not, stays as it is, and so do other columns.

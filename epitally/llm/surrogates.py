@@ -9,14 +9,21 @@ import random
 import re
 import unicodedata
 from itertools import count
+from string import ascii_letters, digits
 
 from epitally.llm import names
-from epitally.llm.entities import KEY_PREFIX, iban_remainder, luhn_remainder
+from epitally.llm.entities import (
+    KEY_PREFIX,
+    VALUE_CHAR,
+    WEB_TOKEN_PREFIX,
+    iban_remainder,
+    luhn_remainder,
+)
 
 _NAME_KINDS = (names.FEMALE, names.MALE, names.UNGENDERED, names.FAMILY)
 _ATTEMPTS_PER_LENGTH = 8
 # A key's issuer and a number's country or trunk prefix identify nobody.
-_KEPT_PREFIXES = {"secret": f"{KEY_PREFIX}|", "phone": r"\+[17]|\+..|0|"}
+_KEPT_PREFIXES = {"secret": f"{KEY_PREFIX}|{WEB_TOKEN_PREFIX}|", "phone": r"\+[17]|\+..|0|"}
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -34,7 +41,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return _ipv4(draw, value, extra)
     if kind == "ipv6":
         return _hexadecimal(draw, ":".join(["ffff"] * 8) if extra else value)
+    if kind == "mac":
+        return draw.randbytes(6).hex()
     value += "0" * extra
+    if kind == "private_key":
+        # Keeping each character's class would give away enough bits to recover a key.
+        return "".join(draw.choices(f"{ascii_letters}{digits}+/", k=len(value)))
     if kind == "card":
         body = value[0] + _alike(draw, value[1:-1])
         return body + str((luhn_remainder(value) - luhn_remainder(body + "0")) % 10)
@@ -50,9 +62,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 def in_place_of(mention: str, kind: str, replacement: str) -> str:
     """A surrogate with the case, spaces and punctuation of one mention of its entity."""
-    if kind in ("card", "iban", "phone", "ssn"):
-        chars = iter(replacement)
-        return re.sub(r"[\w+]", lambda _: next(chars), mention) + "".join(chars)
+    if kind in ("card", "iban", "mac", "phone", "private_key", "ssn"):
+        chars = iter(replacement.upper() if kind == "mac" and mention.isupper() else replacement)
+        return re.sub(VALUE_CHAR, lambda _: next(chars), mention) + "".join(chars)
     if kind == "secret":
         return replacement
     if mention.isupper():
