@@ -6,6 +6,7 @@ chunks that are pre-tokenised side by side, stitched at such boundaries, and the
 """
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A boundary this close to a chunk's end may be due to the cut, as in "'l" of "'ll".
 _UNSURE_CHARS = 4
-_CACHED_PIECES = 400_000
+# About 10 MB. Python workers are reused, so every one of an executor's grows to this size.
+_CACHED_PIECES = 80_000
 _LONGEST_CACHED = 64
 
 
@@ -182,7 +184,7 @@ class _EncodedPieces(dict):
         )
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._merger.encode_ordinary(piece), np.int32).tobytes()
+        ids = array("i", self._merger.encode_ordinary(piece)).tobytes()
         if len(self) >= _CACHED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_CACHED:
