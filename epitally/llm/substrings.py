@@ -11,12 +11,12 @@ Documents are dealt once into blocks of bounded size. Then:
 
 The sketch gets more slices as the corpus grows, so it never fills up and is never broadcast or
 collected. A block sends a window on only once, however often it holds it, so a passage that is in
-every document makes no hot key.
+every document makes no hot key. Where slices are too many for a block to address each one, relays
+combine the messages on their way.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.llm.arrays import opens_run, pack_ascending, runs, scramble, unpack_ascending, values
 from epitally.llm.documents import whole_text
+from epitally.llm.relays import ADDRESS, REPLY, Hop, Service, replies_to
 from epitally.scaling.scratch import checkpoint
 
 # With these, about one window in a hundred is wrongly estimated to be repeated.
@@ -37,10 +38,8 @@ _CELLS_PER_WINDOW = 4
 _LAST_ID = 2**63 - 1
 _ROW_BYTES = 64
 
-_ADDRESS = [("block", pa.int64()), ("part", pa.int64())]
-_SKETCH = pa.schema([*_ADDRESS, ("codes", pa.binary())])
-_CLAIMS = pa.schema([*_ADDRESS, *((name, pa.binary()) for name in ("digests", "ids", "windows"))])
-_REPLY = pa.schema([*_ADDRESS, ("reply", pa.binary())])
+_SKETCH = pa.schema([*ADDRESS, ("codes", pa.binary())])
+_CLAIMS = pa.schema([*ADDRESS, *((name, pa.binary()) for name in ("digests", "ids", "windows"))])
 _RESULT = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -52,16 +51,8 @@ _RESULT = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """The words in a window, and the parts into which the sketch and the digests are divided."""
-
-    window: int
-    parts: int
-
-
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 13, block_bytes: int = 8 << 20
+    docs: DataFrame, window_words: int = 13, block_bytes: int = 8 << 20, max_fan_out: int = 8192
 ) -> DataFrame:
     """Remove every word inside a window that also occurs in a document with a smaller id.
 
@@ -73,12 +64,16 @@ def remove_repeated_passages(
     repeated rows don't erase each other. A null text counts as empty and a null id as the largest.
 
     ``block_bytes`` is the text that a task holds at a time; it needs some twenty times as much
-    memory. Larger blocks send fewer and longer messages.
+    memory. A block sends at most ``max_fan_out`` messages per pass. With the defaults they go
+    direct for up to 128 GiB of text and through one relay, at the cost of another shuffle, for up
+    to 1 PiB. Neither setting changes the result.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
+    if max_fan_out < 2:
+        raise ValueError("A block must be allowed at least two messages")
     dealt, n_blocks = _in_blocks(docs, block_bytes)
-    layout = _Layout(window_words, parts=math.ceil(n_blocks / 2))
+    hop = Hop.first(math.ceil(n_blocks / 2), max_fan_out)
 
     def on(groups, step, schema: pa.Schema) -> DataFrame:
         return groups.applyInArrow(step, from_arrow_schema(schema))
@@ -88,13 +83,15 @@ def remove_repeated_passages(
         return dealt.toDF(*dealt.columns).groupBy("block")
 
     def sketch(block: pa.Table) -> pa.Table:
-        return _sketch_block(layout, block)
+        keys = _Block(block, window_words).sketch_keys(hop.parts)
+        return _sketch_slices(hop, block["block"][0].as_py(), keys)
 
-    sketches = on(blocks(), sketch, _SKETCH)
-    estimates = on(sketches.groupBy("part"), _merge_sketches, _REPLY)
-    claims = on(blocks().cogroup(estimates.groupBy("block")), partial(_claim, layout), _CLAIMS)
-    beaten = on(claims.groupBy("part"), _settle_claims, _REPLY)
-    return on(blocks().cogroup(beaten.groupBy("block")), partial(_cut_block, layout), _RESULT)
+    counting = Service(_merge_sketches, _forward_sketches, _hand_back_estimates)
+    estimates = replies_to(on(blocks(), sketch, _SKETCH), hop, counting).groupBy("block")
+    claims = on(blocks().cogroup(estimates), partial(_claim, window_words, hop), _CLAIMS)
+    settling = Service(_settle_claims, _forward_claims, _hand_back_losses)
+    beaten = replies_to(claims, hop, settling).groupBy("block")
+    return on(blocks().cogroup(beaten), partial(_cut_block, window_words), _RESULT)
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -182,22 +179,31 @@ def _table(rows: Iterator[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def _replies(messages: pa.Table, replies: Iterator[bytes]) -> pa.Table:
-    return pa.table([messages["block"], messages["part"], list(replies)], schema=_REPLY)
+    return pa.table([messages["block"], messages["part"], list(replies)], schema=REPLY)
+
+
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of several messages in a row, and where to split them into messages again."""
+    numbers = [unpack_ascending(packed) for packed in values(column)]
+    return np.concatenate(numbers), np.cumsum([len(some) for some in numbers])[:-1]
+
+
+def _sketch_slices(hop: Hop, sender: int, keys: np.ndarray) -> pa.Table:
+    """A sender's sketch by slice, in sparse form: the codes whose cells are to count one up."""
+    keys = np.sort(keys)
+    keys = keys[_counted(keys)]
+    slices = runs((keys >> 32) // hop.span)
+    return _table(((sender, part, pack_ascending(keys[held])) for part, held in slices), _SKETCH)
 
 
-def _sketch_block(layout: _Layout, docs: pa.Table) -> pa.Table:
-    """A block's sketch by slice, in sparse form: the codes whose cells are to count one up."""
-    keys = np.sort(_Block(docs, layout.window).sketch_keys(layout.parts))
-    keys, number = keys[_counted(keys)], docs["block"][0].as_py()
-    slices = ((number, part, pack_ascending(keys[held])) for part, held in runs(keys >> 32))
-    return _table(slices, _SKETCH)
+def _forward_sketches(hop: Hop, relay: int, sketches: pa.Table) -> pa.Table:
+    return _sketch_slices(hop, relay, _unpacked(sketches["codes"])[0])
 
 
 def _merge_sketches(sketches: pa.Table) -> pa.Table:
-    """Add up one slice of all sketches, and tell each block which of its codes may be repeats."""
-    codes = [unpack_ascending(packed).astype(np.uint32) for packed in values(sketches["codes"])]
-    bounds = np.cumsum([len(some) for some in codes])
-    codes = np.concatenate(codes)
+    """Add up one slice of all sketches, and tell each sender which of its codes may be repeats."""
+    codes, cuts = _unpacked(sketches["codes"])
+    codes = codes.astype(np.uint32)
     bits = min(32, (_CELLS_PER_WINDOW * len(codes)).bit_length())
     repeated = np.ones(len(codes), bool)
     for factor in scramble(np.arange(1, _SKETCH_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | 1:
@@ -205,48 +211,98 @@ def _merge_sketches(sketches: pa.Table) -> pa.Table:
         in_order, counters = np.sort(cells), np.zeros(1 << bits, np.uint8)
         np.add.at(counters, in_order[_counted(in_order)], np.uint8(1))
         repeated &= counters[cells] >= 2
-    flags = np.split(repeated, bounds[:-1])
+    return _estimates(sketches, np.split(repeated, cuts))
+
+
+def _hand_back_estimates(hop: Hop, sketches: pa.Table, estimates: pa.Table) -> pa.Table:
+    keys, cuts = _unpacked(sketches["codes"])
+    return _estimates(sketches, np.split(_may_repeat(hop, keys, estimates), cuts))
+
+
+def _estimates(sketches: pa.Table, flags: list[np.ndarray]) -> pa.Table:
     return _replies(sketches, (np.packbits(some).tobytes() for some in flags))
 
 
-def _claim(layout: _Layout, docs: pa.Table, estimates: pa.Table) -> pa.Table:
-    """The block's first occurrence of every window that is estimated to be repeated."""
-    block, number = _Block(docs, layout.window), docs["block"][0].as_py()
-    keys = block.sketch_keys(layout.parts)
+def _may_repeat(hop: Hop, keys: np.ndarray, estimates: pa.Table) -> np.ndarray:
+    """What the replies to :func:`_sketch_slices` say of each of the keys."""
     order = np.argsort(keys)
     keys = keys[order]
     replies = dict(zip(values(estimates["part"]), values(estimates["reply"])))
     repeated = np.ones(len(keys), bool)
-    for part, held in runs(keys >> 32):
+    for part, held in runs((keys >> 32) // hop.span):
         counted = order[held][_counted(keys[held])]
         repeated[counted] = np.unpackbits(np.frombuffer(replies[part], np.uint8))[: len(counted)]
+    return repeated
+
 
-    windows = block.windows[repeated]
-    digests = block.digests(windows)
-    parts = digests[:, 0] % np.uint64(layout.parts)
+def _claim(window: int, hop: Hop, docs: pa.Table, estimates: pa.Table) -> pa.Table:
+    """The block's first occurrence of every window that is estimated to be repeated."""
+    block, number = _Block(docs, window), docs["block"][0].as_py()
+    windows = block.windows[_may_repeat(hop, block.sketch_keys(hop.parts), estimates)]
+    return _first_claims(hop, number, block.digests(windows), block.ids_at(windows), windows)
+
+
+def _first_claims(
+    hop: Hop, sender: int, digests: np.ndarray, ids: np.ndarray, windows: np.ndarray
+) -> pa.Table:
+    """One claim per digest. The sender numbers its ``windows`` in order of their ``ids``."""
+    parts = digests[:, 0] % np.uint64(hop.parts) // np.uint64(hop.span)
     firsts = np.flatnonzero(_least_alike(digests, windows) == windows)
     firsts = firsts[np.argsort(parts[firsts], kind="stable")]
 
     def message(some: np.ndarray) -> tuple[bytes, bytes, bytes]:
-        ids = block.ids_at(windows[some])
-        return digests[some].tobytes(), pack_ascending(ids), pack_ascending(windows[some])
+        return digests[some].tobytes(), pack_ascending(ids[some]), pack_ascending(windows[some])
 
-    claims = ((number, part, *message(firsts[held])) for part, held in runs(parts[firsts]))
+    claims = ((sender, part, *message(firsts[held])) for part, held in runs(parts[firsts]))
     return _table(claims, _CLAIMS)
 
 
-def _settle_claims(claims: pa.Table) -> pa.Table:
-    """Tell each block which of its first occurrences have one with a smaller id elsewhere."""
-    digests = np.frombuffer(b"".join(values(claims["digests"])), np.uint64).reshape(-1, 2)
-    ids = [unpack_ascending(packed) for packed in values(claims["ids"])]
-    bounds = np.cumsum([len(some) for some in ids])
-    ids = np.concatenate(ids)
-    beaten = zip(values(claims["windows"]), np.split(_least_alike(digests, ids) < ids, bounds[:-1]))
-    return _replies(claims, (pack_ascending(unpack_ascending(own)[lost]) for own, lost in beaten))
+class _Claims:
+    """The claims of several messages in a row."""
+
+    def __init__(self, messages: pa.Table):
+        joined = b"".join(values(messages["digests"]))
+        self.digests = np.frombuffer(joined, np.uint64).reshape(-1, 2)
+        self.ids, self._cuts = _unpacked(messages["ids"])
+        self._messages = messages
+
+    def by_id(self) -> np.ndarray:
+        return np.argsort(self.ids, kind="stable")
+
+    def leading(self) -> np.ndarray:
+        """Which claims have the least id among those here with their digest."""
+        return _least_alike(self.digests, self.ids) == self.ids
+
+    def losses(self, upheld: np.ndarray) -> pa.Table:
+        """Tell each sender the windows of its claims that are not ``upheld``."""
+        windows = map(unpack_ascending, values(self._messages["windows"]))
+        lost = zip(windows, np.split(~upheld, self._cuts))
+        return _replies(self._messages, (pack_ascending(own[gone]) for own, gone in lost))
+
+
+def _forward_claims(hop: Hop, relay: int, messages: pa.Table) -> pa.Table:
+    claims = _Claims(messages)
+    order = claims.by_id()
+    numbers = np.arange(len(order))
+    return _first_claims(hop, relay, claims.digests[order], claims.ids[order], numbers)
+
+
+def _settle_claims(messages: pa.Table) -> pa.Table:
+    """Tell each sender which of its first occurrences have one with a smaller id elsewhere."""
+    claims = _Claims(messages)
+    return claims.losses(claims.leading())
+
+
+def _hand_back_losses(hop: Hop, messages: pa.Table, beaten: pa.Table) -> pa.Table:
+    """A claim stands if it leads at this relay and the one forwarded for its digest has stood."""
+    claims = _Claims(messages)
+    unbeaten = np.ones(len(claims.ids), bool)
+    unbeaten[claims.by_id()[_unpacked(beaten["reply"])[0]]] = False
+    return claims.losses(claims.leading() & _least_alike(claims.digests, unbeaten))
 
 
-def _cut_block(layout: _Layout, docs: pa.Table, beaten: pa.Table) -> pa.Table:
-    block = _Block(docs, layout.window)
+def _cut_block(window: int, docs: pa.Table, beaten: pa.Table) -> pa.Table:
+    block = _Block(docs, window)
     goes = np.zeros(block.bounds[-1], bool)
     for packed in values(beaten["reply"]):
         goes[unpack_ascending(packed)] = True
@@ -259,7 +315,7 @@ def _cut_block(layout: _Layout, docs: pa.Table, beaten: pa.Table) -> pa.Table:
     goes[again] = goes[firsts] | (block.ids_at(firsts) < block.ids_at(again))
 
     removed = goes.copy()
-    for offset in range(1, layout.window):
+    for offset in range(1, window):
         removed[offset:] |= goes[:-offset]
     ids, texts = docs["doc_id"], docs["text"]
     cuts = zip(block.order, np.split(removed, block.bounds[1:-1]))

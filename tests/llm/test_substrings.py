@@ -9,9 +9,10 @@ import pytest
 
 from epitally.llm import queries, substrings
 from epitally.llm.arrays import pack_ascending
+from epitally.llm.relays import Hop
 from epitally.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows, spaced_words
-from tests.support import data_dir, physical_plan
+from tests.support import data_dir, physical_plan, write_parquet
 
 
 def brute_force(records, size=13):
@@ -45,6 +46,26 @@ def test_a_passage_in_every_document_and_a_very_long_text(spark):
     assert found(spark, records, 13, 20_000) == bag(brute_force(records))
 
 
+@pytest.mark.parametrize("max_fan_out", [3, 5])
+def test_relays_change_no_result_and_read_the_texts_no_more_often(spark, tmp_path, max_fan_out):
+    records = ODD_ROWS + [(i % 140, prose(i, i % 70, vocabulary=3 + i % 4)) for i in range(200)]
+    records += [(i // 3, f"{prose(i, 9)} {prose(0, 12)}") for i in range(600, 660)]
+    write_parquet(documents(spark, records), tmp_path / "docs")
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    result = remove_repeated_passages(docs, 5, 1200, max_fan_out)
+    rows = ((r.doc_id, r.n_words, r.n_removed, spaced_words(r.text)) for r in result.collect())
+    assert bag(rows) == bag(brute_force(records, 5))
+    plan = physical_plan(result).split("Initial Plan")[0]
+    assert "relay#" in plan and plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "parts, fan_out, span", [(1, 1, 1), (8192, 8192, 1), (8193, 91, 91), (6_250_000, 2500, 2500)]
+)
+def test_the_way_to_the_parts_has_few_hops_of_even_width(parts, fan_out, span):
+    assert Hop.first(parts, max_fan_out=8192) == (parts, fan_out, span)
+
+
 def test_a_row_repeated_very_often_fills_no_single_block(spark):
     records = [(1, prose(1, 20))] + [(2, prose(1, 30))] * 600
     dealt, _ = substrings._in_blocks(documents(spark, records), 10_000)
