@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from epitally.functions.columns import text_array
+from epitally.llm.addresses import host_of, is_usable, segments_of
 from epitally.llm.documents import attach
 from epitally.scaling.joins import lookup
 from epitally.scaling.ordering import in_sequence
@@ -18,10 +19,6 @@ from epitally.scaling.scratch import checkpoint
 _ACTIONS = ("remove", "allow", "block")
 # In microseconds; later than any timestamp.
 _FOREVER = 1 << 60
-_AUTHORITY = r"^(?:(?:[a-z][a-z0-9+.-]*+:)?//)?([^/?#]*+)([^?#]*+)"
-_HOST = r"^(?:(?!.*\.\.)[\p{L}\p{M}\p{N}_.-]++|\[[0-9a-f:.]++\])$"
-_NUMBER = r"(?:0x0*+[0-9a-f]{0,8}|0++[0-7]{0,11}|[1-9][0-9]{0,9})"
-_NUMERIC_HOST = rf"^{_NUMBER}(?:\.{_NUMBER}){{0,3}}$"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -45,10 +42,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``verdict``, ``rule`` and ``list_name`` to captures with a ``url`` and ``fetched_at``.
 
     A rule covers its host with all subdomains, and whole path segments. Case, scheme, user, port,
-    query, percent-encoding, dot segments and the notation of an IPv4 address don't matter. Among
-    the rules in force at the time, the one with the longest host and then the longest path decides;
-    ties go to a block, and then to the first list by name. See :func:`validity_intervals` for the
-    ``entries``.
+    query, percent-encoding, dot segments, Punycode and the notation of an IP address don't matter.
+    Among the rules in force at the time, the one with the longest host and then the longest path
+    decides; ties go to a block, and then to the first list by name. See :func:`validity_intervals`
+    for the ``entries``.
 
     The verdict is ``blocked``, ``allowed``, ``unlisted``, or ``invalid`` if the URL is null or has
     no usable host. A capture without a time is judged by the entries that have no end. Every row
@@ -77,7 +74,7 @@ def _judged(captures: DataFrame, entries: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("action") == "block", "blocked")
         .when(F.col("action") == "allow", "allowed")
-        .when(_host(F.col("row.url")).rlike(_HOST), "unlisted")
+        .when(is_usable(host_of(F.col("row.url"))), "unlisted")
         .otherwise("invalid")
     )
     return attach(captures, key, winners).withColumn("verdict", verdict)
@@ -112,11 +109,11 @@ def _covering_rules(captures: DataFrame, most_labels: int, most_segments: int) -
     domains = F.when(host.rlike(r"^[0-9.]+$|^\["), F.array(host)).otherwise(domains)
     depths = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))
     rule = _rule(F.col("domain"), F.slice("segments", 1, F.col("depth")))
-    address = F.struct(_host(url).alias("host"), _segments(url).alias("segments"))
+    address = F.struct(host_of(url).alias("host"), segments_of(url).alias("segments"))
     # The generator has the address parsed once, however often the later steps refer to it.
     return (
         captures.select("key", F.inline(F.array(address)))
-        .where(host.rlike(_HOST))
+        .where(is_usable(host))
         .withColumn("n_labels", n_labels)
         .withColumn("domain", F.explode(domains))
         .withColumn("depth", F.explode(depths))
@@ -130,11 +127,12 @@ def _intervals(entries: DataFrame) -> DataFrame:
         expiry = F.coalesce(_microseconds(entries, "expires_at"), expiry)
     strength = F.array_position(actions, F.lower(F.trim("action"))).cast("int")
     entry = F.struct(strength.alias("strength"), expiry.alias("expiry"))
+    host = host_of(pattern)
     changes = (
-        entries.where((strength > 0) & _host(pattern).rlike(_HOST))
+        entries.where((strength > 0) & is_usable(host))
         .groupBy(
             "list_name",
-            _rule(_host(pattern), _segments(pattern)).alias("rule"),
+            _rule(host, segments_of(pattern)).alias("rule"),
             F.coalesce(_microseconds(entries, "listed_at"), F.lit(-_FOREVER)).alias("valid_from"),
         )
         .agg(F.max(entry).alias("entry"))
@@ -159,49 +157,5 @@ def _microseconds(table: DataFrame, name: str) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, F.col(name).try_cast("timestamp_ntz"))
 
 
-def _part(url: Column, number: int) -> Column:
-    """The authority (1) or the path (2) of a URL, read as leniently as a browser does."""
-    cleaned = F.translate(F.lower(F.trim(url)), "\\\t\n\r", "/")
-    return F.regexp_extract(cleaned, _AUTHORITY, number)
-
-
-def _decoded(text: Column) -> Column:
-    return F.lower(F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text))
-
-
-def _host(url: Column) -> Column:
-    address = F.regexp_replace(F.substring_index(_part(url, 1), "@", -1), ":[0-9]*$", "")
-    # As the element of an array, the name is parsed once, however often it is referred to.
-    return F.transform(F.array(F.btrim(_decoded(address), F.lit("*."))), _dotted_decimal)[0]
-
-
-def _dotted_decimal(host: Column) -> Column:
-    """``127.0.0.1`` for ``0x7f.1``, ``0177.0.0.1`` or ``2130706433``; other hosts as they are.
-
-    Each number is one byte of the address, except that the last fills all that remain.
-    """
-    numbers = F.split(F.regexp_extract(host, _NUMERIC_HOST, 0), r"\.")
-
-    def in_hexadecimal(number: Column, place: Column) -> Column:
-        base = F.when(number.startswith("0x"), 16).when(number.startswith("0"), 8).otherwise(10)
-        digits = F.call_function("conv", F.translate(number, "x", "0"), base, F.lit(16))
-        width = F.when(place < F.size(numbers) - 1, 2).otherwise(8 - 2 * place)
-        return F.lpad(digits, F.greatest(width, F.length(digits)), "0")
-
-    address = F.array_join(F.transform(numbers, in_hexadecimal), "")
-    octets = (F.conv(F.substring(address, start, 2), 16, 10) for start in (1, 3, 5, 7))
-    return F.when(F.length(address) == 8, F.concat_ws(".", *octets)).otherwise(host)
-
-
-def _segments(url: Column) -> Column:
-    def resolved(path: Column, segment: Column) -> Column:
-        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
-
-    named = F.filter(F.split(_decoded(_part(url, 2)), "/"), lambda segment: ~segment.isin("", "."))
-    climbed = F.aggregate(named, F.array().cast("array<string>"), resolved)
-    return F.when(url.rlike(r"(?i)(\.|%2e){2}"), climbed).otherwise(named)
-
-
 def _rule(host: Column, segments: Column) -> Column:
     return F.concat(host, F.lit("/"), F.array_join(segments, "/"))

@@ -113,6 +113,21 @@ def test_every_notation_of_an_ip_address_is_one_host(spark):
     )
 
 
+def test_a_list_and_a_capture_may_spell_a_host_differently(spark):
+    patterns = ["xn--bcher-kva.example", "пример.test/a", "[2001:DB8::1]", "192.0.2.9"]
+    expected = {
+        "http://www.BÜCHER.example/": "bücher.example/",
+        "http://xn--e1afmkfd.test/a/b": "пример.test/a",
+        "http://[2001:0db8:0:0::0001]:8080/": "[2001:db8:0:0:0:0:0:1]/",
+        "http://[::ffff:c000:209]/": "192.0.2.9/",
+        "http://bucher.example/": None,
+        "http://[2001:db8::1:0]/": None,
+    }
+    lists = entries(spark, [("p", pattern, "block", day(0), None) for pattern in patterns])
+    judged = judge_captures(captures(spark, [(url, day(1)) for url in expected]), lists)
+    assert dict(judged.select("url", "rule").collect()) == expected
+
+
 def test_times_on_the_edges_and_missing_ones(spark):
     listed = [("p", "a.example", "block", day(1), None), ("p", "a.example", "allow", day(2), None)]
     lists = entries(spark, listed).withColumn("listed_at", F.to_date("listed_at"))
