@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from epitally.operators.cleaning import prepare
 from epitally.operators.intake import case_rows, check_headers, validate_lines
 from epitally.scaling.joins import lookup
+from epitally.scaling.ordering import in_sequence
 from epitally.scaling.scratch import checkpoint
 from epitally.scaling.tasks import side_by_side
 from epitally.schema import CASE_COLUMNS
+from epitally.session import setting
 from epitally.sources.deliveries import (
     Deliveries,
     evenly_packed,
@@ -29,6 +31,7 @@ CASES = "cases"
 LEDGER = "ledger"
 _COMPACTED = "compacted"
 _FILES_IN_WARNING = 10
+_RUN_BYTES = 32 << 20
 
 
 def build_clean_table(raw: DataFrame, root: str) -> Store:
@@ -100,21 +103,31 @@ def compact_cases(store: Store, file_bytes: int = 256 << 20) -> None:
     Each year's files are joined, in the order written, into files of about ``file_bytes``. A table
     that has not changed since it was compacted stays as it is. See :meth:`Store.expire` for freeing
     the old files.
+
+    A new file consists of long runs sorted by report id, so a search for ids can skip most of its
+    pages. Runs are sorted as they are read and then streamed into it; no task holds a whole file.
     """
     if store.newest().label == _COMPACTED:
         return
     before = F.sum("length").over(Window.partitionBy("year").orderBy("file")) - F.col("length")
     target = F.struct("year", F.floor(before / file_bytes)).alias("_target")
     plan = checkpoint(case_files(store).select(F.col("file").alias("_file"), target))
-    n_files = plan.select("_target").distinct().count()
+    targets = in_sequence(checkpoint(plan.select("_target").distinct()), [], ["_target"])
+    plan = checkpoint(plan.join(targets, "_target").selectExpr("_file", "int(position) AS _target"))
+    n_files = plan.agg(F.max("_target")).first()[0] or 1
 
     cases = store.read_all(CASES)
     order = [name for name in ("year", "report_id") if name in cases.columns]
     traced = cases.withColumn("_file", F.col("_metadata.file_path"))
-    placed = lookup(traced, plan, ["_file"], "left")
-    joined = placed.repartitionByRange(max(1, n_files), "_target").drop("_file", "_target")
-    with store.commit(_COMPACTED, replace=True) as commit:
-        commit.write(CASES, joined.sortWithinPartitions(*order), partition_by=["year"])
+    runs = lookup(traced, plan, ["_file"], "left").drop("_file").sortWithinPartitions(*order)
+    joined = runs.repartitionById(n_files, "_target").drop("_target")
+    with (
+        store.commit(_COMPACTED, replace=True) as commit,
+        setting(store.spark, "spark.sql.files.maxPartitionBytes", _RUN_BYTES),
+        # Unless it may keep a second file open, a writer sorts all its rows by their one year.
+        setting(store.spark, "spark.sql.maxConcurrentOutputFileWriters", 2),
+    ):
+        commit.write(CASES, joined, partition_by=["year"])
         if store.newest().holds(LEDGER):
             commit.write(LEDGER, store.read_all(LEDGER))
 

@@ -9,7 +9,7 @@ from epitally.errors import ConcurrentCommitError, SourceColumnError
 from epitally.jobs import loading
 from epitally.jobs.loading import CASES, build_clean_table
 from epitally.sources.files import FileSystem
-from tests.support import fail_once_before_commit, raw_table, rows
+from tests.support import fail_once_before_commit, measured_stages, raw_table, rows
 
 
 @pytest.fixture
@@ -135,3 +135,20 @@ def test_compaction_keeps_every_row_through_a_stop_a_rerun_and_appends(spark, st
     loading.append_reports(store, raw)
     loading.compact_cases(store)
     assert (loading.case_files(store).count(), store.read_all(CASES).count()) == (3, 15)
+
+
+def test_compaction_needs_no_more_memory_for_a_larger_file(spark, tmp_path):
+    ids = spark.range(40_000, numPartitions=1).toDF("report_id")
+    raw = ids.crossJoin(raw_table(spark, "case_reports", [{}]).drop("report_id"))
+
+    def memory_of_writer(appends):
+        store = Store(spark, f"{tmp_path}/{appends}")
+        for _ in range(appends):
+            loading.append_reports(store, raw)
+        with measured_stages(spark) as stages:
+            loading.compact_cases(store)
+        (writer,) = (stage for stage in stages if stage.outputRecords())
+        assert (writer.outputRecords(), loading.case_files(store).count()) == (appends * 40_000, 1)
+        return writer.peakExecutionMemory()
+
+    assert memory_of_writer(4) <= memory_of_writer(1)
