@@ -36,6 +36,14 @@ class HotKeys:
         """Repeat each row for all of its key's salts. Other than hot keys have just one."""
         return self._salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
 
+    def without_hot_copies(self, rows: DataFrame) -> DataFrame:
+        """Drop the repeated rows of hot keys, inside each task first. Other rows pass untouched."""
+        if self._hot.isEmpty():
+            return rows
+        hot, matches = F.broadcast(self._hot), self._hash == F.col("_hash")
+        once = rows.join(hot, matches, "left_semi").distinct()
+        return rows.join(hot, matches, "left_anti").unionByName(once)
+
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         marked = df.join(F.broadcast(self._hot), self._hash == F.col("_hash"), "left")
         return marked.withColumn(SALT, F.expr(salt)).drop("_hash", "_tasks")

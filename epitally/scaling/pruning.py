@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import quoted
 from epitally.scaling.joins import semi_join
 
 _BLOCK_BITS = 16
@@ -21,6 +22,17 @@ def in_id_ranges(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataF
     return rows.repartitionByRange(*within, key).sortWithinPartitions(*within, key)
 
 
+def distinct_in_id_ranges(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """The same, with repeated rows dropped.
+
+    Sorting a range puts copies side by side, so this takes no further shuffle or table of rows.
+    """
+    others = [quoted(name) for name in rows.columns if name not in (*within, key)]
+    copy_no = F.row_number().over(Window.partitionBy(*within, key, *others).orderBy(key))
+    numbered = rows.repartitionByRange(*within, key).withColumn("_copy", copy_no)
+    return numbered.where("_copy = 1").drop("_copy").sortWithinPartitions(*within, key)
+
+
 def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose whole-number ``key`` occurs in the checkpointed ``batch``.
 

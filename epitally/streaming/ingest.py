@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.loading import CASES
 from epitally.operators.versions import corrected_versions, original_versions
+from epitally.scaling.hot_keys import HotKeys
 from epitally.scaling.joins import broadcast_if_small
-from epitally.scaling.pruning import in_id_ranges, rows_with_ids
+from epitally.scaling.pruning import distinct_in_id_ranges, rows_with_ids
 from epitally.scaling.scratch import checkpoint
 from epitally.sources.store import Store
 from epitally.streaming.batches import start
@@ -17,14 +18,15 @@ def keep_reports(reports: DataFrame, store: Store, interval: str | None = None)
     """Append each report to the store's ``cases`` table once, however far apart its copies come.
 
     The table itself is the record of what has been seen. That needs no state that grows for ever,
-    lets copies collapse before the shuffle, and makes a repeated batch add nothing.
+    and makes a repeated batch add nothing. Copies within a batch are dropped as it is sorted for
+    writing; only those that are numerous enough to overload a task collapse before the shuffle.
     """
 
     def arranged(rows: DataFrame) -> DataFrame:
-        return in_id_ranges(rows, "report_id", ["year"])
+        return distinct_in_id_ranges(rows, "report_id", ["year"])
 
     def append(batch: DataFrame, _: int) -> None:
-        new = batch.distinct()
+        new = HotKeys(batch, ["report_id"]).without_hot_copies(batch)
         if store.commits():
             ids = checkpoint(batch.select("report_id"))
             seen = rows_with_ids(store.read_all(CASES).select("report_id"), ids, "report_id")

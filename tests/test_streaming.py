@@ -12,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 from epitally import Store
 from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.loading import CASES, LEDGER, compact_cases
+from epitally.operators.cleaning import prepare
 from epitally.streaming import batches, ingest, sessions, totals
 from epitally.streaming.batches import stream_table
 from tests.support import (
     assert_rows,
     fail_once_after_commit,
     fail_once_before_commit,
+    measured_stages,
     raw_table,
     register,
     rows,
@@ -99,6 +101,24 @@ def test_each_report_is_stored_once(inbox, store, run_with_stops):
     assert rows(stored) == [(-7, None, "25-49"), (1, 2022, "25-49"), (2**62, 2022, "5-14")]
 
 
+def test_whole_reports_are_shuffled_once_and_a_flood_of_copies_not_at_all(
+    spark, store, tmp_path, monkeypatch
+):
+    # The notes are made up: random digits, which a shuffle cannot compress.
+    draw = random.Random(0)
+    records = [{"report_id": i, "note": draw.randbytes(1000).hex()} for i in range(1000)]
+    delivered = raw_table(spark, "case_reports", records + records[:10] + records[:1] * 10_000)
+    write_parquet(prepare(delivered), tmp_path / "batch.parquet")
+    batch = spark.read.parquet(f"{tmp_path}/batch.parquet")
+    monkeypatch.setattr(ingest, "start", lambda rows, _, apply, interval: apply(rows, 0))
+    with measured_stages(spark) as stages:
+        ingest.keep_reports(batch, store)
+    stored = store.read_all(CASES).select("report_id", "note")
+    assert rows(stored) == [tuple(record.values()) for record in records]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * 2000 * len(records)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(records)
+
+
 def test_a_query_with_an_interval_keeps_running_and_survives_compaction(inbox, store):
     query = ingest.keep_reports(inbox.stream, store, interval="100 milliseconds")
     try:
