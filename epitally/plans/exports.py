@@ -34,10 +34,12 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return flat_files.read_csv_export(spark, path, rows.schema)
 
 
-def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all clean reports as JSON Lines."""
+def json_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gzip: bool = True
+) -> DataFrame:
+    """Write all clean reports as JSON Lines, by default in gzip files."""
     rows = inputs.full_reports(spark, data_dir)
-    path = flat_files.json_export(rows, out_dir or new_folder(spark, "json"))
+    path = flat_files.json_export(rows, out_dir or new_folder(spark, "json"), gzip=gzip)
     return flat_files.read_json_export(spark, path, rows.schema)
 
 
