@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import sum_or_zero
+from epitally.scaling.bloom import with_may_match
 from epitally.scaling.limits import fits_broadcast
 from epitally.scaling.ordering import in_sequence
 from epitally.scaling.scratch import checkpoint
@@ -74,8 +75,10 @@ def report_history(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     if fits_broadcast(ids):
         originals = originals.join(F.broadcast(ids), "report_id", "left_semi").distinct()
     else:
+        # Few reports are corrected, so the others are filtered out before anything is sorted.
+        suspects = with_may_match(originals, ids, "report_id").where("may_match").drop("may_match")
         # With copies dropped on both sides first, no report can be hot in the join.
-        originals = originals.dropDuplicates(["report_id"]).join(ids.distinct(), "report_id")
+        originals = suspects.dropDuplicates(["report_id"]).join(ids.distinct(), "report_id")
     versions = checkpoint(changes.unionByName(originals, allowMissingColumns=True))
     return in_sequence(versions, ["report_id"], PRECEDENCE, following=["corrected_at"]).selectExpr(
         "report_id",

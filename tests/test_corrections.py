@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.jobs.corrections import CorrectedTable
+from epitally.operators.versions import report_history
 from epitally.schema import CASE_COLUMNS
 from tests.support import (
     AS_IF_HUGE,
@@ -16,6 +17,7 @@ from tests.support import (
     fail_once_before_commit,
     measured_stages,
     reports,
+    rows,
     settings,
 )
 
@@ -125,3 +127,13 @@ def test_a_merge_and_a_read_shuffle_by_the_size_of_the_batch_not_the_table(spark
         return sum(stage.shuffleWriteRecords() for stage in stages)
 
     assert shuffled(100_000) < 1.2 * shuffled(10_000) < 5000
+
+
+def test_a_history_shuffles_by_the_corrected_reports_not_all_of_them(spark):
+    ids = spark.range(100_000).selectExpr("id div 2 AS report_id")
+    originals = ids.crossJoin(F.broadcast(reports(spark, [{}]).drop("report_id")))
+    changes = corrections(spark, [{"report_id": i} for i in range(-500, 50_000, 500)])
+    with settings(spark, AS_IF_HUGE), measured_stages(spark) as stages:
+        history = rows(report_history(originals, changes))
+    assert len(history) == 201 and history == rows(report_history(originals, changes))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5000
