@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import ColumnOrName
 from epitally.scaling.limits import shuffle_partitions
 from epitally.scaling.scratch import checkpoint
 
 SALT = "_salt"
+# Fewer pools are hot than there are tasks, so under one in 64 other keys shares a hot pool.
+_POOLS_PER_TASK = 64
 
 
 class HotKeys:
@@ -17,7 +20,7 @@ class HotKeys:
     There are fewer such keys than tasks, so the list is always small enough to broadcast.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[ColumnOrName]):
         self._hash = F.xxhash64(*keys)
         counts = rows.groupBy(self._hash.alias("_hash")).agg(F.count("*").alias("_rows"))
         task_share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows)
@@ -49,6 +52,15 @@ class HotKeys:
         return marked.withColumn(SALT, F.expr(salt)).drop("_hash", "_tasks")
 
 
+def key_pool(rows: DataFrame, key: str) -> Column:
+    """What :class:`HotKeys` should count in place of a ``key`` that is nearly unique.
+
+    Keys are hashed into pools, so a task shuffles a count per pool instead of one per row. The pool
+    of a hot key is always hot itself.
+    """
+    return F.pmod(F.xxhash64(key), F.lit(_POOLS_PER_TASK * shuffle_partitions(rows)))
+
+
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, to write few files, yet split a hot key over tasks."""
     salted = HotKeys(rows, keys).with_one_salt(rows)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epitally.jobs.corrections import CorrectedTable
 from epitally.jobs.loading import CASES
 from epitally.operators.versions import corrected_versions, original_versions
-from epitally.scaling.hot_keys import HotKeys
+from epitally.scaling.hot_keys import HotKeys, key_pool
 from epitally.scaling.joins import broadcast_if_small
 from epitally.scaling.pruning import distinct_in_id_ranges, rows_with_ids
 from epitally.scaling.scratch import checkpoint
@@ -26,9 +26,12 @@ def keep_reports(reports: DataFrame, store: Store, interval: str | None = None)
         return distinct_in_id_ranges(rows, "report_id", ["year"])
 
     def append(batch: DataFrame, _: int) -> None:
-        new = HotKeys(batch, ["report_id"]).without_hot_copies(batch)
-        if store.commits():
-            ids = checkpoint(batch.select("report_id"))
+        ids, has_stored = batch.select("report_id"), bool(store.commits())
+        if has_stored:
+            # Each use of a batch reads and cleans all its columns again, whichever are selected.
+            ids = checkpoint(ids)
+        new = HotKeys(ids, [key_pool(ids, "report_id")]).without_hot_copies(batch)
+        if has_stored:
             seen = rows_with_ids(store.read_all(CASES).select("report_id"), ids, "report_id")
             new = new.join(broadcast_if_small(checkpoint(seen)), "report_id", "left_anti")
         with store.commit(fold=True) as commit:

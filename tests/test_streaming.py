@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from epitally import Store
 from epitally.jobs.corrections import CorrectedTable
@@ -22,6 +23,7 @@ from tests.support import (
     measured_stages,
     raw_table,
     register,
+    reports,
     rows,
     settings,
     write_parquet,
@@ -119,6 +121,36 @@ def test_whole_reports_are_shuffled_once_and_a_flood_of_copies_not_at_all(
     assert max(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(records)
 
 
+def test_a_later_batch_is_scanned_once_for_its_ids_and_they_are_not_shuffled(
+    spark, store, tmp_path, monkeypatch
+):
+    size = 20_000
+    ids = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size)))
+    write_parquet(reports(spark, [{}]).withColumn("report_id", ids), tmp_path / "batch.parquet")
+    batch = spark.read.parquet(f"{tmp_path}/batch.parquet")
+    monkeypatch.setattr(ingest, "start", lambda rows, _, apply, interval: apply(rows, 0))
+    ingest.keep_reports(reports(spark, [{}]), store)
+    with measured_stages(spark) as stages:
+        ingest.keep_reports(batch, store)
+    assert store.read_all(CASES).count() == size
+    # One scan each for the ids, the bounds of the ranges and the rows themselves.
+    assert sum(stage.inputRecords() for stage in stages) < 3.1 * size
+    assert sum(stage.shuffleReadRecords() for stage in stages) < 1.1 * size
+
+
+def test_only_whole_copies_are_dropped_within_a_batch(inbox, store, either_size):
+    blank = dict.fromkeys(["report_id", "year", "region", "age_band", "cases", "note"])
+    flood = [{"report_id": 1}] * 50
+    inbox.deliver(blank, blank, *flood, {"report_id": 1, "note": ""}, blank | {"report_id": 2})
+    ingest.keep_reports(inbox.stream, store).awaitTermination()
+    inbox.deliver(*flood, {"report_id": 2, "note": "late"}, *[{"report_id": 3, "year": None}] * 50)
+    inbox.deliver()
+    ingest.keep_reports(inbox.stream, store).awaitTermination()
+    assert rows(store.read_all(CASES).select("report_id", "year", "note")) == [
+        (None, None, None), (1, 2022, None), (1, 2022, ""), (2, None, None), (3, None, None)
+    ]
+
+
 def test_a_query_with_an_interval_keeps_running_and_survives_compaction(inbox, store):
     query = ingest.keep_reports(inbox.stream, store, interval="100 milliseconds")
     try:
