Shuffle each batch once in stream_corrected_totals

Symptom: stream_corrected_totals wrote 310 MB of shuffle for 0.09 GB of input.
Evidence: Every batch was shuffled by hash to pick each report's latest version (149 MB in all), and again by id range to write it (138 MB).
Fix: The latest version is picked inside the range shuffle. Reports with very many versions still shrink before it, and when the stored matches are too large to broadcast, only likely matches are shuffled to meet them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1057 -> 1226 s, shuffle 4.62 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 319 MB; at 6 GB of input CPU 4857 -> 4789 s, shuffle 34.78 -> 19.49 GB, spill 4.64 -> 0.00 GB, read 6.93 -> 6.93 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1131 -> 1118 s, shuffle 4.56 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 319 MB.

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from epitally.operators.versions import (
     PRECEDENCE,
+    VERSION_COLUMNS,
     as_version,
     cell_changes,
     corrected_versions,
     latest_versions,
     original_versions,
 )
-from epitally.scaling.joins import anti_join, broadcast_if_small
+from epitally.scaling.hot_keys import HotKeys, key_pool
+from epitally.scaling.joins import anti_join, left_join
 from epitally.scaling.pruning import in_id_ranges, rows_with_ids
 from epitally.scaling.scratch import checkpoint
 from epitally.schema import CASE_COLUMNS, DIMENSIONS
@@ -44,15 +46,29 @@ class CorrectedTable:
 
     def add_reports(self, reports: DataFrame) -> None:
         """Insert the clean reports that are not known yet."""
-        self._merge(original_versions(reports).distinct())
+        incoming = original_versions(reports).distinct()
+        if self.store.commits():
+            self._merge(_in_ranges(self._outranking(checkpoint(incoming))))
+        else:
+            self._write_base(_in_ranges(incoming))
 
     def add_corrections(self, corrections: DataFrame) -> None:
         """Apply clean corrections as updates, inserts and deletes."""
         self.add_versions(corrected_versions(corrections))
 
     def add_versions(self, versions: DataFrame) -> None:
-        """Merge any mix of original and corrected versions."""
-        self._merge(latest_versions(versions))
+        """Merge any mix of original and corrected versions.
+
+        Each report's latest version is picked in the shuffle that sorts the batch for writing. Only
+        the reports with enough versions to overload a task shrink before it.
+        """
+        batch = checkpoint(versions.select(*VERSION_COLUMNS))
+        hot = HotKeys(batch, [key_pool(batch, "report_id")])
+        incoming = hot.without_hot_copies(batch, latest_versions)
+        if self.store.commits():
+            self._merge(_latest_in_ranges(self._outranking(incoming), carried=["held"]))
+        else:
+            self._write_base(_latest_in_ranges(incoming))
 
     def reports(self) -> DataFrame:
         """One row per report that is not withdrawn, and whether it ``is_corrected``."""
@@ -70,7 +86,7 @@ class CorrectedTable:
 
     def compact(self) -> None:
         """Fold all merges into a new base, which makes reading cheap again after many of them."""
-        self._write_base(self._current_versions())
+        self._write_base(_in_ranges(self._current_versions()))
 
     def _current_versions(self) -> DataFrame:
         base, *merges = self.store.live_commits()
@@ -86,17 +102,17 @@ class CorrectedTable:
             if self.keep_totals:
                 _write_totals(commit, cell_changes(commit.read(_VERSIONS)))
 
-    def _merge(self, incoming: DataFrame) -> None:
-        """Commit those of the versions, one per report, that outrank the stored ones."""
-        if not self.store.commits():
-            self._write_base(incoming)
-            return
-        incoming = checkpoint(incoming)
+    def _outranking(self, incoming: DataFrame) -> DataFrame:
+        """The checkpointed versions that are new or outrank the stored one, which is ``held``."""
         stored = rows_with_ids(self.store.read_all(_VERSIONS), incoming, "report_id")
-        held = stored.groupBy("report_id").agg(F.max(as_version()).alias("held"))
-        held = broadcast_if_small(checkpoint(held))
+        # A merge stores one version of a report at most, so a sort before the shuffle saves little.
+        by_report = stored.repartition("report_id").groupBy("report_id")
+        held = checkpoint(by_report.agg(F.max(as_version()).alias("held")))
         outranks = F.struct(*PRECEDENCE) > F.struct(*(f"held.{name}" for name in PRECEDENCE))
-        winners = incoming.join(held, "report_id", "left").where(F.isnull("held") | outranks)
+        return left_join(incoming, held, "report_id").where(F.isnull("held") | outranks)
+
+    def _merge(self, winners: DataFrame) -> None:
+        """Commit versions, one per report, in place of those that were ``held``."""
         winners = checkpoint(winners)
         if winners.isEmpty():
             return
@@ -108,8 +124,21 @@ class CorrectedTable:
                 _write_totals(commit, self.store.read(_TOTALS).unionByName(moves))
 
 
+def _in_ranges(versions: DataFrame) -> DataFrame:
+    return in_id_ranges(versions, "report_id")
+
+
+def _latest_in_ranges(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """A range holds all versions of its reports, so the aggregate needs no shuffle of its own."""
+    return latest_versions(_in_ranges(versions), carried).sortWithinPartitions("report_id")
+
+
 def _write_versions(commit: Commit, versions: DataFrame) -> None:
-    commit.append(_VERSIONS, versions, arrange=lambda rows: in_id_ranges(rows, "report_id"))
+    """Write versions that are in id ranges. Only a fold mixes in others, and sorts them anew."""
+    if commit.folded:
+        commit.append(_VERSIONS, versions, arrange=_in_ranges)
+    else:
+        commit.append(_VERSIONS, versions)
 
 
 def _write_totals(commit: Commit, parts: DataFrame) -> None:

@@ -4,6 +4,7 @@ The version with the latest ``corrected_at`` holds, on ties the one with the gre
 ``correction_id``. The original has neither, so every correction outranks it.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,14 +42,15 @@ def as_version() -> Column:
     return F.struct(*VERSION_COLUMNS[1:])
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The version that holds for each report, deletes included.
 
     This is an aggregate rather than a window, so a much corrected report shrinks in every task
-    before the shuffle.
+    before the shuffle. ``carried`` are further columns to keep, which have one value per report.
     """
-    latest = versions.groupBy("report_id").agg(F.max(as_version()).alias("version"))
-    return latest.select("report_id", "version.*")
+    kept = (F.first(name).alias(name) for name in carried)
+    latest = versions.groupBy("report_id").agg(F.max(as_version()).alias("version"), *kept)
+    return latest.select("report_id", "version.*", *carried)
 
 
 def cell_changes(versions: DataFrame, sign: int = 1) -> DataFrame:

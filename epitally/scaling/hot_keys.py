@@ -1,6 +1,6 @@
 """Finding the keys that would overload one task, and spreading their rows over several."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +39,19 @@ class HotKeys:
         """Repeat each row for all of its key's salts. Other than hot keys have just one."""
         return self._salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
 
-    def without_hot_copies(self, rows: DataFrame) -> DataFrame:
-        """Drop the repeated rows of hot keys, inside each task first. Other rows pass untouched."""
+    def without_hot_copies(
+        self,
+        rows: DataFrame,
+        collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+    ) -> DataFrame:
+        """Drop the repeated rows of hot keys, inside each task first. Other rows pass untouched.
+
+        ``collapse`` is the aggregate that decides which of a key's rows stay.
+        """
         if self._hot.isEmpty():
             return rows
         hot, matches = F.broadcast(self._hot), self._hash == F.col("_hash")
-        once = rows.join(hot, matches, "left_semi").distinct()
+        once = collapse(rows.join(hot, matches, "left_semi"))
         return rows.join(hot, matches, "left_anti").unionByName(once)
 
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:

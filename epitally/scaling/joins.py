@@ -38,6 +38,19 @@ def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return marked.where("NOT may_match").unionByName(cleared).drop("may_match")
 
 
+def left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All ``rows``, with the columns of a stored or checkpointed ``table`` where ``key`` matches.
+
+    If the table is too large to broadcast, only the rows that pass its Bloom filter are shuffled.
+    """
+    if (small := broadcast_if_small(table)) is not table:
+        return rows.join(small, key, "left")
+    marked = with_may_match(rows, table, key)
+    joined = marked.where("may_match").join(table, key, "left")
+    unmatched = marked.where("NOT may_match")
+    return joined.unionByName(unmatched, allowMissingColumns=True).drop("may_match")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

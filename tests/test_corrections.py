@@ -3,12 +3,14 @@
 import random
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from epitally.jobs.corrections import CorrectedTable
-from epitally.operators.versions import report_history
+from epitally.operators.versions import original_versions, report_history
 from epitally.schema import CASE_COLUMNS
 from tests.support import (
     AS_IF_HUGE,
@@ -68,6 +70,19 @@ def assert_holds(table, originals, changes):
     assert_rows(table.totals(), totals)
 
 
+def numbered(row, size, **columns):
+    """One row ``size`` times, with some columns given as expressions of the row's ``id``."""
+    copies = row.sparkSession.range(size, numPartitions=4).crossJoin(F.broadcast(row))
+    return copies.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop("id")
+
+
+def assert_in_id_ranges(commit):
+    parts = Path(commit.path("versions")).glob("part-*")
+    files = sorted(pq.ParquetFile(part).read()["report_id"].to_pylist() for part in parts)
+    ids = [key for file in files for key in file]
+    assert len(files) > 1 and ids == sorted(set(ids))
+
+
 def test_table_and_totals_are_right_after_every_batch(spark, tmp_path, either_size):
     originals, changes = random_history(0)
     table = CorrectedTable(spark, str(tmp_path))
@@ -129,6 +144,50 @@ def test_a_merge_and_a_read_shuffle_by_the_size_of_the_batch_not_the_table(spark
     assert shuffled(100_000) < 1.2 * shuffled(10_000) < 5000
 
 
+def test_a_batch_of_versions_is_shuffled_once_into_files_of_id_ranges(spark, tmp_path, either_size):
+    table, size = CorrectedTable(spark, str(tmp_path), keep_totals=False), 20_000
+    # The regions are made up: long and random, so that whole rows outweigh shuffled ids.
+    region = "concat_ws('', transform(sequence(1, 8), i -> sha2(concat(id, '-', i), 256)))"
+    for first in (0, size - 500):
+        batch = numbered(reports(spark, [{}]), size, report_id=f"id + {first}", region=region)
+        with (
+            settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+            measured_stages(spark) as stages,
+        ):
+            table.add_versions(original_versions(batch))
+        assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * 512 * size
+        assert sum(stage.shuffleReadBytes() for stage in stages) < 1.5 * 512 * size
+        assert_in_id_ranges(table.store.newest())
+    assert table.reports().count() == 2 * size - 500
+
+
+def test_a_much_corrected_report_shrinks_before_any_shuffle(spark, tmp_path, either_size):
+    table, size = CorrectedTable(spark, str(tmp_path)), 20_000
+    for first in (0, size):
+        ids = {"correction_id": f"id + {first}", "report_id": "least(id, 100)"}
+        batch = numbered(corrections(spark, [{"report_id": 0}]), size, cases="id", **ids)
+        with measured_stages(spark) as stages:
+            table.add_corrections(batch)
+        assert max(stage.shuffleWriteRecords() for stage in stages) < 500
+        assert rows(table.totals(["region"])) == [("A", 101, sum(range(100)) + size - 1)]
+
+
+def test_null_ids_tied_versions_and_empty_batches(spark, tmp_path, either_size):
+    def add(*pairs):
+        records = [{"report_id": key, "cases": n, "region": None} for key, n in pairs]
+        table.add_versions(original_versions(reports(spark, records)))
+
+    table = CorrectedTable(spark, str(tmp_path))
+    add((None, 1), (None, 2), (1, None), (1, 3), (2, None))
+    add()
+    add((1, 50), (2, 50), (3, 4), (3, 5), (3, 5))
+    table.add_reports(reports(spark, [{"report_id": 4, "cases": n} for n in (6, 6, 7)]))
+    stored = table.store.read_all("versions").select("report_id", "cases")
+    assert rows(stored) == [(None, 2), (1, 3), (2, None), (3, 5), (4, 6), (4, 7)]
+    assert rows(table.totals(["region"])) == [(None, 4, 10), ("A", 2, 13)]
+    assert len(table.store.commits()) == 3
+
+
 def test_a_history_shuffles_by_the_corrected_reports_not_all_of_them(spark):
     ids = spark.range(100_000).selectExpr("id div 2 AS report_id")
     originals = ids.crossJoin(F.broadcast(reports(spark, [{}]).drop("report_id")))
